@@ -1,0 +1,196 @@
+"""Row numbers and ordered windows that never put a whole table or a hot key into one task.
+
+The sort order is cut into slices of about equal size. A row's slice follows from its own values and the
+fixed cuts, so a task that is run again after a lost executor gives the same answer. Windows run within
+the slices, and one summary row per slice carries what they need from the others.
+"""
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
+
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from rxgap.operators.joins import lookup
+
+_SLICE = "_slice"
+
+# Once every core has a slice, thinner ones than this only add tasks and output files.
+_MIN_SLICE_ROWS = 50_000
+
+# Keyed windows look this many times more closely than a shuffle partition for hot keys.
+_HOT_KEY_RESOLUTION = 4
+
+# The most rows whose numbers ``number_among`` will look up.
+MAX_PICKED_ROWS = 10_000
+
+# Cuts travel as JSON, which by default would drop the microseconds of a timestamp.
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
+def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Add column ``name``, numbering the rows from ``after + 1`` without gaps, by ``order``, nulls first.
+
+    ``order`` should identify a row. ``df`` is evaluated twice, the first time for those columns alone.
+    """
+    ranges = _ranges(df, order, _shuffle_partitions(df))
+    starts = list(accumulate((part.size for part in ranges), initial=after))
+    wanted = max(df.sparkSession.sparkContext.defaultParallelism, (starts[-1] - after) // _MIN_SLICE_ROWS)
+    stride = max(1, len(ranges) // wanted)
+    cuts = [part.start for part in ranges[stride::stride]]
+
+    sliced = df.withColumn(_SLICE, _slice_of(df, order, cuts)).repartitionById(len(cuts) + 1, _SLICE)
+    within_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
+    return sliced.withColumn(name, F.get(_numbers(starts[::stride]), _SLICE) + within_slice).drop(_SLICE)
+
+
+def number_among(picked: DataFrame, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Give a few ``picked`` rows the numbers that ``number_rows`` would give them among all ``rows``.
+
+    This counts the rows between one pick and the next in a single scan, where numbering would sort them.
+    """
+    keys = picked.select(F.struct(*order).alias("key")).orderBy("key").limit(MAX_PICKED_ROWS + 1)
+    cuts = [cut for (cut,) in keys.select(F.to_json("key", _EXACT_JSON)).collect()]
+    if len(cuts) > MAX_PICKED_ROWS:
+        raise ValueError(f"more than {MAX_PICKED_ROWS} rows were picked; use number_rows instead")
+    sizes = dict(rows.groupBy(_slice_of(rows, order, cuts).alias(_SLICE)).count().collect())
+    numbers = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=1))
+    return picked.withColumn(name, F.get(_numbers(numbers), _slice_of(picked, order, cuts)))
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A window function, stated so that it can be computed one slice at a time."""
+
+    within: Callable[[WindowSpec], Column]  # its value over the rows of one slice
+    summary: Column  # the aggregate of a slice that other slices need
+    across: Callable[[Column, WindowSpec], Column]  # what a slice takes from the others' summaries
+    merge: Callable[[Column, Column], Column]  # the whole value, from ``within`` and ``across``
+
+
+class OrderedGroups:
+    """Window functions over the groups of ``keys`` sorted by ``order``, with hot groups split up.
+
+    The hot groups are found in ``df``. ``scan`` is right for any frame with these columns, and balanced
+    for ``df`` and its subsets. ``order`` must identify a row within its group.
+    """
+
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys, self._order = list(keys), list(order)
+        ranges = _ranges(df, [*keys, *order], _shuffle_partitions(df) * _HOT_KEY_RESOLUTION, keys)
+        self._hot = {part.group for part, following in pairwise(ranges) if part.group == following.group}
+        self._cuts = [part.start for part in ranges if part.group in self._hot]
+
+    def scan(self, df: DataFrame, **measures: Measure) -> DataFrame:
+        """Add one column per measure."""
+        if not self._hot:
+            group = Window.partitionBy(*self._keys).orderBy(*self._order)
+            return df.withColumns({name: m.merge(m.within(group), F.lit(None)) for name, m in measures.items()})
+
+        is_hot = F.xxhash64(*self._keys).isin(self._hot)
+        sliced = df.withColumn(_SLICE, F.when(is_hot, _slice_of(df, self._keys + self._order, self._cuts)))
+        piece = [*self._keys, _SLICE]
+        summaries = sliced.where(is_hot).groupBy(*piece)
+        summaries = summaries.agg(*(m.summary.alias(name) for name, m in measures.items()))
+        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
+        carried = {f"_across_{name}": m.across(F.col(name), slices) for name, m in measures.items()}
+        summaries = summaries.withColumns(carried).select(*piece, *carried)
+
+        rows = Window.partitionBy(*piece).orderBy(*self._order)
+        scanned = sliced.withColumns({name: m.within(rows) for name, m in measures.items()})
+        # There are at most two summaries per cut, however large the data.
+        scanned = lookup(scanned, F.broadcast(summaries), piece, match_nulls=True)
+        merged = {name: m.merge(F.col(name), F.col(f"_across_{name}")) for name, m in measures.items()}
+        return scanned.withColumns(merged).drop(_SLICE, *carried)
+
+    def position(self) -> Measure:
+        """The row's number in its group, from 1."""
+        return Measure(
+            within=lambda rows: F.row_number().over(rows).cast("bigint"),
+            summary=F.count("*"),
+            across=lambda size, slices: F.sum(size).over(_earlier(slices)),
+            merge=lambda within, before: within + F.coalesce(before, F.lit(0)),
+        )
+
+    def size(self) -> Measure:
+        """The number of rows in the row's group."""
+        return Measure(
+            within=lambda rows: F.count("*").over(_whole(rows)),
+            summary=F.count("*"),
+            across=lambda size, slices: F.sum(size).over(_whole(slices)),
+            merge=lambda within, overall: F.coalesce(overall, within),
+        )
+
+    def previous(self, value: Column) -> Measure:
+        """``value`` in the row before; null for the first row of a group."""
+        return self._neighbour(value, F.lag, F.max)
+
+    def following(self, value: Column) -> Measure:
+        """``value`` in the row after; null for the last row of a group."""
+        return self._neighbour(value, F.lead, F.min)
+
+    def max_before(self, value: Column) -> Measure:
+        """The largest ``value`` among the earlier rows of the group."""
+        return Measure(
+            within=lambda rows: F.max(value).over(_earlier(rows)),
+            summary=F.max(value),
+            across=lambda largest, slices: F.max(largest).over(_earlier(slices)),
+            merge=F.greatest,
+        )
+
+    def _neighbour(
+        self, value: Column, shift: Callable[[Column], Column], edge: Callable[[Column], Column]
+    ) -> Measure:
+        # The struct tells a neighbour whose value is null from no neighbour in this slice.
+        placed = F.struct(*self._order, value.alias("_value"))
+        return Measure(
+            within=lambda rows: shift(placed).over(rows),
+            summary=edge(placed),
+            across=lambda outermost, slices: shift(outermost).over(slices),
+            merge=lambda within, beyond: F.coalesce(within, beyond)["_value"],
+        )
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _ranges(df: DataFrame, order: Sequence[str], count: int, keys: Sequence[str] = ()) -> list[Row]:
+    """At most ``count`` consecutive ranges of the sort order, of about equal size.
+
+    Each has its exact ``size``, its first row's order columns as JSON (``start``), and a hash of that
+    row's ``keys`` (``group``).
+    """
+    parts = df.select(*order).repartitionByRange(count, *order).withColumn(_SLICE, F.spark_partition_id())
+    parts = parts.groupBy(_SLICE).agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("size"))
+    group = F.xxhash64(*(F.col("first")[key] for key in keys)) if keys else F.lit(0)
+    start = F.to_json("first", _EXACT_JSON)
+    return sorted(parts.select(_SLICE, "size", start.alias("start"), group.alias("group")).collect())
+
+
+def _slice_of(df: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> Column:
+    """How many of the sorted ``cuts`` lie at or before the row, found by binary search."""
+    key_type = df.select(*order).schema.toNullable()
+    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type), _EXACT_JSON)
+    steps = [2**power for power in reversed(range(max(1, len(cuts).bit_length())))]
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.struct(*order) >= F.get(bounds, passed + step - 1), passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _numbers(values: Sequence[int]) -> Column:
+    """An array literal, sent to the JVM in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
