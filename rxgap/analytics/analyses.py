@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxgap.analytics.views import current_manufacturer_risk, multi_package_shortages
 from rxgap.functions.classify import PACKAGE_TYPES, ROUTES, KeywordClasses, classify_brand, is_current
 from rxgap.functions.dates import age_in_days
-from rxgap.functions.ratios import rounded_mean, safe_percent
+from rxgap.functions.ratios import rounded_mean, rounded_ratio, safe_percent
 from rxgap.functions.text import fold
 from rxgap.operators.grouping import count_distinct_text, group_by_text, top_k
 from rxgap.operators.joins import lookup
@@ -58,13 +58,19 @@ def top_multi_package(enriched: DataFrame, n: int = 15) -> DataFrame:
 
 def product_type_duration(enriched: DataFrame, as_of: date | None = None) -> DataFrame:
     """How long current shortages have lasted for prescription, over-the-counter and other products."""
+    reports = (
+        dated_current_notices(enriched, as_of)
+        .where(F.col("product_type").isNotNull())
+        .groupBy("product_type", "company_name")
+        .agg(F.count("*").alias("notices"), F.sum("days_active").alias("days"), F.max("days_active").alias("longest"))
+    )
     return group_by_text(
-        dated_current_notices(enriched, as_of).where(F.col("product_type").isNotNull()),
+        reports,
         ["product_type"],
-        F.count("*").alias("current_shortages"),
+        F.sum("notices").alias("current_shortages"),
         count_distinct_text("company_name").alias("manufacturers"),
-        rounded_mean("days_active", 0).alias("avg_days_active"),
-        F.max("days_active").alias("longest_active_days"),
+        rounded_ratio(F.sum("days"), F.sum("notices"), 0).alias("avg_days_active"),
+        F.max("longest").alias("longest_active_days"),
     ).orderBy(F.desc("current_shortages"), "product_type")
 
 
@@ -145,7 +151,6 @@ def company_portfolios(
     """
     labeler_sizes = products.groupBy(fold("labeler_name").alias("labeler")).agg(F.count("*").alias("listed"))
     reports = enriched.where(is_current() & F.col("company_name").isNotNull())
-    reports = reports.select("company_name", "product_ndc", "manufacturer").distinct()
     per_labeler = group_by_text(
         reports.withColumn("labeler", fold("manufacturer")),
         ["company_name"],

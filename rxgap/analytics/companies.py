@@ -63,7 +63,7 @@ def company_groups(enriched: DataFrame) -> DataFrame:
     def with_family(df: DataFrame) -> DataFrame:
         return lookup(df, components, "node").withColumn("family", F.coalesce("component", "node"))
 
-    spellings = reports.select(F.explode(F.array(*roles.values())).alias("name")).dropna().distinct()
+    spellings = reports.select(F.explode(F.array(*roles.values())).alias("name")).dropna()
     names = with_family(spellings.groupBy(fold("name").alias("node")).agg(F.min("name").alias("name")))
     reported = with_family(reports.select(F.col("source").alias("node"), "package_ndc").dropna())
     sizes = names.groupBy("family").agg(F.min("name").alias("group_name"), F.count("*").alias("group_size"))

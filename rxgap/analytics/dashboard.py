@@ -62,7 +62,7 @@ def facet_values(enriched: DataFrame, facets: Sequence[str] = FACETS) -> DataFra
     """The choices of each filter and drill-down, numbered in alphabetical order."""
     spellings = enriched.unpivot([], list(facets), "facet", "value").where(F.col("value").isNotNull())
     exact_code = F.when(F.col("facet") == "package_ndc", F.col("value"))
-    values = group_by_text(spellings.distinct().withColumn("code", exact_code), ["value"], exact=["facet", "code"])
+    values = group_by_text(spellings.withColumn("code", exact_code), ["value"], exact=["facet", "code"])
     values = materialize(values.select("facet", "value", fold("value").alias("sort_key")))
     alphabet = OrderedGroups(values, ["facet"], ["sort_key", "value"])
     return alphabet.scan(values, position=alphabet.position()).drop("sort_key")
@@ -171,23 +171,19 @@ def detailed_shortages(enriched: DataFrame, as_of: date | None = None, n: int =
 def filter_totals(enriched: DataFrame) -> DataFrame:
     """The counts for every choice of company, route and category that some notice passes; null is All."""
     keys = {name: f"{name}_key" for name in ("company_name", "route", "therapeutic_category")}
-    # The notices are reduced before the cube multiplies them by eight.
     cells = materialize(
         enriched.groupBy(*keys, "package_ndc")
-        .agg(F.count("*").alias("notices"), F.count_if(is_current()).alias("current"))
+        .agg(F.count("*").alias("shortage_count"), F.count_if(is_current()).alias("current_count"))
         .withColumns({key: fold(name) for name, key in keys.items()})
     )
-    # A notice's own null is no choice; it passes only All.
-    is_choice = F.least(*((F.grouping(key) == 1) | F.col(key).isNotNull() for key in keys.values()))
-    totals = cells.cube(*keys.values()).agg(
-        F.sum("notices").alias("shortage_count"),
-        F.sum("current").alias("current_count"),
-        F.count_distinct("package_ndc").alias("packages"),
-        is_choice.alias("is_choice"),
-    )
-    totals = totals.where("is_choice")
+    company, route, category = keys.values()
+    sums = [F.sum(name).alias(name) for name in ("shortage_count", "current_count")]
+    # A package has one route, so packages are told apart per route and then simply added up for All.
+    per_route = _also_under_all(_also_under_all(cells, company), category).groupBy(*keys.values())
+    per_route = per_route.agg(*sums, F.count_distinct("package_ndc").alias("packages"))
+    totals = _also_under_all(per_route, route).groupBy(*keys.values()).agg(*sums, F.sum("packages").alias("packages"))
     for name, key in keys.items():
-        labels = cells.select(key, name).distinct().groupBy(key).agg(F.min(name).alias(name))
+        labels = cells.groupBy(key).agg(F.min(name).alias(name))
         totals = lookup(totals, labels, key)
     return totals.select(*keys, "shortage_count", "current_count", "packages")
 
@@ -202,6 +198,12 @@ def panel_rows(panel: DataFrame) -> DataFrame:
     return panel.select(label.alias("label"), *numbers).unpivot("label", None, "measure", "value")
 
 
+def _also_under_all(df: DataFrame, key: str) -> DataFrame:
+    """Each row once under its own value of a filter, if it has one, and once under null, for All."""
+    choices = F.when(F.isnull(key), F.array(key)).otherwise(F.array(key, F.lit(None)))
+    return df.withColumn(key, F.explode(choices))
+
+
 def _require_row_limit(n: int, allowed: range) -> None:
     if n not in allowed:
         raise ValueError(f"the row limit must be from {allowed[0]} to {allowed[-1]}, not {n}")

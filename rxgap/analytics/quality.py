@@ -9,6 +9,7 @@ from rxgap.functions.dates import has_date_shape
 from rxgap.functions.ratios import safe_percent
 from rxgap.functions.text import is_blank
 from rxgap.operators.grouping import count_distinct_text, group_by_text
+from rxgap.operators.joins import lookup
 from rxgap.operators.reshape import labelled_rows
 from rxgap.schemas import NOTICE, NOTICE_KEY
 from rxgap.transforms.enrich import ENRICHED_ORDER, is_matched
@@ -83,21 +84,18 @@ def latest_update(enriched: DataFrame) -> DataFrame:
 
 def duplicate_notices(shortages: DataFrame) -> DataFrame:
     """Notices that share a package and posting date, and whether they are plain repeats or conflicts."""
+    repeated = shortages.groupBy(*NOTICE_KEY).count().where(F.col("count") > 1)
     variants = (
-        shortages.dropna(subset=NOTICE_KEY)
+        lookup(shortages, repeated, NOTICE_KEY, "left_semi")
         .groupBy(*NOTICE.names)
         .agg(F.count("*").alias("copies"), F.min("shortage_id").alias("shortage_id"))
     )
-    return (
-        variants.groupBy(*NOTICE_KEY)
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.min("shortage_id").alias("first_shortage_id"),
-            count_distinct_text("status").alias("statuses"),
-            count_distinct_text("company_name").alias("companies"),
-            (F.count("*") == 1).alias("identical"),
-        )
-        .where(F.col("row_count") > 1)
+    return variants.groupBy(*NOTICE_KEY).agg(
+        F.sum("copies").alias("row_count"),
+        F.min("shortage_id").alias("first_shortage_id"),
+        count_distinct_text("status").alias("statuses"),
+        count_distinct_text("company_name").alias("companies"),
+        (F.count("*") == 1).alias("identical"),
     )
 
 

@@ -1,6 +1,6 @@
 """The four standing views over the enriched table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxgap.functions.classify import is_current
@@ -39,7 +39,7 @@ def multi_package_shortages(enriched: DataFrame) -> DataFrame:
         F.col("company_name").alias("manufacturer"),
     )
     return group_by_text(
-        reports.distinct(),
+        reports,
         ["generic_name", "manufacturer"],
         F.count_distinct("package_ndc").alias("affected_packages"),
         exact=["product_ndc"],
@@ -48,29 +48,31 @@ def multi_package_shortages(enriched: DataFrame) -> DataFrame:
 
 def manufacturer_risk_analysis(enriched: DataFrame) -> DataFrame:
     """Per company, its affected packages and products in any status, and its packages now in shortage."""
-    reports = enriched.where(F.col("company_name").isNotNull()).select(
-        "company_name", "package_ndc", "product_ndc", is_current().alias("current")
-    )
     return group_by_text(
-        reports.distinct(),
+        _reported_packages(enriched, F.bool_or(is_current()).alias("current")),
         ["company_name"],
-        F.count_distinct("package_ndc").alias("affected_packages"),
+        F.count("package_ndc").alias("affected_packages"),
         F.count_distinct("product_ndc").alias("affected_products"),
-        F.count_distinct(F.when(F.col("current"), F.col("package_ndc"))).alias("current_shortage_packages"),
+        F.count_if(F.col("current") & F.isnotnull("package_ndc")).alias("current_shortage_packages"),
     )
 
 
 def current_manufacturer_risk(enriched: DataFrame) -> DataFrame:
     """Per company, its packages and products now in shortage. An unmatched notice adds only a package."""
-    reports = enriched.where(is_current() & F.col("company_name").isNotNull())
     return group_by_text(
-        reports.select("company_name", "package_ndc", "product_ndc").distinct(),
+        _reported_packages(enriched.where(is_current())),
         ["company_name"],
-        F.count_distinct("package_ndc").alias("current_affected_packages"),
+        F.count("package_ndc").alias("current_affected_packages"),
         F.count_distinct("product_ndc").alias("current_affected_products"),
     )
 
 
+def _reported_packages(enriched: DataFrame, *measures: Column) -> DataFrame:
+    """One row per company and package. Several distinct counts at once would copy every notice for each."""
+    named = enriched.where(F.col("company_name").isNotNull())
+    return group_by_text(named, ["company_name"], *measures, exact=["package_ndc", "product_ndc"])
+
+
 VIEWS = {
     "current_package_shortages": current_package_shortages,
     "multi_package_shortages": multi_package_shortages,

@@ -18,6 +18,9 @@ NULL_TOKENS = ("", "nan", "None", "N/A", "NA", "NULL")
 
 _OUTER_SPACE = r"\A\s+|(?<!\s)\s+\z"
 
+# Unicode sets this code point aside for markers. Using one spares a lambda, which would end generated code.
+_NULL_ITEM = "\uffff"
+
 # From Latin-1 to the kana: the scripts that write a letter and its marks as one character.
 _PRECOMPOSED_RANGE = range(0x00C0, 0x3100)
 
@@ -57,7 +60,7 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def strip_text(text: ColumnOrName) -> Column:
     """Remove outer Unicode white space, such as tabs, line breaks and no-break spaces."""
-    return F.regexp_replace(text, f"(?U){_OUTER_SPACE}", "")
+    return _unless_numeric(text, F.regexp_replace(text, f"(?U){_OUTER_SPACE}", ""))
 
 
 def null_tokens(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:
@@ -70,13 +73,20 @@ def clean_code(code: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Colum
     """The stripped code, or null if it is unusable: empty, a placeholder, or ``nan`` in any case."""
     placeholders = "|".join([*(rf"\Q{token}\E" for token in tokens if token), "(?i:nan)"])
     stripped = F.regexp_replace(code, rf"(?U)\A\s*+(?:{placeholders})\s*+\z|{_OUTER_SPACE}", "")
-    return F.nullif(stripped, F.lit(""))
+    cleaned = F.nullif(stripped, F.lit(""))
+    return cleaned if any(token[:1].isdigit() for token in tokens) else _unless_numeric(code, cleaned)
+
+
+def _unless_numeric(text: ColumnOrName, cleaned: Column) -> Column:
+    """A text that begins and ends with a digit, as nearly every code does, is clean as it stands."""
+    is_numeric = F.substring(text, 1, 1).between("0", "9") & F.substring(text, -1, 1).between("0", "9")
+    return F.when(is_numeric, as_column(text)).otherwise(cleaned)
 
 
 def list_to_text(items: ColumnOrName) -> Column:
     """A list as the flat tables store it: ``['A', 'B']``, unescaped, with a null element as ``None``."""
-    quoted = F.transform(items, lambda item: F.concat(F.lit("'"), item, F.lit("'")))
-    return F.concat(F.lit("["), F.array_join(quoted, ", ", "None"), F.lit("]"))
+    quoted = F.concat(F.lit("['"), F.array_join(items, "', '", _NULL_ITEM), F.lit("']"))
+    return F.when(F.array_size(items) == 0, "[]").otherwise(F.replace(quoted, F.lit(f"'{_NULL_ITEM}'"), F.lit("None")))
 
 
 def list_items(list_text: ColumnOrName) -> Column:

@@ -9,7 +9,6 @@ from datetime import date, timedelta
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,10 +68,12 @@ def train(enriched: DataFrame, packages: DataFrame, products: DataFrame, cutoff:
 
 
 def score(model: PipelineModel | None, features: DataFrame) -> DataFrame:
-    """The ``product_features`` with each product's ``risk``, from 0 to 1."""
+    """The ``product_features`` with each product's ``risk`` from 0 to 1, computed as a column expression."""
     if model is None:
         return features.withColumn("risk", F.lit(0.0))
-    return model.transform(features).select(*features.columns, vector_to_array("probability")[1].alias("risk"))
+    regression = model.stages[-1]
+    terms = (F.col(name) * weight for name, weight in zip(FEATURES, regression.coefficients.toArray().tolist(), strict=True))
+    return features.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept)))))
 
 
 def backtest(scored: DataFrame, cutoff: date) -> DataFrame:

@@ -35,6 +35,7 @@ def segment_companies(profiles: DataFrame, segments: int = 5, seed: int = 1) ->
     stages = [
         VectorAssembler(inputCols=["log_notices", *SHARES], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment"),
+        # Only the row solver copes with fewer distinct points than clusters.
+        KMeans(k=segments, seed=seed, solver="row", tol=0.01, predictionCol="segment"),
     ]
     return Pipeline(stages=stages).fit(points).transform(points).select(*profiles.columns, "segment")

@@ -65,7 +65,8 @@ def _cluster(wordings: DataFrame, max_themes: int, seed: int) -> DataFrame:
         _hasher("terms"),
         ElementwiseProduct(inputCol="terms_seen", outputCol="weighted", scalingVec=_term_weights(wordings)),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=max_themes, seed=seed, initSteps=4, weightCol="notices", predictionCol="cluster"),
+        # Only the row solver copes with fewer distinct points than clusters.
+        KMeans(k=max_themes, seed=seed, solver="row", initSteps=4, weightCol="notices", predictionCol="cluster"),
     ]
     clustered = Pipeline(stages=stages).fit(wordings).transform(wordings)
     return materialize(clustered.select(*wordings.columns, "cluster"))

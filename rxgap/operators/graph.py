@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from rxgap.operators.joins import lookup
 from rxgap.sources.scratch import materialize, materialize_counting
 
-# A table of longer jumps is only built if it is at most this many times the size of the edge table.
-_MAX_JUMP_GROWTH = 2
+# A table of longer jumps is only built if it is small, or at most a few times the size of the edge table.
+SMALL_JUMP_TABLE = 100_000
+MAX_JUMP_GROWTH = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,14 +52,15 @@ def distances_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
     the result are ever kept. Its stride doubles whenever a count shows that the table of longer jumps
     stays small, which takes it down a long chain in a logarithmic number of passes.
     """
-    edges, edge_count = materialize_counting(edges.select(F.col("source").alias("node"), "target"))
-    direct = lookup(edges, goals.toDF("target"), "target", "left_semi").where(F.col("node") != F.col("target"))
+    edges = edges.where(F.col("source") != F.col("target")).select(F.col("source").alias("node"), "target")
+    edges, edge_count = materialize_counting(edges)
+    direct = lookup(edges, goals.toDF("target"), "target", "left_semi")
     layer, deepest = materialize_counting(direct.toDF("node", "goal").distinct().withColumn("depth", F.lit(1)))
     found, jumps, stride, horizon = layer, edges, 1, 1
     may_double = True
     while deepest:
         if may_double and 2 * stride <= horizon:
-            may_double = _double_jump_count(jumps) <= _MAX_JUMP_GROWTH * edge_count
+            may_double = _double_jump_count(jumps) <= max(SMALL_JUMP_TABLE, MAX_JUMP_GROWTH * edge_count)
             if may_double:
                 jumps, stride = materialize(_follow(jumps, jumps).distinct()), 2 * stride
         frontier = found.where(F.col("depth") > horizon - stride)

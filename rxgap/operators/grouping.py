@@ -15,7 +15,7 @@ def group_by_text(
     """Aggregate by ``texts``, ignoring case and accents, and by the ``exact`` columns as they are.
 
     Each text shows the smallest spelling among the group's rows, so that labels never depend on row
-    order. Spark sorts to take the minimum of a string, which makes it worth removing repeated rows first.
+    order. Spark sorts to take the minimum of a string, so where spellings are few, count by them first.
     """
     keys = [fold(text).alias(f"_folded_{text}") for text in texts]
     labels = [F.min(text).alias(text) for text in texts]
@@ -41,11 +41,12 @@ def _keep_one(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    pick: Callable[[Column, Column], Column],
+    pick: Callable[[str, str], Column],
 ) -> DataFrame:
     """As an aggregate, so that each task shuffles at most one row per key."""
     values = F.struct(*(name for name in df.columns if name not in keys))
-    winners = df.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_winner"))
+    packed = df.select(*keys, values.alias("_values"), F.struct(*order).alias("_order"))
+    winners = packed.groupBy(*keys).agg(pick("_values", "_order").alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*df.columns)
 
 

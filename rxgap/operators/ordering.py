@@ -6,6 +6,7 @@ the slices, and one summary row per slice carries what they need from the others
 """
 
 import json
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -31,10 +32,16 @@ MAX_PICKED_ROWS = 10_000
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[str], name: str, after: int = 0, attach: DataFrame | None = None
+) -> DataFrame:
     """Add column ``name``, numbering the rows from ``after + 1`` without gaps, by ``order``, nulls first.
 
     ``order`` should identify a row. ``df`` is evaluated twice, the first time for those columns alone.
+
+    ``attach`` is a table to left-join by its primary key, which must be the first column of ``order``.
+    It is cut into the same slices, so the join needs no second shuffle of ``df``, and the row of a hot
+    key is copied to each slice that the key spans.
     """
     ranges = _ranges(df, order, _shuffle_partitions(df))
     starts = list(accumulate((part.size for part in ranges), initial=after))
@@ -42,9 +49,17 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0)
     stride = max(1, len(ranges) // wanted)
     cuts = [part.start for part in ranges[stride::stride]]
 
-    sliced = df.withColumn(_SLICE, _slice_of(df, order, cuts)).repartitionById(len(cuts) + 1, _SLICE)
+    sliced = _with_slice(df, order, cuts).repartitionById(len(cuts) + 1, _SLICE)
     within_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
-    return sliced.withColumn(name, F.get(_numbers(starts[::stride]), _SLICE) + within_slice).drop(_SLICE)
+    numbered = sliced.withColumn(name, F.get(_numbers(starts[::stride]), _SLICE) + within_slice)
+    if attach is None:
+        return numbered.drop(_SLICE)
+
+    key = order[0]
+    spans = _with_slice(attach, [key], cuts, passes=operator.gt).withColumnRenamed(_SLICE, "_first")
+    copies = _with_slice(spans, [key], cuts).withColumn(_SLICE, F.explode(F.sequence("_first", _SLICE)))
+    joined = numbered.join(copies.drop("_first").repartitionById(len(cuts) + 1, _SLICE), [_SLICE, key], "left")
+    return joined.select(*numbered.drop(_SLICE).columns, *attach.drop(key).columns)
 
 
 def number_among(picked: DataFrame, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -56,9 +71,9 @@ def number_among(picked: DataFrame, rows: DataFrame, order: Sequence[str], name:
     cuts = [cut for (cut,) in keys.select(F.to_json("key", _EXACT_JSON)).collect()]
     if len(cuts) > MAX_PICKED_ROWS:
         raise ValueError(f"more than {MAX_PICKED_ROWS} rows were picked; use number_rows instead")
-    sizes = dict(rows.groupBy(_slice_of(rows, order, cuts).alias(_SLICE)).count().collect())
+    sizes = dict(_with_slice(rows, order, cuts).groupBy(_SLICE).count().collect())
     numbers = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=1))
-    return picked.withColumn(name, F.get(_numbers(numbers), _slice_of(picked, order, cuts)))
+    return _with_slice(picked, order, cuts).withColumn(name, F.get(_numbers(numbers), _SLICE)).drop(_SLICE)
 
 
 @dataclass(frozen=True)
@@ -91,7 +106,8 @@ class OrderedGroups:
             return df.withColumns({name: m.merge(m.within(group), F.lit(None)) for name, m in measures.items()})
 
         is_hot = F.xxhash64(*self._keys).isin(self._hot)
-        sliced = df.withColumn(_SLICE, F.when(is_hot, _slice_of(df, self._keys + self._order, self._cuts)))
+        # All cuts lie within hot groups, so every other group stays in one piece.
+        sliced = _with_slice(df, self._keys + self._order, self._cuts)
         piece = [*self._keys, _SLICE]
         summaries = sliced.where(is_hot).groupBy(*piece)
         summaries = summaries.agg(*(m.summary.alias(name) for name, m in measures.items()))
@@ -179,16 +195,24 @@ def _ranges(df: DataFrame, order: Sequence[str], count: int, keys: Sequence[str]
     return sorted(parts.select(_SLICE, "size", start.alias("start"), group.alias("group")).collect())
 
 
-def _slice_of(df: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> Column:
-    """How many of the sorted ``cuts`` lie at or before the row, found by binary search."""
+def _with_slice(
+    df: DataFrame,
+    order: Sequence[str],
+    cuts: Sequence[str],
+    passes: Callable[[Column, Column], Column] = operator.ge,
+) -> DataFrame:
+    """Add each row's slice: the number of the sorted ``cuts`` that it ``passes``.
+
+    This is a binary search with one projection per step, which keeps it within generated code.
+    """
     key_type = df.select(*order).schema.toNullable()
     bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type), _EXACT_JSON)
-    steps = [2**power for power in reversed(range(max(1, len(cuts).bit_length())))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.struct(*order) >= F.get(bounds, passed + step - 1), passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    key, passed = F.struct(*order), F.col(_SLICE)
+    df = df.withColumn(_SLICE, F.lit(0))
+    for power in reversed(range(max(1, len(cuts).bit_length()))):
+        further = passed + 2**power
+        df = df.withColumn(_SLICE, F.when(passes(key, F.get(bounds, further - 1)), further).otherwise(passed))
+    return df
 
 
 def _numbers(values: Sequence[int]) -> Column:

@@ -26,9 +26,11 @@ RECORD_TABLES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 def unpack_exports(warehouse: Warehouse, export_files: DataFrame) -> DataFrame:
     """Write each readable document, unchanged, to ``documents_folder`` and report on every archive."""
     with warehouse.release() as release:
-        folder = release.new_folder("documents")
-        report = release.replace(ARCHIVE_REPORT, archives.extract_documents(export_files, folder))
-        release.attachments["documents"] = folder
+        folder = Folder(warehouse.spark, release.new_folder("documents"))
+        for dataset in RECORD_TABLES:
+            folder.make_folder(dataset)
+        report = release.replace(ARCHIVE_REPORT, archives.extract_documents(export_files, folder.location))
+        release.attachments["documents"] = folder.location
     _warn_of_unreadable(report.where(~F.col("readable")).count(), ARCHIVE_REPORT)
     return report
 

@@ -48,7 +48,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 def read_documents(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """The entries of unpacked documents of one dataset. A damaged document fails the job."""
     documents = spark.read.schema("results array<string>").json(path, multiLine=True, mode="FAILFAST")
-    file_name = F.col("_metadata.file_name")
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     results = F.coalesce("results", F.raise_error(F.concat(file_name, F.lit(" has no 'results' list"))))
     records = documents.select(file_name.alias("file_name"), F.posexplode(results).alias("index", "record"))
     position = F.col("index").cast("bigint") + 1
@@ -112,10 +112,15 @@ def _parse_records(entries: DataFrame) -> DataFrame:
         "dataset",
         "position",
         "problem",
-        F.col("product").withField("packaging", packaging).alias("product"),
-        F.col("notice").withField("therapeutic_category", categories).alias("notice"),
+        _amended("product", PRODUCT_RECORD, packaging=packaging),
+        _amended("notice", SHORTAGE_RECORD, therapeutic_category=categories),
     )
 
 
+def _amended(name: str, schema: StructType, **fields: Column) -> Column:
+    """A struct column with some fields replaced. With ``withField``, Spark would parse once per field."""
+    return F.struct(*(fields.get(field, F.col(name)[field]).alias(field) for field in schema.names)).alias(name)
+
+
 def _parse(dataset: str, schema: StructType) -> Column:
     return F.when(F.col("dataset") == dataset, F.from_json("record", schema))

@@ -23,6 +23,10 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._file_system.exists(self._entry(name))
 
+    def make_folder(self, name: str) -> None:
+        """Make a subfolder, unless it exists."""
+        self._file_system.mkdirs(self._entry(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._entry(name))

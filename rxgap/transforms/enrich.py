@@ -75,8 +75,9 @@ def join_catalog(shortages: DataFrame, packages: DataFrame, products: DataFrame
 
 
 def enrich_shortages(shortages: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
-    """The enriched table. The notices are renumbered before the join, while their rows are narrow."""
-    return join_catalog(number_rows(shortages, ENRICHED_ORDER, "shortage_id"), packages, products)
+    """The enriched table, in order of its ids. One shuffle of the notices serves both ids and join."""
+    catalog = catalog_details(packages, products)
+    return number_rows(notice_details(shortages), ENRICHED_ORDER, "shortage_id", attach=catalog)
 
 
 def with_enriched_ids(picked: DataFrame, shortages: DataFrame) -> DataFrame:
