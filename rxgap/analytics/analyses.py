@@ -27,7 +27,7 @@ def days_active(as_of: date | None) -> Column:
 def dated_current_notices(enriched: DataFrame, as_of: date | None) -> DataFrame:
     """The current notices that have a posting date, with their ``days_active``."""
     current = enriched.where(is_current()).withColumn("days_active", days_active(as_of))
-    return current.where(F.col("days_active").isNotNull())
+    return current.where(F.isnotnull("days_active"))
 
 
 def top_manufacturers(enriched: DataFrame, n: int = 10) -> DataFrame:
@@ -60,7 +60,7 @@ def product_type_duration(enriched: DataFrame, as_of: date | None = None) -> Dat
     """How long current shortages have lasted for prescription, over-the-counter and other products."""
     reports = (
         dated_current_notices(enriched, as_of)
-        .where(F.col("product_type").isNotNull())
+        .where(F.isnotnull("product_type"))
         .groupBy("product_type", "company_name")
         .agg(F.count("*").alias("notices"), F.sum("days_active").alias("days"), F.max("days_active").alias("longest"))
     )
@@ -77,7 +77,7 @@ def product_type_duration(enriched: DataFrame, as_of: date | None = None) -> Dat
 def package_type_distribution(enriched: DataFrame, classes: KeywordClasses = PACKAGE_TYPES) -> DataFrame:
     """Current shortages and their companies by type of container."""
     return (
-        enriched.where(is_current() & F.col("package_description").isNotNull())
+        enriched.where(is_current() & F.isnotnull("package_description"))
         .groupBy(classes.classify("package_description").alias("package_type"))
         .agg(F.count("*").alias("shortage_count"), count_distinct_text("company_name").alias("manufacturers"))
         .orderBy(F.desc("shortage_count"), "package_type")
@@ -87,7 +87,7 @@ def package_type_distribution(enriched: DataFrame, classes: KeywordClasses = PAC
 def route_distribution(enriched: DataFrame, classes: KeywordClasses = ROUTES) -> DataFrame:
     """Current shortages and their products by route. A notice with several routes counts once."""
     return (
-        enriched.where(is_current() & F.col("route").isNotNull())
+        enriched.where(is_current() & F.isnotnull("route"))
         .groupBy(classes.classify("route").alias("administration_route"))
         .agg(F.count("*").alias("shortage_count"), F.count_distinct("product_ndc").alias("products_affected"))
         .orderBy(F.desc("shortage_count"), "administration_route")
@@ -111,7 +111,7 @@ def match_rate(enriched: DataFrame) -> DataFrame:
 def marketing_category_impact(enriched: DataFrame) -> DataFrame:
     """Current shortages, companies and products by the product's approval category."""
     reports = (
-        enriched.where(is_current() & F.col("marketing_category").isNotNull())
+        enriched.where(is_current() & F.isnotnull("marketing_category"))
         .groupBy("marketing_category", "company_name", "product_ndc")
         .count()
     )
@@ -150,7 +150,7 @@ def company_portfolios(
     with the products of its labeler.
     """
     labeler_sizes = products.groupBy(fold("labeler_name").alias("labeler")).agg(F.count("*").alias("listed"))
-    reports = enriched.where(is_current() & F.col("company_name").isNotNull())
+    reports = enriched.where(is_current() & F.isnotnull("company_name"))
     per_labeler = group_by_text(
         reports.withColumn("labeler", fold("manufacturer")),
         ["company_name"],

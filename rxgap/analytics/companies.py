@@ -37,7 +37,7 @@ def manufacturer_scorecard(enriched: DataFrame, as_of: date | None = None) -> Da
 
 def _shortage_profiles(enriched: DataFrame, as_of: date | None) -> DataFrame:
     """Spark's exact median keeps a count per distinct age, so the calendar bounds its state."""
-    described = F.col("package_description").isNotNull()
+    described = F.isnotnull("package_description")
     current = enriched.where(is_current()).select(
         fold("company_name").alias("company"),
         days_active(as_of).alias("age"),

@@ -60,7 +60,7 @@ def apply_filters(enriched: DataFrame, filters: Filters) -> DataFrame:
 
 def facet_values(enriched: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
     """The choices of each filter and drill-down, numbered in alphabetical order."""
-    spellings = enriched.unpivot([], list(facets), "facet", "value").where(F.col("value").isNotNull())
+    spellings = enriched.unpivot([], list(facets), "facet", "value").where(F.isnotnull("value"))
     exact_code = F.when(F.col("facet") == "package_ndc", F.col("value"))
     values = group_by_text(spellings.withColumn("code", exact_code), ["value"], exact=["facet", "code"])
     values = materialize(values.select("facet", "value", fold("value").alias("sort_key")))
@@ -107,7 +107,7 @@ def filtered_package_types(enriched: DataFrame, filters: Filters) -> DataFrame:
     """The notices that pass the filters, by the dashboard's container classes."""
     return (
         apply_filters(enriched, filters)
-        .where(F.col("package_description").isNotNull())
+        .where(F.isnotnull("package_description"))
         .groupBy(DASHBOARD_PACKAGE_TYPES.classify("package_description").alias("package_type"))
         .agg(F.count("*").alias("shortage_count"))
         .orderBy(F.desc("shortage_count"), "package_type")
@@ -144,7 +144,7 @@ def route_counts(enriched: DataFrame, n: int = 10) -> DataFrame:
 
 def product_type_counts(enriched: DataFrame) -> DataFrame:
     """Current shortages, dated or not, and their companies by product type."""
-    current = enriched.where(is_current() & F.col("product_type").isNotNull())
+    current = enriched.where(is_current() & F.isnotnull("product_type"))
     return group_by_text(
         current.groupBy("product_type", "company_name").count(),
         ["product_type"],

@@ -29,7 +29,7 @@ def flat_products(product_records: DataFrame) -> DataFrame:
 
 def flat_packaging(product_records: DataFrame) -> DataFrame:
     """One row per packaging element of each record that has a product code."""
-    listings = packaging_elements(product_records).where(F.col("product_ndc").isNotNull())
+    listings = packaging_elements(product_records).where(F.isnotnull("product_ndc"))
     return listings.drop("record_no", "element_no")
 
 
@@ -79,7 +79,7 @@ def shortage_frequencies(
     counts = (
         notices.withColumn("unmatched", F.initcap(F.col("unmatched").cast("string")))
         .unpivot("rows", ["unmatched", "status", *ranked_fields], "field", "value")
-        .where(F.col("value").isNotNull())
+        .where(F.isnotnull("value"))
         .groupBy("field", "value")
         .agg(F.sum("rows").alias("row_count"))
     )
@@ -102,7 +102,7 @@ def manufacturer_status_matrix(
     }
     companies = (
         _weighted_notices(product_records, shortage_records)
-        .where(F.col("company_name").isNotNull())
+        .where(F.isnotnull("company_name"))
         .groupBy("company_name")
         .agg(
             F.sum("rows").alias("all_rows"),
@@ -122,7 +122,7 @@ def duration_summary(product_records: DataFrame, shortage_records: DataFrame) ->
         _weighted_notices(product_records, shortage_records)
         .groupBy(duration.alias("days"))
         .agg(F.sum("rows").alias("rows"))
-        .where(F.col("days").isNotNull())
+        .where(F.isnotnull("days"))
     )
     # Whole-number sums keep the variance free of cancellation.
     weight, days = F.col("rows").cast("decimal(19,0)"), F.col("days")
@@ -158,9 +158,9 @@ def package_shortage_view(product_records: DataFrame, shortage_records: DataFram
 
 def multi_package_products(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
     """Products with notices for more than one package, under the first company that reported one."""
-    reporter = F.when(F.col("company_name").isNotNull(), F.struct("record_no", "company_name"))
+    reporter = F.when(F.isnotnull("company_name"), F.struct("record_no", "company_name"))
     reports = (
-        shortage_records.where(F.col("generic_name").isNotNull())
+        shortage_records.where(F.isnotnull("generic_name"))
         .groupBy("package_ndc", "generic_name")
         .agg(F.min(reporter).alias("reporter"))
     )
@@ -175,7 +175,7 @@ def multi_package_products(product_records: DataFrame, shortage_records: DataFra
 def manufacturer_exposure(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
     """Per company as spelled, its affected packages and products, overall and in current shortage."""
     reports = (
-        shortage_records.where(F.col("company_name").isNotNull())
+        shortage_records.where(F.isnotnull("company_name"))
         .groupBy("company_name", "package_ndc")
         .agg(F.bool_or(F.col("status") == CURRENT).alias("current"))
     )

@@ -32,7 +32,7 @@ def approx_manufacturer_risk(enriched: DataFrame) -> DataFrame:
         return F.theta_sketch_estimate(F.theta_sketch_agg(_sketch_item(code), THETA_LOG_ENTRIES))
 
     return group_by_text(
-        enriched.where(F.col("company_name").isNotNull()),
+        enriched.where(F.isnotnull("company_name")),
         ["company_name"],
         F.count("*").alias("notices"),
         estimate("package_ndc").alias("approx_packages"),
@@ -46,7 +46,7 @@ def approx_age_quantiles(enriched: DataFrame, as_of: date | None = None) -> Data
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("days_active", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return group_by_text(
-        ages.where(F.col("dosage_form").isNotNull()),
+        ages.where(F.isnotnull("dosage_form")),
         ["dosage_form"],
         F.count("*").alias("notices"),
         *(quantiles[index].alias(f"p{percent}_days") for index, percent in enumerate(percents)),
@@ -88,7 +88,7 @@ def frequent_shortage_drugs(shortages: DataFrame, min_share: float = 0.005) -> D
     """
     tracked = F.lit(TRACKED_DRUGS)
     partial = (
-        shortages.where(F.col("generic_name").isNotNull())
+        shortages.where(F.isnotnull("generic_name"))
         .select(F.lower("generic_name").alias("drug"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(
@@ -109,4 +109,4 @@ def frequent_shortage_drugs(shortages: DataFrame, min_share: float = 0.005) -> D
 
 def _sketch_item(code: str) -> Column:
     """A hash stands in for the code, because sketches would skip an empty text."""
-    return F.when(F.col(code).isNotNull(), F.xxhash64(code))
+    return F.when(F.isnotnull(code), F.xxhash64(code))

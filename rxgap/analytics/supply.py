@@ -137,7 +137,7 @@ def category_exposure(shortages: DataFrame) -> DataFrame:
         F.min("company_name").alias("company_name"),
         exact=["is_package", "member"],
     )
-    is_package, is_named = F.col("is_package"), F.col("member").isNotNull()
+    is_package, is_named = F.col("is_package"), F.isnotnull("member")
     leader = F.min(F.when(~is_package & is_named, F.struct((-F.col("reported")).alias("lead"), "company_name")))
     return group_by_text(
         members,

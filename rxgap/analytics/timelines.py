@@ -22,7 +22,7 @@ def monthly_shortage_trend(enriched: DataFrame, as_of: date | None = None) -> Da
         enriched.where(posted <= today)
         .select(F.trunc(posted, "month").alias("opened"), F.trunc(closed, "month").alias("closed"))
         .unpivot([], ["opened", "closed"], "event", "active")
-        .where(F.col("active").isNotNull())
+        .where(F.isnotnull("active"))
         .groupBy("active")
         .agg(*(F.count_if(F.col("event") == event).alias(event) for event in ("opened", "closed")))
     )

@@ -69,7 +69,7 @@ def current_manufacturer_risk(enriched: DataFrame) -> DataFrame:
 
 def _reported_packages(enriched: DataFrame, *measures: Column) -> DataFrame:
     """One row per company and package. Several distinct counts at once would copy every notice for each."""
-    named = enriched.where(F.col("company_name").isNotNull())
+    named = enriched.where(F.isnotnull("company_name"))
     return group_by_text(named, ["company_name"], *measures, exact=["package_ndc", "product_ndc"])
 
 

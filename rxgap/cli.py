@@ -83,7 +83,7 @@ def _dashboard(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Run SQL over the published tables and views."""
-    result = publish.run_query(warehouse.snapshot(), arguments.statement, dict(arguments.param))
+    result = publish.run_query(warehouse.snapshot(), arguments.statement, dict(arguments.param), arguments.collation)
     if arguments.csv:
         write_csv(result, arguments.csv)
     else:
@@ -124,5 +124,6 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql)
     sql.add_argument("statement", help="the SQL text, with :name markers for parameters")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    sql.add_argument("--collation", help="how texts compare, such as UTF8_LCASE; exactly by default")
     sql.add_argument("--csv", metavar="FOLDER", help="write all rows to this new folder instead of showing them")
     return parser

@@ -1,5 +1,9 @@
 """Arguments that may be a column or the name of one."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +13,22 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse the expression that a function builds from the same names.
+
+    Expressions are immutable, and building a large one takes hundreds of calls to the JVM.
+    """
+
+    @lru_cache(maxsize=256)
+    def remembered(_context: SparkContext, *names: str) -> Column:
+        return build(*names)
+
+    @wraps(build)
+    def wrapper(*arguments: object, **options: object) -> Column:
+        if options or not all(isinstance(argument, str) for argument in arguments):
+            return build(*arguments, **options)
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return wrapper

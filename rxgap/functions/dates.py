@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxgap.functions.columns import ColumnOrName, as_column
+from rxgap.functions.columns import ColumnOrName, as_column, built_once
 
 # The two ways in which notices write a date: YYYYMMDD and M/D/YYYY.
 COMPACT_DATE = r"\A[0-9]{8}\z"
@@ -21,6 +21,7 @@ def has_date_shape(text: ColumnOrName) -> Column:
     return as_column(text).rlike(f"{COMPACT_DATE}|{SLASHED_DATE}")
 
 
+@built_once
 def parse_date(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Column:
     """The day that a notice date names; null for any other text and for days that never were.
 

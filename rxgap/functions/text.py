@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxgap.functions.columns import ColumnOrName, as_column
+from rxgap.functions.columns import ColumnOrName, as_column, built_once
 
 # Placeholders that exports and staging files write where a value is missing.
 NULL_TOKENS = ("", "nan", "None", "N/A", "NA", "NULL")
@@ -37,6 +37,7 @@ def _accent_table() -> tuple[str, str]:
     return "".join(bases), "".join(bases.values())
 
 
+@built_once
 def fold(text: ColumnOrName) -> Column:
     """Lower case without accents: the key under which two spellings are the same text.
 
@@ -48,11 +49,13 @@ def fold(text: ColumnOrName) -> Column:
     return F.when(F.octet_length(text) == F.length(text), lower).otherwise(unaccented)
 
 
+@built_once
 def same_text(text: ColumnOrName, value: str) -> Column:
     """Whether ``text`` equals ``value``, ignoring case and accents. Null for null."""
     return fold(text) == (F.lit(value.lower()) if value.isascii() else fold(F.lit(value)))
 
 
+@built_once
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the value is null, empty or only spaces. A tab is a value."""
     return F.coalesce(F.trim(text), F.lit("")) == ""
@@ -83,6 +86,7 @@ def _unless_numeric(text: ColumnOrName, cleaned: Column) -> Column:
     return F.when(is_numeric, as_column(text)).otherwise(cleaned)
 
 
+@built_once
 def list_to_text(items: ColumnOrName) -> Column:
     """A list as the flat tables store it: ``['A', 'B']``, unescaped, with a null element as ``None``."""
     quoted = F.concat(F.lit("['"), F.array_join(items, "', '", _NULL_ITEM), F.lit("']"))

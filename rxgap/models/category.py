@@ -20,7 +20,7 @@ SMOOTHING = 2
 
 def labelled_names(enriched: DataFrame) -> DataFrame:
     """The notices that name a drug, with its lower-case ``name`` and their ``known_category``, if any."""
-    return enriched.where(F.col("shortage_generic_name").isNotNull()).withColumns(
+    return enriched.where(F.isnotnull("shortage_generic_name")).withColumns(
         {"name": F.lower("shortage_generic_name"), "known_category": first_item("therapeutic_category")}
     )
 
@@ -28,7 +28,7 @@ def labelled_names(enriched: DataFrame) -> DataFrame:
 def train(examples: DataFrame) -> DataFrame:
     """The rules learned from ``labelled_names``: per ``clue``, its ``category`` and its ``reliability``."""
     sightings = (
-        examples.where(F.col("known_category").isNotNull())
+        examples.where(F.isnotnull("known_category"))
         .groupBy("name", F.col("known_category").alias("category"))
         .count()
         .select(F.explode(_clues("name")).alias("clue"), "category", "count")

@@ -58,7 +58,7 @@ def predict(model: PipelineModel | None, enriched: DataFrame) -> DataFrame:
         return enriched.withColumn("predicted_days", F.lit(0.0))
     log_days = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_DAYS))
     scored = model.transform(enriched.withColumns(_traits()))
-    return scored.select(*enriched.columns, F.expm1(log_days).alias("predicted_days"))
+    return scored.select(*enriched.columns, F.round(F.expm1(log_days), 1).alias("predicted_days"))
 
 
 def _traits() -> dict[str, Column]:

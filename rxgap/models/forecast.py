@@ -38,7 +38,7 @@ def forecast_new_shortages(enriched: DataFrame, first_month: date, months: int =
             (posted(-24, -13) / 12).alias("earlier_level"),
             F.array(*(posted(ahead, ahead) for ahead in range(months))).alias("actuals"),
         )
-        .where(F.col("category").isNotNull() & (F.col("earliest") < 0))
+        .where(F.isnotnull("category") & (F.col("earliest") < 0))
     )
     trend = TREND_DAMPING * (F.col("level") - F.col("earlier_level")) / 12
     forecast = F.greatest(F.col("level") + trend * (_MEAN_AGE_MONTHS + F.col("ahead")), F.lit(0.0))

@@ -22,26 +22,36 @@ YEAR_DAYS = 365
 # Products that share one of these tend to run short together.
 PEER_COLUMNS = ("labeler_name", "generic_name", "dosage_form")
 
-_OWN_FEATURES = ("packages", "last_year", "last_three_years", "all_years")
+_OWN_FEATURES = ("packages", "last_year", "last_three_years", "ever")
 FEATURES = (*_OWN_FEATURES, *(f"{name}_rate" for name in PEER_COLUMNS))
 
+# Further digits of a weight depend on the order in which rows were summed, and would make scores unrepeatable.
+_WEIGHT_DIGITS = 5
 
-def product_features(enriched: DataFrame, packages: DataFrame, products: DataFrame, day: date) -> DataFrame:
+
+def product_features(notices: DataFrame, packages: DataFrame, products: DataFrame, day: date) -> DataFrame:
     """Per product, the ``FEATURES`` known before ``day``, and the ``next_posting`` from that day on."""
     age = age_in_days("initial_posting_date_dt", day)
-    histories = enriched.groupBy("product_ndc").agg(
-        F.count_if(age.between(1, YEAR_DAYS)).alias("last_year"),
-        F.count_if(age.between(1, 3 * YEAR_DAYS)).alias("last_three_years"),
-        F.count_if(age >= 1).alias("all_years"),
+    counts = {
+        "last_year": age.between(1, YEAR_DAYS),
+        "last_three_years": age.between(1, 3 * YEAR_DAYS),
+        "ever": age > 0,
+    }
+    per_package = notices.groupBy("package_ndc").agg(
+        *(F.count_if(test).alias(name) for name, test in counts.items()),
         F.min(F.when(age <= 0, F.col("initial_posting_date_dt"))).alias("next_posting"),
     )
-    sizes = packages.groupBy("product_ndc").agg(F.count("*").alias("packages"))
-    own = materialize(
-        products.select("product_ndc", *(fold(name).alias(name) for name in PEER_COLUMNS))
-        .join(sizes, "product_ndc", "left")
-        .join(histories, "product_ndc", "left")
-        .fillna(0, list(_OWN_FEATURES))
+    histories = (
+        packages.join(per_package, "package_ndc", "left")
+        .groupBy("product_ndc")
+        .agg(
+            F.count("*").alias("packages"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.min("next_posting").alias("next_posting"),
+        )
     )
+    named = products.select("product_ndc", *(fold(name).alias(name) for name in PEER_COLUMNS))
+    own = materialize(named.join(histories, "product_ndc", "left").fillna(0, list(_OWN_FEATURES)))
     was_short = (F.col("last_year") > 0).cast("int")
     features = own
     for name in PEER_COLUMNS:
@@ -53,9 +63,9 @@ def product_features(enriched: DataFrame, packages: DataFrame, products: DataFra
     return features.select("product_ndc", *FEATURES, "next_posting")
 
 
-def train(enriched: DataFrame, packages: DataFrame, products: DataFrame, cutoff: date) -> PipelineModel | None:
+def train(notices: DataFrame, packages: DataFrame, products: DataFrame, cutoff: date) -> PipelineModel | None:
     """The model learned from the year before ``cutoff``; none if there are no products."""
-    examples = product_features(enriched, packages, products, cutoff - timedelta(days=YEAR_DAYS))
+    examples = product_features(notices, packages, products, cutoff - timedelta(days=YEAR_DAYS))
     label = F.coalesce(F.col("next_posting") < reporting_day(cutoff), F.lit(False)).cast("double")
     examples = materialize(examples.withColumn("label", label))
     if examples.isEmpty():
@@ -72,8 +82,10 @@ def score(model: PipelineModel | None, features: DataFrame) -> DataFrame:
     if model is None:
         return features.withColumn("risk", F.lit(0.0))
     regression = model.stages[-1]
-    terms = (F.col(name) * weight for name, weight in zip(FEATURES, regression.coefficients.toArray().tolist(), strict=True))
-    return features.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept)))))
+    weights = regression.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
+    terms = (F.col(name) * weight for name, weight in zip(FEATURES, weights, strict=True))
+    log_odds = sum(terms, F.lit(round(regression.intercept, _WEIGHT_DIGITS)))
+    return features.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
 
 def backtest(scored: DataFrame, cutoff: date) -> DataFrame:

@@ -18,9 +18,12 @@ def company_profiles(enriched: DataFrame, min_notices: int = 5) -> DataFrame:
     """Per company with enough notices: their number, and the shares that are current, branded and injected."""
     tests = is_current(), is_branded(), fold("ndc_dosage_form").contains("injection")
     spellings = (
-        enriched.where(F.col("company_name").isNotNull())
+        enriched.where(F.isnotnull("company_name"))
         .groupBy("company_name")
-        .agg(F.count("*").alias("rows"), *(F.count_if(test).alias(name) for name, test in zip(SHARES, tests, strict=True)))
+        .agg(
+            F.count("*").alias("rows"),
+            *(F.count_if(test).alias(name) for name, test in zip(SHARES, tests, strict=True)),
+        )
     )
     shares = ((F.sum(name) / F.sum("rows")).alias(name) for name in SHARES)
     profiles = group_by_text(spellings, ["company_name"], F.sum("rows").alias("notices"), *shares)

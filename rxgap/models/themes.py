@@ -34,7 +34,7 @@ def reason_themes(shortage_records: DataFrame, max_themes: int = 25, seed: int =
     mentions = materialize(
         shortage_records.groupBy(null_tokens("shortage_reason").alias("reason"), fold("company_name").alias("company"))
         .agg(F.count("*").alias("notices"))
-        .where(F.col("reason").isNotNull())
+        .where(F.isnotnull("reason"))
     )
     wordings = _cluster(mentions.groupBy("reason").agg(F.sum("notices").alias("notices")), max_themes, seed)
 
@@ -82,7 +82,8 @@ def _term_weights(wordings: DataFrame) -> DenseVector:
 
 
 def _keywords(wordings: DataFrame) -> DataFrame:
-    uses = wordings.withColumn("term", F.explode("opening")).groupBy("cluster", "term").agg(F.sum("notices").alias("uses"))
+    uses = wordings.withColumn("term", F.explode("opening"))
+    uses = uses.groupBy("cluster", "term").agg(F.sum("notices").alias("uses"))
     ranking = Window.partitionBy("cluster").orderBy(F.desc("uses"), F.desc(F.length("term")), "term")
     ranked = F.sort_array(F.collect_list(F.struct("rank", "term")))
     return (

@@ -29,7 +29,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     smallest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
     return lookup(links, smallest, "low").select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
+        "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
     )
 
 

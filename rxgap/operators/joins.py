@@ -26,7 +26,7 @@ def lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not match_nulls:
         for key in keys:
-            table = table.where(F.col(key).isNotNull())
+            table = table.where(F.isnotnull(key))
     aliases = {key: f"_lookup_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    condition = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

@@ -11,6 +11,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from rxgap.functions.text import list_to_text
 
+# Neighbouring records of a file stay together in runs of this length, which compress well.
+_RECORDS_PER_RUN = 500
+
 
 class SchemaMismatch(ValueError):
     """Rows do not have the columns or types that their table declares."""
@@ -81,7 +84,12 @@ def _checked(field: StructField) -> Column:
     return F.coalesce(field.name, refusal).alias(field.name)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread_records(df: DataFrame, file: str, position: str) -> DataFrame:
+    """Deal out records that were just cut from files, so that one huge file is not parsed by one task."""
+    return df.repartition(file, F.floor(F.col(position) / _RECORDS_PER_RUN))
+
+
+def spread_files(df: DataFrame, key: str) -> DataFrame:
     """Give every core some rows, for files held in so few rows that a scan would not."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df if df.isStreaming or df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)

@@ -41,8 +41,8 @@ def sync_packages(warehouse: Warehouse, product_records: DataFrame, shortages: D
     with warehouse.release() as release:
         exported = normalize.explode_packaging(product_records)
         changes = materialize(merge.package_changes(release.read("packages"), exported))
-        kept = changes.where(F.col("new").isNotNull()).select("package_ndc", "new.*")
-        release.upsert("packages", kept, ["package_ndc"], remove=changes.where(F.col("new").isNull()))
+        kept = changes.where(F.isnotnull("new")).select("package_ndc", "new.*")
+        release.upsert("packages", kept, ["package_ndc"], remove=changes.where(F.isnull("new")))
         return release.replace("package_changes", merge.package_change_log(changes, shortages))
 
 
@@ -69,9 +69,10 @@ def merge_status_history(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     pulled = history.status_revisions(updates)
     with warehouse.release() as release:
         known = release.ensure(STATUS_REVISIONS, pulled.schema.toNullable())
-        fresh = release.append(STATUS_REVISIONS, pulled.join(known, "update_id", "left_anti"))
-        touched = fresh.select(*NOTICE_KEY).distinct()
-        revisions = lookup(known, touched, NOTICE_KEY, "left_semi").unionByName(fresh)
+        revisions = release.append(STATUS_REVISIONS, pulled.join(known, "update_id", "left_anti"))
+        if STATUS_HISTORY in release.tables:
+            earlier = lookup(known, revisions.select(*NOTICE_KEY).distinct(), NOTICE_KEY, "left_semi")
+            revisions = revisions.unionByName(materialize(earlier))
         release.upsert(STATUS_HISTORY, history.status_history(revisions), NOTICE_KEY)
         return release.read(STATUS_HISTORY)
 

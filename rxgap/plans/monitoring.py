@@ -102,8 +102,8 @@ def run_monitoring(warehouse: Warehouse, checks: Sequence[Check]) -> MonitoringR
             lines += [f"### {check.name}\n\n{outcomes[check.name].text}" for check in members]
         folder = Folder(warehouse.spark, release.new_folder("reports"))
         folder.write_text("monitoring.md", "\n\n".join(lines) + "\n")
-        release.attachments["monitoring_page"] = folder.path("monitoring.md")
-    return MonitoringReport(stored.drop("run_at"), passed, release.attachments["monitoring_page"])
+        release.attachments["reports"] = folder.location
+    return MonitoringReport(stored.drop("run_at"), passed, folder.path("monitoring.md"))
 
 
 class _Outcome(NamedTuple):

@@ -46,15 +46,25 @@ def verify_row_counts(snapshot: Snapshot, names: Iterable[str]) -> dict[str, int
     return counts
 
 
-def register_views(snapshot: Snapshot, names: Iterable[str] | None = None) -> None:
-    """Make a snapshot's tables and views, or some of them, available to SQL in this session."""
+def register_views(snapshot: Snapshot, names: Iterable[str] | None = None, collation: str | None = None) -> None:
+    """Make a snapshot's tables and views, or some of them, available to SQL in this session.
+
+    Their texts compare exactly unless a ``collation`` is given: ``UTF8_LCASE`` ignores case, in ``LIKE``
+    too, and ``UNICODE_CI_AI`` ignores case and accents.
+    """
     for name in [*snapshot.tables, *snapshot.views] if names is None else names:
-        open_object(snapshot, name).createOrReplaceTempView(name)
+        rows = open_object(snapshot, name)
+        if collation:
+            texts = [column for column, kind in rows.dtypes if kind == "string"]
+            rows = rows.withColumns({text: F.collate(text, collation) for text in texts})
+        rows.createOrReplaceTempView(name)
 
 
-def run_query(snapshot: Snapshot, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+def run_query(
+    snapshot: Snapshot, sql: str, parameters: Mapping[str, object] | None = None, collation: str | None = None
+) -> DataFrame:
     """Run SQL over a snapshot. ``:name`` markers are bound to ``parameters``, never pasted into the text."""
-    register_views(snapshot)
+    register_views(snapshot, collation=collation)
     return snapshot.spark.sql(sql, args=dict(parameters or {}))
 
 

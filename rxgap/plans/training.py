@@ -20,20 +20,20 @@ CATEGORY_RULES = "category_rules"
 
 
 def train_product_risk(
-    warehouse: Warehouse, enriched: DataFrame, packages: DataFrame, products: DataFrame, cutoff: date
+    warehouse: Warehouse, notices: DataFrame, packages: DataFrame, products: DataFrame, cutoff: date
 ) -> DataFrame:
     """Store the product risk model, and return each product's score at the cutoff beside what followed."""
-    model = product_risk.train(enriched, packages, products, cutoff)
+    model = product_risk.train(notices, packages, products, cutoff)
     _store_model(warehouse, PRODUCT_RISK_MODEL, model)
-    features = product_risk.product_features(enriched, packages, products, cutoff)
+    features = product_risk.product_features(notices, packages, products, cutoff)
     return product_risk.backtest(product_risk.score(model, features), cutoff)
 
 
 def score_products(
-    warehouse: Warehouse, enriched: DataFrame, packages: DataFrame, products: DataFrame, day: date
+    warehouse: Warehouse, notices: DataFrame, packages: DataFrame, products: DataFrame, day: date
 ) -> DataFrame:
     """Each product's risk of a notice in the year from ``day``, by the stored model."""
-    features = product_risk.product_features(enriched, packages, products, day)
+    features = product_risk.product_features(notices, packages, products, day)
     return product_risk.score(_load_model(warehouse, PRODUCT_RISK_MODEL), features).select("product_ndc", "risk")
 
 
@@ -56,7 +56,7 @@ def train_category(warehouse: Warehouse, enriched: DataFrame, cutoff: date) -> D
     """Store the category rules, and return their predictions for all notices that were not learned from."""
     named = category.labelled_names(enriched)
     is_early = F.coalesce(F.col("initial_posting_date_dt") < reporting_day(cutoff), F.lit(False))
-    is_example = is_early & F.col("known_category").isNotNull()
+    is_example = is_early & F.isnotnull("known_category")
     with warehouse.release() as release:
         rules = release.replace(CATEGORY_RULES, category.train(named.where(is_example)))
     predicted = category.predict(rules, named.where(~is_example))

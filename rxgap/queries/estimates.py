@@ -43,7 +43,7 @@ def predict_product_shortage(
     """Each product's risk of a notice in the year from the cutoff, beside whether it had one."""
     catalog = read_tables(spark, data_dir, "packages", "products")
     warehouse = output_warehouse(spark, output_dir)
-    return training.train_product_risk(warehouse, notices_with_packages(spark, data_dir), *catalog, cutoff)
+    return training.train_product_risk(warehouse, notices(spark, data_dir), *catalog, cutoff)
 
 
 def predict_shortage_duration(

@@ -103,7 +103,11 @@ MONITORING_REPORT = " UNION ALL ".join(
     FROM ({figures}) AS figures (metric, value, result)"""
     for section, name, figures in [
         ("summary", "top_manufacturers", f"SELECT #1, #2, 'PASS' FROM ({analyses_sql.RANKED_MANUFACTURERS} LIMIT 15)"),
-        ("summary", "package_type_distribution", f"SELECT #1, #2, 'PASS' FROM ({analyses_sql.PACKAGE_TYPE_DISTRIBUTION})"),
+        (
+            "summary",
+            "package_type_distribution",
+            f"SELECT #1, #2, 'PASS' FROM ({analyses_sql.PACKAGE_TYPE_DISTRIBUTION})",
+        ),
         ("schema", "schema_snapshot", f"SELECT table_name, count(*), 'PASS' FROM ({SCHEMA_SNAPSHOT}) GROUP BY 1"),
         ("health", "health_checks", f"SELECT object_name, row_count, result FROM ({HEALTH_CHECKS})"),
         ("quality", "data_quality_checks", f"SELECT metric, value, 'PASS' FROM ({DATA_QUALITY_CHECKS})"),

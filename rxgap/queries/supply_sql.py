@@ -49,7 +49,9 @@ FROM sizes GROUP BY 1, 2
 
 KIT_SHORTAGE_REACH = rf"""WITH RECURSIVE {_STOCK}, holds AS (
     SELECT DISTINCT kit, content
-    FROM (SELECT package_ndc AS kit, unnest(regexp_extract_all(description, '\(([^()]*)\)', 1)) AS content FROM packages)
+    FROM (
+        SELECT package_ndc AS kit, unnest(regexp_extract_all(description, '\(([^()]*)\)', 1)) AS content FROM packages
+    )
     WHERE kit <> content AND content IN (SELECT package_ndc FROM packages)
 ), paths (kit, content, visited) AS (
     SELECT kit, content, [kit, content] FROM holds

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from rxgap.operators.reshape import spread
+from rxgap.operators.reshape import spread_files, spread_records
 from rxgap.schemas import (
     PACKAGING,
     PRODUCT_DATASET,
@@ -74,7 +74,7 @@ def shortage_records(entries: DataFrame) -> DataFrame:
 
 def unreadable_archives(entries: DataFrame) -> DataFrame:
     """The archives that gave no records because they are damaged, and what is wrong with each."""
-    return entries.where(F.col("problem").isNotNull()).select("file_name", "dataset", "problem")
+    return entries.where(F.isnotnull("problem")).select("file_name", "dataset", "problem")
 
 
 def in_export_order(records: DataFrame) -> DataFrame:
@@ -83,18 +83,18 @@ def in_export_order(records: DataFrame) -> DataFrame:
 
 
 def _records(entries: DataFrame, dataset: str) -> DataFrame:
-    return entries.where((F.col("dataset") == dataset) & F.col("problem").isNull())
+    return entries.where((F.col("dataset") == dataset) & F.isnull("problem"))
 
 
 def _for_tasks(archives: DataFrame) -> DataFrame:
-    return spread(archives.select("file_name", "dataset", "content"), "file_name")
+    return spread_files(archives.select("file_name", "dataset", "content"), "file_name")
 
 
 def _parse_records(entries: DataFrame) -> DataFrame:
     """Parse each ``record`` text under its dataset's schema. A field of the wrong shape becomes null."""
     # Packaging elements are parsed one by one, so that a stray one cannot spoil the rest of its record.
     loose = [StructField(f.name, TEXT_LIST) if f.name == "packaging" else f for f in PRODUCT_RECORD]
-    parsed = entries.withColumns(
+    parsed = spread_records(entries, "file_name", "position").withColumns(
         {
             "product": _parse(PRODUCT_DATASET, StructType(loose)),
             "notice": _parse(SHORTAGE_DATASET, SHORTAGE_RECORD),

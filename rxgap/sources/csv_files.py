@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from rxgap.functions.text import null_tokens
-from rxgap.operators.reshape import lists_as_text, spread
+from rxgap.operators.reshape import lists_as_text, spread_files, spread_records
 
 _DIALECT = {
     "header": True,
@@ -62,14 +62,16 @@ def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
     kept = [name for name in files.columns if name != "content"]
     header = F.transform(_fields(F.regexp_extract("content", _RECORD, 1)), _unquote)
     slots = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
-    lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("row_no", "line")
-    rows = (
-        spread(files, "file_name")
+    line = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("row_no", "line")
+    lines = (
+        spread_files(files, "file_name")
         .withColumn("header", header)
         .withColumn("slots", slots)
-        .select(*kept, "slots", lines)
+        .select(*kept, "slots", line)
         .where(F.col("row_no") > 0)
-        .select(*kept, F.col("row_no").cast("bigint"), "slots", _fields(F.col("line")).alias("fields"))
+    )
+    rows = spread_records(lines, "file_name", "row_no").select(
+        *kept, F.col("row_no").cast("bigint"), "slots", _fields(F.col("line")).alias("fields")
     )
     texts = {name: _unquote(F.get("fields", F.col("slots")[index])) for index, name in enumerate(schema.names)}
     return rows.withColumns(texts).select(*kept, "row_no", *(_typed(F.col(f.name), f) for f in schema))

@@ -23,6 +23,10 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._file_system.exists(self._entry(name))
 
+    def find(self, pattern: str) -> list[str]:
+        """The full locations of the entries that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._file_system.globStatus(self._entry(pattern)) or []]
+
     def make_folder(self, name: str) -> None:
         """Make a subfolder, unless it exists."""
         self._file_system.mkdirs(self._entry(name))

@@ -228,6 +228,15 @@ class Warehouse:
         yield release
         self.root.publish_text(_manifest_name(release.number), release.manifest())
 
+    def unused_folders(self, keep: int = 2) -> list[str]:
+        """The data folders that none of the last ``keep`` releases needs, for a retention job to remove."""
+        latest, used = self._latest_number(), set()
+        for number in range(max(1, latest - keep + 1), latest + 1):
+            snapshot = Snapshot(self.spark, number, self._manifest(number))
+            used.update(snapshot.attachments.values(), *(table.folders for table in snapshot.tables.values()))
+        unpublished = self.root.find(f"[^_]*/{latest + 1:06d}-*")
+        return sorted(set(self.root.find("[^_]*/[0-9]*-*")) - used - set(unpublished))
+
     def _manifest(self, number: int) -> dict:
         return json.loads(self.root.read_text(_manifest_name(number))) if number else {}
 

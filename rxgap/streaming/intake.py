@@ -7,6 +7,7 @@ from rxgap.functions.dates import parse_date
 from rxgap.operators.joins import lookup
 from rxgap.schemas import NOTICE, SHORTAGE_DATASET
 from rxgap.sources import archives
+from rxgap.sources.scratch import materialize
 from rxgap.sources.warehouse import Release
 from rxgap.streaming.job import StreamJob
 from rxgap.transforms.enrich import catalog_details
@@ -28,7 +29,8 @@ def ingest_exports() -> StreamJob:
     def prepare(export_files: DataFrame) -> DataFrame:
         return archives.read_archives(export_files.where(F.col("dataset") == SHORTAGE_DATASET))
 
-    def apply(entries: DataFrame, release: Release) -> None:
+    def apply(batch: DataFrame, release: Release) -> None:
+        entries = materialize(batch)
         notices = clean_notices(archives.in_export_order(archives.shortage_records(entries)))
         release.append(INGESTED_NOTICES, notices.select("record_no.*", *NOTICE.names))
         release.append(REJECTED_ARCHIVES, archives.unreadable_archives(entries))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rxgap.session import session_settings
-from rxgap.sources.scratch import materialize, scratch_scope
+from rxgap.sources.scratch import scratch_scope
 from rxgap.sources.warehouse import Release, Warehouse
 
 # State that grows with the data is kept on disk and checkpointed as changes, unless the session says otherwise.
@@ -55,13 +55,12 @@ class StreamJob:
 
     def commit(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Apply and publish one batch, unless that has been done before."""
-        with scratch_scope(warehouse.spark):
-            # Spark saves a batch's state as its rows are computed, so even a repeated one is computed, once.
-            rows = materialize(batch)
-            if warehouse.snapshot().stream_batches.get(self.name, -1) >= batch_id:
-                return
-            # Stateful streams turn adaptive execution off, but the joins of a batch need it for hot keys.
-            adaptive = session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"})
-            with adaptive, warehouse.release() as release:
-                self.apply(rows, release)
-                release.stream_batches[self.name] = batch_id
+        if warehouse.snapshot().stream_batches.get(self.name, -1) >= batch_id:
+            # Spark saves a batch's state as its rows are computed, so even a repeated one has to be.
+            batch.write.format("noop").mode("append").save()
+            return
+        # Stateful streams turn adaptive execution off, but the joins of a batch need it for hot keys.
+        adaptive = session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, scratch_scope(warehouse.spark), warehouse.release() as release:
+            self.apply(batch, release)
+            release.stream_batches[self.name] = batch_id

@@ -35,7 +35,7 @@ def daily_quality(packages: DataFrame) -> StreamJob:
 
     def apply(updates: DataFrame, release: Release) -> None:
         per_package = (
-            updates.where(F.col("published_at").isNotNull())
+            updates.where(F.isnotnull("published_at"))
             .groupBy(utc_day("published_at").alias("day"), "package_ndc")
             .agg(
                 F.count("*").alias("updates"),

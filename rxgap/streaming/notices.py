@@ -46,7 +46,8 @@ def latest_notices() -> StreamJob:
             )
         )
 
-    def apply(changed: DataFrame, release: Release) -> None:
+    def apply(batch: DataFrame, release: Release) -> None:
+        changed = materialize(batch)
         shown = (f"latest.{name}" for name in ("update_id", "published_at", "company_name", "status", "availability"))
         notices = changed.where(F.isnull("stray")).select(*NOTICE_KEY, *shown, "first_published_at", "update_count")
         release.upsert(LATEST_NOTICES, notices, NOTICE_KEY)
@@ -67,10 +68,8 @@ def status_changes() -> StreamJob:
         return updates.where(is_placeable()).select(*NOTICE_KEY, *recency, "status")
 
     def apply(updates: DataFrame, release: Release) -> None:
-        remembered = _stored_rows(release, LAST_STATUSES, updates)
-        arrivals = remembered.withColumn("is_new", F.lit(False)).unionByName(
-            updates.distinct().withColumn("is_new", F.lit(True))
-        )
+        remembered = _stored_rows(release, LAST_STATUSES, updates).withColumn("is_new", F.lit(False))
+        arrivals = materialize(remembered.unionByName(updates.distinct().withColumn("is_new", F.lit(True))))
         notices = OrderedGroups(arrivals, NOTICE_KEY, ["is_new", "pulled_at", "update_id"])
         raced = notices.scan(arrivals, best=notices.max_before(F.struct(*recency)))
         accepted = raced.where(F.isnull("best") | (F.struct(*recency) > F.col("best")))

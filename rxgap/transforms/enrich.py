@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 from rxgap.functions.dates import parse_date
 from rxgap.operators.joins import lookup
 from rxgap.operators.ordering import number_among, number_rows
+from rxgap.schemas import PACKAGES, PRODUCTS
 from rxgap.sources.scratch import materialize
 
 # Enriched rows get a new ``shortage_id``, by package code and then the stored id. Contacts refer to the
 # stored id and must never be joined on the new one.
 ENRICHED_ORDER = ("package_ndc", "shortage_id")
 
+# The columns that the enriched table renames, so that each says which table it came from.
+_NOTICE_NAMES = {"generic_name": "shortage_generic_name", "dosage_form": "shortage_dosage_form"}
+_PACKAGE_NAMES = {"description": "package_description", "marketing_start_date": "package_marketing_start_date"}
+_PRODUCT_NAMES = {"generic_name": "ndc_generic_name", "labeler_name": "manufacturer", "dosage_form": "ndc_dosage_form"}
+
 
 def is_matched() -> Column:
     """Whether an enriched notice found its product."""
-    return F.col("product_ndc").isNotNull()
+    return F.isnotnull("product_ndc")
 
 
 def notice_details(shortages: DataFrame) -> DataFrame:
@@ -27,7 +33,7 @@ def notice_details(shortages: DataFrame) -> DataFrame:
     return shortages.select(
         "shortage_id",
         "package_ndc",
-        F.col("generic_name").alias("shortage_generic_name"),
+        "generic_name",
         "company_name",
         "status",
         "therapeutic_category",
@@ -35,33 +41,17 @@ def notice_details(shortages: DataFrame) -> DataFrame:
         "update_date",
         parse_date("initial_posting_date").alias("initial_posting_date_dt"),
         parse_date("update_date").alias("update_date_dt"),
-        F.col("dosage_form").alias("shortage_dosage_form"),
+        "dosage_form",
         "reason",
-    )
+    ).withColumnsRenamed(_NOTICE_NAMES)
 
 
 def catalog_details(packages: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Per package, the columns that the catalog brings. Leave ``products`` out if they are not needed."""
-    details = packages.select(
-        "package_ndc",
-        "product_ndc",
-        F.col("description").alias("package_description"),
-        F.col("marketing_start_date").alias("package_marketing_start_date"),
-    )
+    details = packages.select(*PACKAGES.names).withColumnsRenamed(_PACKAGE_NAMES)
     if products is None:
         return details
-    product_details = products.select(
-        "product_ndc",
-        F.col("generic_name").alias("ndc_generic_name"),
-        F.col("labeler_name").alias("manufacturer"),
-        "brand_name",
-        "finished",
-        "marketing_category",
-        F.col("dosage_form").alias("ndc_dosage_form"),
-        "route",
-        "product_type",
-        "application_number",
-    )
+    product_details = products.select(*PRODUCTS.names).drop("marketing_start_date").withColumnsRenamed(_PRODUCT_NAMES)
     return lookup(details, product_details, "product_ndc")
 
 

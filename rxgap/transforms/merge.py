@@ -51,7 +51,7 @@ def merge_shortages(stored: DataFrame, notices: DataFrame) -> DataFrame:
     latest = materialize(keep_last(notices, NOTICE_KEY, [parse_date("update_date"), "record_no"]))
     values = [name for name in NOTICE.names if name not in NOTICE_KEY]
     revisions = latest.select(*NOTICE_KEY, F.struct(*values).alias("new"), parse_date("update_date").alias("new_date"))
-    is_newer = F.coalesce(F.col("new_date") > parse_date("update_date"), F.col("new_date").isNotNull())
+    is_newer = F.coalesce(F.col("new_date") > parse_date("update_date"), F.isnotnull("new_date"))
     revised = (
         lookup(stored, revisions, NOTICE_KEY, match_nulls=True)
         .withColumn("action", F.when(is_newer, "updated").otherwise("kept"))

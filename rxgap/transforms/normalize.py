@@ -30,7 +30,7 @@ def packaging_elements(product_records: DataFrame) -> DataFrame:
     return (
         add_missing_columns(product_records, PRODUCT_RECORD)
         .select("record_no", "product_ndc", F.posexplode("packaging").alias("element_no", "element"))
-        .where(F.col("element").isNotNull())
+        .where(F.isnotnull("element"))
         .select("record_no", "element_no", "product_ndc", "element.*")
     )
 
@@ -114,7 +114,7 @@ def cleaning_audit(product_records: DataFrame, shortage_records: DataFrame) -> D
 
 
 def _with_usable_code(records: DataFrame, key: str, tokens: Sequence[str]) -> DataFrame:
-    return records.withColumn(key, clean_code(key, tokens)).where(F.col(key).isNotNull())
+    return records.withColumn(key, clean_code(key, tokens)).where(F.isnotnull(key))
 
 
 def _without_placeholders(schema: StructType, tokens: Sequence[str]) -> list[Column]:

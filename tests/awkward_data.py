@@ -121,7 +121,11 @@ def _catalog(chance: random.Random) -> tuple[list[dict], list[dict]]:
                 "application_number": chance.choice(["007", None]),
             }
         )
-    owners = {f"{p['product_ndc']}-{n:02d}": p["product_ndc"] for p in products[:55] for n in range(1, chance.randint(2, 4))}
+    owners = {
+        f"{product['product_ndc']}-{number:02d}": product["product_ndc"]
+        for product in products[:55]
+        for number in range(1, chance.randint(2, 4))
+    }
     owners |= {"001-100-1": "0001-0101", "0002-0001-01": None, "00020-001-01": None, "AB-1-1": "0001-0102"}
     codes = list(owners)
     packages = []
@@ -242,7 +246,8 @@ def _export_files(chance: random.Random, product_records: list[dict], shortage_r
         {},
     ]
     files = []
-    for dataset, records in {"ndc": product_records + odd_products, "shortages": shortage_records + odd_notices}.items():
+    datasets = {"ndc": product_records + odd_products, "shortages": shortage_records + odd_notices}
+    for dataset, records in datasets.items():
         pieces = [export_archive(records[start::3]) for start in range(3)]
         contents = [
             *pieces,
@@ -284,7 +289,9 @@ def _csv_text(chance: random.Random, columns: list[str], records: list[dict]) ->
     return text.getvalue().removesuffix(chance.choice(["", ending]))
 
 
-def _staged_files(chance: random.Random, products: list[dict], packages: list[dict], shortages: list[dict]) -> list[dict]:
+def _staged_files(
+    chance: random.Random, products: list[dict], packages: list[dict], shortages: list[dict]
+) -> list[dict]:
     contacts = [
         {"package_ndc": _smudged(chance, notice["package_ndc"]), "contact_info": chance.choice(CONTACTS)}
         for notice in shortages[20:90]
@@ -299,11 +306,12 @@ def _staged_files(chance: random.Random, products: list[dict], packages: list[di
     ]
     files = [{"file_name": "notes", "staged_on": date(2026, 1, 9), "kind": "notes", "content": "a\n1\n"}]
     for day, run in enumerate(runs, start=1):
+        staged_on = date(2026, 1, day)
         for kind, records in run.items():
             pieces = [records[:25], records[25:], []]
             contents = [*(_csv_text(chance, STAGED_KINDS[kind].names, piece) for piece in pieces), "", None]
             files += [
-                {"file_name": f"{day}/{kind}-{number}", "staged_on": date(2026, 1, day), "kind": kind, "content": content}
+                {"file_name": f"{day}/{kind}-{number}", "staged_on": staged_on, "kind": kind, "content": content}
                 for number, content in enumerate(contents)
             ]
     return files

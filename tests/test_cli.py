@@ -10,7 +10,12 @@ from tests.helpers import export_archive, rows
 
 def test_refresh_and_report(spark, warehouse, tmp_path, capsys):
     product = {"product_ndc": "0001-01", "packaging": [{"package_ndc": "0001-01-1", "description": "1 mL in 1 VIAL"}]}
-    notice = {"package_ndc": "0001-01-1", "company_name": "Acme", "status": "Current", "initial_posting_date": "1/1/2026"}
+    notice = {
+        "package_ndc": "0001-01-1",
+        "company_name": "Acme",
+        "status": "Current",
+        "initial_posting_date": "1/1/2026",
+    }
     (tmp_path / "products.zip").write_bytes(export_archive([product]))
     (tmp_path / "shortages.zip").write_bytes(export_archive([notice]))
     root = warehouse.root.location

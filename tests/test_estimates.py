@@ -24,7 +24,9 @@ def test_company_estimates_are_close_to_the_exact_counts(spark, data_dir):
 
 def test_large_company_estimates_are_close_and_blind_to_repeats(spark):
     notices = spark.range(100_000).select(
-        F.lit("Acme").alias("company_name"), F.hex("id").alias("package_ndc"), F.hex(F.col("id") % 20_000).alias("product_ndc")
+        F.lit("Acme").alias("company_name"),
+        F.hex("id").alias("package_ndc"),
+        F.hex(F.col("id") % 20_000).alias("product_ndc"),
     )
     (once,) = rows(sketches.approx_manufacturer_risk(notices.coalesce(1)))
     (twice,) = rows(sketches.approx_manufacturer_risk(notices.union(notices).repartition(5)))
@@ -40,14 +42,16 @@ def test_age_quantiles_stand_near_their_ranks(spark, data_dir):
         assert (form, notices) == (wanted_form, len(ages)) and quantiles == sorted(quantiles)
         for share, age in zip((0.5, 0.9, 0.99), quantiles):
             slack = 0.01 * notices + 1
-            assert age in ages and bisect_left(ages, age) + 1 - slack <= share * notices <= bisect_right(ages, age) + slack
+            assert age in ages
+            assert bisect_left(ages, age) + 1 - slack <= share * notices <= bisect_right(ages, age) + slack
 
 
 def test_period_estimates_count_a_package_once_per_period(spark, data_dir):
     exact = f"""{WITH_NOTICES}
     SELECT level, period, count(*), count(DISTINCT package_ndc) FROM (
         SELECT package_ndc, unnest(['month', 'year', 'all']) AS level,
-            unnest([strftime(initial_posting_date_dt, '%Y-%m'), strftime(initial_posting_date_dt, '%Y'), 'all']) AS period
+            initial_posting_date_dt AS posted,
+            unnest([strftime(posted, '%Y-%m'), strftime(posted, '%Y'), 'all']) AS period
         FROM notices WHERE package_ndc NOTNULL AND age NOTNULL
     ) GROUP BY ALL ORDER BY ALL"""
     estimated = sorted(rows(estimates.approx_packages_by_period(spark, data_dir)))
@@ -56,7 +60,8 @@ def test_period_estimates_count_a_package_once_per_period(spark, data_dir):
 
 
 def test_frequent_drugs_of_few_drugs_are_exact(spark, awkward_dir, empty_dir):
-    exact = """SELECT lower(generic_name) AS drug, count(*) AS approx_notices, CAST(sum(count(*)) OVER () AS BIGINT) AS total
+    exact = """
+    SELECT lower(generic_name) AS drug, count(*) AS approx_notices, CAST(sum(count(*)) OVER () AS BIGINT) AS total
     FROM shortages WHERE generic_name NOTNULL GROUP BY 1"""
     for data_dir in (awkward_dir, empty_dir):
         assert_same_rows(estimates.frequent_shortage_drugs(spark, data_dir), run_sql(data_dir, exact))
@@ -64,7 +69,8 @@ def test_frequent_drugs_of_few_drugs_are_exact(spark, awkward_dir, empty_dir):
 
 def test_frequent_drugs_are_found_among_far_more_drugs_than_counters(spark):
     turn = F.col("id") % 10_000
-    name = F.when(turn < 3000, "HOT").when(turn < 3050, "Just enough").when(turn < 3089, "too few").otherwise(F.hex("id"))
+    planted = F.when(turn < 3000, "HOT").when(turn < 3050, "Just enough").when(turn < 3089, "too few")
+    name = planted.otherwise(F.hex("id"))
     found = rows(sketches.frequent_shortage_drugs(spark.range(400_000).select(name.alias("generic_name"))))
     assert {drug: count for drug, count, _ in found} == pytest.approx({"hot": 120_000, "just enough": 2000}, abs=400)
     assert {total for *_, total in found} == {400_000}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rxgap.models import forecast, segments, themes
 from rxgap.plans import training
 from rxgap.queries import estimates
-from rxgap.queries.common import notices, notices_with_packages, notices_with_products
+from rxgap.queries.common import notices, notices_with_products
 from rxgap.queries.common_sql import WITH_NOTICES, fold
 from rxgap.queries.estimates import CUTOFF
 from rxgap.sources.tables import read_tables
@@ -65,7 +65,7 @@ def test_every_row_gets_a_usable_prediction(spark, request, query, kind):
 
 
 def test_product_risk_ranks_well_without_looking_ahead(spark, sample_dir, warehouse):
-    enriched, catalog = notices_with_packages(spark, sample_dir), read_tables(spark, sample_dir, "packages", "products")
+    enriched, catalog = notices(spark, sample_dir), read_tables(spark, sample_dir, "packages", "products")
     scores = training.train_product_risk(warehouse, enriched, *catalog, CUTOFF).toPandas()
     hits, misses = scores.had_notice.sum(), (~scores.had_notice).sum()
     area_under_curve = (scores.risk.rank()[scores.had_notice].sum() - hits * (hits + 1) / 2) / (hits * misses)
@@ -80,7 +80,8 @@ def test_product_risk_ranks_well_without_looking_ahead(spark, sample_dir, wareho
 def test_durations_beat_the_median_without_looking_ahead(spark, sample_dir, warehouse):
     enriched = notices_with_products(spark, sample_dir)
     predicted = training.train_duration(warehouse, enriched, CUTOFF).toPandas()
-    median = statistics.median(days for _, days in rows(run_sql(sample_dir, f"{DURATIONS} AND update_date_dt < '{CUTOFF}'")))
+    learned_from = run_sql(sample_dir, f"{DURATIONS} AND update_date_dt < '{CUTOFF}'")
+    median = statistics.median(days for _, days in rows(learned_from))
     error = (predicted.actual_days - predicted.predicted_days).abs().mean()
     assert error <= 0.85 * (predicted.actual_days - median).abs().mean()
 

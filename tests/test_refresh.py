@@ -54,7 +54,9 @@ def test_every_key_rule_of_the_base_tables_is_checked(spark):
         "products": frame(spark, "products", *[{"product_ndc": "1"}] * 3, {}),
         "packages": frame(spark, "packages", *[{"package_ndc": "1-1", "product_ndc": "2"}] * 2, {}, {}, {}),
         "shortages": frame(spark, "shortages", {"shortage_id": 1}, {"shortage_id": 1}, {}),
-        "contacts": frame(spark, "contacts", {"contact_id": 1, "shortage_id": 1}, {"contact_id": 2}, {"shortage_id": 9}),
+        "contacts": frame(
+            spark, "contacts", {"contact_id": 1, "shortage_id": 1}, {"contact_id": 2}, {"shortage_id": 9}
+        ),
     }
     assert dict(rows(base_table_violations(tables))) == {
         "product_key_null": 1,
@@ -90,6 +92,20 @@ def test_enrichment_publishes_its_views_and_reports_the_matches(spark, tiny_dir,
 
 
 def test_query_parameters_are_values_and_never_sql(spark, warehouse):
-    publish.copy_tables(warehouse, {"products": frame(spark, "products", {"product_ndc": "x' OR '1'='1"}, {"product_ndc": "y"})})
-    found = publish.run_query(warehouse.snapshot(), "SELECT count(*) FROM products WHERE product_ndc = :code", {"code": "x' OR '1'='1"})
-    assert rows(found) == [(1,)]
+    # A made-up attempt at SQL injection.
+    hostile = "x' OR '1'='1"
+    products = frame(spark, "products", {"product_ndc": hostile}, {"product_ndc": "y"})
+    publish.copy_tables(warehouse, {"products": products})
+    statement = "SELECT product_ndc FROM products WHERE product_ndc = :code"
+    assert rows(publish.run_query(warehouse.snapshot(), statement, {"code": hostile})) == [(hostile,)]
+
+
+@pytest.mark.parametrize(
+    ("collation", "condition", "found"),
+    [(None, "LIKE '%vial%'", 0), ("UTF8_LCASE", "LIKE '%vial%'", 1), ("UNICODE_CI_AI", "= '1 víal'", 1)],
+)
+def test_queries_can_ignore_case_and_accents(spark, warehouse, collation, condition, found):
+    packages = frame(spark, "packages", {"package_ndc": "1", "description": "1 VIAL"})
+    publish.copy_tables(warehouse, {"packages": packages})
+    statement = f"SELECT * FROM packages WHERE description {condition}"
+    assert publish.run_query(warehouse.snapshot(), statement, collation=collation).count() == found

@@ -83,7 +83,8 @@ def test_the_download_lists_the_oldest_shortages_first(published, awkward_dir):
 
 def test_exploration_saves_five_csv_tables(spark, awkward_dir, warehouse):
     exploration.exploration_tables(spark, awkward_dir, output_dir=warehouse.root.location)
-    widths = {name.removeprefix("exploration_"): len(csv_lines(warehouse, name)[0]) for name in warehouse.snapshot().tables}
+    saved = warehouse.snapshot().tables
+    widths = {name.removeprefix("exploration_"): len(csv_lines(warehouse, name)[0]) for name in saved}
     assert widths == {"products": 15, "packaging": 5, "notices": 15, "contacts": 2, "table": 19}
     expected = as_csv(run_sql(awkward_dir, exploration_sql.EXPLORATION_TABLES))
     assert sorted(csv_lines(warehouse, "exploration_table")) == sorted(expected)
@@ -92,7 +93,12 @@ def test_exploration_saves_five_csv_tables(spark, awkward_dir, warehouse):
 def test_failing_checks_are_recorded_and_change_no_other(published, awkward_dir):
     broken = [
         Check("extra", "lost_table", lambda release: release.read("lost"), lambda table: table),
-        Check("extra", "failing_task", lambda release: release.read("contacts").select(F.raise_error("no").cast("int")), lambda table: table),
+        Check(
+            "extra",
+            "failing_task",
+            lambda release: release.read("contacts").select(F.raise_error("no").cast("int")),
+            lambda table: table,
+        ),
     ]
     report = run_monitoring(published, [*standard_checks(AS_OF), *broken])
 

@@ -24,7 +24,12 @@ TWO_TEXTS = "a string, b string"
 def test_staged_rows_are_read_by_header(spark, data_dir):
     flags = {"True": True, "False": False}
     expected = [
-        (row["file_name"], row["row_no"], day, *(flags.get(row[n]) if n == "finished" else row[n] for n in PRODUCTS.names))
+        (
+            row["file_name"],
+            row["row_no"],
+            day,
+            *(flags.get(row[name]) if name == "finished" else row[name] for name in PRODUCTS.names),
+        )
         for day, run in brute_force.staged_runs(data_dir).items()
         for row in run.get("ndc_core", [])
     ]

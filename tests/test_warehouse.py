@@ -46,6 +46,18 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
     assert warehouse.read("a").count() == 2
 
 
+def test_unused_folders_spare_recent_releases_and_the_one_being_written(spark, warehouse):
+    folders = []
+    for tables in (["a", "b"], ["a"], ["a"]):
+        with warehouse.release("run") as release:
+            release.replace_all(dict.fromkeys(tables, spark.range(1)))
+        folders += release.tables["a"].folders
+    with warehouse.release() as release:
+        release.replace("a", spark.range(1))
+        assert warehouse.unused_folders(keep=2) == folders[:1]
+        assert warehouse.unused_folders(keep=1) == folders[:2]
+
+
 def test_an_unknown_table_is_a_lookup_error(warehouse):
     with pytest.raises(LookupError, match="absent"):
         warehouse.read("absent")
@@ -56,7 +68,11 @@ def test_appending_goes_by_name_and_refuses_rows_that_do_not_fit(spark, warehous
     with warehouse.release() as release:
         release.ensure("contacts", CONTACTS)
         release.append("contacts", contact.select("contact_info", "shortage_id", "contact_id"))
-        misfits = [contact.drop("contact_info"), contact.select("*", F.lit(1)), contact.withColumn("contact_id", F.lit("1"))]
+        misfits = [
+            contact.drop("contact_info"),
+            contact.withColumn("surplus", F.lit(1)),
+            contact.withColumn("contact_id", F.lit("1")),
+        ]
         for misfit in misfits:
             with pytest.raises(SchemaMismatch):
                 release.append("contacts", misfit)
