@@ -36,19 +36,27 @@ def manufacturer_scorecard(enriched: DataFrame, as_of: date | None = None) -> Da
 
 
 def _shortage_profiles(enriched: DataFrame, as_of: date | None) -> DataFrame:
-    """Spark's exact median keeps a count per distinct age, so the calendar bounds its state."""
-    described = F.isnotnull("package_description")
-    current = enriched.where(is_current()).select(
-        fold("company_name").alias("company"),
-        days_active(as_of).alias("age"),
-        is_branded().alias("branded"),
-        F.when(described, PACKAGE_TYPES.classify("package_description")).alias("package_type"),
+    """Notices are first counted per day of age, so the calendar bounds what a company's medians need."""
+    container = F.when(F.isnotnull("package_description"), PACKAGE_TYPES.classify("package_description"))
+    histogram = (
+        enriched.where(is_current())
+        .groupBy(
+            fold("company_name").alias("company"),
+            days_active(as_of).alias("age"),
+            is_branded().alias("branded"),
+            container.alias("container"),
+        )
+        .count()
     )
-    return current.groupBy("company").agg(
-        F.count("*").alias("notices"),
-        F.median(F.when(F.col("branded"), F.col("age"))).alias("branded_median_days"),
-        F.median(F.when(~F.col("branded"), F.col("age"))).alias("generic_median_days"),
-        F.mode("package_type", deterministic=True).alias("top_package_type"),
+    age, branded, count = F.col("age"), F.col("branded"), F.col("count")
+    labels = PACKAGE_TYPES.labels
+    tallies = F.array(*(F.sum(F.when(F.col("container") == label, count)) for label in labels))
+    first_largest = F.array_position(tallies, F.array_max(tallies)).cast("int") - 1
+    return histogram.groupBy("company").agg(
+        F.sum(count).alias("notices"),
+        F.percentile(F.when(branded, age), 0.5, count).alias("branded_median_days"),
+        F.percentile(F.when(~branded, age), 0.5, count).alias("generic_median_days"),
+        F.get(F.lit(labels), first_largest).alias("top_package_type"),
     )
 
 

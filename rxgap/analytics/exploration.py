@@ -14,6 +14,7 @@ from rxgap.functions.classify import CURRENT, DISCONTINUED, RESOLVED
 from rxgap.functions.dates import parse_date
 from rxgap.operators.grouping import top_k
 from rxgap.operators.joins import lookup
+from rxgap.operators.profile import describe_numeric, pivot_counts, value_counts
 from rxgap.operators.reshape import add_missing_columns, lists_as_text
 from rxgap.schemas import PRODUCT_RECORD, SHORTAGE_RECORD
 from rxgap.transforms.normalize import packaging_elements
@@ -76,13 +77,8 @@ def shortage_frequencies(
 ) -> DataFrame:
     """Frequency tables in one pass: match result and status in full, ``ranked_fields`` by their top ``n``."""
     notices = _weighted_notices(product_records, shortage_records)
-    counts = (
-        notices.withColumn("unmatched", F.initcap(F.col("unmatched").cast("string")))
-        .unpivot("rows", ["unmatched", "status", *ranked_fields], "field", "value")
-        .where(F.isnotnull("value"))
-        .groupBy("field", "value")
-        .agg(F.sum("rows").alias("row_count"))
-    )
+    notices = notices.withColumn("unmatched", F.initcap(F.col("unmatched").cast("string")))
+    counts = value_counts(notices, ["unmatched", "status", *ranked_fields], weight="rows")
     # A value of a field that is shown in full ranks alone. Spark keeps each task's top n before it shuffles.
     ranks_alone = F.when(~F.col("field").isin(*ranked_fields), F.col("value"))
     ranking = Window.partitionBy("field", ranks_alone).orderBy(F.desc("row_count"), "value")
@@ -100,45 +96,16 @@ def manufacturer_status_matrix(
         "resolved_rows": status == RESOLVED,
         "other_rows": ~status.isin(CURRENT, DISCONTINUED, RESOLVED),
     }
-    companies = (
-        _weighted_notices(product_records, shortage_records)
-        .where(F.isnotnull("company_name"))
-        .groupBy("company_name")
-        .agg(
-            F.sum("rows").alias("all_rows"),
-            *(F.sum(F.when(test, F.col("rows")).otherwise(0)).alias(name) for name, test in cells.items()),
-        )
-    )
+    notices = _weighted_notices(product_records, shortage_records)
+    companies = pivot_counts(notices, "company_name", {"all_rows": F.lit(True), **cells}, weight="rows")
     return top_k(companies, n, "all_rows", ["company_name"]).where(F.greatest(*cells) > 0).drop("all_rows")
 
 
 def duration_summary(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
-    """The distribution of days from first posting to last update, with exact quartiles.
-
-    It is computed from the number of rows per duration, a table that the calendar keeps small.
-    """
-    duration = F.datediff(parse_date("update_date"), parse_date("initial_posting_date"))
-    histogram = (
-        _weighted_notices(product_records, shortage_records)
-        .groupBy(duration.alias("days"))
-        .agg(F.sum("rows").alias("rows"))
-        .where(F.isnotnull("days"))
-    )
-    # Whole-number sums keep the variance free of cancellation.
-    weight, days = F.col("rows").cast("decimal(19,0)"), F.col("days")
-    count, total, squares = F.sum(weight), F.sum(weight * days), F.sum(weight * days * days)
-    variance = F.try_divide((count * squares - total * total).cast("double"), count * (count - 1))
-    quartiles = F.percentile("days", [0.25, 0.5, 0.75], F.col("rows"))
-    return histogram.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-        F.try_divide(total.cast("double"), count).alias("mean_days"),
-        F.sqrt(variance).alias("std_days"),
-        F.min("days").alias("min_days"),
-        quartiles[0].alias("p25_days"),
-        quartiles[1].alias("p50_days"),
-        quartiles[2].alias("p75_days"),
-        F.max("days").alias("max_days"),
-    )
+    """The distribution of days from first posting to last update, negative ones included."""
+    days = F.datediff(parse_date("update_date"), parse_date("initial_posting_date"))
+    notices = _weighted_notices(product_records, shortage_records).withColumn("days", days)
+    return describe_numeric(notices, "days", weight="rows")
 
 
 def package_shortage_view(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:

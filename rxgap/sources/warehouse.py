@@ -2,7 +2,7 @@
 
 Spark writes each table into a new folder. A release becomes visible when its manifest, one small file
 that lists the folders of every table, is renamed into place. Readers therefore see all of a release or
-none of it, and a job that dies leaves nothing to clean up. No file is ever overwritten or deleted.
+none of it, and a job that dies leaves nothing to clean up. Data is never overwritten or deleted.
 
 A warehouse takes one writer at a time, and any number of readers.
 """

@@ -15,7 +15,9 @@ from tests.helpers import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs gain nothing from the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Australia/Adelaide",
@@ -57,6 +59,11 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
-def data_dir(request):
+def data_kind(request):
     """Each kind of input in turn: realistic tables, tables made of odd rows, and tables without rows."""
-    return request.getfixturevalue(f"{request.param}_dir")
+    return request.param
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, data_kind):
+    return request.getfixturevalue(f"{data_kind}_dir")

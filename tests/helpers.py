@@ -50,8 +50,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their order, with floats cut to ten significant digits and instants in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*([_comparable(value) for value in column.to_pylist()] for column in table.columns)))
+    return list(zip(*(map(_comparable, column.to_pylist()) for column in _as_table(result).columns)))
+
+
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _comparable(value):
@@ -60,11 +63,11 @@ def _comparable(value):
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
     """Both hold the same rows equally often, in any order, and if both are tables, the same columns."""
-    actual = actual.toArrow()
+    actual = _as_table(actual)
     if not isinstance(expected, list):
-        expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+        expected = _as_table(expected)
         assert _columns(actual) == _columns(expected), f"{_columns(actual)} are not {_columns(expected)}"
         expected = rows(expected)
     found, wanted = Counter(rows(actual)), Counter(expected)
