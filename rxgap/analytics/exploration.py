@@ -59,7 +59,7 @@ def packages_per_product(product_records: DataFrame, n: int = 5) -> DataFrame:
 def unmatched_shortages(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
     """The raw notices whose package code the raw catalog does not list."""
     notices = shortage_records.select("record_no", "package_ndc", "generic_name", "company_name")
-    listed = flat_packaging(product_records).select("package_ndc").distinct()
+    listed = _listed_codes(product_records).select("package_ndc").distinct()
     return lookup(notices, listed, "package_ndc", "left_anti")
 
 
@@ -132,7 +132,7 @@ def multi_package_products(product_records: DataFrame, shortage_records: DataFra
         .agg(F.min(reporter).alias("reporter"))
     )
     return (
-        lookup(reports, _products_of_packages(product_records), "package_ndc", "inner")
+        lookup(reports, _listed_codes(product_records).distinct(), "package_ndc", "inner")
         .groupBy("product_ndc", "generic_name")
         .agg(F.count("*").alias("affected_packages"), F.min("reporter")["company_name"].alias("manufacturer"))
         .where(F.col("affected_packages") > 1)
@@ -149,19 +149,21 @@ def manufacturer_exposure(product_records: DataFrame, shortage_records: DataFram
     counted = {"affected_packages": F.col("package_ndc"), "affected_products": F.col("product_ndc")}
     counted |= {f"current_{name}": F.when(F.col("current"), code) for name, code in counted.items()}
     return (
-        lookup(reports, _products_of_packages(product_records), "package_ndc")
+        lookup(reports, _listed_codes(product_records).distinct(), "package_ndc")
         .groupBy("company_name")
         .agg(*(F.count_distinct(code).alias(name) for name, code in counted.items()))
     )
 
 
-def _products_of_packages(product_records: DataFrame) -> DataFrame:
-    return flat_packaging(product_records).select("package_ndc", "product_ndc").distinct()
+def _listed_codes(product_records: DataFrame) -> DataFrame:
+    """The two codes of each listing. Taking the field before the explode keeps descriptions out of the scan."""
+    records = add_missing_columns(product_records, PRODUCT_RECORD).where(F.isnotnull("product_ndc"))
+    return records.select("product_ndc", F.explode("packaging.package_ndc").alias("package_ndc"))
 
 
 def _weighted_notices(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
     """Each notice once, with the number of ``rows`` that it has in the exploration table."""
-    listings = flat_packaging(product_records).groupBy("package_ndc").agg(F.count("*").alias("listings"))
+    listings = _listed_codes(product_records).groupBy("package_ndc").agg(F.count("*").alias("listings"))
     return lookup(flat_notices(shortage_records), listings, "package_ndc").withColumns(
         {"unmatched": F.isnull("listings"), "rows": F.coalesce("listings", F.lit(1))}
     )

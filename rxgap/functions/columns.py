@@ -22,12 +22,12 @@ def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
     """
 
     @lru_cache(maxsize=256)
-    def remembered(_context: SparkContext, *names: str) -> Column:
+    def remembered(_context: SparkContext, *names: str | tuple[str, ...]) -> Column:
         return build(*names)
 
     @wraps(build)
     def wrapper(*arguments: object, **options: object) -> Column:
-        if options or not all(isinstance(argument, str) for argument in arguments):
+        if options or not all(isinstance(argument, str | tuple) for argument in arguments):
             return build(*arguments, **options)
         return remembered(SparkContext.getOrCreate(), *arguments)
 

@@ -66,12 +66,14 @@ def strip_text(text: ColumnOrName) -> Column:
     return _unless_numeric(text, F.regexp_replace(text, f"(?U){_OUTER_SPACE}", ""))
 
 
+@built_once
 def null_tokens(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """Null where the value is exactly a placeholder. Nothing is trimmed."""
     text = as_column(text)
     return F.when(~text.isin(*tokens), text)
 
 
+@built_once
 def clean_code(code: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """The stripped code, or null if it is unusable: empty, a placeholder, or ``nan`` in any case."""
     placeholders = "|".join([*(rf"\Q{token}\E" for token in tokens if token), "(?i:nan)"])

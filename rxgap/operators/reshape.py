@@ -60,6 +60,9 @@ def lists_as_text(df: DataFrame) -> DataFrame:
 
 def add_missing_columns(df: DataFrame, schema: StructType) -> DataFrame:
     """The frame with every field of ``schema``, nested ones too; those that it lacks are all null."""
+    if _signatures(schema) <= _signatures(df.schema):
+        # Converting rebuilds every list, which is slow and would stop the scan from pruning nested fields.
+        return df
     others = [field for field in df.schema if field.name not in schema.names]
     return df.to(StructType([*others, *schema.toNullable()]))
 
@@ -70,16 +73,19 @@ def require_schema(df: DataFrame, schema: StructType) -> DataFrame:
     Other names or types raise ``SchemaMismatch`` at once. A null in a required column fails the job
     that meets it.
     """
-    declared = {field.simpleString() for field in schema}
-    found = {field.simpleString() for field in df.schema}
+    declared, found = _signatures(schema), _signatures(df.schema)
     if declared != found:
         raise SchemaMismatch(f"missing {sorted(declared - found)}, unexpected {sorted(found - declared)}")
     return df.select(*map(_checked, schema))
 
 
-def _checked(field: StructField) -> Column:
+def _signatures(schema: StructType) -> set[str]:
+    return {field.simpleString() for field in schema}
+
+
+def _checked(field: StructField) -> Column | str:
     if field.nullable:
-        return F.col(field.name)
+        return field.name
     refusal = F.raise_error(f"{field.name} must not be null").cast(field.dataType)
     return F.coalesce(field.name, refusal).alias(field.name)
 

@@ -17,6 +17,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One refresh or report generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The library adds no jars, so sessions and streams may share a class loader and what it has compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -69,6 +69,12 @@ def test_only_the_needed_columns_are_read(spark, tiny_dir):
     assert columns == ["package_ndc,company_name,status", "package_ndc,product_ndc"]
 
 
+def test_only_the_needed_nested_fields_are_read(spark, tiny_dir):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        scans = re.findall(r"ReadSchema: (.*)", planned(exploration.unmatched_shortages(spark, tiny_dir)))
+    assert "struct<product_ndc:string,packaging:array<struct<package_ndc:string>>>" in scans
+
+
 def test_each_record_is_parsed_once(spark, tiny_dir):
     with session_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
         plan = planned(archives.read_archives(read_table(spark, tiny_dir, "export_files")))
