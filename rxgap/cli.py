@@ -58,6 +58,11 @@ def _load_database(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     load_database({name: snapshot.read(name) for name in BASE_TABLES}, Database(arguments.url, credentials))
 
 
+def _enrich(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Rebuild the enriched table and its views, as is due after a merge into the base tables."""
+    publish.publish_enriched(warehouse)
+
+
 def _analyze(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Store the ten standard analyses."""
     _show(reports.analysis_report(warehouse, arguments.as_of))
@@ -114,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load-csv", _load_csv).add_argument("folder", help=f"holds {'.csv, '.join(STAGED_KINDS)}.csv")
     url_help = f"the JDBC URL; credentials are read from {' and '.join(CREDENTIAL_VARIABLES.values())}"
     add("load-database", _load_database).add_argument("url", help=url_help)
+    add("enrich", _enrich)
     add("analyze", _analyze, dated=True)
     add("monitor", _monitor, dated=True)
     add("overview", _overview, dated=True)

@@ -6,10 +6,11 @@ the slices, and one summary row per slice carries what they need from the others
 """
 
 import json
+import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,8 +23,11 @@ _SLICE = "_slice"
 # Once every core has a slice, thinner ones than this only add tasks and output files.
 _MIN_SLICE_ROWS = 50_000
 
-# Keyed windows look this many times more closely than a shuffle partition for hot keys.
-_HOT_KEY_RESOLUTION = 4
+# The slices of hot groups are placed by hash, which evens out better with several to a partition.
+_SLICES_PER_PARTITION = 4
+
+# A group of at most this many rows is never worth splitting.
+MIN_HOT_ROWS = 5_000
 
 # The most rows whose numbers ``number_among`` will look up.
 MAX_PICKED_ROWS = 10_000
@@ -32,34 +36,31 @@ MAX_PICKED_ROWS = 10_000
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def number_rows(
-    df: DataFrame, order: Sequence[str], name: str, after: int = 0, attach: DataFrame | None = None
-) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Add column ``name``, numbering the rows from ``after + 1`` without gaps, by ``order``, nulls first.
 
     ``order`` should identify a row. ``df`` is evaluated twice, the first time for those columns alone.
-
-    ``attach`` is a table to left-join by its primary key, which must be the first column of ``order``.
-    It is cut into the same slices, so the join needs no second shuffle of ``df``, and the row of a hot
-    key is copied to each slice that the key spans.
     """
-    ranges = _ranges(df, order, _shuffle_partitions(df))
-    starts = list(accumulate((part.size for part in ranges), initial=after))
-    wanted = max(df.sparkSession.sparkContext.defaultParallelism, (starts[-1] - after) // _MIN_SLICE_ROWS)
-    stride = max(1, len(ranges) // wanted)
-    cuts = [part.start for part in ranges[stride::stride]]
+    cuts, starts = _plan_slices(df.select(*order), after)
+    return _number_slices(df, order, name, cuts, starts).drop(_SLICE)
 
-    sliced = _with_slice(df, order, cuts).repartitionById(len(cuts) + 1, _SLICE)
-    within_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
-    numbered = sliced.withColumn(name, F.get(_numbers(starts[::stride]), _SLICE) + within_slice)
-    if attach is None:
-        return numbered.drop(_SLICE)
 
+def number_and_join(
+    df: DataFrame, order: Sequence[str], name: str, table: DataFrame, table_keys: DataFrame
+) -> DataFrame:
+    """``number_rows``, and left-join a ``table`` whose primary key is the first column of ``order``.
+
+    Both are cut into the same slices, so one shuffle and sort of ``df`` serves the numbers and the join, and
+    the table's row for a hot key is copied to each slice that the key spans. ``table_keys`` is any cheap
+    source of the table's key column, by which the slices are balanced over both sides.
+    """
     key = order[0]
-    spans = _with_slice(attach, [key], cuts, passes=operator.gt).withColumnRenamed(_SLICE, "_first")
+    cuts, starts = _plan_slices(df.select(*order), 0, table_keys.select(key))
+    numbered = _number_slices(df, order, name, cuts, starts)
+    spans = _with_slice(table, [key], cuts, passes=operator.gt).withColumnRenamed(_SLICE, "_first")
     copies = _with_slice(spans, [key], cuts).withColumn(_SLICE, F.explode(F.sequence("_first", _SLICE)))
-    joined = numbered.join(copies.drop("_first").repartitionById(len(cuts) + 1, _SLICE), [_SLICE, key], "left")
-    return joined.select(*numbered.drop(_SLICE).columns, *attach.drop(key).columns)
+    joined = numbered.join(copies.drop("_first").repartitionById(len(starts), _SLICE), [_SLICE, key], "left")
+    return joined.select(*numbered.drop(_SLICE).columns, *table.drop(key).columns)
 
 
 def number_among(picked: DataFrame, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -95,9 +96,17 @@ class OrderedGroups:
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        ranges = _ranges(df, [*keys, *order], _shuffle_partitions(df) * _HOT_KEY_RESOLUTION, keys)
-        self._hot = {part.group for part, following in pairwise(ranges) if part.group == following.group}
-        self._cuts = [part.start for part in ranges if part.group in self._hot]
+        self._hot, self._cuts = {}, []
+        total = df.count()
+        slice_rows = max(MIN_HOT_ROWS, total // (_shuffle_partitions(df) * _SLICES_PER_PARTITION))
+        if total > slice_rows:
+            # Fewer groups than there are slices can be larger than a slice.
+            sizes = df.groupBy(F.xxhash64(*keys)).count()
+            self._hot = dict(sizes.where(F.col("count") > slice_rows).collect())
+        if self._hot:
+            slices = math.ceil(sum(self._hot.values()) / slice_rows)
+            hot_rows = df.where(self._is_hot()).select(*keys, *order)
+            self._cuts = [part.start for part in _ranges(hot_rows, hot_rows.columns, slices)]
 
     def scan(self, df: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
@@ -105,11 +114,10 @@ class OrderedGroups:
             group = Window.partitionBy(*self._keys).orderBy(*self._order)
             return df.withColumns({name: m.merge(m.within(group), F.lit(None)) for name, m in measures.items()})
 
-        is_hot = F.xxhash64(*self._keys).isin(self._hot)
         # All cuts lie within hot groups, so every other group stays in one piece.
         sliced = _with_slice(df, self._keys + self._order, self._cuts)
         piece = [*self._keys, _SLICE]
-        summaries = sliced.where(is_hot).groupBy(*piece)
+        summaries = sliced.where(self._is_hot()).groupBy(*piece)
         summaries = summaries.agg(*(m.summary.alias(name) for name, m in measures.items()))
         slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
         carried = {f"_across_{name}": m.across(F.col(name), slices) for name, m in measures.items()}
@@ -117,7 +125,7 @@ class OrderedGroups:
 
         rows = Window.partitionBy(*piece).orderBy(*self._order)
         scanned = sliced.withColumns({name: m.within(rows) for name, m in measures.items()})
-        # There are at most two summaries per cut, however large the data.
+        # There is one summary per cut and one per hot group at most, however large the data.
         scanned = lookup(scanned, F.broadcast(summaries), piece, match_nulls=True)
         merged = {name: m.merge(F.col(name), F.col(f"_across_{name}")) for name, m in measures.items()}
         return scanned.withColumns(merged).drop(_SLICE, *carried)
@@ -157,6 +165,9 @@ class OrderedGroups:
             merge=F.greatest,
         )
 
+    def _is_hot(self) -> Column:
+        return F.xxhash64(*self._keys).isin(*self._hot)
+
     def _neighbour(
         self, value: Column, shift: Callable[[Column], Column], edge: Callable[[Column], Column]
     ) -> Measure:
@@ -182,17 +193,38 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _ranges(df: DataFrame, order: Sequence[str], count: int, keys: Sequence[str] = ()) -> list[Row]:
+def _plan_slices(keys: DataFrame, after: int, ballast: DataFrame | None = None) -> tuple[list[str], list[int]]:
+    """The cuts that slice ``keys`` evenly, and for each slice the number of the last row before it.
+
+    The rows of ``ballast`` take up room in the slices but get no numbers.
+    """
+    rows = keys.withColumn("_numbered", F.lit(True))
+    if ballast is not None:
+        rows = rows.unionByName(ballast, allowMissingColumns=True)
+    ranges = _ranges(rows, keys.columns, _shuffle_partitions(keys), F.count("_numbered").alias("numbered"))
+    cores = keys.sparkSession.sparkContext.defaultParallelism
+    stride = max(1, len(ranges) // max(cores, sum(part.size for part in ranges) // _MIN_SLICE_ROWS))
+    starts = list(accumulate((part.numbered for part in ranges[:-1]), initial=after))
+    return [part.start for part in ranges[stride::stride]], starts[::stride]
+
+
+def _number_slices(
+    df: DataFrame, order: Sequence[str], name: str, cuts: Sequence[str], starts: Sequence[int]
+) -> DataFrame:
+    sliced = _with_slice(df, order, cuts).repartitionById(len(starts), _SLICE)
+    within_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
+    return sliced.withColumn(name, F.get(_numbers(starts), _SLICE) + within_slice)
+
+
+def _ranges(df: DataFrame, order: Sequence[str], count: int, *measures: Column) -> list[Row]:
     """At most ``count`` consecutive ranges of the sort order, of about equal size.
 
-    Each has its exact ``size``, its first row's order columns as JSON (``start``), and a hash of that
-    row's ``keys`` (``group``).
+    Each has its exact ``size``, any further ``measures`` and, as its ``start``, the order columns of its
+    first row in JSON.
     """
-    parts = df.select(*order).repartitionByRange(count, *order).withColumn(_SLICE, F.spark_partition_id())
-    parts = parts.groupBy(_SLICE).agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("size"))
-    group = F.xxhash64(*(F.col("first")[key] for key in keys)) if keys else F.lit(0)
-    start = F.to_json("first", _EXACT_JSON)
-    return sorted(parts.select(_SLICE, "size", start.alias("start"), group.alias("group")).collect())
+    parts = df.repartitionByRange(count, *order).withColumn(_SLICE, F.spark_partition_id())
+    start = F.to_json(F.min(F.struct(*order)), _EXACT_JSON).alias("start")
+    return sorted(parts.groupBy(_SLICE).agg(F.count("*").alias("size"), start, *measures).collect())
 
 
 def _with_slice(

@@ -1,6 +1,7 @@
 """The monitoring report: every check after a refresh, stored as one table and one readable page."""
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
@@ -21,7 +22,10 @@ from rxgap.session import run_concurrently
 from rxgap.sources.files import Folder
 from rxgap.sources.warehouse import Release, Warehouse
 
+logger = logging.getLogger(__name__)
+
 MONITORING_RESULTS = "monitoring_results"
+_PAGE = "monitoring.md"
 
 # The readable page shows this many rows of each check; the stored tables have them all.
 PAGE_ROWS = 25
@@ -41,7 +45,7 @@ class Check:
 
 
 class MonitoringReport(NamedTuple):
-    """The outcome of a monitoring run."""
+    """The outcome of a monitoring run: its rows, whether all passed, and where its page lies."""
 
     results: DataFrame
     passed: bool
@@ -95,15 +99,13 @@ def run_monitoring(warehouse: Warehouse, checks: Sequence[Check]) -> MonitoringR
         results = union_all(outcome.results for outcome in outcomes.values())
         stored = release.append(MONITORING_RESULTS, results.withColumn("run_at", F.lit(run_at)).hint("rebalance"))
         passed = stored.where(F.col("result") == FAIL).isEmpty()
-
-        lines = ["# Monitoring report", f"Run at {run_at:%Y-%m-%d %H:%M:%S} UTC: {PASS if passed else FAIL}"]
-        for section, members in groupby(checks, key=lambda check: check.section):
-            lines.append(f"## {section.capitalize()}")
-            lines += [f"### {check.name}\n\n{outcomes[check.name].text}" for check in members]
         folder = Folder(warehouse.spark, release.new_folder("reports"))
-        folder.write_text("monitoring.md", "\n\n".join(lines) + "\n")
+        headline = f"Run at {run_at:%Y-%m-%d %H:%M:%S} UTC: {PASS if passed else FAIL}"
+        folder.write_text(_PAGE, _page(headline, checks, {name: outcome.text for name, outcome in outcomes.items()}))
         release.attachments["reports"] = folder.location
-    return MonitoringReport(stored.drop("run_at"), passed, folder.path("monitoring.md"))
+    if not passed:
+        logger.warning("some checks failed; see %s", folder.path(_PAGE))
+    return MonitoringReport(stored.drop("run_at"), passed, folder.path(_PAGE))
 
 
 class _Outcome(NamedTuple):
@@ -124,6 +126,14 @@ def _run(check: Check, release: Release) -> _Outcome:
     return _Outcome(results.toDF("section", "check_name", "metric", "value", "result"), text)
 
 
+def _page(headline: str, checks: Sequence[Check], texts: Mapping[str, str]) -> str:
+    blocks = ["# Monitoring report", headline]
+    for section, members in groupby(checks, key=lambda check: check.section):
+        blocks.append(f"## {section.capitalize()}")
+        blocks += [f"### {check.name}\n\n{texts[check.name]}" for check in members]
+    return "\n\n".join(blocks) + "\n"
+
+
 def _as_markdown(table: DataFrame) -> str:
     def line(cells: Sequence[object]) -> str:
         texts = ("" if cell is None else " ".join(str(cell).split()).replace("|", "\\|") for cell in cells)

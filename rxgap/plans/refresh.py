@@ -16,6 +16,7 @@ from rxgap.plans.publish import ENRICHED, TABLES, register_views, verify_row_cou
 from rxgap.plans.run_log import RunLog
 from rxgap.schemas import BASE_TABLES
 from rxgap.sources import archives
+from rxgap.sources.scratch import scratch_scope
 from rxgap.sources.warehouse import Release, Snapshot, Warehouse
 from rxgap.transforms import normalize
 
@@ -60,7 +61,7 @@ def _run(
     warehouse: Warehouse, run_id: str | None, after_step: StepListener | None
 ) -> Iterator[tuple[Release, RunLog]]:
     log = RunLog(warehouse, "refresh", after_step)
-    with log.step("refresh"), warehouse.release(run_id) as release:
+    with log.step("refresh"), scratch_scope(warehouse.spark), warehouse.release(run_id) as release:
         yield release, log
     register_views(release, [ENRICHED, *VIEWS])
 

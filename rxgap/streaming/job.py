@@ -40,9 +40,18 @@ class StreamJob:
     apply: Callable[[DataFrame, Release], None]
     output_mode: str = "append"
 
-    def start(self, stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. It runs at an interval like ``"1 minute"``, or until it has caught up."""
+    def start(
+        self, stream: DataFrame, warehouse: Warehouse, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job. It runs at an interval like ``"1 minute"``, or until it has caught up.
+
+        The first start fixes the number of state ``partitions`` for good; by default it is the session's
+        number of shuffle partitions.
+        """
         spark = stream.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
@@ -50,7 +59,7 @@ class StreamJob:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(partial(self.commit, warehouse))
         )
-        with session_settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}):
+        with session_settings(spark, settings):
             return writer.start()
 
     def commit(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from rxgap.sources.warehouse import Warehouse
 from rxgap.streaming.job import StreamJob, read_inbox
 
+# A backfilled job gets a state partition for each core, or for each this many rows if that is more.
+ROWS_PER_PARTITION = 5_000_000
+
 
 def deliveries(history: DataFrame, arrived_at: str, count: int) -> list[DataFrame]:
     """All rows, cut by their time of arrival into at most ``count`` consecutive parts of similar size."""
@@ -35,6 +38,8 @@ def replay(job: StreamJob, history: DataFrame, arrived_at: str, warehouse: Wareh
     if job.name in warehouse.snapshot().stream_batches:
         raise ValueError(f"{job.name} has already run in this warehouse; a backfill needs a new one")
     inbox = inbox_folder(warehouse, job)
+    partitions = max(warehouse.spark.sparkContext.defaultParallelism, history.count() // ROWS_PER_PARTITION)
     for delivery in deliveries(history, arrived_at, batches):
         delivery.write.mode("append").parquet(inbox)
-        job.start(read_inbox(warehouse.spark, inbox, history.schema), warehouse).awaitTermination()
+        stream = read_inbox(warehouse.spark, inbox, history.schema)
+        job.start(stream, warehouse, partitions=partitions).awaitTermination()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxgap.functions.dates import parse_date
 from rxgap.operators.joins import lookup
-from rxgap.operators.ordering import number_among, number_rows
+from rxgap.operators.ordering import number_among, number_and_join
 from rxgap.schemas import PACKAGES, PRODUCTS
 from rxgap.sources.scratch import materialize
 
@@ -67,7 +67,7 @@ def join_catalog(shortages: DataFrame, packages: DataFrame, products: DataFrame
 def enrich_shortages(shortages: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
     """The enriched table, in order of its ids. One shuffle of the notices serves both ids and join."""
     catalog = catalog_details(packages, products)
-    return number_rows(notice_details(shortages), ENRICHED_ORDER, "shortage_id", attach=catalog)
+    return number_and_join(notice_details(shortages), ENRICHED_ORDER, "shortage_id", catalog, packages)
 
 
 def with_enriched_ids(picked: DataFrame, shortages: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from rxgap.operators.joins import lookup
 from rxgap.operators.ordering import number_rows
 from rxgap.operators.reshape import add_missing_columns, stack
 from rxgap.schemas import CONTACTS, NOTICE, PACKAGES, PRODUCT_RECORD, PRODUCTS, SHORTAGE_RECORD, SHORTAGES
+from rxgap.sources.scratch import materialize
 
 
 def normalize_products(product_records: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
@@ -88,7 +89,7 @@ def resolve_contacts(contacts: DataFrame, shortages: DataFrame) -> DataFrame:
     Contacts whose package has no notice are dropped.
     """
     first_notices = shortages.groupBy("package_ndc").agg(F.min("shortage_id").alias("shortage_id"))
-    tied = lookup(contacts, first_notices, "package_ndc", "inner")
+    tied = materialize(lookup(contacts, first_notices, "package_ndc", "inner"))
     return number_rows(tied, ["record_no"], "contact_id").select(*CONTACTS.names)
 
 

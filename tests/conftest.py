@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from rxgap.operators import ordering
 from rxgap.session import build_session
 from rxgap.sources.warehouse import Warehouse
 from tests import awkward_data
@@ -28,6 +29,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_groups_count_as_hot():
+    """Sends the hot keys of the small test tables down the path that those of large tables take."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "MIN_HOT_ROWS", 10)
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -44,6 +44,7 @@ def test_load_csv(warehouse, tmp_path):
     for kind in STAGED_KINDS:
         (tmp_path / f"{kind}.csv").write_text("product_ndc,package_ndc\n0001-01,0001-01-1\n")
     assert main(["load-csv", warehouse.root.location, str(tmp_path)]) == 0
+    assert main(["enrich", warehouse.root.location]) == 0
     assert rows(warehouse.read("enriched").select("shortage_id", "product_ndc")) == [(1, "0001-01")]
 
 

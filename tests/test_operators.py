@@ -10,8 +10,9 @@ from rxgap.operators import graph
 from rxgap.operators.edit_distance import near_matches
 from rxgap.operators.grouping import group_by_text, keep_first, keep_last, top_k
 from rxgap.operators.joins import lookup
-from rxgap.operators.ordering import OrderedGroups, number_among, number_rows
+from rxgap.operators.ordering import OrderedGroups, number_among, number_and_join, number_rows
 from rxgap.operators.reshape import small_frame
+from rxgap.session import session_settings
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows
 
@@ -40,7 +41,20 @@ def test_numbering_attaches_a_hot_key_in_every_slice(skewed):
     table = skewed.select("key", F.upper("key").alias("label")).distinct().where("key IS NULL OR key NOT LIKE '%7'")
     expected = skewed.withColumn("id", F.row_number().over(Window.orderBy("key", "id")).cast("bigint"))
     expected = expected.join(table, "key", "left").select(*skewed.columns, "label")
-    assert_same_rows(number_rows(skewed, ["key", "id"], "id", attach=table), expected)
+    assert_same_rows(number_and_join(skewed, ["key", "id"], "id", table, table), expected)
+
+
+def test_numbering_few_rows_still_spreads_a_large_table(spark):
+    few, table = spark.range(3).withColumn("key", F.lit(5000).cast("bigint")), spark.range(8000).toDF("key")
+    joined = number_and_join(few, ["key", "id"], "number", table.withColumn("found", F.lit(True)), table)
+    assert rows(joined) == [(0, 5000, 1, True), (1, 5000, 2, True), (2, 5000, 3, True)]
+    assert joined.rdd.getNumPartitions() == 8
+
+
+@pytest.mark.parametrize("partitions", ["1", "50"])
+def test_numbering_is_the_same_for_any_number_of_partitions(spark, skewed, partitions):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert_same_rows(number_rows(skewed, ["id"], "number"), skewed.withColumn("number", F.col("id") + 1))
 
 
 def test_picked_rows_get_the_numbers_of_a_full_numbering(skewed):
