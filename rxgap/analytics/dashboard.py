@@ -20,7 +20,8 @@ from rxgap.functions.ratios import rounded_mean, safe_percent
 from rxgap.functions.text import fold, same_text
 from rxgap.operators.grouping import count_distinct_text, group_by_text, top_k
 from rxgap.operators.joins import lookup
-from rxgap.operators.ordering import OrderedGroups
+from rxgap.operators.ordered_groups import OrderedGroups
+from rxgap.operators.profile import value_counts
 from rxgap.operators.reshape import labelled_rows
 from rxgap.sources.scratch import materialize
 from rxgap.transforms.enrich import ENRICHED_ORDER, is_matched
@@ -59,11 +60,11 @@ def apply_filters(enriched: DataFrame, filters: Filters) -> DataFrame:
 
 
 def facet_values(enriched: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
-    """The choices of each filter and drill-down, numbered in alphabetical order."""
-    spellings = enriched.unpivot([], list(facets), "facet", "value").where(F.isnotnull("value"))
-    exact_code = F.when(F.col("facet") == "package_ndc", F.col("value"))
-    values = group_by_text(spellings.withColumn("code", exact_code), ["value"], exact=["facet", "code"])
-    values = materialize(values.select("facet", "value", fold("value").alias("sort_key")))
+    """The choices of each filter and drill-down, with their notices and their position in the alphabet."""
+    exact_code = F.when(F.col("field") == "package_ndc", F.col("value"))
+    spellings = value_counts(enriched, facets).withColumn("code", exact_code).withColumnRenamed("field", "facet")
+    values = group_by_text(spellings, ["value"], F.sum("row_count").alias("notices"), exact=["facet", "code"])
+    values = materialize(values.select("facet", "value", "notices", fold("value").alias("sort_key")))
     alphabet = OrderedGroups(values, ["facet"], ["sort_key", "value"])
     return alphabet.scan(values, position=alphabet.position()).drop("sort_key")
 

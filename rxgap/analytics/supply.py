@@ -46,17 +46,19 @@ def substitute_products(shortages: DataFrame, packages: DataFrame, products: Dat
     """
     equivalence = ["generic_name", "dosage_form", "route"]
     offer = [*equivalence, "labeler_name"]
-    supply = materialize(
-        _product_supply(shortages, packages, products).select(
-            "product_ndc", (F.col("short_packages") > 0).alias("short"), *(fold(name).alias(name) for name in offer)
+    supply = _product_supply(shortages, packages, products)
+    # A product that lacks one of the four values belongs to no class, so all its keys are null.
+    is_comparable = F.least(*map(F.isnotnull, offer))
+    keys = [F.when(is_comparable, fold(name)).alias(name) for name in offer]
+    # Short products stay single, and each labeler's other products merge into one offer per class.
+    entries = materialize(
+        supply.groupBy(*keys, F.when(F.col("short_packages") > 0, F.col("product_ndc")).alias("short_product")).agg(
+            F.count("*").alias("own_products"), F.min("product_ndc").alias("own_first")
         )
     )
-    offers = (
-        supply.where(~F.col("short"))
-        .dropna(subset=offer)
-        .groupBy(*offer)
-        .agg(F.count("*").alias("own_products"), F.min("product_ndc").alias("own_first"))
-    )
+    short = entries.where(F.isnotnull("short_product")).select(F.col("short_product").alias("product_ndc"), *offer)
+    offers = entries.where(F.isnull("short_product")).dropna(subset=offer)
+
     totals = offers.groupBy(*equivalence).agg(F.sum("own_products").alias("products"), F.count("*").alias("labelers"))
     # The runner-up stands in where the leading offer is the short product's own labeler's.
     place = F.row_number().over(Window.partitionBy(*equivalence).orderBy("own_first"))
@@ -66,8 +68,6 @@ def substitute_products(shortages: DataFrame, packages: DataFrame, products: Dat
         .groupBy(*equivalence)
         .agg(F.sort_array(F.collect_list("own_first")).alias("leaders"))
     )
-    # Without a labeler of its own, a product has no other labelers, and so belongs to no class.
-    short = supply.where("short").withColumn("route", F.when(F.isnotnull("labeler_name"), F.col("route")))
     short = lookup(lookup(short, offers, offer), totals.join(leaders, equivalence), equivalence)
     others_first = F.filter("leaders", lambda code: ~code.eqNullSafe(F.col("own_first")))
     return short.select(
@@ -97,14 +97,17 @@ def package_size_exposure(shortages: DataFrame, packages: DataFrame) -> DataFram
 
 def kit_shortage_reach(shortages: DataFrame, packages: DataFrame) -> DataFrame:
     """Kits and outer packages that hold a short package at any depth, with the nearest such content."""
-    mentions = packages.select(
-        F.col("package_ndc").alias("source"), F.explode(named_codes("description")).alias("target")
-    ).where(F.col("source") != F.col("target"))
-    contains = lookup(mentions, packages.select(F.col("package_ndc").alias("target")), "target", "left_semi")
-    short = short_packages(shortages)
+    stock = lookup(packages, short_packages(shortages), "package_ndc").select(
+        "package_ndc",
+        F.isnotnull("current_notices").alias("itself_short"),
+        F.array_except(named_codes("description"), F.array("package_ndc")).alias("contents"),
+    )
+    stock = materialize(stock.where(F.col("itself_short") | (F.array_size("contents") > 0)))
+    # A content that the catalog lacks is neither short nor holds anything, so its edge leads nowhere.
+    contains = stock.select(F.col("package_ndc").alias("source"), F.explode("contents").alias("target"))
     nearest = F.min(F.struct("depth", "goal"))
     kits = (
-        distances_to(contains, short.select("package_ndc"))
+        distances_to(contains, stock.where("itself_short").select("package_ndc"))
         .groupBy(F.col("node").alias("package_ndc"))
         .agg(
             F.count("*").alias("short_contents"),
@@ -112,8 +115,7 @@ def kit_shortage_reach(shortages: DataFrame, packages: DataFrame) -> DataFrame:
             nearest["goal"].alias("nearest_short_ndc"),
         )
     )
-    flagged = lookup(kits, short, "package_ndc")
-    return flagged.select(*kits.columns, F.isnotnull("current_notices").alias("itself_short"))
+    return kits.join(stock.drop("contents"), "package_ndc")
 
 
 def category_exposure(shortages: DataFrame) -> DataFrame:

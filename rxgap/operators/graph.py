@@ -47,20 +47,23 @@ def _small_star(links: DataFrame) -> DataFrame:
 def distances_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """For directed edges of ``source`` and ``target``: each ``node``, ``goal`` it reaches, and ``depth``.
 
-    ``goals`` has one column. Depth is the fewest steps, at least one, and circles are allowed; no node
-    is listed as reaching itself. The search runs backwards from the goals, so only pairs that are part of
-    the result are ever kept. Its stride doubles whenever a count shows that the table of longer jumps
-    stays small, which takes it down a long chain in a logarithmic number of passes.
+    ``goals`` has one column. ``edges`` is read in every pass, so it should come from a stored table. Depth is
+    the fewest steps, at least one; circles are allowed, and no node is listed as reaching itself.
+
+    The search runs backwards from the goals, so only pairs that are part of the result are ever kept. Its
+    stride doubles whenever a count shows that the table of longer jumps stays small, which takes it down a
+    long chain in a logarithmic number of passes.
     """
     edges = edges.where(F.col("source") != F.col("target")).select(F.col("source").alias("node"), "target")
-    edges, edge_count = materialize_counting(edges)
+    jump_limit = max(SMALL_JUMP_TABLE, MAX_JUMP_GROWTH * edges.count())
     direct = lookup(edges, goals.toDF("target"), "target", "left_semi")
-    layer, deepest = materialize_counting(direct.toDF("node", "goal").distinct().withColumn("depth", F.lit(1)))
+    layer, on_horizon = materialize_counting(direct.toDF("node", "goal").distinct().withColumn("depth", F.lit(1)))
     found, jumps, stride, horizon = layer, edges, 1, 1
     may_double = True
-    while deepest:
+    # All pairs up to the horizon are found. If none lies right on it, none lies beyond.
+    while on_horizon:
         if may_double and 2 * stride <= horizon:
-            may_double = _double_jump_count(jumps) <= max(SMALL_JUMP_TABLE, MAX_JUMP_GROWTH * edge_count)
+            may_double = _double_jump_count(jumps) <= jump_limit
             if may_double:
                 jumps, stride = materialize(_follow(jumps, jumps).distinct()), 2 * stride
         frontier = found.where(F.col("depth") > horizon - stride)
@@ -68,7 +71,7 @@ def distances_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
         reached = reached.groupBy("node", "goal").agg((F.min("depth") + stride).alias("depth"))
         horizon += stride
         new = reached.join(found, ["node", "goal"], "left_anti")
-        layer, deepest = materialize_counting(new, F.col("depth") == horizon)
+        layer, on_horizon = materialize_counting(new, F.col("depth") == horizon)
         found = found.unionByName(layer)
     return found
 

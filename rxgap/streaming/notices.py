@@ -10,7 +10,7 @@ from rxgap.functions.dates import MICROSECONDS_PER_HOUR, add_hours, reporting_da
 from rxgap.functions.text import fold
 from rxgap.operators.grouping import keep_last
 from rxgap.operators.joins import lookup
-from rxgap.operators.ordering import OrderedGroups
+from rxgap.operators.ordered_groups import OrderedGroups
 from rxgap.schemas import NOTICE_KEY
 from rxgap.sources.scratch import materialize
 from rxgap.sources.warehouse import Release, Snapshot

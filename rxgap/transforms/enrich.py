@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxgap.functions.dates import parse_date
 from rxgap.operators.joins import lookup
-from rxgap.operators.ordering import number_among, number_and_join
+from rxgap.operators.numbering import number_among, number_and_join
 from rxgap.schemas import PACKAGES, PRODUCTS
 from rxgap.sources.scratch import materialize
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rxgap.functions.classify import CURRENT, DISCONTINUED, RESOLVED
 from rxgap.functions.dates import reporting_day, utc_day
 from rxgap.functions.text import fold, same_text
-from rxgap.operators.ordering import OrderedGroups
+from rxgap.operators.ordered_groups import OrderedGroups
 from rxgap.schemas import NOTICE_KEY
 
 REVISION_ORDER = ("published_at", "update_id")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructType
 from rxgap.functions.text import NULL_TOKENS, clean_code, list_to_text, null_tokens
 from rxgap.operators.grouping import keep_first
 from rxgap.operators.joins import lookup
-from rxgap.operators.ordering import number_rows
+from rxgap.operators.numbering import number_rows
 from rxgap.operators.reshape import add_missing_columns, stack
 from rxgap.schemas import CONTACTS, NOTICE, PACKAGES, PRODUCT_RECORD, PRODUCTS, SHORTAGE_RECORD, SHORTAGES
 from rxgap.sources.scratch import materialize

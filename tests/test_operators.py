@@ -1,5 +1,6 @@
 """The general operators against plain versions of the same computation."""
 
+import json
 import random
 
 import pytest
@@ -10,8 +11,10 @@ from rxgap.operators import graph
 from rxgap.operators.edit_distance import near_matches
 from rxgap.operators.grouping import group_by_text, keep_first, keep_last, top_k
 from rxgap.operators.joins import lookup
-from rxgap.operators.ordering import OrderedGroups, number_among, number_and_join, number_rows
+from rxgap.operators.numbering import number_among, number_and_join, number_rows
+from rxgap.operators.ordered_groups import OrderedGroups
 from rxgap.operators.reshape import small_frame
+from rxgap.operators.slices import with_slice
 from rxgap.session import session_settings
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows
@@ -30,6 +33,13 @@ def largest_partition(df) -> int:
     return max(df.rdd.glom().map(len).collect())
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 4, 7, 8, 20_000])
+def test_a_slice_is_the_number_of_cuts_passed(spark, count):
+    cuts = [json.dumps({"id": 2 * number + 1}) for number in range(count)]
+    expected = [(value, min(count, (value + 1) // 2)) for value in range(2 * count + 3)]
+    assert rows(with_slice(spark.range(len(expected)), ["id"], cuts)) == expected
+
+
 def test_numbering_equals_a_global_window_and_spreads_hot_keys(skewed):
     numbered = number_rows(skewed, ["key", "id"], "number", after=2**40)
     expected = F.row_number().over(Window.orderBy("key", "id")) + 2**40

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxgap.operators.joins import lookup
-from rxgap.operators.ordering import OrderedGroups
+from rxgap.operators.ordered_groups import OrderedGroups
 from rxgap.queries import analyses, dashboards, exploration, loading, supply
 from rxgap.queries.common import ENRICHMENT_INPUTS
 from rxgap.session import session_settings

@@ -47,7 +47,8 @@ def test_filters_change_only_the_last_two_panels(published, awkward_dir):
     panels = reports.filter_dashboard(published, Filters(company="Nobody"), AS_OF)
     unfiltered = f"FROM ({dashboards_sql.FILTER_DASHBOARD}) WHERE panel IN ('kpi', 'manufacturers')"
     assert_same_rows(panels, run_sql(awkward_dir, unfiltered))
-    assert_same_rows(published.read("filter_choices"), run_sql(awkward_dir, dashboards_sql.FACET_VALUES))
+    choices = published.read("filter_choices").drop("notices")
+    assert_same_rows(choices, run_sql(awkward_dir, dashboards_sql.FACET_VALUES))
 
 
 def test_with_every_filter_off_all_rows_pass(published):
