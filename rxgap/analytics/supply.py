@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxgap.functions.classify import is_current
+from rxgap.functions.columns import all_of
 from rxgap.functions.packaging import named_codes, package_levels, size_band
 from rxgap.functions.text import fold, is_blank, list_items
 from rxgap.operators.graph import distances_to
@@ -16,6 +17,10 @@ from rxgap.sources.scratch import materialize
 
 UNKNOWN = "unknown"
 
+# Products that agree in these columns form a class and can stand in for each other.
+_EQUIVALENCE = ["generic_name", "dosage_form", "route"]
+_OFFER = [*_EQUIVALENCE, "labeler_name"]
+
 
 def short_packages(shortages: DataFrame) -> DataFrame:
     """Each short package code with its number of ``current_notices``."""
@@ -44,31 +49,18 @@ def substitute_products(shortages: DataFrame, packages: DataFrame, products: Dat
     Products are never paired. A short product takes the totals of its class of equivalents, less its own
     labeler's part.
     """
-    equivalence = ["generic_name", "dosage_form", "route"]
-    offer = [*equivalence, "labeler_name"]
-    supply = _product_supply(shortages, packages, products)
     # A product that lacks one of the four values belongs to no class, so all its keys are null.
-    is_comparable = F.least(*map(F.isnotnull, offer))
-    keys = [F.when(is_comparable, fold(name)).alias(name) for name in offer]
+    keys = [F.when(all_of(map(F.isnotnull, _OFFER)), fold(name)).alias(name) for name in _OFFER]
+    short_product = F.when(F.col("short_packages") > 0, F.col("product_ndc")).alias("short_product")
     # Short products stay single, and each labeler's other products merge into one offer per class.
     entries = materialize(
-        supply.groupBy(*keys, F.when(F.col("short_packages") > 0, F.col("product_ndc")).alias("short_product")).agg(
-            F.count("*").alias("own_products"), F.min("product_ndc").alias("own_first")
-        )
+        _product_supply(shortages, packages, products)
+        .groupBy(*keys, short_product)
+        .agg(F.count("*").alias("own_products"), F.min("product_ndc").alias("own_first"))
     )
-    short = entries.where(F.isnotnull("short_product")).select(F.col("short_product").alias("product_ndc"), *offer)
-    offers = entries.where(F.isnull("short_product")).dropna(subset=offer)
-
-    totals = offers.groupBy(*equivalence).agg(F.sum("own_products").alias("products"), F.count("*").alias("labelers"))
-    # The runner-up stands in where the leading offer is the short product's own labeler's.
-    place = F.row_number().over(Window.partitionBy(*equivalence).orderBy("own_first"))
-    leaders = (
-        offers.withColumn("place", place)
-        .where(F.col("place") <= 2)
-        .groupBy(*equivalence)
-        .agg(F.sort_array(F.collect_list("own_first")).alias("leaders"))
-    )
-    short = lookup(lookup(short, offers, offer), totals.join(leaders, equivalence), equivalence)
+    offers = entries.where(F.isnull("short_product")).dropna(subset=_OFFER)
+    short = entries.where(F.isnotnull("short_product")).select(F.col("short_product").alias("product_ndc"), *_OFFER)
+    short = lookup(lookup(short, offers, _OFFER), _class_totals(offers), _EQUIVALENCE)
     others_first = F.filter("leaders", lambda code: ~code.eqNullSafe(F.col("own_first")))
     return short.select(
         "product_ndc",
@@ -78,6 +70,21 @@ def substitute_products(shortages: DataFrame, packages: DataFrame, products: Dat
     )
 
 
+def _class_totals(offers: DataFrame) -> DataFrame:
+    """Per class: its products and labelers on offer, and the first codes of its two leading labelers.
+
+    The runner-up stands in where the leader is a short product's own labeler.
+    """
+    totals = offers.groupBy(*_EQUIVALENCE).agg(F.sum("own_products").alias("products"), F.count("*").alias("labelers"))
+    leaders = (
+        offers.withColumn("place", F.row_number().over(Window.partitionBy(*_EQUIVALENCE).orderBy("own_first")))
+        .where(F.col("place") <= 2)
+        .groupBy(*_EQUIVALENCE)
+        .agg(F.array(F.min("own_first"), F.max("own_first")).alias("leaders"))
+    )
+    return totals.join(leaders, _EQUIVALENCE)
+
+
 def package_size_exposure(shortages: DataFrame, packages: DataFrame) -> DataFrame:
     """How many packages of each unit and size there are, and what share of them is short."""
     levels = F.col("levels")

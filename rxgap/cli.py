@@ -42,7 +42,7 @@ def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Rebuild all tables and views from zipped exports."""
     products = archive_files(warehouse.spark, arguments.products, PRODUCT_DATASET)
     shortages = archive_files(warehouse.spark, arguments.shortages, SHORTAGE_DATASET)
-    refresh_from_archives(warehouse, products.unionByName(shortages), arguments.run_id)
+    refresh_from_archives(warehouse, products.unionByName(shortages), arguments.run_id, strict=arguments.strict)
 
 
 def _load_csv(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
@@ -116,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--products", required=True, help="zipped product exports: a file, folder or glob")
     refresh.add_argument("--shortages", required=True, help="zipped shortage exports: a file, folder or glob")
     refresh.add_argument("--run-id", help="a name for this export, under which a failed run can be resumed")
+    refresh.add_argument("--strict", action="store_true", help="fail on an unreadable archive instead of listing it")
     add("load-csv", _load_csv).add_argument("folder", help=f"holds {'.csv, '.join(STAGED_KINDS)}.csv")
     url_help = f"the JDBC URL; credentials are read from {' and '.join(CREDENTIAL_VARIABLES.values())}"
     add("load-database", _load_database).add_argument("url", help=url_help)

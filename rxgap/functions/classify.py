@@ -6,27 +6,38 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxgap.functions.columns import ColumnOrName
+from rxgap.functions.columns import ColumnOrName, as_column, built_once
 from rxgap.functions.text import fold, same_text
 
 # The statuses that a notice can have.
 CURRENT = "Current"
 DISCONTINUED = "To Be Discontinued"
 RESOLVED = "Resolved"
+STATUSES = (CURRENT, DISCONTINUED, RESOLVED)
 
 # The labels of the two drug types.
 BRANDED = "Branded Drug"
 GENERIC = "Generic/Unbranded"
 
 
+@built_once
+def has_status(status: ColumnOrName, wanted: str) -> Column:
+    """Whether a status is the ``wanted`` one of ``STATUSES``, ignoring case and accents.
+
+    A scan cannot compare that way, but it can skip the other statuses in their usual spelling.
+    """
+    others = (other for other in STATUSES if other != wanted)
+    return ~as_column(status).isin(*others) & same_text(status, wanted)
+
+
 def is_current(status: ColumnOrName = "status") -> Column:
     """Whether a notice reports a shortage that is still going on."""
-    return same_text(status, CURRENT)
+    return has_status(status, CURRENT)
 
 
 def is_resolved(status: ColumnOrName = "status") -> Column:
     """Whether a notice reports a shortage that has ended."""
-    return same_text(status, RESOLVED)
+    return has_status(status, RESOLVED)
 
 
 def is_branded(brand_name: ColumnOrName = "brand_name") -> Column:

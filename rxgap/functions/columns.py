@@ -1,7 +1,8 @@
-"""Arguments that may be a column or the name of one."""
+"""Small helpers for writing column functions."""
 
-from collections.abc import Callable
-from functools import lru_cache, wraps
+import operator
+from collections.abc import Callable, Iterable
+from functools import lru_cache, reduce, wraps
 
 from pyspark import SparkContext
 from pyspark.sql import Column
@@ -15,6 +16,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND."""
+    return reduce(operator.and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR."""
+    return reduce(operator.or_, conditions)
+
+
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
     """Reuse the expression that a function builds from the same names.
 

@@ -35,7 +35,7 @@ PAGE_ROWS = 25
 class Check:
     """One check: ``run`` gives its table, and ``figures`` reduces that to a metric and a value column.
 
-    A third column in ``figures`` is the result. Without one, a check passes whenever it runs.
+    ``figures`` may keep a ``result`` column too. Without one, a check passes whenever it runs.
     """
 
     section: str
@@ -121,9 +121,15 @@ def _run(check: Check, release: Release) -> _Outcome:
     except Exception as error:
         figures = small_frame(release.spark, [("error", None, FAIL)], "metric string, value double, result string")
         text = f"{FAIL}: {describe_error(error)}"
-    metric, value, result, *_ = *(figures[name] for name in figures.columns), F.lit(PASS)
-    results = figures.select(F.lit(check.section), F.lit(check.name), metric, value.cast("double"), result)
-    return _Outcome(results.toDF("section", "check_name", "metric", "value", "result"), text)
+    metric, value = figures.columns[:2]
+    results = figures.select(
+        F.lit(check.section).alias("section"),
+        F.lit(check.name).alias("check_name"),
+        figures[metric].alias("metric"),
+        figures[value].cast("double").alias("value"),
+        F.col("result") if "result" in figures.columns else F.lit(PASS).alias("result"),
+    )
+    return _Outcome(results, text)
 
 
 def _page(headline: str, checks: Sequence[Check], texts: Mapping[str, str]) -> str:

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 
 from rxgap.analytics.constraints import require_valid_keys
 from rxgap.analytics.views import VIEWS
-from rxgap.plans.ingest import land_entries
+from rxgap.plans.ingest import UNREADABLE_ARCHIVES, land_entries
 from rxgap.plans.publish import ENRICHED, TABLES, register_views, verify_row_counts, write_enriched
 from rxgap.plans.run_log import RunLog
 from rxgap.schemas import BASE_TABLES
 from rxgap.sources import archives
 from rxgap.sources.scratch import scratch_scope
+from rxgap.sources.unzip import UnreadableArchive
 from rxgap.sources.warehouse import Release, Snapshot, Warehouse
 from rxgap.transforms import normalize
 
@@ -28,11 +29,19 @@ def refresh_from_archives(
     export_files: DataFrame,
     run_id: str | None = None,
     after_step: StepListener | None = None,
+    strict: bool = False,
 ) -> Snapshot:
-    """``refresh`` from zipped exports, which form one export in the order of their file names."""
+    """``refresh`` from zipped exports, which form one export in the order of their file names.
+
+    Unreadable archives are listed and left out. If ``strict``, a single one fails the run instead.
+    """
     with _run(warehouse, run_id, after_step) as (release, log):
-        with log.step("unpack"):
+        with log.step("unpack") as details:
             entries = land_entries(release, export_files)
+            details["unreadable"] = release.tables[UNREADABLE_ARCHIVES].rows_written
+            if strict and details["unreadable"]:
+                example = release.read(UNREADABLE_ARCHIVES).first()
+                raise UnreadableArchive(f"{example.file_name}: {example.problem}")
         product_records = archives.in_export_order(archives.product_records(entries))
         shortage_records = archives.in_export_order(archives.shortage_records(entries))
         _rebuild(release, log, product_records, shortage_records)

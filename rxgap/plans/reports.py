@@ -10,7 +10,6 @@ from rxgap.analytics import analyses, dashboard, exploration, sketches
 from rxgap.analytics.dashboard import Filters, panel_rows
 from rxgap.operators.reshape import stack
 from rxgap.plans.publish import ENRICHED
-from rxgap.session import run_concurrently
 from rxgap.sources.scratch import materialize
 from rxgap.sources.warehouse import Release, Warehouse
 
@@ -60,11 +59,11 @@ def filter_dashboard(warehouse: Warehouse, filters: Filters, as_of: date | None
             "brand": dashboard.filtered_brand_duration(enriched, filters, as_of),
             "packages": dashboard.filtered_package_types(enriched, filters),
         }
-        writes = {
-            "panels": partial(_store_panels, release, "filter_dashboard", panels),
-            "choices": lambda: release.replace("filter_choices", dashboard.facet_values(enriched)),
-        }
-        return run_concurrently(warehouse.spark, writes)["panels"]
+        stored, _ = release.together(
+            partial(_store_panels, release, "filter_dashboard", panels),
+            lambda: release.replace("filter_choices", dashboard.facet_values(enriched)),
+        )
+    return stored
 
 
 def overview_dashboard(warehouse: Warehouse, as_of: date | None = None, detail_rows: int = 50) -> DataFrame:
@@ -79,11 +78,11 @@ def overview_dashboard(warehouse: Warehouse, as_of: date | None = None, detail_r
             "product_types": dashboard.product_type_counts(enriched),
         }
         details = dashboard.detailed_shortages(enriched, as_of, detail_rows)
-        writes = {
-            "panels": partial(_store_panels, release, "overview_dashboard", panels),
-            "download": partial(release.replace, DETAIL_DOWNLOAD, details, format="csv"),
-        }
-        return run_concurrently(warehouse.spark, writes)["panels"]
+        stored, _ = release.together(
+            partial(_store_panels, release, "overview_dashboard", panels),
+            partial(release.replace, DETAIL_DOWNLOAD, details, format="csv"),
+        )
+    return stored
 
 
 def export_details(warehouse: Warehouse, enriched: DataFrame, as_of: date | None = None, n: int = 50) -> DataFrame:

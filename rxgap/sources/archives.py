@@ -30,7 +30,10 @@ cloudpickle.register_pickle_by_value(unzip)
 
 def archive_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """The zip files at a path, folder or glob as archive rows of one dataset."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
+    folder, _, name = path.rpartition("/")
+    # Given a pattern as its path, Spark finds the files but logs an alarming error on the way.
+    location, pattern = (folder or ".", name) if "*" in name else (path, "*.zip")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(location)
     return files.select(
         F.col("path").alias("file_name"),
         F.lit(dataset).alias("dataset"),

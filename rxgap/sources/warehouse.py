@@ -9,7 +9,7 @@ A warehouse takes one writer at a time, and any number of readers.
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -122,6 +122,10 @@ class Release(Snapshot):
         }
         return run_concurrently(self.spark, writes)
 
+    def together(self, *writes: Callable[[], object]) -> list:
+        """Run writes to different tables side by side, and return their results in order."""
+        return list(run_concurrently(self.spark, dict(enumerate(writes))).values())
+
     def resume(self, name: str) -> bool:
         """Take over a table that an interrupted attempt at this run finished, and tell if there was one."""
         if not self._drafts or not self._root.exists(self._draft(name)):

@@ -1,5 +1,7 @@
 """Streams that take rows in as they arrive and append them to a table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,10 @@ def ingest_exports() -> StreamJob:
     def apply(batch: DataFrame, release: Release) -> None:
         entries = materialize(batch)
         notices = clean_notices(archives.in_export_order(archives.shortage_records(entries)))
-        release.append(INGESTED_NOTICES, notices.select("record_no.*", *NOTICE.names))
-        release.append(REJECTED_ARCHIVES, archives.unreadable_archives(entries))
+        release.together(
+            partial(release.append, INGESTED_NOTICES, notices.select("record_no.*", *NOTICE.names)),
+            partial(release.append, REJECTED_ARCHIVES, archives.unreadable_archives(entries)),
+        )
 
     return StreamJob("ingest_exports", prepare, apply)
 

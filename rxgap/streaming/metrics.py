@@ -1,16 +1,18 @@
 """Streams that keep running totals, adjusting them by what each batch changes instead of counting again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxgap.analytics.quality import REQUIRED_FIELDS
 from rxgap.functions.classify import is_current
+from rxgap.functions.columns import any_of
 from rxgap.functions.dates import add_hours, utc_day
 from rxgap.functions.ratios import safe_percent
 from rxgap.functions.text import is_blank
 from rxgap.operators.grouping import group_by_text
 from rxgap.operators.joins import lookup
-from rxgap.operators.reshape import union_all
 from rxgap.schemas import NOTICE_KEY
 from rxgap.sources.scratch import materialize
 from rxgap.sources.warehouse import Release
@@ -39,7 +41,7 @@ def daily_quality(packages: DataFrame) -> StreamJob:
             .groupBy(utc_day("published_at").alias("day"), "package_ndc")
             .agg(
                 F.count("*").alias("updates"),
-                F.count_if(F.greatest(*map(is_blank, REQUIRED_FIELDS))).alias("missing_fields"),
+                F.count_if(any_of(map(is_blank, REQUIRED_FIELDS))).alias("missing_fields"),
                 F.count_if(F.col("pulled_at") > add_hours("published_at", LATE_HOURS)).alias("late"),
             )
         )
@@ -81,18 +83,23 @@ def manufacturer_risk(packages: DataFrame) -> StreamJob:
         stored = release.ensure(OPEN_NOTICES, states.schema)
         before = materialize(lookup(stored, states.select("family").distinct(), "family", "left_semi"))
         after = before.join(states, list(NOTICE_KEY), "left_anti").unionByName(now_open)
-
-        bookings = [_exposure(after, 1), _exposure(before, -1)]
-        bookings.append(release.ensure(RISK_BY_SPELLING, bookings[0].schema.toNullable()))
-        totals = [F.sum(name).alias(name) for name in _RISK_COUNTS]
-        spellings = union_all(bookings).groupBy("company_name").agg(*totals)
-        spellings = release.replace(RISK_BY_SPELLING, spellings.where(F.col(_RISK_COUNTS[0]) > 0))
-        release.replace(LIVE_MANUFACTURER_RISK, group_by_text(spellings, ["company_name"], *totals))
-        release.upsert(OPEN_NOTICES, now_open, NOTICE_KEY, remove=closed)
+        release.together(
+            partial(_book, release, _exposure(after, 1).unionByName(_exposure(before, -1))),
+            partial(release.upsert, OPEN_NOTICES, now_open, NOTICE_KEY, remove=closed),
+        )
 
     return StreamJob("manufacturer_risk", prepare, apply, "update")
 
 
+def _book(release: Release, differences: DataFrame) -> None:
+    """Add a batch's differences to the totals per spelling, and sum those up per company."""
+    totals = [F.sum(name).alias(name) for name in _RISK_COUNTS]
+    booked = release.ensure(RISK_BY_SPELLING, differences.schema.toNullable())
+    spellings = booked.unionByName(differences).groupBy("company_name").agg(*totals)
+    spellings = release.replace(RISK_BY_SPELLING, spellings.where(F.col("current_affected_packages") > 0))
+    release.replace(LIVE_MANUFACTURER_RISK, group_by_text(spellings, ["company_name"], *totals))
+
+
 def _exposure(open_notices: DataFrame, sign: int) -> DataFrame:
     """Each company's counts within each product, booked under its smallest spelling there.
 

@@ -1,6 +1,7 @@
 """Streams that follow each notice: its latest revision, its changes of status, and its silences."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from rxgap.functions.text import fold
 from rxgap.operators.grouping import keep_last
 from rxgap.operators.joins import lookup
 from rxgap.operators.ordered_groups import OrderedGroups
+from rxgap.operators.reshape import union_all
 from rxgap.schemas import NOTICE_KEY
 from rxgap.sources.scratch import materialize
 from rxgap.sources.warehouse import Release, Snapshot
@@ -28,6 +30,9 @@ UPDATE_PERIODS = "update_periods"
 # A current notice is overdue after 30 days without an update.
 OVERDUE_HOURS = 720
 
+# Of two updates that were published at the same time, the later arrival is the more recent.
+_RECENCY = ("published_at", "pulled_at", "update_id")
+
 
 def latest_notices() -> StreamJob:
     """Keep each notice's latest revision, and set aside the updates that name no notice or time."""
@@ -50,8 +55,11 @@ def latest_notices() -> StreamJob:
         changed = materialize(batch)
         shown = (f"latest.{name}" for name in ("update_id", "published_at", "company_name", "status", "availability"))
         notices = changed.where(F.isnull("stray")).select(*NOTICE_KEY, *shown, "first_published_at", "update_count")
-        release.upsert(LATEST_NOTICES, notices, NOTICE_KEY)
-        release.append(UNPLACEABLE_UPDATES, changed.where(F.isnotnull("stray")).select(*NOTICE_KEY, "latest.*"))
+        strays = changed.where(F.isnotnull("stray")).select(*NOTICE_KEY, "latest.*")
+        release.together(
+            partial(release.upsert, LATEST_NOTICES, notices, NOTICE_KEY),
+            partial(release.append, UNPLACEABLE_UPDATES, strays),
+        )
 
     return StreamJob("latest_notices", prepare, apply, "update")
 
@@ -62,28 +70,35 @@ def status_changes() -> StreamJob:
     An update is stale, and ignored, if an earlier arrival was published later. The only state is each
     notice's last accepted update, against which a repeated delivery is stale too.
     """
-    recency = ("published_at", "pulled_at", "update_id")
 
     def prepare(updates: DataFrame) -> DataFrame:
-        return updates.where(is_placeable()).select(*NOTICE_KEY, *recency, "status")
+        return updates.where(is_placeable()).select(*NOTICE_KEY, *_RECENCY, "status")
 
     def apply(updates: DataFrame, release: Release) -> None:
-        remembered = _stored_rows(release, LAST_STATUSES, updates).withColumn("is_new", F.lit(False))
-        arrivals = materialize(remembered.unionByName(updates.distinct().withColumn("is_new", F.lit(True))))
-        notices = OrderedGroups(arrivals, NOTICE_KEY, ["is_new", "pulled_at", "update_id"])
-        raced = notices.scan(arrivals, best=notices.max_before(F.struct(*recency)))
-        accepted = raced.where(F.isnull("best") | (F.struct(*recency) > F.col("best")))
-        steps = materialize(notices.scan(accepted, old_status=notices.previous(F.col("status"))).where("is_new"))
-
-        alerts = steps.where(F.isnotnull("best") & ~fold("old_status").eqNullSafe(fold("status"))).select(
+        accepted = materialize(_accepted_updates(updates, _stored_rows(release, LAST_STATUSES, updates)))
+        alerts = accepted.where(~F.col("is_first") & ~fold("old_status").eqNullSafe(fold("status"))).select(
             "update_id", *NOTICE_KEY, "published_at", "old_status", F.col("status").alias("new_status")
         )
-        release.append(STATUS_ALERTS, alerts)
-        release.upsert(LAST_STATUSES, keep_last(steps.select(*updates.columns), NOTICE_KEY, recency), NOTICE_KEY)
+        last = keep_last(accepted.select(*updates.columns), NOTICE_KEY, _RECENCY)
+        release.together(
+            partial(release.append, STATUS_ALERTS, alerts),
+            partial(release.upsert, LAST_STATUSES, last, NOTICE_KEY),
+        )
 
     return StreamJob("status_changes", prepare, apply)
 
 
+def _accepted_updates(updates: DataFrame, remembered: DataFrame) -> DataFrame:
+    """The updates that are not stale, with the ``old_status`` before each and whether it ``is_first``."""
+    sides = remembered.withColumn("is_new", F.lit(False)), updates.distinct().withColumn("is_new", F.lit(True))
+    arrivals = materialize(union_all(sides))
+    notices = OrderedGroups(arrivals, NOTICE_KEY, ["is_new", "pulled_at", "update_id"])
+    recency = F.struct(*_RECENCY)
+    compared = notices.scan(arrivals, newest=notices.max_before(recency)).withColumn("is_first", F.isnull("newest"))
+    accepted = compared.where(F.col("is_first") | (recency > F.col("newest")))
+    return notices.scan(accepted, old_status=notices.previous(F.col("status"))).where("is_new").drop("newest")
+
+
 def silence_flags(hours: int = OVERDUE_HOURS) -> StreamJob:
     """Flag each current update that no other follows within ``hours``, and withdraw flags that late ones fill.
 
@@ -112,8 +127,10 @@ def silence_flags(hours: int = OVERDUE_HOURS) -> StreamJob:
             .where(is_current("last.status") & ~answered)
             .select("last.update_id", *NOTICE_KEY, "last.company_name", "due_at", "next_published_at")
         )
-        release.upsert(UPDATE_PERIODS, periods, NOTICE_KEY)
-        release.upsert(SILENCE_FLAGS, flags, NOTICE_KEY, remove=periods)
+        release.together(
+            partial(release.upsert, UPDATE_PERIODS, periods, NOTICE_KEY),
+            partial(release.upsert, SILENCE_FLAGS, flags, NOTICE_KEY, remove=periods),
+        )
 
     return StreamJob("silence_flags", prepare, apply)
 

@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxgap.functions.classify import CURRENT, DISCONTINUED, RESOLVED
+from rxgap.functions.classify import STATUSES, has_status
+from rxgap.functions.columns import all_of
 from rxgap.functions.dates import reporting_day, utc_day
-from rxgap.functions.text import fold, same_text
+from rxgap.functions.text import fold
 from rxgap.operators.ordered_groups import OrderedGroups
 from rxgap.schemas import NOTICE_KEY
 
@@ -19,7 +20,7 @@ REVISION_ORDER = ("published_at", "update_id")
 
 def is_placeable() -> Column:
     """Whether an update says which notice it revises, and when."""
-    return F.least(*(F.isnotnull(name) for name in (*NOTICE_KEY, "published_at")))
+    return all_of(F.isnotnull(name) for name in (*NOTICE_KEY, "published_at"))
 
 
 def status_revisions(updates: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def month_end_status(updates: DataFrame, as_of: date | None = None, months: int
             "replaced": F.lead("months_ago", default=0).over(in_time),
         }
     )
-    named = (F.when(same_text("state", status), status) for status in (CURRENT, DISCONTINUED, RESOLVED))
+    named = (F.when(has_status("state", status), status) for status in STATUSES)
     return (
         states.withColumn("status", F.coalesce(*named, F.lit("Other")))
         .withColumn("ago", F.explode(F.sequence(F.col("replaced") + 1, "months_ago")))

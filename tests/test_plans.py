@@ -69,6 +69,10 @@ def test_only_the_needed_columns_are_read(spark, tiny_dir):
     assert columns == ["package_ndc,company_name,status", "package_ndc,product_ndc"]
 
 
+def test_the_status_filter_reaches_the_scan(spark, tiny_dir):
+    assert re.search(r"PushedFilters: \[.*Not\(In\(status", planned(analyses.top_manufacturers(spark, tiny_dir)))
+
+
 def test_only_the_needed_nested_fields_are_read(spark, tiny_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         scans = re.findall(r"ReadSchema: (.*)", planned(exploration.unmatched_shortages(spark, tiny_dir)))

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from rxgap.analytics.constraints import KeyViolation, base_table_violations
 from rxgap.analytics.views import VIEWS
 from rxgap.plans import publish
-from rxgap.plans.refresh import refresh
+from rxgap.plans.refresh import refresh, refresh_from_archives
 from rxgap.plans.run_log import read_run_logs
 from rxgap.queries import analyses_sql, loading, monitoring_sql
 from rxgap.queries.common import raw_records
 from rxgap.queries.common_sql import WITH_CLEAN_EXPORT
 from rxgap.queries.loading_sql import RESOLVE_CONTACTS
+from rxgap.sources.tables import read_table
+from rxgap.sources.unzip import UnreadableArchive
 from rxgap.transforms import normalize
 from tests.helpers import assert_same_rows, frame, rows, run_sql
 
@@ -49,6 +51,12 @@ def test_a_broken_key_stops_the_refresh_before_anything_is_replaced(spark, tiny_
     assert events[-2:] == [("check keys", "failed"), ("refresh", "failed")]
 
 
+def test_a_strict_refresh_refuses_an_incomplete_export(spark, awkward_dir, warehouse):
+    with pytest.raises(UnreadableArchive, match=r"\.json\.zip: "):
+        refresh_from_archives(warehouse, read_table(spark, awkward_dir, "export_files"), strict=True)
+    assert not warehouse.snapshot().tables
+
+
 def test_every_key_rule_of_the_base_tables_is_checked(spark):
     tables = {
         "products": frame(spark, "products", *[{"product_ndc": "1"}] * 3, {}),
