@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rxgap.functions.classify import CURRENT, DISCONTINUED, RESOLVED
 from rxgap.functions.dates import parse_date
 from rxgap.operators.grouping import top_k
-from rxgap.operators.joins import lookup
+from rxgap.operators.joins import lookup, salted_lookup
 from rxgap.operators.profile import describe_numeric, pivot_counts, value_counts
 from rxgap.operators.reshape import add_missing_columns, lists_as_text
 from rxgap.schemas import PRODUCT_RECORD, SHORTAGE_RECORD
@@ -34,9 +34,9 @@ def flat_packaging(product_records: DataFrame) -> DataFrame:
     return listings.drop("record_no", "element_no")
 
 
-def flat_notices(shortage_records: DataFrame) -> DataFrame:
-    """The raw notices without their contacts, with categories as list text."""
-    return lists_as_text(add_missing_columns(shortage_records, SHORTAGE_RECORD).select(*NOTICE_FIELDS))
+def flat_notices(shortage_records: DataFrame, *others: str) -> DataFrame:
+    """The raw notices without their contacts and with categories as list text, keeping any ``others``."""
+    return lists_as_text(add_missing_columns(shortage_records, SHORTAGE_RECORD).select(*NOTICE_FIELDS, *others))
 
 
 def flat_contacts(shortage_records: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def flat_contacts(shortage_records: DataFrame) -> DataFrame:
 
 def exploration_table(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
     """Each notice with each listing of its package; a notice without one stays once."""
-    return lookup(flat_notices(shortage_records), flat_packaging(product_records), "package_ndc")
+    return _with_listings(shortage_records, flat_packaging(product_records))
 
 
 def packages_per_product(product_records: DataFrame, n: int = 5) -> DataFrame:
@@ -60,7 +60,7 @@ def unmatched_shortages(product_records: DataFrame, shortage_records: DataFrame)
     """The raw notices whose package code the raw catalog does not list."""
     notices = shortage_records.select("record_no", "package_ndc", "generic_name", "company_name")
     listed = _listed_codes(product_records).select("package_ndc").distinct()
-    return lookup(notices, listed, "package_ndc", "left_anti")
+    return salted_lookup(notices, listed, "package_ndc", "left_anti", row_id="record_no")
 
 
 def match_flag_counts(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
@@ -161,9 +161,14 @@ def _listed_codes(product_records: DataFrame) -> DataFrame:
     return records.select("product_ndc", F.explode("packaging.package_ndc").alias("package_ndc"))
 
 
+def _with_listings(shortage_records: DataFrame, listings: DataFrame) -> DataFrame:
+    notices = flat_notices(shortage_records, "record_no")
+    return salted_lookup(notices, listings, "package_ndc", row_id="record_no").drop("record_no")
+
+
 def _weighted_notices(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
     """Each notice once, with the number of ``rows`` that it has in the exploration table."""
     listings = _listed_codes(product_records).groupBy("package_ndc").agg(F.count("*").alias("listings"))
-    return lookup(flat_notices(shortage_records), listings, "package_ndc").withColumns(
+    return _with_listings(shortage_records, listings).withColumns(
         {"unmatched": F.isnull("listings"), "rows": F.coalesce("listings", F.lit(1))}
     )

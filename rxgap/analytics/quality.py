@@ -9,7 +9,7 @@ from rxgap.functions.dates import has_date_shape
 from rxgap.functions.ratios import safe_percent
 from rxgap.functions.text import is_blank
 from rxgap.operators.grouping import count_distinct_text, group_by_text
-from rxgap.operators.joins import lookup
+from rxgap.operators.joins import salted_lookup
 from rxgap.operators.reshape import labelled_rows
 from rxgap.schemas import NOTICE, NOTICE_KEY
 from rxgap.transforms.enrich import ENRICHED_ORDER, is_matched
@@ -86,7 +86,7 @@ def duplicate_notices(shortages: DataFrame) -> DataFrame:
     """Notices that share a package and posting date, and whether they are plain repeats or conflicts."""
     repeated = shortages.groupBy(*NOTICE_KEY).count().where(F.col("count") > 1)
     variants = (
-        lookup(shortages, repeated, NOTICE_KEY, "left_semi")
+        salted_lookup(shortages, repeated, NOTICE_KEY, "left_semi", row_id="shortage_id")
         .groupBy(*NOTICE.names)
         .agg(F.count("*").alias("copies"), F.min("shortage_id").alias("shortage_id"))
     )

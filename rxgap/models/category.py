@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxgap.functions.text import first_item, words
-from rxgap.operators.joins import lookup
+from rxgap.operators.joins import lookup, salted_lookup
 
 ENDING_LENGTHS = (3, 4, 5, 6)
 
@@ -46,7 +46,7 @@ def predict(rules: DataFrame, notices: DataFrame) -> DataFrame:
     clues = notices.select("name").distinct().withColumn("clue", F.explode(_clues("name")))
     best = F.max(F.struct("reliability", "category"))["category"]
     verdicts = lookup(clues, rules, "clue", "inner").groupBy("name").agg(best.alias("predicted_category"))
-    return lookup(notices, verdicts, "name")
+    return salted_lookup(notices, verdicts, "name", row_id="shortage_id")
 
 
 def _clues(name: str) -> Column:

@@ -5,6 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxgap.session import shuffle_partitions
+
+# A key is salted if it holds this share of a sample of the rows, and is seen often enough to be sure.
+HOT_SHARE = 0.01
+SAMPLE_FRACTION = 0.01
+MIN_SIGHTINGS = 10
+
+_SALT = "_salt"
+
 
 def lookup(
     rows: DataFrame,
@@ -23,10 +32,59 @@ def lookup(
 
     The result has the columns of ``rows``, then those of ``table`` other than the keys.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
+    keys = _as_list(keys)
     if not match_nulls:
         for key in keys:
             table = table.where(F.isnotnull(key))
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    *,
+    row_id: str,
+) -> DataFrame:
+    """``lookup`` for unaggregated ``rows`` that are cheap to scan twice.
+
+    Adaptive execution judges a partition by its compressed size. The rows of a hot key can be so alike
+    that they shrink a hundred times more than others, and are then split far too little. So the hottest
+    keys are found in a sample and dealt out by ``row_id``, with a copy of their ``table`` rows for each share.
+
+    If all that ``table`` is read from is within the session's broadcast limit, it is broadcast instead.
+    """
+    keys = _as_list(keys)
+    if _fits_broadcast(table):
+        return lookup(rows, F.broadcast(table), keys, how, match_nulls)
+    hot = _hot_key_hashes(rows, keys)
+    if not hot:
+        return lookup(rows, table, keys, how, match_nulls)
+    # Shares are placed by hash, which evens out better with more of them than partitions.
+    shares = F.when(F.xxhash64(*keys).isin(hot), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(row_id), shares))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return lookup(dealt, copies, [*keys, _SALT], how, match_nulls).drop(_SALT)
+
+
+def _as_list(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """By the size of the sources, since Spark's own estimate for a join is the product of its sides."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """There can be no more than ``1 / HOT_SHARE`` of them. The rollup's own row gives the sample's size."""
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
+    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(round(1 / HOT_SHARE) + 1))
+    enough = max(MIN_SIGHTINGS, HOT_SHARE * largest.pop(None, 0))
+    return [key for key, sightings in largest.items() if sightings >= enough]

@@ -11,7 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxgap.operators.slices import SLICE, as_cut, find_ranges, shuffle_partitions, with_slice
+from rxgap.operators.slices import SLICE, as_cut, find_ranges, with_slice
+from rxgap.session import shuffle_partitions
 
 # Once every core has a slice, thinner ones than this only add tasks and output files.
 MIN_SLICE_ROWS = 50_000
@@ -69,8 +70,9 @@ def _plan_slices(keys: DataFrame, after: int, ballast: DataFrame | None = None)
     rows = keys.withColumn("_numbered", F.lit(True))
     if ballast is not None:
         rows = rows.unionByName(ballast, allowMissingColumns=True)
-    ranges = find_ranges(rows, keys.columns, shuffle_partitions(keys), F.count("_numbered").alias("numbered"))
-    cores = keys.sparkSession.sparkContext.defaultParallelism
+    spark = keys.sparkSession
+    ranges = find_ranges(rows, keys.columns, shuffle_partitions(spark), F.count("_numbered").alias("numbered"))
+    cores = spark.sparkContext.defaultParallelism
     stride = max(1, len(ranges) // max(cores, sum(part.size for part in ranges) // MIN_SLICE_ROWS))
     starts = list(accumulate((part.numbered for part in ranges[:-1]), initial=after))
     return [part.start for part in ranges[stride::stride]], starts[::stride]

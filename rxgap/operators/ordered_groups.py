@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rxgap.operators.joins import lookup
-from rxgap.operators.slices import SLICE, find_ranges, shuffle_partitions, with_slice
+from rxgap.operators.slices import SLICE, find_ranges, with_slice
+from rxgap.session import shuffle_partitions
 
 # A group of at most this many rows is never worth splitting.
 MIN_HOT_ROWS = 5_000
@@ -42,7 +43,7 @@ class OrderedGroups:
         self._keys, self._order = list(keys), list(order)
         self._hot, self._cuts = {}, []
         total = df.count()
-        slice_rows = max(MIN_HOT_ROWS, total // (shuffle_partitions(df) * _SLICES_PER_PARTITION))
+        slice_rows = max(MIN_HOT_ROWS, total // (shuffle_partitions(df.sparkSession) * _SLICES_PER_PARTITION))
         if total > slice_rows:
             # Fewer groups than there are slices can be larger than a slice.
             sizes = df.groupBy(F.xxhash64(*keys)).count()

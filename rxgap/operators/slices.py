@@ -18,11 +18,6 @@ SLICE = "_slice"
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """Into how many parts the session divides a shuffle."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def as_cut(order_values: Column) -> Column:
     """The cut that lies just before a struct of order columns."""
     return F.to_json(order_values, _EXACT_JSON)

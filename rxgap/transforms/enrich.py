@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxgap.functions.dates import parse_date
-from rxgap.operators.joins import lookup
+from rxgap.operators.joins import lookup, salted_lookup
 from rxgap.operators.numbering import number_among, number_and_join
 from rxgap.schemas import PACKAGES, PRODUCTS
 from rxgap.sources.scratch import materialize
@@ -61,7 +61,8 @@ def join_catalog(shortages: DataFrame, packages: DataFrame, products: DataFrame
     Packages meet their products first, so the notices are shuffled at most once and the unmatched ones
     never pile up under a null product code.
     """
-    return lookup(notice_details(shortages), catalog_details(packages, products), "package_ndc")
+    catalog = catalog_details(packages, products)
+    return salted_lookup(notice_details(shortages), catalog, "package_ndc", row_id="shortage_id")
 
 
 def enrich_shortages(shortages: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:

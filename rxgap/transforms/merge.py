@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rxgap.functions.dates import parse_date
 from rxgap.operators.grouping import keep_last
-from rxgap.operators.joins import lookup
+from rxgap.operators.joins import salted_lookup
 from rxgap.schemas import NOTICE, NOTICE_KEY, SHORTAGES
 from rxgap.sources.scratch import materialize
 from rxgap.transforms.normalize import number_notices
@@ -38,7 +38,7 @@ def merge_products(stored: DataFrame, exported: DataFrame) -> DataFrame:
 def unseen_notices(stored: DataFrame, notices: DataFrame) -> DataFrame:
     """The notices whose key is not stored yet, as shortage rows whose ids continue the stored ones."""
     known = stored.select(*NOTICE_KEY).distinct()
-    unseen = materialize(lookup(notices, known, NOTICE_KEY, "left_anti", match_nulls=True))
+    unseen = materialize(salted_lookup(notices, known, NOTICE_KEY, "left_anti", match_nulls=True, row_id="record_no"))
     return number_notices(unseen, after=stored.agg(F.max("shortage_id")).first()[0] or 0)
 
 
@@ -53,7 +53,7 @@ def merge_shortages(stored: DataFrame, notices: DataFrame) -> DataFrame:
     revisions = latest.select(*NOTICE_KEY, F.struct(*values).alias("new"), parse_date("update_date").alias("new_date"))
     is_newer = F.coalesce(F.col("new_date") > parse_date("update_date"), F.isnotnull("new_date"))
     revised = (
-        lookup(stored, revisions, NOTICE_KEY, match_nulls=True)
+        salted_lookup(stored, revisions, NOTICE_KEY, match_nulls=True, row_id="shortage_id")
         .withColumn("action", F.when(is_newer, "updated").otherwise("kept"))
         .withColumns(
             {name: F.when(F.col("action") == "kept", F.col(name)).otherwise(F.col("new")[name]) for name in values}
@@ -93,7 +93,7 @@ def reenrich(enriched: DataFrame, changes: DataFrame) -> DataFrame:
     """The enriched rows that the ``catalog_changes`` affect, with their new values."""
     details = changes.select("package_ndc", "new.*")
     notices = enriched.drop(*details.columns[1:])
-    return lookup(notices, details, "package_ndc", "inner").select(*enriched.columns)
+    return salted_lookup(notices, details, "package_ndc", "inner", row_id="shortage_id").select(*enriched.columns)
 
 
 def affected_notices(shortages: DataFrame, changes: DataFrame) -> DataFrame:
@@ -108,7 +108,8 @@ def affected_notices(shortages: DataFrame, changes: DataFrame) -> DataFrame:
     effects = changes.select(
         "package_ndc", old.alias("old_product_ndc"), new.alias("new_product_ndc"), change.alias("change")
     )
-    return lookup(shortages.select("shortage_id", "package_ndc"), effects, "package_ndc", "inner")
+    notices = shortages.select("shortage_id", "package_ndc")
+    return salted_lookup(notices, effects, "package_ndc", "inner", row_id="shortage_id")
 
 
 def _differing(fields: Sequence[str]) -> Column:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from rxgap.operators import ordered_groups
+from rxgap.operators import joins, ordered_groups
 from rxgap.session import build_session
 from rxgap.sources.warehouse import Warehouse
 from tests import awkward_data
@@ -34,6 +34,7 @@ def small_groups_count_as_hot():
     """Sends the hot keys of the small test tables down the path that those of large tables take."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordered_groups, "MIN_HOT_ROWS", 10)
+        patch.setattr(joins, "SAMPLE_FRACTION", 0.5)
         yield
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rxgap.operators import graph
 from rxgap.operators.edit_distance import near_matches
 from rxgap.operators.grouping import group_by_text, keep_first, keep_last, top_k
-from rxgap.operators.joins import lookup
+from rxgap.operators.joins import lookup, salted_lookup
 from rxgap.operators.numbering import number_among, number_and_join, number_rows
 from rxgap.operators.ordered_groups import OrderedGroups
 from rxgap.operators.reshape import small_frame
@@ -103,6 +103,15 @@ def test_lookup_matches_null_keys_only_on_request(spark):
     assert_same_rows(lookup(left, table, "key", "left_anti"), [(None,), ("a",)])
 
 
+@pytest.mark.parametrize("match_nulls", [False, True])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, skewed, how, match_nulls):
+    table = skewed.select("key", (F.col("id") % 2).alias("parity")).distinct().where("key IS NULL OR key NOT LIKE '%7'")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = salted_lookup(skewed, table, "key", how, match_nulls, row_id="id")
+        assert_same_rows(salted, lookup(skewed, table, "key", how, match_nulls))
+
+
 def test_one_whole_row_wins_per_key(spark):
     df = small_frame(spark, [("a", 2, "late"), ("a", 1, None), (None, 3, "x")], "key string, order int, value string")
     assert_same_rows(keep_first(df, ["key"], ["order"]), [("a", 1, None), (None, 3, "x")])

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rxgap.operators.joins import lookup
+from rxgap.operators.joins import lookup, salted_lookup
 from rxgap.operators.ordered_groups import OrderedGroups
 from rxgap.queries import analyses, dashboards, exploration, loading, supply
 from rxgap.queries.common import ENRICHMENT_INPUTS
@@ -47,6 +47,19 @@ def test_a_hot_key_is_split_even_between_aggregates_on_the_same_key(hot_rows):
     assert "skew=true" in final_plan(totals)
 
 
+def test_salting_spreads_hot_rows_that_compress_to_nothing(hot_rows):
+    table = hot_rows.select("key").distinct()
+    joined = salted_lookup(hot_rows, table, "key", "inner", row_id="value").select(F.spark_partition_id().alias("task"))
+    tasks = joined.toPandas().task
+    assert len(tasks) == 30_000 and tasks.value_counts().max() < 30_000 / 10
+
+
+def test_a_table_is_broadcast_only_within_the_limit(spark, tiny_dir):
+    assert "SortMergeJoin" not in planned(analyses.brand_vs_generic(spark, tiny_dir))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100b"}):
+        assert "Broadcast" not in planned(analyses.brand_vs_generic(spark, tiny_dir))
+
+
 def test_a_hot_group_is_spread_over_many_window_tasks(hot_rows):
     groups = OrderedGroups(hot_rows, ["key"], ["value"])
     scanned = groups.scan(hot_rows, position=groups.position()).withColumn("task", F.spark_partition_id())
