@@ -9,12 +9,12 @@ from datetime import date, timedelta
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxgap.functions.dates import age_in_days, reporting_day
 from rxgap.functions.text import fold
-from rxgap.operators.joins import lookup
+from rxgap.operators.joins import salted_lookup
 from rxgap.sources.scratch import materialize
 
 YEAR_DAYS = 365
@@ -52,15 +52,10 @@ def product_features(notices: DataFrame, packages: DataFrame, products: DataFram
     )
     named = products.select("product_ndc", *(fold(name).alias(name) for name in PEER_COLUMNS))
     own = materialize(named.join(histories, "product_ndc", "left").fillna(0, list(_OWN_FEATURES)))
-    was_short = (F.col("last_year") > 0).cast("int")
-    features = own
+    features = own.select("product_ndc", "next_posting", *(F.log1p(name).alias(name) for name in _OWN_FEATURES))
     for name in PEER_COLUMNS:
-        peers = own.groupBy(name).agg(F.count("*").alias("peers"), F.sum(was_short).alias("short_peers"))
-        rate = _log_rate(F.col("short_peers") - was_short, F.col("peers") - 1)
-        features = lookup(features, peers, name, match_nulls=True).withColumn(f"{name}_rate", rate)
-        features = features.drop("peers", "short_peers")
-    features = features.withColumns({name: F.log1p(name) for name in _OWN_FEATURES})
-    return features.select("product_ndc", *FEATURES, "next_posting")
+        features = features.join(_peer_rates(own, name), "product_ndc")
+    return features
 
 
 def train(notices: DataFrame, packages: DataFrame, products: DataFrame, cutoff: date) -> PipelineModel | None:
@@ -94,6 +89,13 @@ def backtest(scored: DataFrame, cutoff: date) -> DataFrame:
     return scored.select("product_ndc", had_notice.alias("had_notice"), "risk")
 
 
-def _log_rate(hits: Column, trials: Column) -> Column:
-    """Smoothed, so that a product with few peers is not judged by them."""
-    return F.log((hits + 1) / (trials + 5))
+def _peer_rates(own: DataFrame, name: str) -> DataFrame:
+    """Per product, the log of the share of its other peers that had a notice in the last year.
+
+    The share is smoothed, so that a product with few peers is not judged by them.
+    """
+    was_short = (F.col("last_year") > 0).cast("int")
+    peers = own.groupBy(name).agg(F.count("*").alias("peers"), F.sum(was_short).alias("short_peers"))
+    hits, trials = F.col("short_peers") - was_short, F.col("peers") - 1
+    with_peers = salted_lookup(own, peers, name, match_nulls=True, row_id="product_ndc")
+    return with_peers.select("product_ndc", F.log((hits + 1) / (trials + 5)).alias(f"{name}_rate"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxgap.operators.joins import lookup
+from rxgap.operators.joins import salted_lookup
 from rxgap.plans.publish import ENRICHED
 from rxgap.schemas import BASE_TABLES, NOTICE_KEY
 from rxgap.sources.scratch import materialize
@@ -71,7 +71,8 @@ def merge_status_history(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
         known = release.ensure(STATUS_REVISIONS, pulled.schema.toNullable())
         revisions = release.append(STATUS_REVISIONS, pulled.join(known, "update_id", "left_anti"))
         if STATUS_HISTORY in release.tables:
-            earlier = lookup(known, revisions.select(*NOTICE_KEY).distinct(), NOTICE_KEY, "left_semi")
+            touched = revisions.select(*NOTICE_KEY).distinct()
+            earlier = salted_lookup(known, touched, NOTICE_KEY, "left_semi", row_id="update_id")
             revisions = revisions.unionByName(materialize(earlier))
         release.upsert(STATUS_HISTORY, history.status_history(revisions), NOTICE_KEY)
         return release.read(STATUS_HISTORY)

@@ -43,22 +43,13 @@ def ingest_exports() -> StreamJob:
 
 
 def enrich_updates(packages: DataFrame, products: DataFrame) -> StreamJob:
-    """Append each update once, with the details of its package and product."""
+    """Append each update once, with the details that its package and product have when the job is made."""
+    details = ["product_ndc", "package_description", "manufacturer", "brand_name", "product_type"]
+    catalog = materialize(catalog_details(packages, products).select("package_ndc", *details))
 
     def apply(updates: DataFrame, release: Release) -> None:
-        enriched = lookup(updates, catalog_details(packages, products), "package_ndc").select(
-            "update_id",
-            "published_at",
-            "package_ndc",
-            "company_name",
-            "status",
-            parse_date("update_date").alias("update_date_dt"),
-            "product_ndc",
-            "package_description",
-            "manufacturer",
-            "brand_name",
-            "product_type",
-        )
-        release.append(ENRICHED_UPDATES, enriched)
+        dated = updates.withColumn("update_date_dt", parse_date("update_date"))
+        own = dated.select("update_id", "published_at", "package_ndc", "company_name", "status", "update_date_dt")
+        release.append(ENRICHED_UPDATES, lookup(own, catalog, "package_ndc"))
 
     return StreamJob("enrich_updates", first_deliveries, apply)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxgap.functions.dates import parse_date
-from rxgap.operators.joins import lookup, salted_lookup
+from rxgap.operators.joins import salted_lookup
 from rxgap.operators.numbering import number_among, number_and_join
 from rxgap.schemas import PACKAGES, PRODUCTS
 from rxgap.sources.scratch import materialize
@@ -52,7 +52,7 @@ def catalog_details(packages: DataFrame, products: DataFrame | None = None) -> D
     if products is None:
         return details
     product_details = products.select(*PRODUCTS.names).drop("marketing_start_date").withColumnsRenamed(_PRODUCT_NAMES)
-    return lookup(details, product_details, "product_ndc")
+    return salted_lookup(details, product_details, "product_ndc", row_id="package_ndc")
 
 
 def join_catalog(shortages: DataFrame, packages: DataFrame, products: DataFrame | None = None) -> DataFrame:
