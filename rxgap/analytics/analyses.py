@@ -96,6 +96,7 @@ def route_distribution(enriched: DataFrame, classes: KeywordClasses = ROUTES) ->
 
 def match_rate(enriched: DataFrame) -> DataFrame:
     """How many notices there are, and how many of them do and do not find their product."""
+    # The keys are the report's three row labels.
     counts = {
         "Total Shortage Records": F.count("*"),
         "Matched with NDC Data": F.count_if(is_matched()),

@@ -162,7 +162,11 @@ class Release(Snapshot):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._extend(name, changes.withColumn(_CHANGE, F.lit(len(table.folders))), list(key))
         if len(table.folders) >= MAX_UPSERT_FOLDERS:
-            self.replace(name, self.read(name), table.schema)
+            self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Write a table that has grown by appends or upserts into a single new folder."""
+        self.replace(name, self.read(name), self.tables[name].schema)
 
     def new_folder(self, name: str) -> str:
         """An unused location in the warehouse for this release's version of ``name``."""
@@ -180,7 +184,7 @@ class Release(Snapshot):
         if table.format != "parquet":
             raise ValueError(f"{name} is stored as {table.format} and can only be replaced")
         if len(table.folders) > 1 and table.key != key:
-            self.replace(name, self.read(name), table.schema)
+            self.compact(name)
         return self.tables[name]
 
     def _extend(self, name: str, df: DataFrame, key: list[str]) -> str:

@@ -20,9 +20,16 @@ REJECTED_ARCHIVES = "rejected_archives"
 ENRICHED_UPDATES = "enriched_updates"
 
 
-def first_deliveries(updates: DataFrame) -> DataFrame:
-    """Each update once. No watermark applies, since an update counts however late it comes."""
-    return updates.dropDuplicates(["update_id"])
+def first_deliveries(updates: DataFrame, max_disorder: str | None = None) -> DataFrame:
+    """Each update once. By default every id is remembered, which is right for any order of arrival.
+
+    If the stream follows ``pulled_at`` to within an interval like ``"2 days"``, give that as
+    ``max_disorder`` to bound the state. A repeat carries the time of its first delivery, so whatever falls
+    behind the watermark is then a repeat, however long after its publication an update is pulled.
+    """
+    if max_disorder is None:
+        return updates.dropDuplicates(["update_id"])
+    return updates.withWatermark("pulled_at", max_disorder).dropDuplicates(["update_id", "pulled_at"])
 
 
 def ingest_exports() -> StreamJob:
@@ -42,7 +49,7 @@ def ingest_exports() -> StreamJob:
     return StreamJob("ingest_exports", prepare, apply)
 
 
-def enrich_updates(packages: DataFrame, products: DataFrame) -> StreamJob:
+def enrich_updates(packages: DataFrame, products: DataFrame, max_disorder: str | None = None) -> StreamJob:
     """Append each update once, with the details that its package and product have when the job is made."""
     details = ["product_ndc", "package_description", "manufacturer", "brand_name", "product_type"]
     catalog = materialize(catalog_details(packages, products).select("package_ndc", *details))
@@ -52,4 +59,4 @@ def enrich_updates(packages: DataFrame, products: DataFrame) -> StreamJob:
         own = dated.select("update_id", "published_at", "package_ndc", "company_name", "status", "update_date_dt")
         release.append(ENRICHED_UPDATES, lookup(own, catalog, "package_ndc"))
 
-    return StreamJob("enrich_updates", first_deliveries, apply)
+    return StreamJob("enrich_updates", partial(first_deliveries, max_disorder=max_disorder), apply)

@@ -32,7 +32,7 @@ LATE_HOURS = 24
 _RISK_COUNTS = ("current_affected_packages", "current_affected_products")
 
 
-def daily_quality(packages: DataFrame) -> StreamJob:
+def daily_quality(packages: DataFrame, max_disorder: str | None = None) -> StreamJob:
     """Keep match coverage, missing fields and lateness per UTC day of publication."""
 
     def apply(updates: DataFrame, release: Release) -> None:
@@ -54,7 +54,7 @@ def daily_quality(packages: DataFrame) -> StreamJob:
         days = added.groupBy("day").agg(*counts).withColumn("join_success_pct", safe_percent("matched", "updates"))
         release.replace(DAILY_QUALITY, days)
 
-    return StreamJob("daily_quality", first_deliveries, apply)
+    return StreamJob("daily_quality", partial(first_deliveries, max_disorder=max_disorder), apply)
 
 
 def manufacturer_risk(packages: DataFrame) -> StreamJob:

@@ -34,7 +34,7 @@ OVERDUE_HOURS = 720
 _RECENCY = ("published_at", "pulled_at", "update_id")
 
 
-def latest_notices() -> StreamJob:
+def latest_notices(max_disorder: str | None = None) -> StreamJob:
     """Keep each notice's latest revision, and set aside the updates that name no notice or time."""
 
     def prepare(updates: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def latest_notices() -> StreamJob:
         # An unplaceable update passes through as a group of its own, so that one query feeds both tables.
         stray = F.when(~is_placeable(), F.col("update_id")).alias("stray")
         return (
-            first_deliveries(updates)
+            first_deliveries(updates, max_disorder)
             .groupBy(*NOTICE_KEY, stray)
             .agg(
                 F.max(F.struct(*REVISION_ORDER, *details)).alias("latest"),

@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from rxgap.queries import streams_sql
 from rxgap.queries.common import AS_OF
@@ -26,10 +27,12 @@ def deliver(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def deliver(job: StreamJob, *files: list[dict]) -> None:
+    def deliver(job: StreamJob, *files: list[dict]) -> StreamingQuery:
         for updates in files:
             pq.write_table(arrow_table(updates, SHORTAGE_UPDATES), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        job.start(read_inbox(spark, str(inbox), SHORTAGE_UPDATES, max_files=1), warehouse).awaitTermination()
+        query = job.start(read_inbox(spark, str(inbox), SHORTAGE_UPDATES, max_files=1), warehouse)
+        query.awaitTermination()
+        return query
 
     return deliver
 
@@ -40,30 +43,32 @@ def update(update_id: int, day: int, status: str = "Current", **values) -> dict:
     return {**notice, "update_id": update_id, "published_at": published, "pulled_at": published, **values}
 
 
+# Per job: how to make it, the catalog tables that takes, the table it keeps, and what that must end with.
 ORDER_FREE_JOBS = {
-    "enrich_updates": (intake.enrich_updates, intake.ENRICHED_UPDATES, streams_sql.STREAM_ENRICH_UPDATES),
-    "latest_notices": (lambda *_: notices.latest_notices(), notices.LATEST_NOTICES, streams_sql.STREAM_LATEST_NOTICES),
-    "silence_flags": (lambda *_: notices.silence_flags(), None, streams_sql.STREAM_OVERDUE_NOTICES),
-    "daily_quality": (
-        lambda packages, _: metrics.daily_quality(packages),
-        metrics.DAILY_QUALITY,
-        streams_sql.STREAM_DAILY_QUALITY,
+    "enrich_updates": (
+        intake.enrich_updates,
+        ["packages", "products"],
+        intake.ENRICHED_UPDATES,
+        streams_sql.STREAM_ENRICH_UPDATES,
     ),
+    "latest_notices": (notices.latest_notices, [], notices.LATEST_NOTICES, streams_sql.STREAM_LATEST_NOTICES),
+    "silence_flags": (notices.silence_flags, [], None, streams_sql.STREAM_OVERDUE_NOTICES),
+    "daily_quality": (metrics.daily_quality, ["packages"], metrics.DAILY_QUALITY, streams_sql.STREAM_DAILY_QUALITY),
     "manufacturer_risk": (
-        lambda packages, _: metrics.manufacturer_risk(packages),
+        metrics.manufacturer_risk,
+        ["packages"],
         metrics.LIVE_MANUFACTURER_RISK,
         streams_sql.STREAM_MANUFACTURER_RISK,
     ),
 }
 
 
-@pytest.mark.parametrize(("make_job", "table", "statement"), ORDER_FREE_JOBS.values(), ids=ORDER_FREE_JOBS)
-def test_shuffled_and_repeated_deliveries_give_the_same_result(
-    spark, awkward_dir, warehouse, deliver, make_job, table, statement
-):
+@pytest.mark.parametrize("name", ORDER_FREE_JOBS)
+def test_shuffled_and_repeated_deliveries_give_the_same_result(spark, awkward_dir, warehouse, deliver, name):
+    make_job, catalog, table, statement = ORDER_FREE_JOBS[name]
     updates = records_of(awkward_dir, "shortage_updates")
     random.Random(1).shuffle(updates)
-    job = make_job(*read_tables(spark, awkward_dir, "packages", "products"))
+    job = make_job(*read_tables(spark, awkward_dir, *catalog))
     deliver(job, updates[:200], updates[150:230])
     deliver(job, updates[230:] + updates[:40])
 
@@ -71,6 +76,19 @@ def test_shuffled_and_repeated_deliveries_give_the_same_result(
     assert_same_rows(result, run_sql(awkward_dir, statement))
 
 
+@pytest.mark.parametrize("name", ["enrich_updates", "latest_notices", "daily_quality"])
+def test_bounded_state_loses_nothing_if_updates_come_as_they_were_pulled(spark, awkward_dir, warehouse, deliver, name):
+    make_job, catalog, table, statement = ORDER_FREE_JOBS[name]
+    job = make_job(*read_tables(spark, awkward_dir, *catalog), max_disorder="1 day")
+    updates = sorted(records_of(awkward_dir, "shortage_updates"), key=lambda row: row["pulled_at"])
+    deliver(job, updates[:300])
+    query = deliver(job, updates[300:] + updates[:300:7])
+
+    assert_same_rows(warehouse.read(table), run_sql(awkward_dir, statement))
+    (remembered,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe")
+    assert remembered.numRowsTotal < len(updates) / 10
+
+
 def test_alerts_depend_on_neither_batch_boundaries_nor_repeats(awkward_dir, warehouse, deliver):
     updates = sorted(records_of(awkward_dir, "shortage_updates"), key=lambda row: (row["pulled_at"], row["update_id"]))
     for start, end in [(0, 7), (0, 333), (100, len(updates))]:
