@@ -17,11 +17,15 @@ from rxgap.operators.joins import lookup, salted_lookup
 from rxgap.operators.profile import describe_numeric, pivot_counts, value_counts
 from rxgap.operators.reshape import add_missing_columns, lists_as_text
 from rxgap.schemas import PRODUCT_RECORD, SHORTAGE_RECORD
+from rxgap.sources.scratch import materialize
 from rxgap.transforms.normalize import packaging_elements
 
 PRODUCT_FIELDS = [name for name in PRODUCT_RECORD.names if name != "packaging"]
 NOTICE_FIELDS = [name for name in SHORTAGE_RECORD.names if name != "contact_info"]
 
+# A package code with more listings and more notices than this is crowded. This affects only speed.
+CROWDED_ROWS = 16
+
 
 def flat_products(product_records: DataFrame) -> DataFrame:
     """The raw products without their packaging."""
@@ -124,35 +128,99 @@ def package_shortage_view(product_records: DataFrame, shortage_records: DataFram
 
 
 def multi_package_products(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
-    """Products with notices for more than one package, under the first company that reported one."""
+    """Products with notices for more than one package, under the first company that reported one.
+
+    Such a product has a notice under some code other than its ``main_code``. Groups are found from those
+    alone, and then look their main code up.
+    """
     reporter = F.when(F.isnotnull("company_name"), F.struct("record_no", "company_name"))
     reports = (
         shortage_records.where(F.isnotnull("generic_name"))
         .groupBy("package_ndc", "generic_name")
         .agg(F.min(reporter).alias("reporter"))
     )
-    return (
-        lookup(reports, _listed_codes(product_records).distinct(), "package_ndc", "inner")
-        .groupBy("product_ndc", "generic_name")
-        .agg(F.count("*").alias("affected_packages"), F.min("reporter")["company_name"].alias("manufacturer"))
-        .where(F.col("affected_packages") > 1)
+    other_listings = _listings(product_records, shortage_records).where(~F.col("is_main"))
+    groups = (
+        lookup(reports, other_listings, "package_ndc", "inner")
+        .groupBy("product_ndc", "generic_name", F.col("main_code").alias("package_ndc"))
+        .agg(F.count("*").alias("other_packages"), F.min("reporter").alias("other_reporter"))
     )
+    completed = lookup(groups, reports.withColumn("main_packages", F.lit(1)), ["package_ndc", "generic_name"])
+    return completed.select(
+        "product_ndc",
+        "generic_name",
+        (F.col("other_packages") + F.zeroifnull("main_packages")).alias("affected_packages"),
+        F.least("reporter", "other_reporter")["company_name"].alias("manufacturer"),
+    ).where(F.col("affected_packages") > 1)
 
 
 def manufacturer_exposure(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
-    """Per company as spelled, its affected packages and products, overall and in current shortage."""
+    """Per company as spelled, its affected packages and products, overall and in current shortage.
+
+    A reported code brings all products whose ``main_code`` it is, as one number. A product that is reached
+    through another code adds to that only if the company does not report its main code too.
+    """
+    listings = _listings(product_records, shortage_records)
+    per_main_code = listings.where("is_main").groupBy("package_ndc").agg(F.count("*").alias("products"))
     reports = (
         shortage_records.where(F.isnotnull("company_name"))
         .groupBy("company_name", "package_ndc")
-        .agg(F.bool_or(F.col("status") == CURRENT).alias("current"))
+        .agg(F.bool_or(F.col("status").eqNullSafe(CURRENT)).alias("current"))
+    )
+    reports = lookup(reports, per_main_code, "package_ndc")
+    main_reports = reports.where(F.isnotnull("products")).select(
+        "company_name", F.col("package_ndc").alias("main_code"), F.col("current").alias("main_is_current")
     )
-    counted = {"affected_packages": F.col("package_ndc"), "affected_products": F.col("product_ndc")}
-    counted |= {f"current_{name}": F.when(F.col("current"), code) for name, code in counted.items()}
-    return (
-        lookup(reports, _listed_codes(product_records).distinct(), "package_ndc")
+    reached = (
+        lookup(reports, listings.where(~F.col("is_main")), "package_ndc", "inner")
+        .groupBy("company_name", "product_ndc", "main_code")
+        .agg(F.bool_or("current").alias("current"))
+    )
+    current = F.col("current")
+    further = (
+        lookup(reached, main_reports, ["company_name", "main_code"])
         .groupBy("company_name")
-        .agg(*(F.count_distinct(code).alias(name) for name, code in counted.items()))
+        .agg(
+            F.count_if(F.isnull("main_is_current")).alias("further"),
+            F.count_if(current & ~F.col("main_is_current").eqNullSafe(True)).alias("further_current"),
+        )
+    )
+    totals = reports.groupBy("company_name").agg(
+        F.count("package_ndc").alias("affected_packages"),
+        F.sum("products").alias("products"),
+        F.count_if(current & F.isnotnull("package_ndc")).alias("current_affected_packages"),
+        F.sum(F.when(current, F.col("products"))).alias("current_products"),
+    )
+    return totals.join(further, "company_name", "left").select(
+        "company_name",
+        "affected_packages",
+        (F.zeroifnull("products") + F.zeroifnull("further")).alias("affected_products"),
+        "current_affected_packages",
+        (F.zeroifnull("current_products") + F.zeroifnull("further_current")).alias("current_affected_products"),
+    )
+
+
+def _listings(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
+    """The distinct pairs of product and package code, with the product's ``main_code``, if it has one.
+
+    That is the most widely shared of its crowded codes. Raw data can list one code, such as a placeholder,
+    under countless products, and joining notices to all of them would multiply the two.
+    """
+    listed = _listed_codes(product_records).dropna()
+    in_catalog, in_notices = (
+        side.groupBy("package_ndc").count().where(F.col("count") > CROWDED_ROWS) for side in (listed, shortage_records)
+    )
+    crowded = in_catalog.join(in_notices, "package_ndc", "left_semi")
+    if crowded.isEmpty():
+        return listed.distinct().withColumns({"main_code": F.lit(None).cast("string"), "is_main": F.lit(False)})
+    pairs = materialize(listed.distinct())
+    main_codes = materialize(
+        salted_lookup(pairs, crowded, "package_ndc", "inner", row_id="product_ndc")
+        .groupBy("product_ndc")
+        .agg(F.max(F.struct("count", "package_ndc"))["package_ndc"].alias("main_code"))
     )
+    listings = salted_lookup(pairs, main_codes, "product_ndc", row_id="package_ndc")
+    return listings.withColumn("is_main", F.equal_null("package_ndc", "main_code"))
 
 
 def _listed_codes(product_records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rxgap.analytics.exploration import manufacturer_exposure, multi_package_products
 from rxgap.operators.joins import lookup, salted_lookup
 from rxgap.operators.ordered_groups import OrderedGroups
 from rxgap.queries import analyses, dashboards, exploration, loading, supply
@@ -13,7 +14,7 @@ from rxgap.session import session_settings
 from rxgap.sources import archives
 from rxgap.sources.tables import read_table, read_tables
 from rxgap.transforms.enrich import enrich_shortages
-from tests.helpers import assert_same_rows, final_plan
+from tests.helpers import assert_same_rows, final_plan, rows
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
 LIKE_LARGE_DATA = {
@@ -66,6 +67,21 @@ def test_a_hot_group_is_spread_over_many_window_tasks(hot_rows):
     assert scanned.toPandas().task.value_counts().max() < 30_000 / 10
 
 
+def test_a_code_that_is_hot_in_catalog_and_notices_alike_is_never_paired(spark):
+    size, number = 100_000, F.col("id").cast("string")
+    packaging = F.array(*(F.struct(code.alias("package_ndc")) for code in (F.lit("N/A"), number)))
+    products = spark.range(size).select(number.alias("product_ndc"), packaging.alias("packaging"))
+    notices = spark.range(size).withColumns(
+        {"record_no": F.col("id"), "company_name": number, "generic_name": number, "status": F.lit("Resolved")}
+    )
+    own_code = notices.where("id = 7").withColumns({"package_ndc": number, "status": F.lit("Current")})
+    notices = notices.withColumn("package_ndc", F.lit("N/A")).unionByName(own_code)
+
+    assert rows(multi_package_products(products, notices)) == [("7", "7", 2, "7")]
+    exposures = manufacturer_exposure(products, notices).drop("company_name").distinct()
+    assert_same_rows(exposures, [(1, size, 0, 0), (2, size, 1, 1)])
+
+
 def test_enrichment_shuffles_and_sorts_the_notices_once(spark, awkward_dir):
     inputs = read_tables(spark, awkward_dir, *ENRICHMENT_INPUTS)
     with_broadcasts = enrich_shortages(*inputs).toArrow()
