@@ -1,18 +1,21 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxgap.session import shuffle_partitions
 
-# A key is salted if it holds this share of a sample of the rows, and is seen often enough to be sure.
-HOT_SHARE = 0.01
+# A hot key is cut into shares, so many of which fill one partition. Shares are placed by hash, which evens out
+# better when they are small. A key must be seen often enough in the sample to be sure that it is hot.
+SHARES_PER_PARTITION = 4
 SAMPLE_FRACTION = 0.01
 MIN_SIGHTINGS = 10
 
-_SALT = "_salt"
+_SALT, _SHARES, _KEY_HASH = "_salt", "_shares", "_key_hash"
 
 
 def lookup(
@@ -53,22 +56,21 @@ def salted_lookup(
     """``lookup`` for unaggregated ``rows`` that are cheap to scan twice.
 
     Adaptive execution judges a partition by its compressed size. The rows of a hot key can be so alike
-    that they shrink a hundred times more than others, and are then split far too little. So the hottest
-    keys are found in a sample and dealt out by ``row_id``, with a copy of their ``table`` rows for each share.
+    that they shrink a hundred times more than others, and are then split far too little. So the keys that
+    would crowd a partition are found in a sample, and each is dealt out by ``row_id`` into as many shares as
+    its own rows call for, with a copy of its ``table`` rows for each share.
 
     If all that ``table`` is read from is within the session's broadcast limit, it is broadcast instead.
     """
     keys = _as_list(keys)
     if _fits_broadcast(table):
         return lookup(rows, F.broadcast(table), keys, how, match_nulls)
-    hot = _hot_key_hashes(rows, keys)
-    if not hot:
+    shares = _shares_of_hot_keys(rows, keys)
+    if not shares:
         return lookup(rows, table, keys, how, match_nulls)
-    # Shares are placed by hash, which evens out better with more of them than partitions.
-    shares = F.when(F.xxhash64(*keys).isin(hot), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(row_id), shares))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return lookup(dealt, copies, [*keys, _SALT], how, match_nulls).drop(_SALT)
+    dealt = _with_shares(rows, keys, shares).withColumn(_SALT, F.pmod(F.hash(row_id), _SHARES))
+    copies = _with_shares(table, keys, shares).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SHARES) - 1)))
+    return lookup(dealt.drop(_SHARES), copies.drop(_SHARES), [*keys, _SALT], how, match_nulls).drop(_SALT)
 
 
 def _as_list(keys: str | Sequence[str]) -> list[str]:
@@ -82,9 +84,18 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """There can be no more than ``1 / HOT_SHARE`` of them. The rollup's own row gives the sample's size."""
+def _shares_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By key hash, how many shares each key needs that needs several. Fewer keys than shares can be so large."""
+    all_shares = SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(round(1 / HOT_SHARE) + 1))
-    enough = max(MIN_SIGHTINGS, HOT_SHARE * largest.pop(None, 0))
-    return [key for key, sightings in largest.items() if sightings >= enough]
+    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(all_shares + 1))
+    # The rollup's own row gives the size of the sample.
+    share_size = largest.pop(None, 0) / all_shares
+    hot = {key: seen for key, seen in largest.items() if seen > share_size and seen >= MIN_SIGHTINGS}
+    return {key: math.ceil(seen / share_size) for key, seen in hot.items()}
+
+
+def _with_shares(df: DataFrame, keys: Sequence[str], shares: Mapping[int, int]) -> DataFrame:
+    entries = F.explode(F.from_json(F.lit(json.dumps(shares)), "map<string, int>").cast("map<bigint, int>"))
+    hot = F.broadcast(df.sparkSession.range(0, 1, 1, 1).select(entries.alias(_KEY_HASH, _SHARES)))
+    return df.join(hot, F.xxhash64(*keys) == F.col(_KEY_HASH), "left").drop(_KEY_HASH).fillna(1, _SHARES)

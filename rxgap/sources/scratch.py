@@ -45,6 +45,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused location in the shared folder that goes with the current scope, or else with the application."""
+    return (_scope.get() or _application_folder(spark, shared_folder(spark))).path(uuid.uuid4().hex)
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once, into a temporary Parquet table, and return that table.
 
@@ -52,7 +57,7 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     size to choose joins by.
     """
     spark = df.sparkSession
-    folder = (_scope.get() or _application_folder(spark, shared_folder(spark))).path(uuid.uuid4().hex)
+    folder = scratch_path(spark)
     df.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(folder)
 
