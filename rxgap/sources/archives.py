@@ -8,23 +8,16 @@ struct, and one row with a ``problem`` for each archive that cannot be read.
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructField, StructType
-
-from rxgap.operators.reshape import spread_files, spread_records
-from rxgap.schemas import (
-    PACKAGING,
-    PRODUCT_DATASET,
-    PRODUCT_RECORD,
-    SHORTAGE_DATASET,
-    SHORTAGE_RECORD,
-    TEXT_LIST,
-)
-from rxgap.sources import unzip
-
-# With its code sent along, executors need no copy of the library.
+
+from rxgap.operators.reshape import spread_files
+from rxgap.schemas import PRODUCT_DATASET, SHORTAGE_DATASET
+from rxgap.sources import json_records, unzip
+
+# With their code sent along, executors need no copy of the library.
+cloudpickle.register_pickle_by_value(json_records)
 cloudpickle.register_pickle_by_value(unzip)
 
 
@@ -44,19 +37,13 @@ def archive_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
 
 def read_archives(archives: DataFrame) -> DataFrame:
     """The entries of a batch or stream of archives."""
-    entries = _for_tasks(archives).mapInArrow(unzip.archive_entries, from_arrow_schema(unzip.ENTRY_SCHEMA))
-    return _parse_records(entries)
+    return _for_tasks(archives).mapInArrow(unzip.archive_entries, from_arrow_schema(unzip.ENTRY_SCHEMA))
 
 
 def read_documents(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """The entries of unpacked documents of one dataset. A damaged document fails the job."""
-    documents = spark.read.schema("results array<string>").json(path, multiLine=True, mode="FAILFAST")
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    results = F.coalesce("results", F.raise_error(F.concat(file_name, F.lit(" has no 'results' list"))))
-    records = documents.select(file_name.alias("file_name"), F.posexplode(results).alias("index", "record"))
-    position = F.col("index").cast("bigint") + 1
-    added = {"dataset": F.lit(dataset), "position": position, "problem": F.lit(None).cast("string")}
-    return _parse_records(records.withColumns(added))
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    return files.mapInArrow(partial(unzip.document_entries, dataset=dataset), from_arrow_schema(unzip.ENTRY_SCHEMA))
 
 
 def extract_documents(archives: DataFrame, folder: str) -> DataFrame:
@@ -91,39 +78,3 @@ def _records(entries: DataFrame, dataset: str) -> DataFrame:
 
 def _for_tasks(archives: DataFrame) -> DataFrame:
     return spread_files(archives.select("file_name", "dataset", "content"), "file_name")
-
-
-def _parse_records(entries: DataFrame) -> DataFrame:
-    """Parse each ``record`` text under its dataset's schema. A field of the wrong shape becomes null."""
-    # Packaging elements are parsed one by one, so that a stray one cannot spoil the rest of its record.
-    loose = [StructField(f.name, TEXT_LIST) if f.name == "packaging" else f for f in PRODUCT_RECORD]
-    parsed = spread_records(entries, "file_name", "position").withColumns(
-        {
-            "product": _parse(PRODUCT_DATASET, StructType(loose)),
-            "notice": _parse(SHORTAGE_DATASET, SHORTAGE_RECORD),
-        }
-    )
-    packaging = F.transform(
-        "product.packaging", lambda element: F.when(element.startswith("{"), F.from_json(element, PACKAGING))
-    )
-    one_category = F.from_json("record", "therapeutic_category string")["therapeutic_category"]
-    categories = F.coalesce(
-        "notice.therapeutic_category", F.when(one_category.isNotNull(), F.array(one_category))
-    )
-    return parsed.select(
-        "file_name",
-        "dataset",
-        "position",
-        "problem",
-        _amended("product", PRODUCT_RECORD, packaging=packaging),
-        _amended("notice", SHORTAGE_RECORD, therapeutic_category=categories),
-    )
-
-
-def _amended(name: str, schema: StructType, **fields: Column) -> Column:
-    """A struct column with some fields replaced. With ``withField``, Spark would parse once per field."""
-    return F.struct(*(fields.get(field, F.col(name)[field]).alias(field) for field in schema.names)).alias(name)
-
-
-def _parse(dataset: str, schema: StructType) -> Column:
-    return F.when(F.col("dataset") == dataset, F.from_json("record", schema))

@@ -1,30 +1,35 @@
-"""Opening zip archives inside tasks, which is the one step that Spark has no reader for.
+"""Opening export files inside tasks, which is the one step that Spark has no reader for.
 
-These functions only tell intact archives from damaged ones and cut their documents into records; Spark
-parses the records. The module imports nothing else from the library, because it is sent to the
-executors by value.
+A document is streamed twice: once to check it to its last byte, so that a damaged one never passes as partly read,
+and once for its records. A task therefore holds the packed archive and a batch of records, never the document.
 """
 
 import io
-import json
 import re
+import shutil
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import islice
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple, TextIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql.pandas.types import to_arrow_type
+
+from rxgap.schemas import PRODUCT_DATASET, PRODUCT_RECORD, SHORTAGE_DATASET, SHORTAGE_RECORD
+from rxgap.sources.json_records import Results, check_document, converter, read_results
 
 ENTRY_SCHEMA = pa.schema(
     {
         "file_name": pa.string(),
         "dataset": pa.string(),
         "position": pa.int64(),
-        "record": pa.string(),
         "problem": pa.string(),
+        "product": to_arrow_type(PRODUCT_RECORD),
+        "notice": to_arrow_type(SHORTAGE_RECORD),
     }
 )
 
@@ -40,8 +45,8 @@ REPORT_SCHEMA = pa.schema(
     }
 )
 
-_BATCH_ROWS = 4096
-_SPACE = re.compile(r"[ \t\r\n]*")
+_RECORD_COLUMNS = {PRODUCT_DATASET: "product", SHORTAGE_DATASET: "notice"}
+_BATCH_ROWS = 1024
 
 
 class UnreadableArchive(Exception):
@@ -49,132 +54,76 @@ class UnreadableArchive(Exception):
 
 
 class Document(NamedTuple):
-    """The JSON member of an archive, and the source text of each record in it."""
+    """A checked export document, which ``open`` streams from its start."""
+
+    name: str
+    size: int
+    open: Callable[[], BinaryIO]
+    results: Results
 
-    member_name: str
-    data: bytes
-    records: list[str]
+    def records(self) -> Iterator[dict]:
+        """The objects of its ``results`` list."""
+        with _as_text(self.open()) as stream:
+            yield from read_results(stream, self.results)
 
 
 def open_archive(content: bytes | None) -> Document:
-    """The archive's document, checked to its last byte so that a cut one never passes as partly read."""
+    """The archive's one JSON member. Other members are never unpacked, so nothing about them is damage."""
     if content is None:
         raise UnreadableArchive("no content")
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            members = [(member.filename, archive.read(member)) for member in archive.infolist()]
-    except MemoryError:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        members = [member for member in archive.infolist() if member.filename.endswith(".json")]
+        if len(members) != 1:
+            raise UnreadableArchive(f"{len(members)} JSON members instead of one")
+        return _checked(members[0].filename, members[0].file_size, partial(archive.open, members[0]))
+    except (UnreadableArchive, MemoryError):
         raise
     except Exception as error:
         # Damaged bytes surface as many kinds of error, depending on where they are and on the codec.
         raise UnreadableArchive(f"not an intact zip: {error}") from error
-    documents = [(name, data) for name, data in members if name.endswith(".json")]
-    if len(documents) != 1:
-        raise UnreadableArchive(f"{len(documents)} JSON members instead of one")
-    name, data = documents[0]
-    try:
-        return Document(name, data, split_records(data.decode()))
-    except (ValueError, RecursionError) as error:
-        raise UnreadableArchive(f"{name} is no export document: {error}") from error
-
-
-def split_records(text: str) -> list[str]:
-    """The source text of each object in a document's ``results`` list.
-
-    Records are checked one at a time, as a whole parsed document takes many times the memory of its text.
-    """
-    cursor, records = _Cursor(text), None
-    for _ in cursor.items("{", "}"):
-        if not cursor.sees('"'):
-            raise ValueError(f"expected a key at character {cursor.at}")
-        key = json.loads(cursor.value())
-        cursor.expect(":")
-        if cursor.sees("["):
-            values = [cursor.value() for _ in cursor.items("[", "]")]
-        else:
-            values = None
-            cursor.value()
-        if key == "results":
-            records = values
-    if not cursor.at_end():
-        raise ValueError("more text follows the document")
-    if records is None or not all(record.startswith("{") for record in records):
-        raise ValueError("it has no 'results' list of objects")
-    return records
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-class _Cursor:
-    """A position in a JSON text, always resting after any white space."""
-
-    def __init__(self, text: str):
-        self._text = text
-        self._decode = json.JSONDecoder(parse_constant=_refuse_constant).raw_decode
-        self._move_to(0)
-
-    def _move_to(self, position: int) -> None:
-        self.at = _SPACE.match(self._text, position).end()
-
-    def at_end(self) -> bool:
-        return self.at == len(self._text)
-
-    def sees(self, token: str) -> bool:
-        return self._text.startswith(token, self.at)
-
-    def expect(self, token: str) -> None:
-        if not self.sees(token):
-            raise ValueError(f"expected {token!r} at character {self.at}")
-        self._move_to(self.at + 1)
-
-    def value(self) -> str:
-        """Pass over one value and return its source text."""
-        start, (_, end) = self.at, self._decode(self._text, self.at)
-        self._move_to(end)
-        return self._text[start:end]
-
-    def items(self, opening: str, closing: str) -> Iterator[None]:
-        """Stop at each item of a list or object; the caller passes over it."""
-        self.expect(opening)
-        if not self.sees(closing):
-            yield
-            while self.sees(","):
-                self.expect(",")
-                yield
-        self.expect(closing)
 
 
 def archive_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: a row per record of a readable archive, and one for each unreadable archive."""
 
-    def entries() -> Iterator[tuple]:
-        for file_name, dataset, content in _archives(batches):
+    def entries() -> Iterator[dict]:
+        for source, content in _archives(batches):
             try:
-                records = open_archive(content).records
+                yield from _entries(source, open_archive(content))
             except UnreadableArchive as error:
-                yield file_name, dataset, None, None, str(error)
-                continue
-            for position, record in enumerate(records, start=1):
-                yield file_name, dataset, position, record, None
+                yield {**source, "problem": str(error)}
+
+    return _in_batches(entries(), ENTRY_SCHEMA)
+
+
+def document_entries(batches: Iterable[pa.RecordBatch], dataset: str) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: a row per record of the plain documents at each ``path``. A damaged one raises."""
+
+    def entries() -> Iterator[dict]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            file_system, path = _resolve(file["path"])
+            document = _checked(file["path"], file["length"], partial(file_system.open_input_stream, path))
+            yield from _entries({"file_name": path.rpartition("/")[2], "dataset": dataset}, document)
 
     return _in_batches(entries(), ENTRY_SCHEMA)
 
 
 def extract_documents(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: write each readable document under ``folder``, and report on every archive."""
-    file_system, root = fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", folder), safe="/:@"))
+    file_system, root = _resolve(folder)
 
-    def reports() -> Iterator[tuple]:
-        for file_name, dataset, content in _archives(batches):
+    def reports() -> Iterator[dict]:
+        for source, content in _archives(batches):
             try:
-                member_name, data, records = open_archive(content)
+                document = open_archive(content)
             except UnreadableArchive as error:
-                yield file_name, dataset, False, None, None, None, str(error)
+                yield {**source, "readable": False, "problem": str(error)}
                 continue
-            _write_file(file_system, f"{root}/{safe_name(dataset)}", f"{safe_name(file_name)}.json", data)
-            yield file_name, dataset, True, member_name, len(data), len(records), None
+            dataset, name = safe_name(source["dataset"]), safe_name(source["file_name"])
+            _write_file(file_system, f"{root}/{dataset}", f"{name}.json", document)
+            sizes = {"json_bytes": document.size, "record_count": document.results.length}
+            yield {**source, "readable": True, "member_name": document.name, **sizes}
 
     return _in_batches(reports(), REPORT_SCHEMA)
 
@@ -184,21 +133,45 @@ def safe_name(name: str) -> str:
     return re.sub(r"\A[._]", lambda match: f"%{ord(match[0]):02X}", quote(name, safe=""))
 
 
-def _write_file(file_system: fs.FileSystem, folder: str, name: str, data: bytes) -> None:
+def _checked(name: str, size: int, open_bytes: Callable[[], BinaryIO]) -> Document:
+    try:
+        with _as_text(open_bytes()) as stream:
+            return Document(name, size, open_bytes, check_document(stream))
+    except (ValueError, RecursionError) as error:
+        raise UnreadableArchive(f"{name} is no export document: {error}") from error
+
+
+def _as_text(stream: BinaryIO) -> TextIO:
+    return io.TextIOWrapper(stream, encoding="utf-8", newline="")
+
+
+def _entries(source: dict, document: Document) -> Iterator[dict]:
+    """The records of an unknown dataset are listed without fields."""
+    column = _RECORD_COLUMNS.get(source["dataset"])
+    fit = column and converter(ENTRY_SCHEMA.field(column).type)
+    for position, record in enumerate(document.records(), start=1):
+        yield {**source, "position": position, **({column: fit(record)} if column else {})}
+
+
+def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", location), safe="/:@"))
+
+
+def _write_file(file_system: fs.FileSystem, folder: str, name: str, document: Document) -> None:
     """Write under a hidden name first, so that a task that dies or runs twice leaves no partial document."""
     pending = f"{folder}/.{uuid.uuid4().hex}"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(pending, compression=None) as stream:
-        stream.write(data)
+    with document.open() as source, file_system.open_output_stream(pending, compression=None) as target:
+        shutil.copyfileobj(source, target)
     file_system.move(pending, f"{folder}/{name}")
 
 
-def _archives(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _archives(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, bytes | None]]:
     for batch in batches:
-        for row in zip(batch["file_name"], batch["dataset"], batch["content"]):
-            yield tuple(value.as_py() for value in row)
+        for source, content in zip(batch.select(["file_name", "dataset"]).to_pylist(), batch["content"]):
+            yield source, content.as_py()
 
 
-def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(rows, _BATCH_ROWS)):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+        yield pa.RecordBatch.from_pylist(chunk, schema)

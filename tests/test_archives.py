@@ -1,8 +1,11 @@
 """Reading zipped exports. The damaged documents here are made up for the tests."""
 
+import io
 import json
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,12 +14,12 @@ from rxgap.plans.ingest import UNREADABLE_ARCHIVES, documents_folder
 from rxgap.queries import loading, loading_sql, streams
 from rxgap.queries.common_sql import WITH_CLEAN_EXPORT
 from rxgap.schemas import PRODUCT_RECORD, SHORTAGE_RECORD
-from rxgap.sources import archives
-from rxgap.sources.unzip import UnreadableArchive, open_archive, safe_name, split_records
+from rxgap.sources import archives, json_records
+from rxgap.sources.unzip import UnreadableArchive, archive_entries, open_archive, safe_name
 from rxgap.streaming.intake import REJECTED_ARCHIVES
 from tests import brute_force
 from tests.awkward_data import list_text
-from tests.helpers import assert_same_rows, export_archive, records_of, rows, run_sql, write_tables
+from tests.helpers import assert_same_rows, export_archive, records_of, rows, run_sql, write_tables, zipped
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text(max_size=5),
@@ -36,11 +39,50 @@ def unreadable_names(data_dir: str, dataset: str) -> list[tuple]:
     return [(file["file_name"],) for file in files if not brute_force.open_archive(file["content"])]
 
 
+def split_records(text: str, chunk: int = 7) -> list[dict]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(json_records, "CHUNK_CHARACTERS", chunk)
+        found = json_records.read_results(io.StringIO(text), json_records.check_document(io.StringIO(text)))
+        return [json.loads(json_records.converter(pa.string())(record)) for record in found]
+
+
+def shortage_archive(tmp_path: Path, content: bytes) -> str:
+    return write_tables(tmp_path, export_files=[{"file_name": "a.zip", "dataset": "shortages", "content": content}])
+
+
 @settings(deadline=None, database=None)
-@given(JSON_VALUES, RECORDS, JSON_VALUES, st.sampled_from([None, 0, 2]))
-def test_splitting_gives_back_each_record(before, records, after, indent):
-    text = json.dumps({"meta": before, "results": records, "more": after}, indent=indent)
-    assert [json.loads(record) for record in split_records(text)] == records
+@given(JSON_VALUES, RECORDS, JSON_VALUES, st.sampled_from([None, 0, 2]), st.integers(1, 60))
+def test_splitting_gives_back_each_record_wherever_chunks_end(before, records, after, indent, chunk):
+    text = json.dumps({"meta": before, "total": -1.5e30, "results": records, "more": after}, indent=indent)
+    assert split_records(text, chunk) == records
+
+
+@pytest.mark.parametrize(("opening", "ending", "entries"), [("", "{}]}", 15_001), ("", "{}]", 1), ('{"a" 1},', "{}]}", 1)])
+def test_memory_does_not_follow_the_unpacked_size_and_damage_gives_no_records(opening, ending, entries):
+    record = json.dumps({"package_ndc": "0001-0100-01", "unknown": "x" * 2000})
+    content = zipped({"a.json": '{"results": [' + opening + f"{record}," * 15_000 + ending})
+    batch = pa.record_batch({"file_name": ["a.zip"], "dataset": ["shortages"], "content": [content]})
+    tracemalloc.start()
+    found = sum(map(len, archive_entries([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == entries and peak < 15_000 * len(record) / 5
+
+
+def test_nothing_under_an_unknown_key_spoils_a_record_and_numbers_keep_their_text(spark, tmp_path):
+    unknown = f'"huge": {"7" * 5000}, "deep": {"[" * 1100}{"]" * 1100}'
+    contacts = ['{"fee": 1.10, "ids": [ 12345678901234567890.5, -0, 1E+2, true ]}', "[" * 1100 + "]" * 1100, '"\\ud800"']
+    notices = ", ".join(f'{{{unknown}, "package_ndc": "1-1-1", "contact_info": {contact}}}' for contact in contacts)
+    found = loading.read_shortage_export(spark, shortage_archive(tmp_path, zipped({"a.json": f'{{"results": [{notices}]}}'})))
+    texts = ['{"fee":1.10,"ids":[12345678901234567890.5,-0,1E+2,true]}', contacts[1], "?"]
+    assert_same_rows(found.select("package_ndc", "contact_info"), [("1-1-1", text) for text in texts])
+
+
+def test_a_member_that_cannot_be_unpacked_beside_the_document_is_no_damage():
+    content = bytearray(zipped({"README.txt": "locked", "a.json": '{"results": [{}, {}]}'}))
+    # The first member's "encrypted" flag, in the central directory.
+    content[content.index(b"PK\x01\x02") + 8] |= 1
+    assert list(open_archive(bytes(content)).records()) == [{}, {}]
 
 
 def test_no_part_of_a_document_passes_as_a_whole_one():
@@ -63,7 +105,7 @@ def test_a_flipped_byte_never_yields_other_records():
     for index in range(len(intact)):
         damaged = intact[:index] + bytes([intact[index] ^ 0x55]) + intact[index + 1 :]
         try:
-            assert open_archive(damaged).records == open_archive(intact).records
+            assert list(open_archive(damaged).records()) == list(open_archive(intact).records())
         except UnreadableArchive as problem:
             assert str(problem)
 
