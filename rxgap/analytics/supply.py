@@ -10,9 +10,9 @@ from rxgap.functions.classify import is_current
 from rxgap.functions.columns import all_of
 from rxgap.functions.packaging import named_codes, package_levels, size_band
 from rxgap.functions.text import fold, is_blank, list_items
-from rxgap.operators.graph import distances_to
 from rxgap.operators.grouping import group_by_text
 from rxgap.operators.joins import lookup
+from rxgap.operators.reachability import reachable_goals
 from rxgap.sources.scratch import materialize
 
 UNKNOWN = "unknown"
@@ -95,7 +95,7 @@ def package_size_exposure(shortages: DataFrame, packages: DataFrame) -> DataFram
         F.when(fits, size_band(levels["amount"])).otherwise(UNKNOWN).alias("size_band"),
     )
     return (
-        lookup(sizes, short_packages(shortages), "package_ndc")
+        sizes.join(short_packages(shortages), "package_ndc", "left")
         .groupBy("unit", "size_band")
         .agg(F.count("*").alias("packages"), F.count("current_notices").alias("short_packages"))
         .withColumn("short_share", F.col("short_packages") / F.col("packages"))
@@ -104,7 +104,7 @@ def package_size_exposure(shortages: DataFrame, packages: DataFrame) -> DataFram
 
 def kit_shortage_reach(shortages: DataFrame, packages: DataFrame) -> DataFrame:
     """Kits and outer packages that hold a short package at any depth, with the nearest such content."""
-    stock = lookup(packages, short_packages(shortages), "package_ndc").select(
+    stock = packages.join(short_packages(shortages), "package_ndc", "left").select(
         "package_ndc",
         F.isnotnull("current_notices").alias("itself_short"),
         F.array_except(named_codes("description"), F.array("package_ndc")).alias("contents"),
@@ -112,15 +112,11 @@ def kit_shortage_reach(shortages: DataFrame, packages: DataFrame) -> DataFrame:
     stock = materialize(stock.where(F.col("itself_short") | (F.array_size("contents") > 0)))
     # A content that the catalog lacks is neither short nor holds anything, so its edge leads nowhere.
     contains = stock.select(F.col("package_ndc").alias("source"), F.explode("contents").alias("target"))
-    nearest = F.min(F.struct("depth", "goal"))
-    kits = (
-        distances_to(contains, stock.where("itself_short").select("package_ndc"))
-        .groupBy(F.col("node").alias("package_ndc"))
-        .agg(
-            F.count("*").alias("short_contents"),
-            nearest["depth"].alias("depth"),
-            nearest["goal"].alias("nearest_short_ndc"),
-        )
+    kits = reachable_goals(contains, stock.where("itself_short").select("package_ndc")).select(
+        F.col("node").alias("package_ndc"),
+        F.col("goals").alias("short_contents"),
+        "depth",
+        F.col("nearest").alias("nearest_short_ndc"),
     )
     return kits.join(stock.drop("contents"), "package_ndc")
 
@@ -180,7 +176,7 @@ def current_shortage_contacts(contacts: DataFrame, shortages: DataFrame) -> Data
 def _product_supply(shortages: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
     """The products that have packages, with how many they have and how many of those are short."""
     counts = (
-        lookup(packages, short_packages(shortages), "package_ndc")
+        packages.join(short_packages(shortages), "package_ndc", "left")
         .groupBy("product_ndc")
         .agg(F.count("*").alias("packages"), F.count("current_notices").alias("short_packages"))
     )

@@ -1,14 +1,10 @@
-"""Graph algorithms as repeated joins. Each pass is written to the shared folder, so none is ever redone."""
+"""Connected components by repeated joins. Each pass is written to the shared folder, so none is ever redone."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxgap.operators.joins import lookup
-from rxgap.sources.scratch import materialize, materialize_counting
-
-# A table of longer jumps is only built if it is small, or at most a few times the size of the edge table.
-SMALL_JUMP_TABLE = 100_000
-MAX_JUMP_GROWTH = 2
+from rxgap.sources.scratch import materialize_counting
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,48 +38,3 @@ def _small_star(links: DataFrame) -> DataFrame:
         .groupBy(F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"), F.col("lowest").alias("low"))
         .agg(F.bool_or(F.col("moved") | ~stays).alias("moved"))
     )
-
-
-def distances_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
-    """For directed edges of ``source`` and ``target``: each ``node``, ``goal`` it reaches, and ``depth``.
-
-    ``goals`` has one column. ``edges`` is read in every pass, so it should come from a stored table. Depth is
-    the fewest steps, at least one; circles are allowed, and no node is listed as reaching itself.
-
-    The search runs backwards from the goals, so only pairs that are part of the result are ever kept. Its
-    stride doubles whenever a count shows that the table of longer jumps stays small, which takes it down a
-    long chain in a logarithmic number of passes.
-    """
-    edges = edges.where(F.col("source") != F.col("target")).select(F.col("source").alias("node"), "target")
-    jump_limit = max(SMALL_JUMP_TABLE, MAX_JUMP_GROWTH * edges.count())
-    direct = lookup(edges, goals.toDF("target"), "target", "left_semi")
-    layer, on_horizon = materialize_counting(direct.toDF("node", "goal").distinct().withColumn("depth", F.lit(1)))
-    found, jumps, stride, horizon = layer, edges, 1, 1
-    may_double = True
-    # All pairs up to the horizon are found. If none lies right on it, none lies beyond.
-    while on_horizon:
-        if may_double and 2 * stride <= horizon:
-            may_double = _double_jump_count(jumps) <= jump_limit
-            if may_double:
-                jumps, stride = materialize(_follow(jumps, jumps).distinct()), 2 * stride
-        frontier = found.where(F.col("depth") > horizon - stride)
-        reached = _follow(jumps, frontier).where(F.col("node") != F.col("goal"))
-        reached = reached.groupBy("node", "goal").agg((F.min("depth") + stride).alias("depth"))
-        horizon += stride
-        new = reached.join(found, ["node", "goal"], "left_anti")
-        layer, on_horizon = materialize_counting(new, F.col("depth") == horizon)
-        found = found.unionByName(layer)
-    return found
-
-
-def _follow(jumps: DataFrame, onward: DataFrame) -> DataFrame:
-    """The rows of ``onward``, each moved back to every node that jumps to its node."""
-    return lookup(jumps.toDF("node", "via"), onward.withColumnRenamed("node", "via"), "via", "inner").drop("via")
-
-
-def _double_jump_count(jumps: DataFrame) -> float:
-    """How many rows two jumps in a row would give, found from the degrees alone."""
-    ends = jumps.unpivot([], ["node", "target"], "end", "via")
-    leaving = F.count_if(F.col("end") == "node").cast("double")
-    through = ends.groupBy("via").agg((leaving * (F.count("*") - leaving)).alias("paths"))
-    return through.agg(F.sum("paths")).first()[0] or 0
