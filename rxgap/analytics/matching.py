@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxgap.functions.text import fold
+from rxgap.functions.text import decompose_syllables, fold
 from rxgap.operators.edit_distance import near_matches
 from rxgap.operators.joins import lookup
 from rxgap.sources.scratch import materialize
@@ -57,6 +57,8 @@ def similar_company_names(shortages: DataFrame, products: DataFrame) -> DataFram
     names = materialize(
         mentions.groupBy(fold("name").alias("name"))
         .agg(F.count_if("reports").alias("notices"), F.bool_or(~F.col("reports")).alias("is_labeler"))
+        .groupBy(decompose_syllables("name").alias("name"))
+        .agg(F.sum("notices").alias("notices"), F.bool_or("is_labeler").alias("is_labeler"))
         .where(F.length("name") >= MIN_NAME_LENGTH)
     )
     companies = names.where(~F.col("is_labeler")).select(F.col("name").alias("company"), "notices")

@@ -15,6 +15,9 @@ _LEVEL = r"(?is)\A([0-9]+(?:\.[0-9]+)?|\.[0-9]+) (.+?) in 1 "
 # One band per power of ten.
 SIZE_BANDS = ("under 10", "10 to 99", "100 to 999", "1000 or more")
 
+# Long multiplication works on limbs of so many digits, whose products add up safely in 64 bits.
+_LIMB_DIGITS = 5
+
 
 def named_codes(description: ColumnOrName) -> Column:
     """The distinct texts in parentheses: the package's own code and those of its contents."""
@@ -37,21 +40,43 @@ def size_band(amounts: Column) -> Column:
     """The band that holds the product of a list of decimal texts.
 
     Binary fractions would put sizes such as 0.1 x 100 on the wrong side of a bound, so the digits are
-    multiplied as whole numbers and the decimal places counted. Products of more than 38 digits are
-    placed by their logarithm.
+    multiplied as whole numbers and the decimal places counted. That is exact at any length.
     """
     whole = "decimal(38,0)"
-    digits = F.aggregate(
-        amounts,
-        F.lit(1).cast(whole),
-        lambda product, amount: F.try_multiply(product, F.replace(amount, F.lit(".")).try_cast(whole)),
-    )
+    factors = F.transform(amounts, lambda amount: F.replace(amount, F.lit(".")))
+    short = F.aggregate(factors, F.lit(1).cast(whole), lambda total, factor: F.try_multiply(total, factor.try_cast(whole)))
     places = F.aggregate(
         amounts, F.lit(0), lambda total, amount: total + F.length(F.split_part(amount, F.lit("."), F.lit(2)))
     )
-    logarithm = F.aggregate(
-        amounts, F.lit(0.0), lambda total, amount: total + F.log10(amount.try_cast("double"))
-    )
-    magnitude = F.coalesce(F.length(digits.cast("string")) - 1 - places, F.floor(F.round(logarithm, 12)))
-    band = F.least(F.greatest(magnitude, F.lit(0)), F.lit(len(SIZE_BANDS) - 1))
-    return F.get(F.lit(list(SIZE_BANDS)), band.cast("int"))
+    magnitude = F.length(F.coalesce(short.cast("string"), _long_product(factors))) - 1 - places
+    return F.get(F.lit(list(SIZE_BANDS)), F.least(F.greatest(magnitude, F.lit(0)), F.lit(len(SIZE_BANDS) - 1)))
+
+
+def _long_product(factors: Column) -> Column:
+    """The digits of a product of whole numbers that no decimal type can hold, without leading zeros."""
+
+    def limbs(digits: Column) -> Column:
+        groups = F.regexp_extract_all(F.reverse(digits), F.lit(f".{{1,{_LIMB_DIGITS}}}"), 0)
+        return F.transform(groups, lambda group: F.reverse(group).cast("bigint"))
+
+    product = F.aggregate(F.transform(factors, limbs), F.array(F.lit(1)).cast("array<bigint>"), _multiply)
+    groups = F.transform(F.reverse(product), lambda limb: F.lpad(limb.cast("string"), _LIMB_DIGITS, "0"))
+    return F.ltrim(F.array_join(groups, ""), F.lit("0"))
+
+
+def _multiply(left: Column, right: Column) -> Column:
+    """The product of two lists of limbs, lowest first."""
+    zero, base = F.lit(0).cast("bigint"), F.lit(10**_LIMB_DIGITS)
+
+    def column_sum(place: Column) -> Column:
+        terms = F.transform(right, lambda limb, index: limb * F.zeroifnull(F.get(left, place - index)))
+        return F.aggregate(terms, zero, lambda total, term: total + term)
+
+    def carry_on(done: Column, total: Column) -> Column:
+        total = total + done["carry"]
+        limbs = F.array_append(done["limbs"], total % base)
+        return F.struct(limbs.alias("limbs"), F.call_function("div", total, base).alias("carry"))
+
+    sums = F.transform(F.sequence(F.lit(0), F.size(left) + F.size(right) - 1), column_sum)
+    start = F.struct(F.array().cast("array<bigint>").alias("limbs"), zero.alias("carry"))
+    return F.aggregate(sums, start, carry_on)["limbs"]

@@ -4,6 +4,7 @@ Names, statuses and categories compare without regard to case and accents, while
 compare exactly.
 """
 
+import sys
 import unicodedata
 from collections.abc import Sequence
 from functools import cache
@@ -21,15 +22,18 @@ _OUTER_SPACE = r"\A\s+|(?<!\s)\s+\z"
 # Unicode sets this code point aside for markers. Using one spares a lambda, which would end generated code.
 _NULL_ITEM = "\uffff"
 
-# From Latin-1 to the kana: the scripts that write a letter and its marks as one character.
-_PRECOMPOSED_RANGE = range(0x00C0, 0x3100)
+# From the Unicode standard: the Hangul syllables, the first jamo of each position, and how many vowels and
+# endings (none included) there are.
+_SYLLABLES = ("\uac00", "\ud7a3")
+_FIRST_LEAD, _FIRST_VOWEL, _FIRST_TAIL = 0x1100, 0x1161, 0x11A8
+_VOWELS, _ENDINGS = 21, 28
 
 
 @cache
 def _accent_table() -> tuple[str, str]:
-    """Lower-case precomposed characters and their base characters, by canonical decomposition."""
-    bases = {}
-    for character in map(chr, _PRECOMPOSED_RANGE):
+    """Lower-case precomposed characters and their base characters, by canonical decomposition; and final sigma."""
+    bases = {"ς": "σ"}
+    for character in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
         parts = unicodedata.normalize("NFD", character)
         base = "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
         if len(base) == 1 and base != character == character.lower():
@@ -49,6 +53,24 @@ def fold(text: ColumnOrName) -> Column:
     return F.when(F.octet_length(text) == F.length(text), lower).otherwise(unaccented)
 
 
+def decompose_syllables(text: ColumnOrName) -> Column:
+    """Each Hangul syllable as its two or three letters. After ``fold``, this completes the canonical decomposition."""
+
+    def letter(code: Column) -> Column:
+        return F.decode(F.unhex(F.hex(code)), "UTF-16BE")
+
+    def spelled_out(character: Column) -> Column:
+        index = F.ascii(character) - ord(_SYLLABLES[0])
+        lead, vowel, ending = F.floor(index / (_VOWELS * _ENDINGS)), F.floor(index / _ENDINGS) % _VOWELS, index % _ENDINGS
+        tail = F.when(ending > 0, letter(_FIRST_TAIL + ending - 1))
+        letters = F.concat_ws("", letter(_FIRST_LEAD + lead), letter(_FIRST_VOWEL + vowel), tail)
+        return F.when(character.between(*_SYLLABLES), letters).otherwise(character)
+
+    text = as_column(text)
+    spelled = F.array_join(F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), spelled_out), "")
+    return F.when(text.rlike(f"[{'-'.join(_SYLLABLES)}]"), spelled).otherwise(text)
+
+
 @built_once
 def same_text(text: ColumnOrName, value: str) -> Column:
     """Whether ``text`` equals ``value``, ignoring case and accents. Null for null."""

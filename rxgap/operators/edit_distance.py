@@ -4,7 +4,8 @@ If two texts are at most two edits apart and one is cut into three parts, some p
 stands in the other text at nearly the same place (Li et al., "Pass-Join", 2011). Texts that share such a
 part form a block. Many names share an ending such as "Pharmaceuticals, Inc.", so blocks can be huge; but
 what is left of the two texts without the shared part is still at most two edits apart, so a large block
-is simply cut again on the rest.
+is simply cut again on the rest. Before that, the start and end that all its targets share are taken off in
+one step, since taking equally many characters off two texts never moves them further apart.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,12 +32,18 @@ def near_matches(probes: DataFrame, targets: DataFrame, block_limit: int = 64) -
         rows, crowded = materialize_counting(_mark_crowded(_cut(rows), block_limit), F.col("crowded"))
         candidates.append(_pairs(rows.where(~F.col("crowded"))))
         rows = rows.where("crowded")
-    measured = union_all(candidates).withColumn("distance", F.levenshtein("probe", "target", MAX_EDITS))
-    return measured.where(F.col("distance") >= 0).distinct()
+    pairs = union_all(candidates).distinct()
+    for role, texts in {"probe": probes, "target": targets}.items():
+        pairs = lookup(pairs, texts.toDF(role).withColumn(f"{role}_id", F.xxhash64(role)), f"{role}_id", "inner")
+    measured = pairs.select("probe", "target", F.levenshtein("probe", "target", MAX_EDITS).alias("distance"))
+    return measured.where(F.col("distance") >= 0)
 
 
 def _length_blocks(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """The first blocks: one per length of target, which is the block's ``width``."""
+    """The first blocks: one per length of target, which is the block's ``width``.
+
+    A text's ``id`` is its hash. Texts that share one only become candidates for each other's matches.
+    """
 
     def side(texts: DataFrame, is_probe: bool) -> DataFrame:
         slack = MAX_EDITS if is_probe else 0
@@ -44,7 +51,7 @@ def _length_blocks(probes: DataFrame, targets: DataFrame) -> DataFrame:
         return texts.toDF("text").select(F.lit(is_probe).alias("is_probe"), "text", F.explode(widths).alias("width"))
 
     rows = side(probes, True).unionByName(side(targets, False))
-    return rows.withColumns({"rest": F.col("text"), "block": F.xxhash64("width")})
+    return rows.withColumns({"id": F.xxhash64("text"), "block": F.xxhash64("width")}).withColumnRenamed("text", "rest")
 
 
 def _cut(rows: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def _cut(rows: DataFrame) -> DataFrame:
         .where((start >= 0) & (start + size <= F.length("rest")))
         .select(
             "is_probe",
-            "text",
+            "id",
             (F.col("width") - size).alias("width"),
             F.concat(F.left("rest", start), F.substr("rest", start + size + 1)).alias("rest"),
             F.xxhash64("block", "part", F.substr("rest", start + 1, size)).alias("block"),
@@ -77,15 +84,48 @@ def _cut(rows: DataFrame) -> DataFrame:
 
 
 def _mark_crowded(rows: DataFrame, block_limit: int) -> DataFrame:
-    """Drop the blocks that lack a side, and mark those that are worth cutting again."""
-    smaller_side = F.least(F.count_if("is_probe"), F.count_if(~F.col("is_probe")))
-    blocks = rows.groupBy("block").agg(smaller_side.alias("smaller_side")).where(F.col("smaller_side") > 0)
-    # Once the rest is no longer than the edits allowed, the texts of a block are all alike anyway.
-    crowded = (F.col("smaller_side") > block_limit) & (F.col("width") > MAX_EDITS)
-    return lookup(rows, blocks, "block", "inner").withColumn("crowded", crowded).drop("smaller_side")
+    """Drop the blocks that lack a side. Mark those that are worth cutting again, and take off their shared ends."""
+    forwards = F.when(~F.col("is_probe"), F.col("rest"))
+    smaller_side = F.least(F.count_if("is_probe"), F.count(forwards))
+    is_large = smaller_side > block_limit
+    blocks = rows.groupBy("block").agg(
+        smaller_side.alias("smaller_side"),
+        F.when(is_large, _common_start(forwards)).otherwise("").alias("head"),
+        F.when(is_large, F.reverse(_common_start(F.reverse(forwards)))).otherwise("").alias("tail"),
+    )
+    head, tail = F.length("head"), F.length("tail")
+    ends_fit = _is_near(F.left("rest", head), F.col("head")) & _is_near(F.right("rest", tail), F.col("tail"))
+    width = F.greatest(F.col("width") - head - tail, F.lit(0))
+    return (
+        lookup(rows, blocks.where(F.col("smaller_side") > 0), "block", "inner")
+        .where(ends_fit)
+        .select(
+            "is_probe",
+            "id",
+            "block",
+            width.alias("width"),
+            F.substr("rest", head + 1, F.length("rest") - head - tail).alias("rest"),
+            # Once the rest is no longer than the edits allowed, the texts of a block are all alike anyway.
+            ((F.col("smaller_side") > block_limit) & (width > MAX_EDITS)).alias("crowded"),
+        )
+    )
+
+
+def _is_near(left: Column, right: Column) -> Column:
+    return F.levenshtein(left, right, MAX_EDITS) >= 0
+
+
+def _common_start(texts: Column) -> Column:
+    """Aggregate: the start that all texts share, which is that of the first and the last. Found by bisection."""
+    first, last = F.min(texts), F.max(texts)
+
+    def extend(length: Column, step: Column) -> Column:
+        return F.when(F.left(first, length + step) == F.left(last, length + step), length + step).otherwise(length)
+
+    return F.left(first, F.aggregate(F.lit([1 << bit for bit in reversed(range(30))]), F.lit(0), extend))
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
-    probes = rows.where("is_probe").select("block", F.col("text").alias("probe"))
-    targets = rows.where(~F.col("is_probe")).select("block", F.col("text").alias("target"))
+    probes = rows.where("is_probe").select("block", F.col("id").alias("probe_id"))
+    targets = rows.where(~F.col("is_probe")).select("block", F.col("id").alias("target_id"))
     return lookup(probes, targets, "block", "inner").drop("block")

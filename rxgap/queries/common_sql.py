@@ -14,7 +14,7 @@ _SPACE = r"[\t-\r\x{85}\p{Z}]+"
 
 def fold(text: str) -> str:
     """The text without case and accents."""
-    return f"lower(strip_accents({text}))"
+    return f"replace(lower(strip_accents({text})), 'ς', 'σ')"
 
 
 def day(text: str) -> str:
@@ -37,9 +37,14 @@ def value(text: str) -> str:
     return f"CASE WHEN {text} NOT IN {_PLACEHOLDERS} THEN {text} END"
 
 
+def strip(text: str) -> str:
+    """The text without outer white space."""
+    return f"regexp_replace({text}, '^{_SPACE}|{_SPACE}$', '', 'g')"
+
+
 def code(text: str) -> str:
     """The stripped code, or null if it is unusable."""
-    stripped = f"regexp_replace({text}, '^{_SPACE}|{_SPACE}$', '', 'g')"
+    stripped = strip(text)
     return f"CASE WHEN lower({stripped}) <> 'nan' THEN {value(stripped)} END"
 
 

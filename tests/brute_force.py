@@ -88,7 +88,7 @@ def violations(run: dict) -> dict[str, int]:
 
 def fold(text: str) -> str:
     parts = unicodedata.normalize("NFD", text)
-    return "".join(part for part in parts if not unicodedata.category(part).startswith("M")).lower()
+    return "".join(part for part in parts if not unicodedata.category(part).startswith("M")).lower().replace("ς", "σ")
 
 
 def edit_distance(first: str, second: str) -> int:

@@ -26,6 +26,12 @@ def test_folding_equals_canonical_decomposition_without_marks(check):
     check(text.fold, [(name, brute_force.fold(name)) for name in [*names, letters]] + [(None, None)])
 
 
+def test_folding_covers_late_code_points_both_sigmas_and_on_request_syllables(check):
+    check(text.fold, [("ΟΔΟΣ", "οδοσ"), ("οδός", "οδοσ"), ("\uf900\ufb2a\U0002f800", "\u8c48\u05e9\u4e3d")])
+    syllables = "".join(map(chr, range(0xABFF, 0xD7A5))) + " 💊\n"
+    check(text.decompose_syllables, [(syllables, brute_force.fold(syllables)), ("plain", "plain"), (None, None)])
+
+
 def test_text_comparison_ignores_case_and_accents_but_not_spaces(check):
     check(classify.is_current, [("CURRENT", True), ("Currént", True), ("Current ", False), (None, None)])
     check(lambda value: text.same_text(value, "Santé"), [("SANTE", True), ("santé", True), ("sant", False)])
@@ -107,6 +113,9 @@ def test_package_sizes_are_exact_at_the_bounds(check):
         (["125", ".8"], "100 to 999"),
         (["0010", "100.0"], "1000 or more"),
         (["0", "5000"], "under 10"),
+        (["3." + "3" * 20, "3." + "0" * 19], "under 10"),
+        (["3." + "3" * 400 + "4", "3"], "10 to 99"),
+        (["999." + "9" * 200], "100 to 999"),
         (["9" * 50], "1000 or more"),
         (["9" * 50, "0"], "under 10"),
         ([".5"] * 60 + ["2"] * 60 + ["10"], "10 to 99"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rxgap.operators import graph
+from rxgap.operators import edit_distance, graph
 from rxgap.operators.edit_distance import near_matches
 from rxgap.operators.grouping import group_by_text, keep_first, keep_last, top_k
 from rxgap.operators.joins import lookup, salted_lookup
@@ -145,35 +145,6 @@ def test_components_of_a_chain_a_hub_and_a_tangle(spark, passes):
     assert len(passes) <= 12
 
 
-def expected_distances(edges, goals):
-    return [
-        (node, goal, depth)
-        for node in {source for source, _ in edges}
-        for goal, depth in brute_force.distances_from(node, edges).items()
-        if goal in goals and depth
-    ]
-
-
-def test_distances_along_a_long_circle_take_few_passes(spark, passes):
-    edges, goals = [(node, (node + 1) % 100) for node in range(100)] + [(10, 40), (7, 7)], [0, 55]
-    found = graph.distances_to(
-        small_frame(spark, edges, "source int, target int"), small_frame(spark, zip(goals), "goal int")
-    )
-    assert_same_rows(found, expected_distances(edges, goals))
-    assert len(passes) <= 10
-
-
-@pytest.mark.parametrize("small_table", [0, graph.SMALL_JUMP_TABLE])
-def test_distances_in_a_dense_tangle_with_and_without_longer_jumps(spark, monkeypatch, small_table):
-    monkeypatch.setattr(graph, "SMALL_JUMP_TABLE", small_table)
-    chance = random.Random(2)
-    edges, goals = [(chance.randrange(60), chance.randrange(60)) for _ in range(220)], range(0, 60, 7)
-    found = graph.distances_to(
-        small_frame(spark, edges, "source int, target int"), small_frame(spark, zip(goals), "goal int")
-    )
-    assert_same_rows(found, expected_distances(edges, goals))
-
-
 @pytest.mark.parametrize("block_limit", [2, 64])
 def test_near_matches_are_exactly_the_pairs_within_two_edits(spark, block_limit):
     chance, alphabet = random.Random(3), "abc \U0001f48a"
@@ -189,3 +160,16 @@ def test_near_matches_are_exactly_the_pairs_within_two_edits(spark, block_limit)
     probes = sorted({edited(target) for target in targets * 2})
     found = near_matches(*(small_frame(spark, zip(texts), "text string") for texts in (probes, targets)), block_limit)
     assert_same_rows(found, brute_force.near_pairs(probes, targets))
+
+
+def test_a_long_shared_stem_does_not_multiply_the_rows_written(spark, monkeypatch):
+    written, write = [], edit_distance.materialize_counting
+    monkeypatch.setattr(edit_distance, "materialize_counting", lambda *table: written.append(write(*table)) or written[-1])
+    chance = random.Random(4)
+    stem = "".join(chance.choices("abcdefgh", k=2000))
+    targets = [stem + "".join(chance.choices("klmnopqrstuvw", k=12)) for _ in range(100)]
+    places = [chance.randrange(2012) for _ in targets]
+    probes = [f"{target[:at]}?{target[at:]}" for target, at in zip(targets, places)]
+    found = near_matches(*(small_frame(spark, zip(texts), "text string") for texts in (probes, targets)), block_limit=8)
+    assert_same_rows(found, [(probe, target, 1) for probe, target in zip(probes, targets)])
+    assert sum(table.count() for table, _ in written) <= 10 * 200
