@@ -94,18 +94,20 @@ def route_distribution(enriched: DataFrame, classes: KeywordClasses = ROUTES) ->
     )
 
 
-def match_rate(enriched: DataFrame) -> DataFrame:
-    """How many notices there are, and how many of them do and do not find their product."""
+def match_rate(enriched: DataFrame, weight: str | None = None) -> DataFrame:
+    """How many notices there are, and how many do and do not find their product. A row counts ``weight`` times."""
+
+    def notices(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col(weight) if weight else 1)))
+
+    total = notices(F.lit(True))
     # The keys are the report's three row labels.
     counts = {
-        "Total Shortage Records": F.count("*"),
-        "Matched with NDC Data": F.count_if(is_matched()),
-        "Unmatched (No NDC Found)": F.count_if(~is_matched()),
-    }
-    rows = {
-        metric: {"count": count, "percentage": safe_percent(count, F.count("*"))}
-        for metric, count in counts.items()
+        "Total Shortage Records": total,
+        "Matched with NDC Data": notices(is_matched()),
+        "Unmatched (No NDC Found)": notices(~is_matched()),
     }
+    rows = {metric: {"count": count, "percentage": safe_percent(count, total)} for metric, count in counts.items()}
     return enriched.agg(labelled_rows("metric", rows))
 
 

@@ -23,8 +23,10 @@ from rxgap.transforms.normalize import packaging_elements
 PRODUCT_FIELDS = [name for name in PRODUCT_RECORD.names if name != "packaging"]
 NOTICE_FIELDS = [name for name in SHORTAGE_RECORD.names if name != "contact_info"]
 
-# A package code with more listings and more notices than this is crowded. This affects only speed.
+# A package code with more listings and more notices than this is crowded, and so many of a product's most
+# crowded codes are its *main codes*. Both numbers affect only speed.
 CROWDED_ROWS = 16
+MAIN_CODES = 8
 
 
 def flat_products(product_records: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def flat_contacts(shortage_records: DataFrame) -> DataFrame:
 
 def exploration_table(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
     """Each notice with each listing of its package; a notice without one stays once."""
-    return _with_listings(shortage_records, flat_packaging(product_records))
+    return _with_listings(shortage_records, flat_packaging(product_records), many_to_many=True)
 
 
 def packages_per_product(product_records: DataFrame, n: int = 5) -> DataFrame:
@@ -116,7 +118,8 @@ def package_shortage_view(product_records: DataFrame, shortage_records: DataFram
     """The distinct combinations of drug, company, status and package, marking the current ones."""
     notices = shortage_records.select("generic_name", "company_name", "status", "package_ndc").distinct()
     listings = flat_packaging(product_records).select("package_ndc", "description", "product_ndc").distinct()
-    return lookup(notices, listings, "package_ndc").select(
+    notices = notices.withColumn("variant", F.xxhash64(*notices.columns))
+    return salted_lookup(notices, listings, "package_ndc", row_id="variant", many_to_many=True).select(
         "generic_name",
         "company_name",
         "status",
@@ -128,99 +131,111 @@ def package_shortage_view(product_records: DataFrame, shortage_records: DataFram
 
 
 def multi_package_products(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
-    """Products with notices for more than one package, under the first company that reported one.
-
-    Such a product has a notice under some code other than its ``main_code``. Groups are found from those
-    alone, and then look their main code up.
-    """
+    """Products with notices for more than one package, under the first company that reported one."""
     reporter = F.when(F.isnotnull("company_name"), F.struct("record_no", "company_name"))
     reports = (
         shortage_records.where(F.isnotnull("generic_name"))
         .groupBy("package_ndc", "generic_name")
-        .agg(F.min(reporter).alias("reporter"))
-    )
-    other_listings = _listings(product_records, shortage_records).where(~F.col("is_main"))
-    groups = (
-        lookup(reports, other_listings, "package_ndc", "inner")
-        .groupBy("product_ndc", "generic_name", F.col("main_code").alias("package_ndc"))
-        .agg(F.count("*").alias("other_packages"), F.min("reporter").alias("other_reporter"))
+        .agg(F.min(reporter).alias("mark"))
     )
-    completed = lookup(groups, reports.withColumn("main_packages", F.lit(1)), ["package_ndc", "generic_name"])
-    return completed.select(
-        "product_ndc",
+    listings = _listings(product_records, shortage_records)
+    units = _reached_units(reports, listings, "generic_name").select(
         "generic_name",
-        (F.col("other_packages") + F.zeroifnull("main_packages")).alias("affected_packages"),
-        F.least("reporter", "other_reporter")["company_name"].alias("manufacturer"),
-    ).where(F.col("affected_packages") > 1)
+        "unit",
+        (F.col("codes") + F.col("earlier_codes")).alias("codes"),
+        F.least("mark", "earlier_mark").alias("reporter"),
+    )
+    # The last unit at which a product is reached sees all its reported codes.
+    members = listings.where(F.isnotnull("unit.main_code")).select("unit", "product_ndc")
+    return (
+        lookup(units.where(F.col("codes") > 1), members, "unit")
+        .groupBy(F.coalesce("product_ndc", "unit.product").alias("product_ndc"), "generic_name")
+        .agg(F.max("codes").alias("affected_packages"), F.min("reporter")["company_name"].alias("manufacturer"))
+    )
 
 
 def manufacturer_exposure(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
-    """Per company as spelled, its affected packages and products, overall and in current shortage.
-
-    A reported code brings all products whose ``main_code`` it is, as one number. A product that is reached
-    through another code adds to that only if the company does not report its main code too.
-    """
-    listings = _listings(product_records, shortage_records)
-    per_main_code = listings.where("is_main").groupBy("package_ndc").agg(F.count("*").alias("products"))
+    """Per company as spelled, its affected packages and products, overall and in current shortage."""
     reports = (
         shortage_records.where(F.isnotnull("company_name"))
         .groupBy("company_name", "package_ndc")
-        .agg(F.bool_or(F.col("status").eqNullSafe(CURRENT)).alias("current"))
-    )
-    reports = lookup(reports, per_main_code, "package_ndc")
-    main_reports = reports.where(F.isnotnull("products")).select(
-        "company_name", F.col("package_ndc").alias("main_code"), F.col("current").alias("main_is_current")
+        .agg(F.bool_and(~F.col("status").eqNullSafe(CURRENT)).alias("mark"))
     )
-    reached = (
-        lookup(reports, listings.where(~F.col("is_main")), "package_ndc", "inner")
-        .groupBy("company_name", "product_ndc", "main_code")
-        .agg(F.bool_or("current").alias("current"))
-    )
-    current = F.col("current")
-    further = (
-        lookup(reached, main_reports, ["company_name", "main_code"])
+    current, earlier_current = ~F.col("mark"), F.col("earlier_mark").eqNullSafe(False)
+    # A product counts at the first unit at which it is reached.
+    products = (
+        _reached_units(reports, _listings(product_records, shortage_records), "company_name")
         .groupBy("company_name")
         .agg(
-            F.count_if(F.isnull("main_is_current")).alias("further"),
-            F.count_if(current & ~F.col("main_is_current").eqNullSafe(True)).alias("further_current"),
+            F.sum(F.when(F.col("earlier_codes") == 0, F.col("products"))).alias("products"),
+            F.sum(F.when(current & ~earlier_current, F.col("products"))).alias("current_products"),
         )
     )
-    totals = reports.groupBy("company_name").agg(
+    packages = reports.groupBy("company_name").agg(
         F.count("package_ndc").alias("affected_packages"),
-        F.sum("products").alias("products"),
         F.count_if(current & F.isnotnull("package_ndc")).alias("current_affected_packages"),
-        F.sum(F.when(current, F.col("products"))).alias("current_products"),
     )
-    return totals.join(further, "company_name", "left").select(
+    return packages.join(products, "company_name", "left").select(
         "company_name",
         "affected_packages",
-        (F.zeroifnull("products") + F.zeroifnull("further")).alias("affected_products"),
+        F.zeroifnull("products").alias("affected_products"),
         "current_affected_packages",
-        (F.zeroifnull("current_products") + F.zeroifnull("further_current")).alias("current_affected_products"),
+        F.zeroifnull("current_products").alias("current_affected_products"),
     )
 
 
 def _listings(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
-    """The distinct pairs of product and package code, with the product's ``main_code``, if it has one.
+    """The distinct pairs of product and package code, each with the ``unit`` through which notices reach it.
 
-    That is the most widely shared of its crowded codes. Raw data can list one code, such as a placeholder,
-    under countless products, and joining notices to all of them would multiply the two.
+    Raw data can list some codes, such as placeholders, under countless products, and joining notices to all of
+    them would multiply the two. So one unit stands for all products that have a ``main_code`` after the same
+    ``earlier``, more crowded ones. The rest of a ``product`` is a unit of its own, which follows all its main codes.
     """
-    listed = _listed_codes(product_records).dropna()
+    listed, nothing = _listed_codes(product_records).dropna(), F.lit(None).cast("string")
     in_catalog, in_notices = (
         side.groupBy("package_ndc").count().where(F.col("count") > CROWDED_ROWS) for side in (listed, shortage_records)
     )
     crowded = in_catalog.join(in_notices, "package_ndc", "left_semi")
     if crowded.isEmpty():
-        return listed.distinct().withColumns({"main_code": F.lit(None).cast("string"), "is_main": F.lit(False)})
-    pairs = materialize(listed.distinct())
-    main_codes = materialize(
-        salted_lookup(pairs, crowded, "package_ndc", "inner", row_id="product_ndc")
-        .groupBy("product_ndc")
-        .agg(F.max(F.struct("count", "package_ndc"))["package_ndc"].alias("main_code"))
+        listings = listed.distinct().withColumn("main_codes", F.lit(None).cast("array<string>"))
+    else:
+        pairs = materialize(listed.distinct())
+        rank = F.row_number().over(Window.partitionBy("product_ndc").orderBy(F.desc("count"), "package_ndc"))
+        main_codes = materialize(
+            salted_lookup(pairs, crowded, "package_ndc", "inner", row_id="product_ndc")
+            .withColumn("rank", rank)
+            .where(F.col("rank") <= MAIN_CODES)
+            .groupBy("product_ndc")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "package_ndc")))["package_ndc"].alias("main_codes"))
+        )
+        listings = salted_lookup(pairs, main_codes, "product_ndc", row_id="package_ndc")
+    place = F.array_position("main_codes", F.col("package_ndc")).cast("int")
+    unit = F.struct(
+        F.when(place > 0, F.col("package_ndc")).alias("main_code"),
+        F.when(place > 0, nothing).otherwise(F.col("product_ndc")).alias("product"),
+        F.when(place > 0, F.slice("main_codes", 1, place - 1)).otherwise(F.col("main_codes")).alias("earlier"),
+    )
+    return listings.select("product_ndc", "package_ndc", unit.alias("unit"))
+
+
+def _reached_units(reports: DataFrame, listings: DataFrame, by: str) -> DataFrame:
+    """Each unit that a value of ``by`` reports on, with its number of ``products``.
+
+    ``codes`` counts the unit's codes that are reported, and ``mark`` is the smallest mark of those reports.
+    ``earlier_codes`` and ``earlier_mark`` are the same for the main codes before it.
+    """
+    units = listings.groupBy("package_ndc", "unit").agg(F.count("*").alias("products"))
+    reached = (
+        lookup(reports, units, "package_ndc", "inner")
+        .groupBy(by, "unit", "products")
+        .agg(F.count("*").alias("codes"), F.min("mark").alias("mark"))
+    )
+    earlier = reports.select(by, "package_ndc", F.struct("mark").alias("report"))
+    return (
+        lookup(reached.withColumn("package_ndc", F.explode_outer("unit.earlier")), earlier, [by, "package_ndc"])
+        .groupBy(*reached.columns)
+        .agg(F.count("report").alias("earlier_codes"), F.min("report.mark").alias("earlier_mark"))
     )
-    listings = salted_lookup(pairs, main_codes, "product_ndc", row_id="package_ndc")
-    return listings.withColumn("is_main", F.equal_null("package_ndc", "main_code"))
 
 
 def _listed_codes(product_records: DataFrame) -> DataFrame:
@@ -229,9 +244,10 @@ def _listed_codes(product_records: DataFrame) -> DataFrame:
     return records.select("product_ndc", F.explode("packaging.package_ndc").alias("package_ndc"))
 
 
-def _with_listings(shortage_records: DataFrame, listings: DataFrame) -> DataFrame:
+def _with_listings(shortage_records: DataFrame, listings: DataFrame, many_to_many: bool = False) -> DataFrame:
     notices = flat_notices(shortage_records, "record_no")
-    return salted_lookup(notices, listings, "package_ndc", row_id="record_no").drop("record_no")
+    joined = salted_lookup(notices, listings, "package_ndc", row_id="record_no", many_to_many=many_to_many)
+    return joined.drop("record_no")
 
 
 def _weighted_notices(product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:

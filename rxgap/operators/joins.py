@@ -52,6 +52,7 @@ def salted_lookup(
     match_nulls: bool = False,
     *,
     row_id: str,
+    many_to_many: bool = False,
 ) -> DataFrame:
     """``lookup`` for unaggregated ``rows`` that are cheap to scan twice.
 
@@ -60,12 +61,15 @@ def salted_lookup(
     would crowd a partition are found in a sample, and each is dealt out by ``row_id`` into as many shares as
     its own rows call for, with a copy of its ``table`` rows for each share.
 
+    If ``table`` can have many rows for a key too, say ``many_to_many``. Both sides are then counted, and keys are
+    judged by the pairs that they make.
+
     If all that ``table`` is read from is within the session's broadcast limit, it is broadcast instead.
     """
     keys = _as_list(keys)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return lookup(rows, F.broadcast(table), keys, how, match_nulls)
-    shares = _shares_of_hot_keys(rows, keys)
+    shares = _shares_of_hot_keys(_pair_counts(rows, table, keys) if many_to_many else _sampled_counts(rows, keys))
     if not shares:
         return lookup(rows, table, keys, how, match_nulls)
     dealt = _with_shares(rows, keys, shares).withColumn(_SALT, F.pmod(F.hash(row_id), _SHARES))
@@ -73,26 +77,44 @@ def salted_lookup(
     return lookup(dealt.drop(_SHARES), copies.drop(_SHARES), [*keys, _SALT], how, match_nulls).drop(_SALT)
 
 
+def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that agree with a row of ``keys`` in all its columns, where null equals null.
+
+    Stored ``keys`` within the broadcast limit are broadcast, so that the table is filtered and not shuffled.
+    """
+    return lookup(table, F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi", match_nulls=True)
+
+
 def _as_list(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """By the size of the sources, since Spark's own estimate for a join is the product of its sides."""
+def fits_broadcast(table: DataFrame) -> bool:
+    """Judged by the size of its sources, since Spark's own estimate for a join is the product of its sides."""
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _shares_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(F.xxhash64(*keys).alias("key"), F.lit(1).alias("load")).sample(SAMPLE_FRACTION, seed=0)
+
+
+def _pair_counts(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    own, partners = (side.groupBy(F.xxhash64(*keys).alias("key")).count() for side in (rows, table))
+    pairs = F.col("count").cast("double") * F.coalesce("partners", F.lit(1))
+    return own.join(partners.toDF("key", "partners"), "key", "left").select("key", pairs.alias("load"))
+
+
+def _shares_of_hot_keys(loads: DataFrame) -> dict[int, int]:
     """By key hash, how many shares each key needs that needs several. Fewer keys than shares can be so large."""
-    all_shares = SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(all_shares + 1))
-    # The rollup's own row gives the size of the sample.
-    share_size = largest.pop(None, 0) / all_shares
-    hot = {key: seen for key, seen in largest.items() if seen > share_size and seen >= MIN_SIGHTINGS}
-    return {key: math.ceil(seen / share_size) for key, seen in hot.items()}
+    all_shares = SHARES_PER_PARTITION * shuffle_partitions(loads.sparkSession)
+    totals = loads.rollup("key").agg(F.sum("load").alias("total"))
+    largest = dict(totals.orderBy(F.desc("total")).take(all_shares + 1))
+    # The rollup's own row gives the whole load.
+    share_size = (largest.pop(None, 0) or 0) / all_shares
+    hot = {key: load for key, load in largest.items() if load > share_size and load >= MIN_SIGHTINGS}
+    return {key: math.ceil(load / share_size) for key, load in hot.items()}
 
 
 def _with_shares(df: DataFrame, keys: Sequence[str], shares: Mapping[int, int]) -> DataFrame:

@@ -95,7 +95,7 @@ def export_details(warehouse: Warehouse, enriched: DataFrame, as_of: date | None
 
 def export_exploration(warehouse: Warehouse, product_records: DataFrame, shortage_records: DataFrame) -> DataFrame:
     """Save the flattened, uncleaned export as five CSV tables, and return the exploration table."""
-    table = exploration.exploration_table(product_records, shortage_records)
+    table = materialize(exploration.exploration_table(product_records, shortage_records))
     flat = {
         "exploration_products": exploration.flat_products(product_records),
         "exploration_packaging": exploration.flat_packaging(product_records),

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxgap.analytics import analyses, views
 from rxgap.plans import publish, reports
-from rxgap.queries.common import AS_OF, enriched_warehouse, notices_with_packages, notices_with_products
+from rxgap.queries.common import (
+    AS_OF,
+    enriched_warehouse,
+    notices_with_packages,
+    notices_with_products,
+    tallies_with_packages,
+)
 from rxgap.sources.tables import read_table
 
 # An example of SQL over the published views: companies most of whose affected packages are still short.
@@ -24,22 +30,22 @@ def current_package_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_package_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products for which one company reports shortages in more than one package."""
-    return views.multi_package_shortages(notices_with_packages(spark, data_dir))
+    return views.multi_package_shortages(tallies_with_packages(spark, data_dir, "company_name", "shortage_generic_name"))
 
 
 def manufacturer_risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's affected packages and products in any status, and its packages now in shortage."""
-    return views.manufacturer_risk_analysis(notices_with_packages(spark, data_dir))
+    return views.manufacturer_risk_analysis(tallies_with_packages(spark, data_dir, "company_name", "status"))
 
 
 def current_manufacturer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's packages and products in current shortage."""
-    return views.current_manufacturer_risk(notices_with_packages(spark, data_dir))
+    return views.current_manufacturer_risk(tallies_with_packages(spark, data_dir, "company_name", "status"))
 
 
 def top_manufacturers(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     """The companies with the most packages in current shortage."""
-    return analyses.top_manufacturers(notices_with_packages(spark, data_dir), n)
+    return analyses.top_manufacturers(tallies_with_packages(spark, data_dir, "company_name", "status"), n)
 
 
 def brand_vs_generic(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -49,7 +55,7 @@ def brand_vs_generic(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
 
 def top_multi_package(spark: SparkSession, data_dir: str, *, n: int = 15) -> DataFrame:
     """The products whose shortages touch the most packages."""
-    return analyses.top_multi_package(notices_with_packages(spark, data_dir), n)
+    return analyses.top_multi_package(tallies_with_packages(spark, data_dir, "company_name", "shortage_generic_name"), n)
 
 
 def product_type_duration(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -69,7 +75,7 @@ def route_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many notices find their product in the catalog."""
-    return analyses.match_rate(notices_with_packages(spark, data_dir))
+    return analyses.match_rate(tallies_with_packages(spark, data_dir), weight="notices")
 
 
 def marketing_category_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +91,8 @@ def longest_current_shortages(spark: SparkSession, data_dir: str, *, as_of: date
 def portfolio_risk(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
     """Companies' products in current shortage against the whole portfolio of the labelers behind them."""
     products = read_table(spark, data_dir, "products")
-    return analyses.portfolio_risk(notices_with_products(spark, data_dir), products, n=n)
+    reports = tallies_with_packages(spark, data_dir, "company_name", "status", products=products)
+    return analyses.portfolio_risk(reports, products, n=n)
 
 
 def analysis_report(

@@ -8,7 +8,7 @@ from rxgap.plans.publish import adopt_tables, publish_enriched
 from rxgap.sources.scratch import new_folder
 from rxgap.sources.tables import read_table, read_tables
 from rxgap.sources.warehouse import Warehouse
-from rxgap.transforms.enrich import join_catalog, notice_details
+from rxgap.transforms.enrich import join_catalog, join_catalog_tallied, notice_details
 
 # The day up to which the queries count ages unless told otherwise. It is fixed so that results repeat.
 AS_OF = date(2026, 2, 8)
@@ -31,6 +31,12 @@ def notices_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_catalog(*read_tables(spark, data_dir, *ENRICHMENT_INPUTS))
 
 
+def tallies_with_packages(spark: SparkSession, data_dir: str, *columns: str, products: DataFrame | None = None) -> DataFrame:
+    """The loaded notices, counted by package and ``columns``, with their packages and any ``products``."""
+    shortages, packages = read_tables(spark, data_dir, "shortages", "packages")
+    return join_catalog_tallied(shortages, columns, packages, products)
+
+
 def raw_records(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The uncleaned product records and shortage records of the new export."""
     return read_tables(spark, data_dir, "product_records", "shortage_records")

@@ -4,11 +4,13 @@ Both joins are to primary keys, so there is exactly one row per notice. A notice
 has a ``product_ndc``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxgap.functions.dates import parse_date
-from rxgap.operators.joins import salted_lookup
+from rxgap.operators.joins import fits_broadcast, lookup, salted_lookup
 from rxgap.operators.numbering import number_among, number_and_join
 from rxgap.schemas import PACKAGES, PRODUCTS
 from rxgap.sources.scratch import materialize
@@ -65,6 +67,20 @@ def join_catalog(shortages: DataFrame, packages: DataFrame, products: DataFrame
     return salted_lookup(notice_details(shortages), catalog, "package_ndc", row_id="shortage_id")
 
 
+def join_catalog_tallied(
+    shortages: DataFrame, columns: Sequence[str], packages: DataFrame, products: DataFrame | None = None
+) -> DataFrame:
+    """``join_catalog`` for an analysis that needs only some ``columns`` of a notice. A row stands for many ``notices``.
+
+    Notices that agree in those columns are counted before they are shuffled, which also leaves little of a hot key.
+    A catalog that can be broadcast needs no shuffle, and then each notice stays a row.
+    """
+    catalog, notices = catalog_details(packages, products), notice_details(shortages).select("package_ndc", *columns)
+    if fits_broadcast(catalog):
+        return lookup(notices.withColumn("notices", F.lit(1)), F.broadcast(catalog), "package_ndc")
+    return lookup(notices.groupBy(*notices.columns).agg(F.count("*").alias("notices")), catalog, "package_ndc")
+
+
 def enrich_shortages(shortages: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
     """The enriched table, in order of its ids. One shuffle of the notices serves both ids and join."""
     catalog = catalog_details(packages, products)
@@ -72,5 +88,5 @@ def enrich_shortages(shortages: DataFrame, packages: DataFrame, products: DataFr
 
 
 def with_enriched_ids(picked: DataFrame, shortages: DataFrame) -> DataFrame:
-    """Swap the stored ids of a few rows of ``join_catalog`` for their ids in the enriched table."""
+    """Swap the stored ids of some rows of ``join_catalog`` for their ids in the enriched table."""
     return number_among(materialize(picked), shortages, ENRICHED_ORDER, "shortage_id")

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rxgap.analytics.exploration import manufacturer_exposure, multi_package_products
+from rxgap.analytics.exploration import manufacturer_exposure, multi_package_products, package_shortage_view
 from rxgap.operators.joins import lookup, salted_lookup
 from rxgap.operators.ordered_groups import OrderedGroups
 from rxgap.queries import analyses, dashboards, exploration, loading, supply
@@ -55,10 +55,33 @@ def test_salting_spreads_hot_rows_that_compress_to_nothing(hot_rows):
     assert len(tasks) == 30_000 and tasks.value_counts().max() < 30_000 / 10
 
 
+def test_a_key_is_hot_by_the_number_of_partitions_and_salted_by_its_own_size(at_scale):
+    many = at_scale.range(200_000).withColumn("key", F.when(F.col("id") % 125 == 0, -1).otherwise(F.col("id")))
+    with session_settings(at_scale, {"spark.sql.shuffle.partitions": "2000"}):
+        joined = salted_lookup(many, at_scale.range(-1, 0).toDF("key"), "key", "inner", row_id="id")
+    # The key's 0.8% of the rows would fill 16 partitions, at four shares each.
+    assert 55 <= int(re.search(r"values: \[(\d+)\]", planned(joined))[1]) <= 75
+    assert joined.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts().max() < 1600 / 5
+
+
+def test_a_code_with_few_rows_but_many_pairs_is_spread(at_scale):
+    code = F.when(F.col("id") < 200, "N/A").otherwise(F.hex("id")).alias("package_ndc")
+    names = dict.fromkeys(["record_no", "product_ndc", "generic_name", "company_name", "status"], F.hex("id"))
+    records = at_scale.range(20_000).withColumns({**names, "package_ndc": code, "packaging": F.array(F.struct(code))})
+    tasks = package_shortage_view(records, records).select(F.spark_partition_id().alias("task")).toPandas().task
+    assert len(tasks) == 200 * 200 + 19_800 and tasks.value_counts().max() < 200 * 200 / 5
+
+
+@pytest.mark.parametrize("query", [analyses.match_rate, analyses.top_manufacturers, analyses.top_multi_package])
+def test_notices_are_counted_before_they_are_shuffled_into_the_join(at_scale, tiny_dir, query):
+    first_stage = planned(query(at_scale, tiny_dir)).partition("FileScan")[0].rpartition("Exchange")[2]
+    assert "HashAggregate" in first_stage
+
+
 def test_a_table_is_broadcast_only_within_the_limit(spark, tiny_dir):
     assert "SortMergeJoin" not in planned(analyses.brand_vs_generic(spark, tiny_dir))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100b"}):
-        assert "Broadcast" not in planned(analyses.brand_vs_generic(spark, tiny_dir))
+        assert planned(analyses.brand_vs_generic(spark, tiny_dir)).count("SortMergeJoin") == 2
 
 
 def test_a_hot_group_is_spread_over_many_window_tasks(hot_rows):
@@ -67,15 +90,17 @@ def test_a_hot_group_is_spread_over_many_window_tasks(hot_rows):
     assert scanned.toPandas().task.value_counts().max() < 30_000 / 10
 
 
-def test_a_code_that_is_hot_in_catalog_and_notices_alike_is_never_paired(spark):
+@pytest.mark.parametrize("hot_codes", [["N/A"], ["N/A", "none", "?"]])
+def test_codes_that_are_hot_in_catalog_and_notices_alike_are_never_paired(spark, hot_codes):
     size, number = 100_000, F.col("id").cast("string")
-    packaging = F.array(*(F.struct(code.alias("package_ndc")) for code in (F.lit("N/A"), number)))
+    packaging = F.array(*(F.struct(code.alias("package_ndc")) for code in (*map(F.lit, hot_codes), number)))
     products = spark.range(size).select(number.alias("product_ndc"), packaging.alias("packaging"))
     notices = spark.range(size).withColumns(
         {"record_no": F.col("id"), "company_name": number, "generic_name": number, "status": F.lit("Resolved")}
     )
     own_code = notices.where("id = 7").withColumns({"package_ndc": number, "status": F.lit("Current")})
-    notices = notices.withColumn("package_ndc", F.lit("N/A")).unionByName(own_code)
+    hot_code = F.get(F.lit(hot_codes), (F.col("id") % len(hot_codes)).cast("int"))
+    notices = notices.withColumn("package_ndc", hot_code).unionByName(own_code)
 
     assert rows(multi_package_products(products, notices)) == [("7", "7", 2, "7")]
     exposures = manufacturer_exposure(products, notices).drop("company_name").distinct()
@@ -108,10 +133,9 @@ def test_only_the_needed_nested_fields_are_read(spark, tiny_dir):
     assert "struct<product_ndc:string,packaging:array<struct<package_ndc:string>>>" in scans
 
 
-def test_each_record_is_parsed_once(spark, tiny_dir):
-    with session_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
-        plan = planned(archives.read_archives(read_table(spark, tiny_dir, "export_files")))
-    assert plan.count("from_json(StructField(product_ndc") == 1
+def test_records_are_read_in_one_step_and_never_shuffled(spark, tiny_dir):
+    plan = planned(archives.read_archives(read_table(spark, tiny_dir, "export_files")))
+    assert plan.count("MapInArrow") == 1 and "Exchange" not in plan.partition("MapInArrow")[0]
 
 
 @pytest.mark.parametrize(
