@@ -27,6 +27,10 @@ class Folder:
         """The full locations of the entries that match a glob pattern."""
         return [entry.getPath().toString() for entry in self._file_system.globStatus(self._entry(pattern)) or []]
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path(self.location)).getLength()
+
     def make_folder(self, name: str) -> None:
         """Make a subfolder, unless it exists."""
         self._file_system.mkdirs(self._entry(name))

@@ -13,25 +13,28 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import count
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxgap.operators.joins import lookup
+from rxgap.operators.joins import lookup, matching
 from rxgap.operators.reshape import require_schema, small_frame
 from rxgap.session import run_concurrently
 from rxgap.sources.csv_files import read_written_csv, write_csv
 from rxgap.sources.files import Folder
 
-# After this many upserts a table is written out afresh, which keeps reading it cheap.
-MAX_UPSERT_FOLDERS = 16
+# A table's latest folders are merged once there are so many that together outweigh the first of them.
+FOLDERS_PER_MERGE = 8
 
 # Columns that only the folders written by an upsert have: its number, and whether a row marks a removal.
 _CHANGE = "_change"
 _REMOVED = "_removed"
 
+_DISCARDED = "_discarded"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -64,25 +67,33 @@ class Snapshot:
         self.attachments: dict[str, str] = manifest.get("attachments", {})
         self.stream_batches: dict[str, int] = manifest.get("stream_batches", {})
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table. A CSV table comes back as the texts that its files hold."""
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of a table. A CSV table comes back as the texts that its files hold.
+
+        Give stored ``keys``, with some columns of the table's key, to get only their rows without shuffling the rest.
+        """
         if name not in self.tables:
             raise LookupError(f"no table named {name!r} is published")
         table = self.tables[name]
         if not table.folders:
             return small_frame(self.spark, [], table.schema)
-        if table.format == "csv":
-            return read_written_csv(self.spark, table.folders, table.schema.names)
         if table.key:
-            return self._read_upserted(table)
-        return self.spark.read.schema(table.schema).parquet(*table.folders)
+            return self._newest_changes(table, 0, keys).where(F.isnull(_REMOVED)).select(*table.schema.names)
+        if table.format == "csv":
+            rows = read_written_csv(self.spark, table.folders, table.schema.names)
+        else:
+            rows = self.spark.read.schema(table.schema).parquet(*table.folders)
+        return rows if keys is None else matching(rows, keys)
 
-    def _read_upserted(self, table: StoredTable) -> DataFrame:
+    def _newest_changes(self, table: StoredTable, start: int, keys: DataFrame | None = None) -> DataFrame:
+        """The rows and removals in the folders from ``start`` that no later folder overrides."""
         reader = self.spark.read.schema(table.schema.add(_CHANGE, "integer").add(_REMOVED, "boolean"))
-        newest = reader.parquet(*table.folders[1:]).groupBy(*table.key).agg(F.max(_CHANGE).alias("_newest"))
-        rows = reader.parquet(*table.folders).where(F.isnull(_REMOVED))
+        rows, later = (reader.parquet(*table.folders[first:]) for first in (start, start + 1))
+        if keys is not None:
+            rows, later = matching(rows, keys), matching(later, keys)
+        newest = later.groupBy(*table.key).agg(F.max(_CHANGE).alias("_newest"))
         rows = lookup(rows, newest, table.key, match_nulls=True)
-        return rows.where(F.col(_CHANGE).eqNullSafe(F.col("_newest"))).select(*table.schema.names)
+        return rows.where(F.isnull("_newest") | (F.col(_CHANGE) == F.col("_newest"))).drop("_newest")
 
 
 class Release(Snapshot):
@@ -91,12 +102,13 @@ class Release(Snapshot):
     def __init__(self, spark: SparkSession, root: Folder, number: int, manifest: Mapping, run_id: str | None):
         super().__init__(spark, number, manifest)
         self._root = root
-        self._drafts = run_id and f"_drafts/{number}-{quote(run_id, safe='')}"
+        attempts = (f"_drafts/{number}-{quote(run_id, safe='')}/{attempt}" for attempt in count())
+        self._drafts = run_id and next(folder for folder in attempts if not root.exists(f"{folder}/{_DISCARDED}"))
 
-    def ensure(self, name: str, schema: StructType) -> DataFrame:
-        """The rows of a table, which is created empty if it does not exist yet."""
+    def ensure(self, name: str, schema: StructType, keys: DataFrame | None = None) -> DataFrame:
+        """``read`` a table, which is created empty if it does not exist yet."""
         self.tables.setdefault(name, StoredTable(schema.jsonValue(), []))
-        return self.read(name)
+        return self.read(name, keys)
 
     def replace(
         self, name: str, df: DataFrame, schema: StructType | None = None, format: str = "parquet"
@@ -133,6 +145,11 @@ class Release(Snapshot):
         self.tables[name] = StoredTable(**json.loads(self._root.read_text(self._draft(name))))
         return True
 
+    def discard_drafts(self) -> None:
+        """Keep later attempts at this run from resuming any table written so far."""
+        if self._drafts:
+            self._root.write_text(f"{self._drafts}/{_DISCARDED}", "")
+
     def adopt(self, name: str, path: str) -> None:
         """Publish Parquet files that lie elsewhere as a table, without copying or changing them."""
         self.tables[name] = StoredTable(self.spark.read.parquet(path).schema.jsonValue(), [path])
@@ -161,8 +178,6 @@ class Release(Snapshot):
             removals = remove.select(*key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._extend(name, changes.withColumn(_CHANGE, F.lit(len(table.folders))), list(key))
-        if len(table.folders) >= MAX_UPSERT_FOLDERS:
-            self.compact(name)
 
     def compact(self, name: str) -> None:
         """Write a table that has grown by appends or upserts into a single new folder."""
@@ -193,8 +208,29 @@ class Release(Snapshot):
         self.tables[name] = replace(
             table, folders=[*table.folders, folder], rows_written=table.rows_written + rows, key=key
         )
+        self._merge_latest(name)
         return folder
 
+    def _merge_latest(self, name: str) -> None:
+        """A folder is only written again once as much has come after it.
+
+        So the number of folders, and how often any row is written, grow with the logarithm of the table's size.
+        """
+        table = self.tables[name]
+        if len(table.folders) < FOLDERS_PER_MERGE:
+            return
+        sizes = [Folder(self.spark, folder).size() for folder in table.folders]
+        starts = range(len(sizes) - FOLDERS_PER_MERGE + 1)
+        start = next((start for start in starts if sizes[start] <= sum(sizes[start + 1 :])), None)
+        if start == 0:
+            self.compact(name)
+        elif start:
+            latest = self.spark.read.schema(table.schema).parquet(*table.folders[start:])
+            merged = self._newest_changes(table, start).withColumn(_CHANGE, F.lit(start)) if table.key else latest
+            folder, rows = self._write(name, merged.hint("rebalance"), table.format)
+            rows_written = table.rows_written - latest.count() + rows
+            self.tables[name] = replace(table, folders=[*table.folders[:start], folder], rows_written=rows_written)
+
     def _write(self, name: str, df: DataFrame, format: str) -> tuple[str, int]:
         folder = self.new_folder(name)
         observation = Observation()

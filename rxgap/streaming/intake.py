@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxgap.functions.dates import parse_date
-from rxgap.operators.joins import lookup
 from rxgap.schemas import NOTICE, SHORTAGE_DATASET
 from rxgap.sources import archives
 from rxgap.sources.scratch import materialize
 from rxgap.sources.warehouse import Release
-from rxgap.streaming.job import StreamJob
+from rxgap.streaming.job import StreamJob, with_packages
 from rxgap.transforms.enrich import catalog_details
 from rxgap.transforms.normalize import clean_notices
 
@@ -20,16 +19,9 @@ REJECTED_ARCHIVES = "rejected_archives"
 ENRICHED_UPDATES = "enriched_updates"
 
 
-def first_deliveries(updates: DataFrame, max_disorder: str | None = None) -> DataFrame:
-    """Each update once. By default every id is remembered, which is right for any order of arrival.
-
-    If the stream follows ``pulled_at`` to within an interval like ``"2 days"``, give that as
-    ``max_disorder`` to bound the state. A repeat carries the time of its first delivery, so whatever falls
-    behind the watermark is then a repeat, however long after its publication an update is pulled.
-    """
-    if max_disorder is None:
-        return updates.dropDuplicates(["update_id"])
-    return updates.withWatermark("pulled_at", max_disorder).dropDuplicates(["update_id", "pulled_at"])
+def first_deliveries(updates: DataFrame) -> DataFrame:
+    """Each update once. Every id stays in the state store, since a watermark would lose an update that comes late."""
+    return updates.dropDuplicates(["update_id"])
 
 
 def ingest_exports() -> StreamJob:
@@ -49,7 +41,7 @@ def ingest_exports() -> StreamJob:
     return StreamJob("ingest_exports", prepare, apply)
 
 
-def enrich_updates(packages: DataFrame, products: DataFrame, max_disorder: str | None = None) -> StreamJob:
+def enrich_updates(packages: DataFrame, products: DataFrame) -> StreamJob:
     """Append each update once, with the details that its package and product have when the job is made."""
     details = ["product_ndc", "package_description", "manufacturer", "brand_name", "product_type"]
     catalog = materialize(catalog_details(packages, products).select("package_ndc", *details))
@@ -57,6 +49,6 @@ def enrich_updates(packages: DataFrame, products: DataFrame, max_disorder: str |
     def apply(updates: DataFrame, release: Release) -> None:
         dated = updates.withColumn("update_date_dt", parse_date("update_date"))
         own = dated.select("update_id", "published_at", "package_ndc", "company_name", "status", "update_date_dt")
-        release.append(ENRICHED_UPDATES, lookup(own, catalog, "package_ndc"))
+        release.append(ENRICHED_UPDATES, with_packages(materialize(own), catalog, "update_id"))
 
-    return StreamJob("enrich_updates", partial(first_deliveries, max_disorder=max_disorder), apply)
+    return StreamJob("enrich_updates", first_deliveries, apply)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rxgap.operators.joins import matching, salted_lookup
 from rxgap.session import session_settings
-from rxgap.sources.scratch import scratch_scope
+from rxgap.sources.scratch import materialize, scratch_scope
 from rxgap.sources.warehouse import Release, Warehouse
 
 # State that grows with the data is kept on disk and checkpointed as changes, unless the session says otherwise.
@@ -20,13 +21,28 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# However long a job was stopped, no batch takes more files than this.
+MAX_BATCH_FILES = 1000
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+
+def read_inbox(
+    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = MAX_BATCH_FILES
+) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with at most ``max_files`` in a batch."""
     reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 
+def touched_keys(batch: DataFrame, *columns: str) -> DataFrame:
+    """A stored batch's distinct values of some columns, stored too so that their true size decides how they join."""
+    return materialize(batch.select(*columns).distinct())
+
+
+def with_packages(batch: DataFrame, catalog: DataFrame, row_id: str) -> DataFrame:
+    """A stored batch with the columns of its packages. Only the catalog rows that it names enter the join."""
+    return salted_lookup(batch, matching(catalog, touched_keys(batch, "package_ndc")), "package_ndc", row_id=row_id)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming job: ``prepare`` transforms the stream, and ``apply`` writes one batch of its output.

@@ -10,14 +10,13 @@ from rxgap.functions.classify import is_current
 from rxgap.functions.columns import any_of
 from rxgap.functions.dates import add_hours, utc_day
 from rxgap.functions.ratios import safe_percent
-from rxgap.functions.text import is_blank
+from rxgap.functions.text import fold, is_blank
 from rxgap.operators.grouping import group_by_text
-from rxgap.operators.joins import lookup
 from rxgap.schemas import NOTICE_KEY
 from rxgap.sources.scratch import materialize
 from rxgap.sources.warehouse import Release
 from rxgap.streaming.intake import first_deliveries
-from rxgap.streaming.job import StreamJob
+from rxgap.streaming.job import StreamJob, touched_keys, with_packages
 from rxgap.transforms.enrich import is_matched
 from rxgap.transforms.history import REVISION_ORDER, is_placeable
 
@@ -32,11 +31,11 @@ LATE_HOURS = 24
 _RISK_COUNTS = ("current_affected_packages", "current_affected_products")
 
 
-def daily_quality(packages: DataFrame, max_disorder: str | None = None) -> StreamJob:
+def daily_quality(packages: DataFrame) -> StreamJob:
     """Keep match coverage, missing fields and lateness per UTC day of publication."""
 
     def apply(updates: DataFrame, release: Release) -> None:
-        per_package = (
+        per_package = materialize(
             updates.where(F.isnotnull("published_at"))
             .groupBy(utc_day("published_at").alias("day"), "package_ndc")
             .agg(
@@ -45,7 +44,7 @@ def daily_quality(packages: DataFrame, max_disorder: str | None = None) -> Strea
                 F.count_if(F.col("pulled_at") > add_hours("published_at", LATE_HOURS)).alias("late"),
             )
         )
-        added = lookup(per_package, packages, "package_ndc").withColumn(
+        added = with_packages(per_package, packages, "day").withColumn(
             "matched", F.when(is_matched(), F.col("updates")).otherwise(0)
         )
         if DAILY_QUALITY in release.tables:
@@ -54,7 +53,7 @@ def daily_quality(packages: DataFrame, max_disorder: str | None = None) -> Strea
         days = added.groupBy("day").agg(*counts).withColumn("join_success_pct", safe_percent("matched", "updates"))
         release.replace(DAILY_QUALITY, days)
 
-    return StreamJob("daily_quality", partial(first_deliveries, max_disorder=max_disorder), apply)
+    return StreamJob("daily_quality", first_deliveries, apply)
 
 
 def manufacturer_risk(packages: DataFrame) -> StreamJob:
@@ -71,7 +70,7 @@ def manufacturer_risk(packages: DataFrame) -> StreamJob:
 
     def apply(changed: DataFrame, release: Release) -> None:
         states = materialize(
-            lookup(changed, packages, "package_ndc").select(
+            with_packages(materialize(changed), packages, "initial_posting_date").select(
                 *NOTICE_KEY,
                 "product_ndc",
                 # An unmatched package stands in for its unknown product.
@@ -80,24 +79,28 @@ def manufacturer_risk(packages: DataFrame) -> StreamJob:
             )
         )
         now_open, closed = states.where(F.isnotnull("company_name")), states.where(F.isnull("company_name"))
-        stored = release.ensure(OPEN_NOTICES, states.schema)
-        before = materialize(lookup(stored, states.select("family").distinct(), "family", "left_semi"))
+        before = materialize(release.ensure(OPEN_NOTICES, states.schema, touched_keys(states, "family")))
         after = before.join(states, list(NOTICE_KEY), "left_anti").unionByName(now_open)
         release.together(
             partial(_book, release, _exposure(after, 1).unionByName(_exposure(before, -1))),
-            partial(release.upsert, OPEN_NOTICES, now_open, NOTICE_KEY, remove=closed),
+            partial(release.upsert, OPEN_NOTICES, now_open, ["family", *NOTICE_KEY], remove=closed),
         )
 
     return StreamJob("manufacturer_risk", prepare, apply, "update")
 
 
 def _book(release: Release, differences: DataFrame) -> None:
-    """Add a batch's differences to the totals per spelling, and sum those up per company."""
+    """Add a batch's differences to the totals per spelling, and sum those up for the companies that it touches."""
     totals = [F.sum(name).alias(name) for name in _RISK_COUNTS]
-    booked = release.ensure(RISK_BY_SPELLING, differences.schema.toNullable())
-    spellings = booked.unionByName(differences).groupBy("company_name").agg(*totals)
-    spellings = release.replace(RISK_BY_SPELLING, spellings.where(F.col("current_affected_packages") > 0))
-    release.replace(LIVE_MANUFACTURER_RISK, group_by_text(spellings, ["company_name"], *totals))
+    differences = materialize(differences.withColumn("company", fold("company_name")))
+    booked = materialize(release.ensure(RISK_BY_SPELLING, differences.schema, touched_keys(differences, "company")))
+    spellings = booked.unionByName(differences).groupBy("company", "company_name").agg(*totals)
+    spellings = spellings.where(F.col("current_affected_packages") > 0)
+    companies = group_by_text(spellings, ["company_name"], *totals)
+    release.together(
+        partial(release.upsert, RISK_BY_SPELLING, spellings, ["company"], remove=booked),
+        partial(release.upsert, LIVE_MANUFACTURER_RISK, companies, ["company_name"], remove=booked),
+    )
 
 
 def _exposure(open_notices: DataFrame, sign: int) -> DataFrame:

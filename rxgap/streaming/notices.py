@@ -10,14 +10,13 @@ from rxgap.functions.classify import is_current
 from rxgap.functions.dates import MICROSECONDS_PER_HOUR, add_hours, reporting_day, utc_day
 from rxgap.functions.text import fold
 from rxgap.operators.grouping import keep_last
-from rxgap.operators.joins import lookup
 from rxgap.operators.ordered_groups import OrderedGroups
 from rxgap.operators.reshape import union_all
 from rxgap.schemas import NOTICE_KEY
 from rxgap.sources.scratch import materialize
 from rxgap.sources.warehouse import Release, Snapshot
 from rxgap.streaming.intake import first_deliveries
-from rxgap.streaming.job import StreamJob
+from rxgap.streaming.job import StreamJob, touched_keys
 from rxgap.transforms.history import REVISION_ORDER, is_placeable
 
 LATEST_NOTICES = "latest_notices"
@@ -34,7 +33,7 @@ OVERDUE_HOURS = 720
 _RECENCY = ("published_at", "pulled_at", "update_id")
 
 
-def latest_notices(max_disorder: str | None = None) -> StreamJob:
+def latest_notices() -> StreamJob:
     """Keep each notice's latest revision, and set aside the updates that name no notice or time."""
 
     def prepare(updates: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def latest_notices(max_disorder: str | None = None) -> StreamJob:
         # An unplaceable update passes through as a group of its own, so that one query feeds both tables.
         stray = F.when(~is_placeable(), F.col("update_id")).alias("stray")
         return (
-            first_deliveries(updates, max_disorder)
+            first_deliveries(updates)
             .groupBy(*NOTICE_KEY, stray)
             .agg(
                 F.max(F.struct(*REVISION_ORDER, *details)).alias("latest"),
@@ -74,7 +73,8 @@ def status_changes() -> StreamJob:
     def prepare(updates: DataFrame) -> DataFrame:
         return updates.where(is_placeable()).select(*NOTICE_KEY, *_RECENCY, "status")
 
-    def apply(updates: DataFrame, release: Release) -> None:
+    def apply(batch: DataFrame, release: Release) -> None:
+        updates = materialize(batch)
         accepted = materialize(_accepted_updates(updates, _stored_rows(release, LAST_STATUSES, updates)))
         alerts = accepted.where(~F.col("is_first") & ~fold("old_status").eqNullSafe(fold("status"))).select(
             "update_id", *NOTICE_KEY, "published_at", "old_status", F.col("status").alias("new_status")
@@ -113,7 +113,8 @@ def silence_flags(hours: int = OVERDUE_HOURS) -> StreamJob:
             *NOTICE_KEY, period, F.col("published_at").alias("first_at"), revision.alias("last")
         )
 
-    def apply(updates: DataFrame, release: Release) -> None:
+    def apply(batch: DataFrame, release: Release) -> None:
+        updates = materialize(batch)
         periods = materialize(
             _stored_rows(release, UPDATE_PERIODS, updates)
             .unionByName(updates)
@@ -145,5 +146,4 @@ def overdue_notices(snapshot: Snapshot, as_of: date | None = None) -> DataFrame:
 
 def _stored_rows(release: Release, table: str, updates: DataFrame) -> DataFrame:
     """What a state table, shaped like ``updates``, holds for the notices that they touch."""
-    stored = release.ensure(table, updates.schema.toNullable())
-    return lookup(stored, updates.select(*NOTICE_KEY).distinct(), NOTICE_KEY, "left_semi")
+    return release.ensure(table, updates.schema.toNullable(), touched_keys(updates, *NOTICE_KEY))

@@ -1,15 +1,19 @@
 """Backfilling: running a stored history through an incremental job in the order in which it arrived."""
 
-from itertools import pairwise
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxgap.operators.slices import SLICE, with_slice
+from rxgap.sources.scratch import materialize, scratch_scope
 from rxgap.sources.warehouse import Warehouse
 from rxgap.streaming.job import StreamJob, read_inbox
 
 # A backfilled job gets a state partition for each core, or for each this many rows if that is more.
 ROWS_PER_PARTITION = 5_000_000
+# A longer history makes more batches, not larger ones.
+ROWS_PER_BATCH = 100_000_000
 
 
 def deliveries(history: DataFrame, arrived_at: str, count: int) -> list[DataFrame]:
@@ -17,15 +21,10 @@ def deliveries(history: DataFrame, arrived_at: str, count: int) -> list[DataFram
     arrival = F.unix_micros(arrived_at)
     quantiles = F.percentile_approx(arrival, [part / count for part in range(1, count + 1)])
     cuts = sorted(set(history.agg(quantiles).first()[0] or []))[:-1]
-    parts = []
-    for after, until in pairwise([None, *cuts, None]):
-        part = history
-        if after is not None:
-            part = part.where(F.col(arrived_at) > F.timestamp_micros(F.lit(after)))
-        if until is not None:
-            part = part.where(F.col(arrived_at) <= F.timestamp_micros(F.lit(until)))
-        parts.append(part)
-    return parts
+    sliced = with_slice(history.withColumn("_arrival", arrival), ["_arrival"], [json.dumps({"_arrival": cut}) for cut in cuts])
+    # Stored by part, so that the history is scanned once and not once for each.
+    stored = materialize(sliced.withColumnRenamed(SLICE, "delivery").drop("_arrival"), partition_by="delivery")
+    return [stored.where(F.col("delivery") == part).drop("delivery") for part in range(len(cuts) + 1)]
 
 
 def inbox_folder(warehouse: Warehouse, job: StreamJob) -> str:
@@ -34,12 +33,15 @@ def inbox_folder(warehouse: Warehouse, job: StreamJob) -> str:
 
 
 def replay(job: StreamJob, history: DataFrame, arrived_at: str, warehouse: Warehouse, batches: int = 3) -> None:
-    """Feed a history to a new job in several deliveries. It stops after each and resumes from its checkpoint."""
+    """Feed a history to a new job in ``batches`` deliveries or more. It stops after each, and then resumes."""
     if job.name in warehouse.snapshot().stream_batches:
         raise ValueError(f"{job.name} has already run in this warehouse; a backfill needs a new one")
     inbox = inbox_folder(warehouse, job)
-    partitions = max(warehouse.spark.sparkContext.defaultParallelism, history.count() // ROWS_PER_PARTITION)
-    for delivery in deliveries(history, arrived_at, batches):
-        delivery.write.mode("append").parquet(inbox)
-        stream = read_inbox(warehouse.spark, inbox, history.schema)
-        job.start(stream, warehouse, partitions=partitions).awaitTermination()
+    rows = history.count()
+    partitions = max(warehouse.spark.sparkContext.defaultParallelism, rows // ROWS_PER_PARTITION)
+    with scratch_scope(warehouse.spark):
+        for delivery in deliveries(history, arrived_at, max(batches, rows // ROWS_PER_BATCH)):
+            delivery.write.mode("append").parquet(inbox)
+            # A delivery's files are in no order, so they must form one batch.
+            stream = read_inbox(warehouse.spark, inbox, history.schema, max_files=None)
+            job.start(stream, warehouse, partitions=partitions).awaitTermination()

@@ -1,22 +1,27 @@
 """Streaming results depend on neither batch boundaries, arrival order, repeated deliveries nor restarts."""
 
+import io
 import random
+import re
+from contextlib import redirect_stdout
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
 from rxgap.queries import streams_sql
 from rxgap.queries.common import AS_OF
 from rxgap.schemas import SHORTAGE_UPDATES
+from rxgap.session import session_settings
 from rxgap.sources.tables import read_table, read_tables
 from rxgap.streaming import intake, metrics, notices
 from rxgap.streaming.job import StreamJob, read_inbox
 from rxgap.streaming.replay import deliveries, replay
-from tests.helpers import arrow_table, assert_same_rows, records_of, rows, run_sql
+from tests.helpers import arrow_table, assert_same_rows, frame, records_of, rows, run_sql, write_tables
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -76,17 +81,48 @@ def test_shuffled_and_repeated_deliveries_give_the_same_result(spark, awkward_di
     assert_same_rows(result, run_sql(awkward_dir, statement))
 
 
-@pytest.mark.parametrize("name", ["enrich_updates", "latest_notices", "daily_quality"])
-def test_bounded_state_loses_nothing_if_updates_come_as_they_were_pulled(spark, awkward_dir, warehouse, deliver, name):
-    make_job, catalog, table, statement = ORDER_FREE_JOBS[name]
-    job = make_job(*read_tables(spark, awkward_dir, *catalog), max_disorder="1 day")
-    updates = sorted(records_of(awkward_dir, "shortage_updates"), key=lambda row: row["pulled_at"])
-    deliver(job, updates[:300])
-    query = deliver(job, updates[300:] + updates[:300:7])
-
-    assert_same_rows(warehouse.read(table), run_sql(awkward_dir, statement))
-    (remembered,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe")
-    assert remembered.numRowsTotal < len(updates) / 10
+def test_a_first_delivery_is_kept_however_late_it_comes(warehouse, deliver):
+    job = StreamJob("ids", intake.first_deliveries, keep_ids)
+    for updates in ([update(1, 900)], [update(2, 901)], [update(3, 0), update(1, 900)]):
+        deliver(job, updates)
+    assert_same_rows(warehouse.read("ids"), [(1,), (2,), (3,)])
+
+
+def note_shuffles(monkeypatch) -> list[float]:
+    """From now on, gathers the row count of each shuffle behind any table that is written."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer, *arguments, **options):
+        writer._df.collect()
+        with redirect_stdout(io.StringIO()) as plan:
+            writer._df.explain("formatted")
+        counts.extend(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan.getvalue())))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    return counts
+
+
+@pytest.mark.parametrize("name", ["enrich_updates", "silence_flags", "daily_quality", "manufacturer_risk", "alerts"])
+def test_a_small_batch_shuffles_neither_the_state_nor_the_catalog(spark, deliver, tmp_path, monkeypatch, name):
+    make_job, catalog, *_ = ORDER_FREE_JOBS.get(name, (notices.status_changes, []))
+    codes = [random.Random(number).randbytes(16).hex() for number in range(10_000)]
+    listed = [{"package_ndc": code, "product_ndc": code} for code in codes]
+    folder = write_tables(tmp_path / "catalog", packages=listed, products=listed)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.shuffle.partitions": "2"}):
+        job = make_job(*read_tables(spark, folder, *catalog))
+        deliver(job, [update(number, 0, package_ndc=code, company_name=code) for number, code in enumerate(codes)])
+        shuffled = note_shuffles(monkeypatch)
+        deliver(job, *([update(-day, day, "Resolved", package_ndc=codes[day])] for day in (1, 2)))
+    assert 0 < max(shuffled) < 10
+
+
+def test_the_folders_of_a_table_stay_few_over_fifty_batches(spark, warehouse):
+    job = StreamJob("ids", intake.first_deliveries, keep_ids)
+    for number in range(50):
+        job.commit(warehouse, frame(spark, "shortage_updates", update(number, 0)), number)
+        assert len(warehouse.snapshot().tables["ids"].folders) <= 10
+    assert_same_rows(warehouse.read("ids"), list(zip(range(50))))
 
 
 def test_alerts_depend_on_neither_batch_boundaries_nor_repeats(awkward_dir, warehouse, deliver):

@@ -81,17 +81,25 @@ def test_appending_goes_by_name_and_refuses_rows_that_do_not_fit(spark, warehous
     assert rows(warehouse.read("contacts")) == [(1, 2, "desk")]
 
 
-def test_upserts_behave_like_a_dictionary_across_rewrites(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERT_FOLDERS", 3)
-    chance, keys, expected = random.Random(5), [*"abcdefg", None], {}
+@pytest.mark.parametrize("ballast", [0, 20_000])
+def test_upserts_behave_like_a_dictionary_and_never_rewrite_a_much_larger_table(spark, warehouse, monkeypatch, ballast):
+    monkeypatch.setattr(warehouse_module, "FOLDERS_PER_MERGE", 3)
+    chance, keys, schema = random.Random(5), [*"abcdefg", None], "key string, step int"
+    expected = {key: [(key, 99)] for key in [*keys, *map(str, range(ballast))]}
+    with warehouse.release() as release:
+        release.replace("table", small_frame(spark, [row for (row,) in expected.values()], schema))
+    (first_folder,) = release.tables["table"].folders
     for step in range(8):
         written, removed = chance.sample(keys, 3), chance.sample(keys, 2)
         expected |= dict.fromkeys(removed, []) | {key: [(key, step), (key, -step)] for key in written}
         with warehouse.release() as release:
-            changes = small_frame(spark, [row for key in written for row in expected[key]], "key string, step int")
+            changes = small_frame(spark, [row for key in written for row in expected[key]], schema)
             release.upsert("table", changes, ["key"], remove=small_frame(spark, zip(removed), "key string"))
         assert_same_rows(warehouse.read("table"), [row for group in expected.values() for row in group])
-        assert len(warehouse.snapshot().tables["table"].folders) <= 3
+        assert len(release.tables["table"].folders) <= 4
+    assert (first_folder in release.tables["table"].folders) == bool(ballast)
+    chosen = release.read("table", small_frame(spark, zip(keys[4:]), "key string"))
+    assert_same_rows(chosen, [row for key in keys[4:] for row in expected[key]])
 
 
 def test_appending_after_an_upsert_keeps_both(spark, warehouse):
