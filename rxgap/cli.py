@@ -39,15 +39,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
-    """Rebuild all tables and views from zipped exports."""
-    products = archive_files(warehouse.spark, arguments.products, PRODUCT_DATASET)
-    shortages = archive_files(warehouse.spark, arguments.shortages, SHORTAGE_DATASET)
-    refresh_from_archives(warehouse, products.unionByName(shortages), arguments.run_id, strict=arguments.strict)
+    """Rebuild all tables and views from zipped exports. Both datasets must have a readable archive."""
+    refresh_from_archives(warehouse, _export_files(warehouse, arguments), arguments.run_id, strict=arguments.strict)
+
+
+def _stage_csv(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Clean zipped exports into the four staging CSV data sets, in a folder that load-csv can read."""
+    staging.stage_archives(warehouse, _export_files(warehouse, arguments), _staging_paths(arguments))
 
 
 def _load_csv(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Replace the base tables from the four staging CSV files in a folder, and enrich them."""
-    staging.load_csv_files(warehouse, {kind: f"{arguments.folder}/{kind}.csv" for kind in STAGED_KINDS})
+    staging.load_csv_files(warehouse, _staging_paths(arguments))
     publish.publish_enriched(warehouse)
 
 
@@ -95,6 +98,15 @@ def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
         _show(result)
 
 
+def _export_files(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    products = archive_files(warehouse.spark, arguments.products, PRODUCT_DATASET)
+    return products.unionByName(archive_files(warehouse.spark, arguments.shortages, SHORTAGE_DATASET))
+
+
+def _staging_paths(arguments: argparse.Namespace) -> dict[str, str]:
+    return {kind: f"{arguments.folder}/{kind}.csv" for kind in STAGED_KINDS}
+
+
 def _show(result: DataFrame) -> None:
     result.show(SHOWN_ROWS, truncate=False)
 
@@ -112,10 +124,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--as-of", type=date.fromisoformat, help="the reporting day; today by default")
         return command
 
-    refresh = add("refresh", _refresh)
-    refresh.add_argument("--products", required=True, help="zipped product exports: a file, folder or glob")
-    refresh.add_argument("--shortages", required=True, help="zipped shortage exports: a file, folder or glob")
-    refresh.add_argument("--run-id", help="a name for this export, under which a failed run can be resumed")
+    refresh, stage = add("refresh", _refresh), add("stage-csv", _stage_csv)
+    for command in (refresh, stage):
+        command.add_argument("--products", required=True, help="zipped product exports: a file, folder or glob")
+        command.add_argument("--shortages", required=True, help="zipped shortage exports: a file, folder or glob")
+    stage.add_argument("folder", help="where to write; it must not hold staged data yet")
+    refresh.add_argument("--run-id", help="a name under which a failed run on the same files can be resumed")
     refresh.add_argument("--strict", action="store_true", help="fail on an unreadable archive instead of listing it")
     add("load-csv", _load_csv).add_argument("folder", help=f"holds {'.csv, '.join(STAGED_KINDS)}.csv")
     url_help = f"the JDBC URL; credentials are read from {' and '.join(CREDENTIAL_VARIABLES.values())}"

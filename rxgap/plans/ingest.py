@@ -10,6 +10,7 @@ from rxgap.schemas import PRODUCT_DATASET, SHORTAGE_DATASET
 from rxgap.sources import archives
 from rxgap.sources.files import Folder
 from rxgap.sources.scratch import materialize
+from rxgap.sources.unzip import UnreadableArchive
 from rxgap.sources.warehouse import Release, Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -51,12 +52,22 @@ def store_records(warehouse: Warehouse, export_files: DataFrame, dataset: str) -
 
 def land_entries(release: Release, export_files: DataFrame) -> DataFrame:
     """Unzip and parse the archives once for all later steps, and list the unreadable ones in the release."""
-    entries = materialize(archives.read_archives(export_files))
+    entries = materialize(archives.read_archives(export_files), partition_by="dataset")
     release.replace(UNREADABLE_ARCHIVES, archives.unreadable_archives(entries))
     _warn_of_unreadable(release.tables[UNREADABLE_ARCHIVES].rows_written, UNREADABLE_ARCHIVES)
     return entries
 
 
+def require_both_datasets(release: Release, export_files: DataFrame) -> None:
+    """After ``land_entries``: raise unless the products and the shortages each had a readable archive."""
+    given, damaged = (
+        dict(files.where(F.col("dataset").isin(*RECORD_TABLES)).groupBy("dataset").count().collect())
+        for files in (export_files, release.read(UNREADABLE_ARCHIVES))
+    )
+    if lacking := [dataset for dataset in RECORD_TABLES if given.get(dataset) == damaged.get(dataset)]:
+        raise UnreadableArchive(f"no readable archive of the dataset {' or '.join(lacking)}")
+
+
 def _warn_of_unreadable(count: int, table: str) -> None:
     if count:
         logger.warning("%d archives are unreadable; the table %s says which and why", count, table)

@@ -4,15 +4,16 @@ Everything is written and checked out of sight and then published at once, so re
 load until the new one is complete. The first failed step ends the run and raises.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rxgap.analytics.constraints import require_valid_keys
+from rxgap.analytics.constraints import KeyViolation, require_valid_keys
 from rxgap.analytics.views import VIEWS
-from rxgap.plans.ingest import UNREADABLE_ARCHIVES, land_entries
-from rxgap.plans.publish import ENRICHED, TABLES, register_views, verify_row_counts, write_enriched
+from rxgap.plans.ingest import UNREADABLE_ARCHIVES, land_entries, require_both_datasets
+from rxgap.plans.publish import ENRICHED, TABLES, CountMismatch, register_views, verify_row_counts, write_enriched
 from rxgap.plans.run_log import RunLog
 from rxgap.schemas import BASE_TABLES
 from rxgap.sources import archives
@@ -30,18 +31,22 @@ def refresh_from_archives(
     run_id: str | None = None,
     after_step: StepListener | None = None,
     strict: bool = False,
+    allow_missing_dataset: bool = False,
 ) -> Snapshot:
     """``refresh`` from zipped exports, which form one export in the order of their file names.
 
-    Unreadable archives are listed and left out. If ``strict``, a single one fails the run instead.
+    Unreadable archives are listed and left out. If ``strict``, a single one fails the run instead. A dataset
+    without any readable archive would empty its tables, so that fails the run unless it is expressly allowed.
     """
-    with _run(warehouse, run_id, after_step) as (release, log):
+    with _run(warehouse, run_id, [export_files.select("file_name", "dataset", "content")], after_step) as (release, log):
         with log.step("unpack") as details:
             entries = land_entries(release, export_files)
             details["unreadable"] = release.tables[UNREADABLE_ARCHIVES].rows_written
             if strict and details["unreadable"]:
                 example = release.read(UNREADABLE_ARCHIVES).first()
                 raise UnreadableArchive(f"{example.file_name}: {example.problem}")
+            if not allow_missing_dataset:
+                require_both_datasets(release, export_files)
         product_records = archives.in_export_order(archives.product_records(entries))
         shortage_records = archives.in_export_order(archives.shortage_records(entries))
         _rebuild(release, log, product_records, shortage_records)
@@ -57,24 +62,35 @@ def refresh(
 ) -> Snapshot:
     """Replace all nine objects from the records of one export.
 
-    Give a ``run_id`` that names the export, such as its date, and a restart after a failure keeps the
-    base tables that were already finished. ``after_step`` is called with the name of each finished step.
+    Give a ``run_id``, and a restart after a failure keeps the base tables that were already finished, provided
+    that its input is the same. ``after_step`` is called with the name of each finished step.
     """
-    with _run(warehouse, run_id, after_step) as (release, log):
+    with _run(warehouse, run_id, [product_records, shortage_records], after_step) as (release, log):
         _rebuild(release, log, product_records, shortage_records)
     return release
 
 
 @contextmanager
 def _run(
-    warehouse: Warehouse, run_id: str | None, after_step: StepListener | None
+    warehouse: Warehouse, run_id: str | None, inputs: Sequence[DataFrame], after_step: StepListener | None
 ) -> Iterator[tuple[Release, RunLog]]:
     log = RunLog(warehouse, "refresh", after_step)
-    with log.step("refresh"), scratch_scope(warehouse.spark), warehouse.release(run_id) as release:
-        yield release, log
+    attempt = run_id and "-".join([run_id, *map(_fingerprint, inputs)])
+    with log.step("refresh"), scratch_scope(warehouse.spark), warehouse.release(attempt) as release:
+        try:
+            yield release, log
+        except (KeyViolation, CountMismatch):
+            release.discard_drafts()
+            raise
     register_views(release, [ENRICHED, *VIEWS])
 
 
+def _fingerprint(rows: DataFrame) -> str:
+    """A sum of row hashes, which changes with any value but not with the order of the rows."""
+    total = rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"
+
+
 def _rebuild(release: Release, log: RunLog, product_records: DataFrame, shortage_records: DataFrame) -> None:
     def load(step: str, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
         with log.step(step) as details:

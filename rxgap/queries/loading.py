@@ -5,6 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxgap.operators.joins import lookup
 from rxgap.operators.profile import content_profile
 from rxgap.operators.reshape import lists_as_text, small_frame, stack
 from rxgap.plans import ingest, publish, staging
@@ -13,17 +14,34 @@ from rxgap.plans.refresh import refresh, refresh_from_archives
 from rxgap.queries.common import enriched_warehouse, output_warehouse, raw_records
 from rxgap.schemas import BASE_TABLES, PRODUCT_DATASET, SHORTAGE_DATASET, STAGED_KINDS
 from rxgap.sources import archives
-from rxgap.sources.jdbc import Database, embedded_database, read_jdbc
+from rxgap.sources.jdbc import Database, embedded_database, execute, query_jdbc, read_jdbc
 from rxgap.sources.scratch import materialize
 from rxgap.sources.tables import read_base_tables, read_table
 from rxgap.sources.warehouse import Warehouse
 from rxgap.transforms import normalize
 
+# The base tables as a database's owner would declare them, in the SQL of the embedded database.
+DECLARED_TABLES = [
+    """CREATE TABLE products (product_ndc VARCHAR(32000) NOT NULL, generic_name CLOB, labeler_name CLOB,
+        brand_name CLOB, finished BOOLEAN, marketing_category CLOB, dosage_form CLOB, route CLOB, product_type CLOB,
+        marketing_start_date CLOB, application_number CLOB)""",
+    """CREATE TABLE packages (package_ndc VARCHAR(32000) NOT NULL, product_ndc CLOB, description CLOB,
+        marketing_start_date CLOB)""",
+    """CREATE TABLE shortages (shortage_id BIGINT PRIMARY KEY, package_ndc CLOB, generic_name CLOB, company_name CLOB,
+        status CLOB, therapeutic_category CLOB, initial_posting_date CLOB, update_date CLOB, dosage_form CLOB,
+        reason CLOB)""",
+    "CREATE TABLE contacts (contact_id BIGINT PRIMARY KEY, shortage_id BIGINT NOT NULL, contact_info CLOB)",
+]
+
+_CONTACTS_WITH_PACKAGES = """
+SELECT contact_id, contact_info, package_ndc FROM contacts JOIN shortages ON contacts.shortage_id = shortages.shortage_id
+"""
+
 
 def full_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Rebuild all tables and views from the zipped exports, and return the stored enriched table."""
-    warehouse = output_warehouse(spark, output_dir)
-    return refresh_from_archives(warehouse, read_table(spark, data_dir, "export_files")).read(publish.ENRICHED)
+    warehouse, export_files = output_warehouse(spark, output_dir), read_table(spark, data_dir, "export_files")
+    return refresh_from_archives(warehouse, export_files, allow_missing_dataset=True).read(publish.ENRICHED)
 
 
 def enrich_shortages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -120,7 +138,22 @@ def database_round_trip(spark: SparkSession, data_dir: str, *, database: Databas
         with embedded_database(spark) as embedded:
             return materialize(database_round_trip(spark, data_dir, database=embedded))
     load_database(read_base_tables(spark, data_dir), database)
-    return stack({name: content_profile(read_jdbc(spark, database, name)) for name in BASE_TABLES}, "table_name")
+    tables = {name: read_jdbc(spark, database, name, split_by=schema.names[0]) for name, schema in BASE_TABLES.items()}
+    return stack({name: content_profile(rows) for name, rows in tables.items()}, "table_name")
+
+
+def load_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load tables that were declared beforehand, and list each contact's package and product from the database.
+
+    The database itself joins contacts to notices, and that answer is joined to one of its tables.
+    """
+    with embedded_database(spark) as database:
+        execute(spark, database, *DECLARED_TABLES)
+        load_database(read_base_tables(spark, data_dir), database)
+        contacts = query_jdbc(spark, database, _CONTACTS_WITH_PACKAGES, split_by="contact_id")
+        contacts, packages = map(materialize, (contacts, read_jdbc(spark, database, "packages")))
+    names = ["contact_id", "contact_info", "package_ndc", "product_ndc"]
+    return lookup(contacts, packages, "package_ndc").select(*names).toDF(*names)
 
 
 class DrillStop(Exception):

@@ -62,3 +62,8 @@ DATABASE_ROUND_TRIP = "UNION ALL".join(
     for table, schema in BASE_TABLES.items()
     for field in schema
 )
+
+LOAD_DECLARED_TABLES = """
+SELECT contact_id, contact_info, package_ndc, product_ndc
+FROM contacts JOIN shortages USING (shortage_id) LEFT JOIN packages USING (package_ndc)
+"""

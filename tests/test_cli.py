@@ -5,6 +5,7 @@ import pytest
 from rxgap.cli import main
 from rxgap.schemas import STAGED_KINDS
 from rxgap.sources.jdbc import count_rows, embedded_database
+from rxgap.sources.unzip import UnreadableArchive
 from tests.helpers import export_archive, rows
 
 
@@ -40,6 +41,22 @@ def test_refresh_and_report(spark, warehouse, tmp_path, capsys):
         assert count_rows(spark, database, "packages") == 1
 
 
+def test_staged_files_can_be_loaded_and_a_cut_download_replaces_nothing(warehouse, tmp_path):
+    products = export_archive([{"product_ndc": " 0001-01", "packaging": [{"package_ndc": "0001-01-1"}]}])
+    (tmp_path / "products.zip").write_bytes(products)
+    (tmp_path / "shortages.zip").write_bytes(export_archive([{"package_ndc": "0001-01-1", "contact_info": "a,\nb"}]))
+    root, folder = warehouse.root.location, f"{tmp_path}/staged"
+    exports = ["--products", f"{tmp_path}/products.zip", "--shortages", f"{tmp_path}/shortages.zip"]
+
+    assert main(["stage-csv", root, folder, *exports]) == main(["load-csv", root, folder]) == 0
+    assert rows(warehouse.read("contacts")) == [(1, 1, "a,\nb")]
+
+    (tmp_path / "products.zip").write_bytes(products[:-30])
+    with pytest.raises(UnreadableArchive, match="no readable archive of the dataset ndc"):
+        main(["refresh", root, *exports])
+    assert rows(warehouse.read("enriched").select("product_ndc")) == [("0001-01",)]
+
+
 def test_load_csv(warehouse, tmp_path):
     for kind in STAGED_KINDS:
         (tmp_path / f"{kind}.csv").write_text("product_ndc,package_ndc\n0001-01,0001-01-1\n")

@@ -44,12 +44,27 @@ def test_a_broken_key_stops_the_refresh_before_anything_is_replaced(spark, tiny_
     first_products = normalize.normalize_products
     monkeypatch.setattr(normalize, "normalize_products", lambda records: first_products(records).limit(5))
     with pytest.raises(KeyViolation, match="package_without_product"):
-        refresh(warehouse, *raw_records(spark, tiny_dir))
+        refresh(warehouse, *raw_records(spark, tiny_dir), run_id="today")
 
     assert not warehouse.snapshot().tables
     events = rows(read_run_logs(warehouse).orderBy("at").select("step", "outcome"))
     assert events[-2:] == [("check keys", "failed"), ("refresh", "failed")]
 
+    # The tables that failed the check are not resumed.
+    monkeypatch.undo()
+    assert refresh(warehouse, *raw_records(spark, tiny_dir), run_id="today").read("products").count() > 5
+
+
+def test_a_restart_on_changed_input_builds_the_catalog_again(spark, tiny_dir, warehouse):
+    def stop(step: str) -> None:
+        raise InterruptedError(step)
+
+    products, notices = raw_records(spark, tiny_dir)
+    with pytest.raises(InterruptedError, match="load catalog"):
+        refresh(warehouse, products, notices, run_id="today", after_step=stop)
+    refresh(warehouse, products.withColumn("brand_name", F.lit("Renamed")), notices, run_id="today")
+    assert rows(warehouse.read("products").select("brand_name").distinct()) == [("Renamed",)]
+
 
 def test_a_strict_refresh_refuses_an_incomplete_export(spark, awkward_dir, warehouse):
     with pytest.raises(UnreadableArchive, match=r"\.json\.zip: "):
