@@ -1,13 +1,13 @@
 """Data-quality checks of the notices."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxgap.functions.dates import has_date_shape
+from rxgap.functions.dates import has_date_shape, parse_date
 from rxgap.functions.ratios import safe_percent
-from rxgap.functions.text import is_blank
+from rxgap.functions.text import is_blank, strip_text
 from rxgap.operators.grouping import count_distinct_text, group_by_text
 from rxgap.operators.joins import salted_lookup
 from rxgap.operators.reshape import labelled_rows
@@ -37,6 +37,16 @@ def invalid_date_counts(enriched: DataFrame) -> DataFrame:
     return _metric_rows(enriched, _invalid_dates(), "invalid_count")
 
 
+def recover_dates(shortages: DataFrame, other_formats: Sequence[str]) -> DataFrame:
+    """Each non-blank date text that names no day as it stands, with its notices and the day it may mean.
+
+    That day is read after stripping the text, in the usual shapes or else by ``other_formats``; null if none fits.
+    """
+    written = shortages.unpivot([], list(DATE_FIELDS), "field", "written").groupBy("field", "written")
+    refused = written.agg(F.count("*").alias("notices")).where(~is_blank("written") & F.isnull(parse_date("written")))
+    return refused.withColumn("recovered", parse_date(strip_text("written"), other_formats))
+
+
 def duplicate_key_count(df: DataFrame, key: str = "shortage_id") -> DataFrame:
     """One row: how many values of ``key`` occur more than once, however often each does."""
     repeated = {f"duplicate_{key}s": F.count_if(F.col("count") > 1)}

@@ -11,14 +11,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxgap.operators.joins import lookup
 from rxgap.operators.slices import SLICE, as_cut, find_ranges, with_slice
 from rxgap.session import shuffle_partitions
 
 # Once every core has a slice, thinner ones than this only add tasks and output files.
 MIN_SLICE_ROWS = 50_000
 
-# The most rows whose numbers ``number_among`` will look up.
-MAX_PICKED_ROWS = 10_000
+# Up to so many picked rows serve as cuts. This affects only speed.
+MAX_PICKS_AS_CUTS = 10_000
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -49,14 +50,16 @@ def number_and_join(
 
 
 def number_among(picked: DataFrame, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Give a few ``picked`` rows the numbers that ``number_rows`` would give them among all ``rows``.
+    """Give the ``picked`` rows the numbers that ``number_rows`` would give them among all ``rows``.
 
-    This counts the rows between one pick and the next in a single scan, where numbering would sort them.
+    For a few picks, the rows between one and the next are counted in a single scan. For more, the order
+    columns of all rows are numbered.
     """
-    keys = picked.select(F.struct(*order).alias("key")).orderBy("key").limit(MAX_PICKED_ROWS + 1)
+    keys = picked.select(F.struct(*order).alias("key")).orderBy("key").limit(MAX_PICKS_AS_CUTS + 1)
     cuts = [cut for (cut,) in keys.select(as_cut(F.col("key"))).collect()]
-    if len(cuts) > MAX_PICKED_ROWS:
-        raise ValueError(f"more than {MAX_PICKED_ROWS} rows were picked; use number_rows instead")
+    if len(cuts) > MAX_PICKS_AS_CUTS:
+        numbered = lookup(picked, number_rows(rows.select(*order), order, "_number"), order, match_nulls=True)
+        return numbered.withColumn(name, F.col("_number")).drop("_number")
     sizes = dict(with_slice(rows, order, cuts).groupBy(SLICE).count().collect())
     numbers = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=1))
     return with_slice(picked, order, cuts).withColumn(name, _per_slice(numbers)).drop(SLICE)

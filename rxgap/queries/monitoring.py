@@ -1,5 +1,6 @@
 """Checks of the loaded tables' quality and health."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,11 @@ def latest_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.latest_update(notices(spark, data_dir))
 
 
+def recover_dates(spark: SparkSession, data_dir: str, *, other_formats: Sequence[str] = ("yyyy-MM-dd",)) -> DataFrame:
+    """The notice dates that strict parsing refuses, and the day that a lenient reading makes of each."""
+    return quality.recover_dates(read_table(spark, data_dir, "shortages"), other_formats)
+
+
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of notices in each status."""
     return quality.status_summary(notices(spark, data_dir))

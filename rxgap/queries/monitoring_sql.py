@@ -1,7 +1,7 @@
 """The results of the quality and health checks, in DuckDB's SQL."""
 
 from rxgap.queries import analyses_sql
-from rxgap.queries.common_sql import WITH_NOTICES, day, fold, rounded
+from rxgap.queries.common_sql import WITH_NOTICES, day, fold, rounded, strip
 from rxgap.queries.loading_sql import ENRICH_SHORTAGES
 from rxgap.schemas import BASE_TABLES, NOTICE
 
@@ -116,3 +116,12 @@ MONITORING_REPORT = " UNION ALL ".join(
         ("analysis", "analysis_report", f"SELECT analysis, row_count, 'PASS' FROM ({analyses_sql.ANALYSIS_REPORT})"),
     ]
 )
+
+RECOVER_DATES = rf"""WITH texts AS (
+    SELECT field, written, {strip("written")} AS bare, count(*) AS notices
+    FROM (UNPIVOT shortages ON initial_posting_date, update_date INTO NAME field VALUE written) GROUP BY ALL
+)
+SELECT field, written, notices,
+    coalesce({day("bare")}, CASE WHEN bare SIMILAR TO '\d{{4}}-\d\d-\d\d' THEN TRY_CAST(bare AS DATE) END) AS recovered
+FROM texts WHERE trim(written, ' ') <> '' AND {day("written")} IS NULL
+"""
