@@ -37,7 +37,8 @@ _CHUNKS_PER_BUCKET = 4
 _COUNTS = "bucket bigint, chunk bigint, fingerprints binary, zones binary, tallies binary"
 _ROUTES = "chunk bigint, keys binary, routes binary"
 # A row with content is a fragment that awaits its verdict, and a row without is a span to remove.
-_FRAGMENTS = "route bigint, chunk bigint, start bigint, size bigint, document bigint, provisional boolean, content binary"
+_FRAGMENTS = """route bigint, chunk bigint, start bigint, size bigint, document bigint, provisional boolean,
+    content binary"""
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -69,8 +70,8 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 50) -> DataFrame
 
     def by_chunk() -> GroupedData:
         # A cogroup cannot tell its sides apart if they share columns, so each use names them anew.
-        columns = [F.col(name).alias(name) for name in texts.columns]
-        return texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"), *columns).groupBy("chunk")
+        chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk")
+        return texts.select(chunk, *(F.col(name).alias(name) for name in texts.columns)).groupBy("chunk")
 
     def count_anchors(rows: pa.Table) -> pa.Table:
         chunk = _load_chunk(rows)
@@ -79,7 +80,8 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 50) -> DataFrame
     def cut_fragments(rows: pa.Table, routes: pa.Table) -> pa.Table:
         chunk = _load_chunk(rows)
         documents = np.asarray(chunk.ids.fill_null(np.iinfo(np.int64).max))
-        return router.cut_fragments(chunk.number, chunk.data, router.find_runs(chunk.data, chunk.bounds), documents, routes)
+        runs = router.find_runs(chunk.data, chunk.bounds)
+        return router.cut_fragments(chunk.number, chunk.data, runs, documents, routes)
 
     def judge_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_routes(batches):
@@ -90,8 +92,11 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 50) -> DataFrame
     routes = counts.groupBy("bucket").applyInArrow(lambda bucket: router.assign_routes(bucket), _ROUTES)
     fragments = by_chunk().cogroup(routes.groupBy("chunk")).applyInArrow(cut_fragments, _FRAGMENTS)
     for _ in range(2):
-        fragments = fragments.repartition("route").sortWithinPartitions("route").mapInArrow(judge_fragments, _FRAGMENTS)
-    return by_chunk().cogroup(fragments.select("chunk", "start", "size").groupBy("chunk")).applyInArrow(_cut_out, _RESULT)
+        # In a total order, a task that runs again forms the same batches and so sends every row the same way.
+        routed = fragments.repartition("route").sortWithinPartitions("route", "chunk", "start")
+        fragments = routed.mapInArrow(judge_fragments, _FRAGMENTS)
+    spans = fragments.select("chunk", "start", "size")
+    return by_chunk().cogroup(spans.groupBy("chunk")).applyInArrow(_cut_out, _RESULT)
 
 
 def _load_chunk(rows: pa.Table) -> _Chunk:
@@ -123,20 +128,23 @@ def _judge(fragments: pa.Table, length: int) -> pa.Table:
     offset = np.arange(windows[-1]) - windows[fragment]
     repeated = _repeated_windows(fragments, np.diff(windows), length)
 
-    def rows_from(firsts: np.ndarray, counts: np.ndarray, routes: np.ndarray, content: pa.Array) -> pa.Table:
-        chunk, start, document = (np.asarray(fragments[name])[fragment[firsts]] for name in ("chunk", "start", "document"))
-        columns = [routes, chunk, start + offset[firsts], counts + length - 1, document, np.zeros(len(firsts), bool), content]
-        return pa.table(columns, fragments.column_names)
+    def stretches(firsts: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
+        """The columns that locate some stretches, each from one of the windows."""
+        places = {name: np.asarray(fragments[name])[fragment[firsts]] for name in ("chunk", "start", "document")}
+        places["start"] += offset[firsts]
+        return places | {"size": sizes, "provisional": np.zeros(len(sizes), bool)}
 
     runs = run_bounds(fragment, repeated)
-    firsts, counts = runs[:-1][repeated[runs[:-1]]], np.diff(runs)[repeated[runs[:-1]]]
-    spans = rows_from(firsts, counts, np.asarray(fragments["route"])[fragment[firsts]] ^ firsts, pa.nulls(len(firsts), pa.binary()))
+    is_span = repeated[runs[:-1]]
+    spans = stretches(runs[:-1][is_span], np.diff(runs)[is_span] + length - 1)
+    spans |= {"route": spans["chunk"] << 32 | spans["start"], "content": pa.nulls(is_span.sum(), pa.binary())}
 
     undecided = np.flatnonzero(~repeated & np.asarray(fragments["provisional"])[fragment])
     starts, sizes = bounds[fragment[undecided]] + offset[undecided], np.full(len(undecided), length)
-    content = binary_array(data[ranges(starts, sizes)], bounds_of(sizes))
-    again = rows_from(undecided, np.ones_like(undecided), hash_windows(data, length, starts).view(np.int64), content)
-    return pa.concat_tables([spans, again])
+    again = stretches(undecided, sizes)
+    again["route"] = hash_windows(data, length, starts).view(np.int64)
+    again["content"] = binary_array(data[ranges(starts, sizes)], bounds_of(sizes))
+    return pa.concat_tables([pa.table(rows).select(fragments.column_names) for rows in (spans, again)])
 
 
 def _repeated_windows(fragments: pa.Table, counts: np.ndarray, length: int) -> np.ndarray:
