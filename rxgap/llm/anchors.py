@@ -21,8 +21,10 @@ from rxgap.llm.arrays import binary_array, bounds_of, byte_view, eight_bytes, ru
 # A route serves the anchors first seen in one zone of 2 ** ZONE_BITS bytes.
 ZONE_BITS = 10
 
+# Runs are cut at this length, so that their number measures an anchor's load. Hashing goes by slices of whole runs.
 _MAX_RUN = 256
 _SLICE_BYTES = 1 << 15
+# Of a split route, the runs in one zone of this many bits take the same part.
 _SALT_ZONE_BITS = 16
 _SPLIT_BITS = 6
 
@@ -101,25 +103,31 @@ class Router:
 
         A route's low bits say how often it is to be halved.
         """
-        packed, byte_bounds = byte_view(counts["fingerprints"])
-        fingerprints, bounds = packed.view(np.uint32), byte_bounds // 4
+        raw, byte_bounds = byte_view(counts["fingerprints"])
+        fingerprints, bounds = raw.view(np.uint32), byte_bounds // 4
         zones, tallies = (byte_view(counts[name])[0].view(np.uint16) for name in ("zones", "tallies"))
+
+        # An anchor is shared if several chunks hold it, or several texts of one.
         order = np.argsort(fingerprints)
         sizes = np.diff(run_bounds(fingerprints[order]))
         order = order[np.repeat(sizes > 1, sizes) | (tallies[order] & 1 == 1)]
+
         groups = run_bounds(fingerprints[order])
         places = np.repeat(np.asarray(counts["chunk"]), np.diff(bounds))[order] << 16 | zones[order]
         runs = np.add.reduceat(tallies[order] >> 1, groups[:-1], dtype=np.int64)
         splits = np.ceil(np.log2(np.maximum(runs / self.max_runs, 1))).astype(np.int64)
         routes = np.full(len(fingerprints), -1)
         routes[order] = np.repeat(np.minimum.reduceat(places, groups[:-1]) << _SPLIT_BITS | splits, np.diff(groups))
+
         shared = routes >= 0
         rows = bounds_of(shared)[bounds]
         keys = counts["bucket"][0].as_py() << 32 | fingerprints[shared].astype(np.int64)
-        replies = {"chunk": counts["chunk"], "keys": binary_array(keys, rows), "routes": binary_array(routes[shared], rows)}
-        return pa.table(replies).filter(np.diff(rows) > 0)
+        packed = {"keys": binary_array(keys, rows), "routes": binary_array(routes[shared], rows)}
+        return pa.table({"chunk": counts["chunk"], **packed}).filter(np.diff(rows) > 0)
 
-    def cut_fragments(self, chunk: int, data: np.ndarray, runs: Runs, documents: np.ndarray, replies: pa.Table) -> pa.Table:
+    def cut_fragments(
+        self, chunk: int, data: np.ndarray, runs: Runs, documents: np.ndarray, replies: pa.Table
+    ) -> pa.Table:
         """The stretches of a chunk whose anchors have a route. A fragment of a split route is ``provisional``."""
         keys, routes = (byte_view(replies[name])[0].view(np.int64) for name in ("keys", "routes"))
         found = pc.index_in(runs.keys, pa.array(keys))
@@ -128,6 +136,8 @@ class Router:
         splits = routes % (1 << _SPLIT_BITS)
         salts = scramble((chunk << 32 | starts >> _SALT_ZONE_BITS).view(np.uint64)).view(np.int64) % (1 << splits)
         routes = scramble(routes.view(np.uint64)).view(np.int64) ^ salts
+
+        # Runs that follow each other without a gap, on the same route, form one fragment.
         windows = bounds_of(counts)
         joined = run_bounds(routes, splits, texts, starts - windows[:-1])
         firsts, sizes = joined[:-1], np.diff(windows[joined]) + self.length - 1

@@ -41,7 +41,8 @@ class Vocabulary:
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
         """Read a file with one base64 token and its rank per line, by default from the folder in TOKENIZER_DIR."""
         lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)).read_bytes().splitlines()
-        return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}, pattern)
+        entries = (line.split() for line in lines if line)
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     @property
     def first_free_id(self) -> int:

@@ -105,8 +105,9 @@ def _targets(sized: DataFrame, weights: DataFrame, budget_share: float, max_epoc
         budget = budget_share * (total or 0)
         raised = (budget - (supplied or 0)) / open_weight if open_weight else level
         if raised <= level or math.isclose(raised, level, rel_tol=1e-14):
-            return sources.select("source", "source_size", F.least(supply, F.col("weight") * level).alias("target")), budget
+            break
         level = raised
+    return sources.select("source", "source_size", F.least(supply, F.col("weight") * level).alias("target")), budget
 
 
 def _finish_times(documents: DataFrame, max_epochs: int, seed: int) -> DataFrame:

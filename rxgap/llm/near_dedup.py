@@ -117,11 +117,13 @@ def _pivot_links(members: DataFrame, candidates: DataFrame, similarity: Similari
 
     @F.arrow_udf("boolean")
     def may_link(left: pa.Array, left_sizes: pa.Array, right: pa.Array, right_sizes: pa.Array) -> pa.Array:
-        return pa.array(similarity.may_link(sketches(left), sketches(right), np.asarray(left_sizes), np.asarray(right_sizes)))
+        sizes = np.asarray(left_sizes), np.asarray(right_sizes)
+        return pa.array(similarity.may_link(sketches(left), sketches(right), *sizes))
 
     @F.arrow_udf("boolean")
     def links(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(map(similarity.links, similarity.shingle_sets(left), similarity.shingle_sets(right)), pa.bool_())
+        verdicts = map(similarity.links, similarity.shingle_sets(left), similarity.shingle_sets(right))
+        return pa.array(verdicts, pa.bool_())
 
     def with_both_sides(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
         own = candidates.select("node", *columns)
@@ -210,4 +212,5 @@ def _tiles(members: DataFrame, share_of_block: Column, details: DataFrame) -> Gr
     placed = salted_lookup(members, counts, "bucket", row_id="node").join(details, "node").withColumn("block", block)
     paired = placed.withColumn("other", F.explode(blocks_to_meet))
     ordered = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return ordered.select("bucket", "low", "high", "block", "component", *details.columns).groupBy("bucket", "low", "high")
+    tile = ["bucket", "low", "high"]
+    return ordered.select(*tile, "block", "component", *details.columns).groupBy(*tile)

@@ -27,7 +27,9 @@ BLOCK_QUERIES = 20_000
 _Proposer = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[np.ndarray]]
 
 
-def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings(), shard_vectors: int = SHARD_VECTORS) -> DataFrame:
+def build_index(
+    vectors: DataFrame, settings: GraphSettings = GraphSettings(), shard_vectors: int = SHARD_VECTORS
+) -> DataFrame:
     """Index every row of ``vec_id`` and ``embedding``. The index is a table, which may be stored and read again.
 
     It has a row for each distinct vector of a shard, with its ``vec_ids`` and its ``edges``. A repeated row counts
@@ -58,7 +60,7 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings(), s
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int = 10, beam_width: int = 128) -> DataFrame:
-    """For each query of ``vec_id`` and ``embedding``, its ``k`` nearest found: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """The ``k`` nearest found for each row of ``queries``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``score`` is the distance between the original vectors in double precision, and ties go to the smaller id. No
     row with the query's own id is returned, and queries that share an id share one list. A wider beam finds more.
@@ -95,8 +97,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     # Spark sorts NaN above infinity.
     largest, smallest, dimensions = F.array_max("embedding"), F.array_min("embedding"), F.array_size("embedding")
-    finite = (largest < float("inf")) & (smallest > float("-inf")) & (F.array_size(F.array_compact("embedding")) == dimensions)
-    usable = rows.where(F.isnotnull("vec_id") & finite & ((largest != 0) | (smallest != 0)))
+    finite = (largest < float("inf")) & (smallest > float("-inf"))
+    complete = F.array_size(F.array_compact("embedding")) == dimensions
+    usable = rows.where(F.isnotnull("vec_id") & finite & complete & ((largest != 0) | (smallest != 0)))
     return usable.withColumn("dimensions", dimensions)
 
 
@@ -127,7 +130,8 @@ def _answer(shard: pa.Table, block: pa.Table, k: int, propose: _Proposer) -> pa.
     for proposed in propose(shard, points, vectors):
         asked, nodes = done + np.nonzero(proposed < len(points))[0], proposed[proposed < len(points)]
         scores, copies = np.sqrt(np.square(points[nodes] - vectors[asked]).sum(axis=1)), np.diff(id_bounds)[nodes]
-        asked, scores, found = np.repeat(asked, copies), np.repeat(scores, copies), ids[ranges(id_bounds[nodes], copies)]
+        found = ids[ranges(id_bounds[nodes], copies)]
+        asked, scores = np.repeat(asked, copies), np.repeat(scores, copies)
         order = np.lexsort((found, scores, asked))
         order = order[found[order] != query_ids[asked[order]]]
         lists = run_bounds(asked[order])

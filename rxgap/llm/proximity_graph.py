@@ -98,10 +98,7 @@ class ProximityGraph:
         return np.abs(self._norms[nodes] - 2 * products + np.square(vectors).sum(axis=1, keepdims=True))
 
     def _prune(self, all_nodes: np.ndarray, proposals: np.ndarray, alpha: float) -> None:
-        """Replace each node's edges by a diverse choice from its row of proposals, nearest first.
-
-        A strict pass takes the edges that no chosen edge covers at all, and a relaxed pass fills the room left.
-        """
+        """Replace each node's edges by a diverse choice from its row of proposals, nearest first."""
         degree = self.edges.shape[1]
         at_once = max(1, _NUMBERS_AT_ONCE // (proposals.shape[1] * max(proposals.shape[1], self._points.shape[1])))
         for nodes, pool in zip(_parts(all_nodes, at_once), _parts(np.sort(proposals), at_once)):
@@ -109,24 +106,36 @@ class ProximityGraph:
             distances = self._distances(self._points[nodes], pool)
             order = np.argsort(distances, kind="stable")[:, : (pool < self.size).sum(axis=1).max()]
             pool, distances = np.take_along_axis(pool, order, 1), np.take_along_axis(distances, order, 1)
-            vectors, norms = self._points[pool], self._norms[pool]
-            products = vectors @ vectors.mT.copy()
-            chosen, cover, room = np.zeros(pool.shape, bool), np.full(pool.shape, np.inf), np.full(len(pool), degree)
-            for slack in (1, alpha**2):
-                for place in range(pool.shape[1]):
-                    rows = np.flatnonzero((slack * cover[:, place] > distances[:, place]) & (room > 0) & ~chosen[:, place])
-                    if len(rows):
-                        chosen[rows, place], room[rows] = True, room[rows] - 1
-                        onward = norms[rows, place:] + norms[rows, place, None] - 2 * products[rows, place, place:]
-                        cover[rows, place:] = np.minimum(cover[rows, place:], onward)
+            chosen = self._choose_diverse(pool, distances, alpha)
             edges = np.full((len(nodes), degree), self.size)
-            edges[np.arange(degree) < (degree - room)[:, None]] = pool[chosen]
+            edges[np.arange(degree) < chosen.sum(axis=1, keepdims=True)] = pool[chosen]
             self.edges[nodes] = edges
 
+    def _choose_diverse(self, pool: np.ndarray, distances: np.ndarray, alpha: float) -> np.ndarray:
+        """Which of each row's sorted candidates become edges.
+
+        A candidate's cover is its distance from the nearest one chosen before it. A strict pass takes those whose
+        cover exceeds their own distance, and a pass relaxed by ``alpha`` fills the room that is left.
+        """
+        vectors, norms = self._points[pool], self._norms[pool]
+        products = vectors @ vectors.mT.copy()
+        chosen, cover = np.zeros(pool.shape, bool), np.full(pool.shape, np.inf)
+        room = np.full(len(pool), self.edges.shape[1])
+        for slack in (1, alpha**2):
+            for place in range(pool.shape[1]):
+                uncovered = slack * cover[:, place] > distances[:, place]
+                if len(rows := np.flatnonzero(uncovered & (room > 0) & ~chosen[:, place])):
+                    chosen[rows, place] = True
+                    room[rows] -= 1
+                    onward = norms[rows, place:] + norms[rows, place, None] - 2 * products[rows, place, place:]
+                    cover[rows, place:] = np.minimum(cover[rows, place:], onward)
+        return chosen
+
     def _link_back(self, batch: np.ndarray, alpha: float) -> None:
         """Propose the new nodes to the targets of their edges: to each target, a full row of the nearest."""
         degree, edges = self.edges.shape[1], self.edges[batch]
-        lengths = [self._distances(self._points[nodes], self.edges[nodes]) for nodes in _parts(batch, self.queries_at_once)]
+        parts = _parts(batch, self.queries_at_once)
+        lengths = [self._distances(self._points[nodes], self.edges[nodes]) for nodes in parts]
         order = np.lexsort((np.vstack(lengths).ravel(), edges.ravel()))[: np.count_nonzero(edges < self.size)]
         sources, targets = batch[order // degree], edges.ravel()[order]
         groups = run_bounds(targets)

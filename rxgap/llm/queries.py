@@ -25,7 +25,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = N
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index all embeddings, and find the ten nearest to each whose id is a multiple of a hundred."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    return neighbours.search_index(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_ONE_IN == 0))
+    asked = embeddings.where(F.col("vec_id") % QUERY_ONE_IN == 0)
+    return neighbours.search_index(neighbours.build_index(embeddings), asked)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ Serializer = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[bytes, pa.Recor
 
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The ``path`` and ``length`` of the files in some folders or glob patterns. No content is read."""
-    return spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths)).select("path", "length")
+    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
+    return files.select("path", "length")
 
 
 def open_file(location: str) -> pa.NativeFile:
@@ -27,7 +28,9 @@ def open_file(location: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
-def write_task_files(rows: DataFrame, folder: str, suffix: str, serialize: Serializer, listing_schema: str) -> DataFrame:
+def write_task_files(
+    rows: DataFrame, folder: str, suffix: str, serialize: Serializer, listing_schema: str
+) -> DataFrame:
     """Write a file into ``folder`` for each partition that has rows, and return the listing of what they hold.
 
     ``serialize`` turns batches into bytes and the rows of the listing, to which ``path`` is added. A file is hidden

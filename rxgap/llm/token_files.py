@@ -46,7 +46,11 @@ def write_token_files(encoded: DataFrame, folder: str, separator: int, dtype: st
 
 
 def count_tokens(
-    spark: SparkSession, paths: str | Sequence[str], separator: int, dtype: str = "<u2", block_tokens: int = BLOCK_TOKENS
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    separator: int,
+    dtype: str = "<u2",
+    block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """For each document of the files: ``path``, ``ordinal``, ``first_token``, ``n_tokens`` and ``terminated``.
 

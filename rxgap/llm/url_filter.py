@@ -104,8 +104,10 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule], model: UrlModel, threshol
     The longest rule that fits decides. Without one, ``rule`` is null and a score above ``threshold`` blocks. A null
     or malformed URL is scored as an empty host and path. Each row is judged alone, however often it occurs.
     """
+    # The features pass through a column of their own, so that they are computed once.
     parsed = with_host_and_path(urls).withColumn("block_score", _features(len(model.weights)))
-    scored = parsed.withColumns({"rule": longest_rule(rules), "block_score": model.block_probability(F.col("block_score"))})
+    score = model.block_probability(F.col("block_score"))
+    scored = parsed.withColumns({"rule": longest_rule(rules), "block_score": score})
     by_model = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumns({"rule": F.col("rule.name"), "verdict": F.coalesce("rule.verdict", by_model)})
 
@@ -127,6 +129,8 @@ def _scale(features: Column) -> Column:
 def _gradient(examples: DataFrame, model: UrlModel) -> DataFrame:
     """The summed gradient of the log loss for each slot, where the slot after the last stands for the bias."""
     features, bias_slot = F.col("features"), len(model.weights)
-    errors = examples.withColumns({"error": model.block_probability(features) - F.col("label"), "scale": _scale(features)})
+    error = model.block_probability(features) - F.col("label")
+    errors = examples.withColumns({"error": error, "scale": _scale(features)})
     terms = errors.select("error", "scale", F.explode(F.array_append(features, bias_slot)).alias("slot"))
-    return terms.groupBy("slot").agg(F.sum(F.col("error") / F.when(F.col("slot") == bias_slot, 1).otherwise(F.col("scale"))))
+    value = F.when(F.col("slot") == bias_slot, 1).otherwise(1 / F.col("scale"))
+    return terms.groupBy("slot").agg(F.sum(F.col("error") * value))

@@ -33,7 +33,7 @@ _BATCH_RECORDS = 2_000
 def write_warc(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, captured_at: datetime | None = None, level: int = 4
 ) -> DataFrame:
-    """Write a record for each row of ``page_id``, ``url`` and ``html``; return its ``page_id``, ``offset`` and ``path``.
+    """Write a record for each ``page_id``, ``url`` and ``html``, and list its ``page_id``, ``offset`` and ``path``.
 
     The payload is the html in UTF-8, and empty for a null. Of equal payloads of at least ``min_revisit_bytes``,
     that of the largest id is stored as a ``response`` and the others ``revisit`` it. A null id loses to any other,
@@ -42,7 +42,8 @@ def write_warc(
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
-    rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string").cast("binary").alias("url"), payload)
+    url = F.col("url").cast("string").cast("binary").alias("url")
+    rows = pages.select(F.col("page_id").cast("bigint"), url, payload)
     revisits = ~F.equal_null("page_id", "keep_id") & (F.length("payload") >= min_revisit_bytes)
     marked = mark_copies(rows, F.col("payload"), "page_id")
     planned = marked.select(*rows.columns, F.when(revisits, F.col("keep_id")).alias("original"))

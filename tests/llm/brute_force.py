@@ -30,7 +30,8 @@ def near_duplicates(rows: list[tuple], size: int = 5, percent: int = 75) -> list
     for label, row in zip(labels, rows):
         members.setdefault(label, []).append(row[0])
     smallest = {label: min(ids, key=id_order) for label, ids in members.items()}
-    return [(row[0], len(own), smallest[label], row[0] == smallest[label]) for row, own, label in zip(rows, sets, labels)]
+    components = [smallest[label] for label in labels]
+    return [(row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, components)]
 
 
 def without_repeats(rows: list[tuple], length: int = 50) -> list[tuple]:

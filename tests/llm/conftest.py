@@ -21,7 +21,8 @@ def vocabulary():
 
 
 def _write_corpus(folder, rows):
-    ids, texts, sources = (pa.array([row[place] for row in rows], kind) for place, kind in enumerate(["int64", "str", "str"]))
+    kinds = ["int64", "str", "str"]
+    ids, texts, sources = (pa.array([row[place] for row in rows], kind) for place, kind in enumerate(kinds))
     extra = dict.fromkeys(CLASHING_NAMES, ids)
     verdicts = pa.array([None if text is None else int(len(text) > 4) for _, text, _ in rows], "int32")
     pq.write_table(pa.table({"doc_id": ids, "text": texts, "source": sources, **extra}), folder / "documents.parquet")

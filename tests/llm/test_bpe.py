@@ -1,5 +1,6 @@
 import hashlib
 import random
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -27,7 +28,7 @@ def encoding(vocabulary):
 
 def merge_by_rescanning(piece: bytes) -> list[int]:
     parts = [bytes([value]) for value in piece]
-    while pairs := [(SMALL_RANKS[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in SMALL_RANKS]:
+    while pairs := [(SMALL_RANKS[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in SMALL_RANKS]:
         _, at = min(pairs)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return [SMALL_RANKS[part] for part in parts]
@@ -57,7 +58,7 @@ def test_unusual_characters_are_split_as_tiktoken_splits_them(spark, vocabulary,
     texts = ["".join(draw.choices(alphabet, k=40)) for _ in range(300)] + [" " * 5000 + "x", "ab" * 4000, "1" * 3000]
     encoded = encode_documents(documents(spark, list(enumerate(texts)), partitions=1), vocabulary)
     assert dict(rows(encoded)) == {number: encoding.encode_ordinary(text) for number, text in enumerate(texts)}
-    assert_same_rows(decode_documents(encoded, vocabulary), [(number, text.encode()) for number, text in enumerate(texts)])
+    assert_same_rows(decode_documents(encoded, vocabulary), list(enumerate(map(str.encode, texts))))
 
 
 def test_a_piece_that_is_a_token_is_taken_whole_and_nothing_is_shuffled(spark):
@@ -69,7 +70,8 @@ def test_a_piece_that_is_a_token_is_taken_whole_and_nothing_is_shuffled(spark):
 
 def test_lists_that_cannot_be_decoded_give_null(spark):
     lists = [(1, [258, 195]), (2, []), (3, None), (4, [97, None]), (5, [263]), (6, [-1])]
-    decoded = decode_documents(small_frame(spark, lists, "doc_id bigint, token_ids array<int>"), Vocabulary(SMALL_RANKS))
+    encoded = small_frame(spark, lists, "doc_id bigint, token_ids array<int>")
+    decoded = decode_documents(encoded, Vocabulary(SMALL_RANKS))
     assert_same_rows(decoded, [(1, b"ab\xc3"), (2, b""), (3, None), (4, None), (5, None), (6, None)])
 
 

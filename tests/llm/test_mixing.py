@@ -18,7 +18,7 @@ def weights_of(spark, **weights):
 def test_every_source_ends_within_one_document_of_its_target(spark, corpus_dir):
     docs = records_of(corpus_dir, "documents")
     report = queries.source_mix(spark, corpus_dir).collect()
-    assert Counter((row.doc_id, row.size) for row in report) == Counter((doc["doc_id"], word_count(doc["text"])) for doc in docs)
+    assert Counter(row[:2] for row in report) == Counter((doc["doc_id"], word_count(doc["text"])) for doc in docs)
     assert all(row.taken in (0, row.size, 2 * row.size) for row in report)
     targets = {row.source: row.target for row in report}
     budget = 1.5 * sum(row.size for row in report)
@@ -40,7 +40,8 @@ def test_the_excess_is_shared_again_until_no_source_is_above_its_limit(spark):
     # Of 150 words, a can give only 20 of its 75. Then c is due 86.7 and can give 60, which leaves 70 for b.
     docs = documents(spark, list(zip(range(100), ["word"] * 100, "a" * 10 + "b" * 60 + "c" * 30)))
     report = mix_report(queries.plan_training_mix(docs))
-    assert_same_rows(report.groupBy("source", "target").sum("taken"), [("a", 20.0, 20), ("b", 70.0, 70), ("c", 60.0, 60)])
+    taken = report.groupBy("source", "target").sum("taken")
+    assert_same_rows(taken, [("a", 20.0, 20), ("b", 70.0, 70), ("c", 60.0, 60)])
     assert not any(name in final_plan(report) for name in ("Python", "Arrow", "Pandas", "SinglePartition"))
 
 

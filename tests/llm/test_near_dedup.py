@@ -46,7 +46,8 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
 
 def test_the_threshold_is_exact_and_links_chain(spark):
     # 60 of 80 shingles is three quarters, as is 45 of 60; 33 of 45 is less.
-    docs = documents(spark, [(3, prose(0, 84)), (4, prose(0, 64)), (2, prose(0, 49)), (1, prose(0, 37)), (5, None), (6, "")])
+    openings = [(3, prose(0, 84)), (4, prose(0, 64)), (2, prose(0, 49)), (1, prose(0, 37))]
+    docs = documents(spark, [*openings, (5, None), (6, "")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row[0] for row in rows(kept)) == [1, 2, 5, 6]
@@ -57,7 +58,7 @@ def test_the_threshold_is_exact_and_links_chain(spark):
 def test_hashed_shingles_behave_as_the_shingles_do(texts, size):
     hashed = [set(hashes.tolist()) for hashes in Similarity(size).shingle_sets(pa.array(texts, pa.string()))]
     plain = [brute_force.shingles(text, size) for text in texts]
-    assert [len(left & right) for left in hashed for right in hashed] == [len(left & right) for left in plain for right in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
 
 
 @pytest.mark.parametrize("shared, own", [(6, 1), (60, 10), (1200, 200)])

@@ -18,7 +18,8 @@ def vectors(spark, rows):
 def test_the_query_finds_what_brute_force_finds(spark, large_dir):
     points = {row["vec_id"]: row["embedding"] for row in records_of(large_dir, "embeddings")}
     found = queries.nearest_neighbours(spark, large_dir).collect()
-    assert all(row.score == pytest.approx(math.dist(points[row.query_id], points[row.vec_id]), rel=1e-14) for row in found)
+    distances = [math.dist(points[row.query_id], points[row.vec_id]) for row in found]
+    assert [row.score for row in found] == pytest.approx(distances, rel=1e-14)
     expected = {
         (query, rank, other)
         for query in points
@@ -36,14 +37,15 @@ def test_recall_holds_over_many_shards_with_a_dense_cluster_and_copies(spark, mo
     points[1::6] = points[1]
     table = vectors(spark, list(enumerate(points.tolist())))
     index, asked = build_index(table, GraphSettings(degree=16), shard_vectors=1100), table.where("vec_id % 49 = 0")
-    assert index.agg(F.sum(F.size("vec_ids")), F.count_distinct("shard"), F.max(F.size("edges"))).first() == (3000, 3, 16)
+    shape = index.agg(F.sum(F.size("vec_ids")), F.count_distinct("shard"), F.max(F.size("edges")))
+    assert shape.first() == (3000, 3, 16)
     assert recall(search_index(index, asked, beam_width=64), search_exhaustively(index, asked)) >= 0.95
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (9, [1, 0]), (3, [1, 2]), (3, [1, 2]), (2, [1, -2]), (4, [4, 4]), (5, [1, 0, 0])]
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [1, math.inf], [1, -math.inf]]
-    table = vectors(spark, [*usable, (None, [1, 1]), *((100 * place, vector) for place, vector in enumerate(unusable, 1))])
+    table = vectors(spark, [*usable, (None, [1, 1]), *zip(range(100, 1000, 100), unusable)])
     found = search_index(build_index(table), table.where("vec_id % 100 = 0 OR vec_id = 5"))
     assert_same_rows(found, [(0, 1, 9, 0.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0), (0, 4, 4, 5.0)])
 

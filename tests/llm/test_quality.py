@@ -33,7 +33,7 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, sample_dir, tmp_p
     scored = queries.quality_scores(spark, sample_dir).toArrow()
     predicted = dict(rows(scored.select(["doc_id", "predicted"])))
     for quality_label in (0, 1):
-        held_out = [label["doc_id"] for label in labels if is_held_out(label["doc_id"]) and label["quality"] == quality_label]
+        held_out = filter(is_held_out, (label["doc_id"] for label in labels if label["quality"] == quality_label))
         assert np.mean([predicted[doc_id] == quality_label for doc_id in held_out]) >= 0.9
 
     flipped = [{**label, "quality": label["quality"] ^ is_held_out(label["doc_id"])} for label in labels]
@@ -52,7 +52,7 @@ def test_shards_agree_on_a_difference_that_only_word_order_shows(spark, monkeypa
     assert sorted(row[0] for row in rows(kept)) == list(range(301, 400, 2))
     # The end of a long text counts as much as its start.
     filler = " ".join(words(0, 60_000))
-    endings = documents(spark, [(number, f"{filler} {f'{phrase} . ' * 9_000}") for number, phrase in enumerate(phrases)])
+    endings = documents(spark, list(enumerate(filler + f" {phrase} ." * 9_000 for phrase in phrases)))
     assert_same_rows(score_quality(endings, model).drop("score"), [(0, 0), (1, 1)])
 
 

@@ -59,7 +59,8 @@ def test_only_strings_of_earlier_documents_go(spark):
 @pytest.mark.parametrize("length", [1, 13, 50])
 def test_split_routes_lose_no_repeat(spark, monkeypatch, length):
     monkeypatch.setattr(substring_dedup, "MAX_RUNS_PER_ROUTE", 2)
-    texts = [(seed, f"{prose(seed % 70, 6)} {prose(-1, 30)} {prose(seed % 45, 9)}{'ab' * (seed % 40)}") for seed in range(200)]
+    passage = prose(-1, 30)
+    texts = [(at, f"{prose(at % 70, 6)} {passage} {prose(at % 45, 9)}" + "ab" * (at % 40)) for at in range(200)]
     assert outcome(documents(spark, texts), length) == without_repeats(texts, length)
 
 

@@ -37,10 +37,12 @@ def test_the_longest_rule_that_fits_decides(spark):
 
 
 def test_the_model_judges_unseen_urls_by_host_and_path_without_a_shuffle(spark):
-    shapes = [("{}casino.invalid/{}", True), ("{}.invalid/pills/{}", True), ("{}news.invalid/{}", False), ("{}.invalid/casino/{}", False)]
+    shapes = [("{}casino.invalid/{}", True), ("{}.invalid/pills/{}", True)]
+    shapes += [("{}news.invalid/{}", False), ("{}.invalid/casino/{}", False)]
     pairs = [("http://" + shapes[seed % 4][0].format(*words(seed, 2)), shapes[seed % 4][1]) for seed in range(600)]
     model = train_url_model(labelled(spark, pairs[:400]), max_examples=300)
-    judged = judge_urls(materialize(labelled(spark, [*pairs[400:], ("http://casino.test/pills/", False)])), RULES, model)
+    unseen = materialize(labelled(spark, [*pairs[400:], ("http://casino.test/pills/", False)]))
+    judged = judge_urls(unseen, RULES, model)
     outcomes = rows(judged.select("rule", F.col("blocked") == (F.col("verdict") == BLOCK)))
     assert ("test/", True) in outcomes
     assert sum(right for _, right in outcomes) >= 0.97 * len(outcomes)

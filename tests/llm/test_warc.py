@@ -27,13 +27,15 @@ def problems(archive: bytes) -> list[str | None]:
 
 
 def test_the_query_matches_its_sql(spark, corpus_dir):
-    expected = run_corpus_sql(queries_sql.WARC_ROUND_TRIP, pages=read_corpus_table(spark, corpus_dir, "pages").toArrow())
+    pages = read_corpus_table(spark, corpus_dir, "pages").toArrow()
+    expected = run_corpus_sql(queries_sql.WARC_ROUND_TRIP, pages=pages)
     assert_same_rows(queries.warc_round_trip(spark, corpus_dir), expected)
 
 
 def test_pages_come_back_whole_and_revisits_name_their_response(spark, tmp_path):
     large, small, tricky = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
-    pages = [(1, "http://a.test/é x\r\nEvil: 1", large), (2, None, large), (3, "u", small), (4, "u", small), (5, "u", tricky)]
+    pages = [(1, "http://a.test/é x\r\nEvil: 1", large), (2, None, large)]
+    pages += [(3, "u", small), (4, "u", small), (5, "u", tricky)]
     listing = write_warc(small_frame(spark, pages, "page_id bigint, url string, html string"), str(tmp_path))
     records = {row.page_id: row for row in read_warc(spark, str(tmp_path)).join(listing, ["path", "offset"]).collect()}
     assert [records[page].record_type for page in range(1, 6)] == ["revisit"] + ["response"] * 4
