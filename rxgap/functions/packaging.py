@@ -44,7 +44,9 @@ def size_band(amounts: Column) -> Column:
     """
     whole = "decimal(38,0)"
     factors = F.transform(amounts, lambda amount: F.replace(amount, F.lit(".")))
-    short = F.aggregate(factors, F.lit(1).cast(whole), lambda total, factor: F.try_multiply(total, factor.try_cast(whole)))
+    short = F.aggregate(
+        factors, F.lit(1).cast(whole), lambda product, factor: F.try_multiply(product, factor.try_cast(whole))
+    )
     places = F.aggregate(
         amounts, F.lit(0), lambda total, amount: total + F.length(F.split_part(amount, F.lit("."), F.lit(2)))
     )

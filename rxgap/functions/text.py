@@ -61,7 +61,8 @@ def decompose_syllables(text: ColumnOrName) -> Column:
 
     def spelled_out(character: Column) -> Column:
         index = F.ascii(character) - ord(_SYLLABLES[0])
-        lead, vowel, ending = F.floor(index / (_VOWELS * _ENDINGS)), F.floor(index / _ENDINGS) % _VOWELS, index % _ENDINGS
+        opening, ending = F.floor(index / _ENDINGS), index % _ENDINGS
+        lead, vowel = F.floor(opening / _VOWELS), opening % _VOWELS
         tail = F.when(ending > 0, letter(_FIRST_TAIL + ending - 1))
         letters = F.concat_ws("", letter(_FIRST_LEAD + lead), letter(_FIRST_VOWEL + vowel), tail)
         return F.when(character.between(*_SYLLABLES), letters).otherwise(character)

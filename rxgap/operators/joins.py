@@ -82,7 +82,8 @@ def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
 
     Stored ``keys`` within the broadcast limit are broadcast, so that the table is filtered and not shuffled.
     """
-    return lookup(table, F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi", match_nulls=True)
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return lookup(table, wanted, keys.columns, "left_semi", match_nulls=True)
 
 
 def _as_list(keys: str | Sequence[str]) -> list[str]:

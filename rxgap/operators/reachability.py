@@ -61,8 +61,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return found
 
 
-def _spread(edges: DataFrame, goals: DataFrame, keep: int | None = None, order: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """Each ``node`` with each ``goal`` that it is or reaches, and the ``depth``; or only its first ``keep`` by ``order``."""
+def _spread(
+    edges: DataFrame, goals: DataFrame, keep: int | None = None, order: Sequence[ColumnOrName] = ()
+) -> DataFrame:
+    """Each ``node``, ``goal`` that it is or reaches, and ``depth``; or a node's first ``keep`` by ``order``."""
     labels = goals.select("node", F.col("node").alias("goal"), F.lit(0).cast("bigint").alias("depth"))
     jumps = edges.select("source", "target", F.lit(1).cast("bigint").alias("steps"))
     changes = remaining = longest_path = edges.count()
@@ -122,7 +124,8 @@ def _with_goal_counts(nodes: DataFrame, edges: DataFrame, goals: DataFrame) -> D
 
     edges = collapsed(collapsed(edges, "source"), "target").where(F.col("source") != F.col("target"))
     edges = materialize(edges.distinct())
-    parents = edges.groupBy(F.col("target").alias("node")).agg(F.when(F.count("*") == 1, F.min("source")).alias("parent"))
+    only_parent = F.when(F.count("*") == 1, F.min("source"))
+    parents = edges.groupBy(F.col("target").alias("node")).agg(only_parent.alias("parent"))
     own = _subtree_sums(parents.dropna(), collapsed(goals, "node").groupBy("node").agg(F.count("*").alias("weight")))
     shared = materialize(own.join(parents.where(F.isnull("parent")), "node", "left_semi"))
     reached = _spread(edges, shared).where(F.col("node") != F.col("goal"))

@@ -38,7 +38,8 @@ def refresh_from_archives(
     Unreadable archives are listed and left out. If ``strict``, a single one fails the run instead. A dataset
     without any readable archive would empty its tables, so that fails the run unless it is expressly allowed.
     """
-    with _run(warehouse, run_id, [export_files.select("file_name", "dataset", "content")], after_step) as (release, log):
+    downloads = export_files.select("file_name", "dataset", "content")
+    with _run(warehouse, run_id, [downloads], after_step) as (release, log):
         with log.step("unpack") as details:
             entries = land_entries(release, export_files)
             details["unreadable"] = release.tables[UNREADABLE_ARCHIVES].rows_written

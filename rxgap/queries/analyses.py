@@ -30,7 +30,8 @@ def current_package_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_package_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products for which one company reports shortages in more than one package."""
-    return views.multi_package_shortages(tallies_with_packages(spark, data_dir, "company_name", "shortage_generic_name"))
+    reports = tallies_with_packages(spark, data_dir, "company_name", "shortage_generic_name")
+    return views.multi_package_shortages(reports)
 
 
 def manufacturer_risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ def brand_vs_generic(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
 
 def top_multi_package(spark: SparkSession, data_dir: str, *, n: int = 15) -> DataFrame:
     """The products whose shortages touch the most packages."""
-    return analyses.top_multi_package(tallies_with_packages(spark, data_dir, "company_name", "shortage_generic_name"), n)
+    reports = tallies_with_packages(spark, data_dir, "company_name", "shortage_generic_name")
+    return analyses.top_multi_package(reports, n)
 
 
 def product_type_duration(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -31,7 +31,9 @@ def notices_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_catalog(*read_tables(spark, data_dir, *ENRICHMENT_INPUTS))
 
 
-def tallies_with_packages(spark: SparkSession, data_dir: str, *columns: str, products: DataFrame | None = None) -> DataFrame:
+def tallies_with_packages(
+    spark: SparkSession, data_dir: str, *columns: str, products: DataFrame | None = None
+) -> DataFrame:
     """The loaded notices, counted by package and ``columns``, with their packages and any ``products``."""
     shortages, packages = read_tables(spark, data_dir, "shortages", "packages")
     return join_catalog_tallied(shortages, columns, packages, products)

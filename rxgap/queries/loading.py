@@ -34,7 +34,8 @@ DECLARED_TABLES = [
 ]
 
 _CONTACTS_WITH_PACKAGES = """
-SELECT contact_id, contact_info, package_ndc FROM contacts JOIN shortages ON contacts.shortage_id = shortages.shortage_id
+SELECT contact_id, contact_info, package_ndc
+FROM contacts JOIN shortages ON contacts.shortage_id = shortages.shortage_id
 """
 
 

@@ -1,6 +1,7 @@
 """Backfilling: running a stored history through an incremental job in the order in which it arrived."""
 
 import json
+import operator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ def deliveries(history: DataFrame, arrived_at: str, count: int) -> list[DataFram
     arrival = F.unix_micros(arrived_at)
     quantiles = F.percentile_approx(arrival, [part / count for part in range(1, count + 1)])
     cuts = sorted(set(history.agg(quantiles).first()[0] or []))[:-1]
-    sliced = with_slice(history.withColumn("_arrival", arrival), ["_arrival"], [json.dumps({"_arrival": cut}) for cut in cuts])
+    timed = history.withColumn("_arrival", arrival)
+    sliced = with_slice(timed, ["_arrival"], [json.dumps({"_arrival": cut}) for cut in cuts], passes=operator.gt)
     # Stored by part, so that the history is scanned once and not once for each.
     stored = materialize(sliced.withColumnRenamed(SLICE, "delivery").drop("_arrival"), partition_by="delivery")
     return [stored.where(F.col("delivery") == part).drop("delivery") for part in range(len(cuts) + 1)]

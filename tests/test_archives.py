@@ -57,7 +57,9 @@ def test_splitting_gives_back_each_record_wherever_chunks_end(before, records, a
     assert split_records(text, chunk) == records
 
 
-@pytest.mark.parametrize(("opening", "ending", "entries"), [("", "{}]}", 15_001), ("", "{}]", 1), ('{"a" 1},', "{}]}", 1)])
+@pytest.mark.parametrize(
+    ("opening", "ending", "entries"), [("", "{}]}", 15_001), ("", "{}]", 1), ('{"a" 1},', "{}]}", 1)]
+)
 def test_memory_does_not_follow_the_unpacked_size_and_damage_gives_no_records(opening, ending, entries):
     record = json.dumps({"package_ndc": "0001-0100-01", "unknown": "x" * 2000})
     content = zipped({"a.json": '{"results": [' + opening + f"{record}," * 15_000 + ending})
@@ -71,9 +73,11 @@ def test_memory_does_not_follow_the_unpacked_size_and_damage_gives_no_records(op
 
 def test_nothing_under_an_unknown_key_spoils_a_record_and_numbers_keep_their_text(spark, tmp_path):
     unknown = f'"huge": {"7" * 5000}, "deep": {"[" * 1100}{"]" * 1100}'
-    contacts = ['{"fee": 1.10, "ids": [ 12345678901234567890.5, -0, 1E+2, true ]}', "[" * 1100 + "]" * 1100, '"\\ud800"']
+    numbers = '{"fee": 1.10, "ids": [ 12345678901234567890.5, -0, 1E+2, true ]}'
+    contacts = [numbers, "[" * 1100 + "]" * 1100, '"\\ud800"']
     notices = ", ".join(f'{{{unknown}, "package_ndc": "1-1-1", "contact_info": {contact}}}' for contact in contacts)
-    found = loading.read_shortage_export(spark, shortage_archive(tmp_path, zipped({"a.json": f'{{"results": [{notices}]}}'})))
+    content = zipped({"a.json": f'{{"results": [{notices}]}}'})
+    found = loading.read_shortage_export(spark, shortage_archive(tmp_path, content))
     texts = ['{"fee":1.10,"ids":[12345678901234567890.5,-0,1E+2,true]}', contacts[1], "?"]
     assert_same_rows(found.select("package_ndc", "contact_info"), [("1-1-1", text) for text in texts])
 

@@ -164,7 +164,12 @@ def test_near_matches_are_exactly_the_pairs_within_two_edits(spark, block_limit)
 
 def test_a_long_shared_stem_does_not_multiply_the_rows_written(spark, monkeypatch):
     written, write = [], edit_distance.materialize_counting
-    monkeypatch.setattr(edit_distance, "materialize_counting", lambda *table: written.append(write(*table)) or written[-1])
+
+    def write_and_note(*arguments):
+        written.append(write(*arguments))
+        return written[-1]
+
+    monkeypatch.setattr(edit_distance, "materialize_counting", write_and_note)
     chance = random.Random(4)
     stem = "".join(chance.choices("abcdefgh", k=2000))
     targets = [stem + "".join(chance.choices("klmnopqrstuvw", k=12)) for _ in range(100)]

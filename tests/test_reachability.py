@@ -33,7 +33,8 @@ def search(spark, edges, goals):
 def expected(edges, goals) -> list[tuple]:
     found = []
     for node in {source for source, _ in edges}:
-        reached = [(depth, goal) for goal, depth in brute_force.distances_from(node, edges).items() if depth and goal in goals]
+        depths = brute_force.distances_from(node, edges)
+        reached = [(depth, goal) for goal, depth in depths.items() if depth and goal in goals]
         if reached:
             found.append((node, len(reached), *reversed(min(reached))))
     return found

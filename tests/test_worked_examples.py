@@ -124,13 +124,15 @@ def test_each_repeated_id_counts_once(spark, tmp_path):
 
 
 def test_a_sample_of_any_size_gets_its_enriched_ids(spark, tmp_path):
-    folder = write_tables(tmp_path, shortages=[{"shortage_id": -code, "package_ndc": f"{code:05d}"} for code in range(21_000)])
+    unlisted = [{"shortage_id": -code, "package_ndc": f"{code:05d}"} for code in range(21_000)]
+    folder = write_tables(tmp_path, shortages=unlisted)
     sample = monitoring.unmatched_sample(spark, folder, n=20_000).select("shortage_id", "package_ndc")
     assert_same_rows(sample, [(code + 1, f"{code:05d}") for code in range(1_000, 21_000)])
 
 
 def test_korean_names_are_compared_letter_by_letter(spark, tmp_path):
     shortages = records("company_name", ("한미 pharma inc",), ("대웅제악",))
-    folder = write_tables(tmp_path, shortages=shortages, products=records("labeler_name", ("종근 pharma inc",), ("대웅제약",)))
+    products = records("labeler_name", ("종근 pharma inc",), ("대웅제약",))
+    folder = write_tables(tmp_path, shortages=shortages, products=products)
     stem = "대웅제ᄋ"
     assert rows(supply.similar_company_names(spark, folder)) == [(f"{stem}ᅡᆨ", f"{stem}ᅣᆨ", 1, 1)]
