@@ -38,7 +38,8 @@ def reachable_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     if overflowing:
         nodes = _with_goal_counts(nodes.drop("listed"), edges, goals).withColumnRenamed("weight", "listed")
     others = (F.col("listed") - F.col("itself")).alias("goals")
-    return nodes.select("node", others, F.col("nearest.goal").alias("nearest"), F.col("nearest.depth").cast("int"))
+    depth = F.col("nearest.depth").cast("int").alias("depth")
+    return nodes.select("node", others, F.col("nearest.goal").alias("nearest"), depth)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
