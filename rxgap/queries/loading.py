@@ -25,11 +25,11 @@ DECLARED_TABLES = [
     """CREATE TABLE products (product_ndc VARCHAR(32000) NOT NULL, generic_name CLOB, labeler_name CLOB,
         brand_name CLOB, finished BOOLEAN, marketing_category CLOB, dosage_form CLOB, route CLOB, product_type CLOB,
         marketing_start_date CLOB, application_number CLOB)""",
-    """CREATE TABLE packages (package_ndc VARCHAR(32000) NOT NULL, product_ndc CLOB, description CLOB,
+    """CREATE TABLE packages (package_ndc VARCHAR(32000) NOT NULL, product_ndc VARCHAR(32000), description CLOB,
         marketing_start_date CLOB)""",
-    """CREATE TABLE shortages (shortage_id BIGINT PRIMARY KEY, package_ndc CLOB, generic_name CLOB, company_name CLOB,
-        status CLOB, therapeutic_category CLOB, initial_posting_date CLOB, update_date CLOB, dosage_form CLOB,
-        reason CLOB)""",
+    """CREATE TABLE shortages (shortage_id BIGINT PRIMARY KEY, package_ndc VARCHAR(32000), generic_name CLOB,
+        company_name CLOB, status CLOB, therapeutic_category CLOB, initial_posting_date CLOB, update_date CLOB,
+        dosage_form CLOB, reason CLOB)""",
     "CREATE TABLE contacts (contact_id BIGINT PRIMARY KEY, shortage_id BIGINT NOT NULL, contact_info CLOB)",
 ]
 
