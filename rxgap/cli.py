@@ -66,6 +66,11 @@ def _enrich(warehouse: Warehouse, _: argparse.Namespace) -> None:
     publish.publish_enriched(warehouse)
 
 
+def _share(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Name the tables and views in Spark's catalog, so that other sessions can query them."""
+    publish.share_objects(warehouse, arguments.database)
+
+
 def _analyze(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Store the ten standard analyses."""
     _show(reports.analysis_report(warehouse, arguments.as_of))
@@ -135,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     url_help = f"the JDBC URL; credentials are read from {' and '.join(CREDENTIAL_VARIABLES.values())}"
     add("load-database", _load_database).add_argument("url", help=url_help)
     add("enrich", _enrich)
+    add("share", _share).add_argument("database", help="the catalog database to name them in")
     add("analyze", _analyze, dated=True)
     add("monitor", _monitor, dated=True)
     add("overview", _overview, dated=True)

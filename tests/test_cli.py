@@ -36,6 +36,9 @@ def test_refresh_and_report(spark, warehouse, tmp_path, capsys):
     assert main(["sql", root, statement, "--param", "name", "Acme", "--csv", f"{tmp_path}/out"]) == 0
     assert "Acme,1,1" in "".join(file.read_text() for file in (tmp_path / "out").glob("*.csv"))
 
+    assert main(["share", root, "medicines"]) == 0
+    assert rows(spark.newSession().table("medicines.current_manufacturer_risk")) == [("Acme", 1, 1)]
+
     with embedded_database(spark) as database:
         assert main(["load-database", root, database.url]) == 0
         assert count_rows(spark, database, "packages") == 1
