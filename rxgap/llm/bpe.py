@@ -36,6 +36,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
+        if regex.compile(self.pattern).groups:
+            raise ValueError("a split pattern must have no capturing groups; write them as (?:...)")
 
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":

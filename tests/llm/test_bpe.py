@@ -75,6 +75,8 @@ def test_lists_that_cannot_be_decoded_give_null(spark):
     assert_same_rows(decoded, [(1, b"ab\xc3"), (2, b""), (3, None), (4, None), (5, None), (6, None)])
 
 
-def test_a_vocabulary_without_all_bytes_is_refused():
-    with pytest.raises(ValueError):
+def test_a_vocabulary_that_would_lose_text_is_refused():
+    with pytest.raises(ValueError, match="single bytes"):
         Vocabulary({b"a": 0})
+    with pytest.raises(ValueError, match="capturing"):
+        Vocabulary(SINGLE_BYTES, r"(a)+|[^a]")
