@@ -1,7 +1,7 @@
 """Bloom filters made of DataFrame functions, which keep most rows of a large table out of a shuffle.
 
 All bits of a key lie in one 64-bit word (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters",
-2007). So a filter is a table of its non-zero words, and probing it is one broadcast join.
+2007). A filter is a table with a page of such words in each row, and probing it is one broadcast join.
 """
 
 from dataclasses import dataclass
@@ -10,27 +10,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxgap.sources.scratch import materialize
+from rxgap.sources.scratch import materialize, materialize_counting
 
 # No more words than this are ever broadcast: 32 MiB of bits, enough for some thirty million keys. With more
 # keys a filter only lets more rows through to the exact step behind it.
 MAX_WORDS = 1 << 22
 
 _BITS_PER_KEY = 4
-_KEYS_PER_WORD = 4
+_KEYS_PER_WORD = 2
+_WORDS_PER_PAGE = 16
+_WORDS_PER_FILE = 1 << 16
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The non-zero ``words`` of a filter that has ``size`` in all."""
+    """The non-empty ``pages`` of a filter of ``size`` words."""
 
-    words: DataFrame
+    pages: DataFrame
     size: int
 
     @classmethod
     def of_keys(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> "BloomFilter":
-        """A filter that holds the key of every row."""
-        return cls._merged(rows.select(_word(key, max_words).alias("word"), _mask(key).alias("bits")), max_words)
+        """A filter that holds the key of every row of a stored table."""
+        size = min(_size_for(rows.count()), max_words)
+        return cls._folded(rows.select(_word(key, size).alias("word"), _mask(key).alias("bits")), size)
 
     @classmethod
     def of_repeated_keys(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> "BloomFilter":
@@ -38,26 +41,43 @@ class BloomFilter:
 
         Each key is put into a first filter, and into the second if the first held it already. The first grows
         with the table and stays spread over the executors. Equal keys are counted before they are shuffled, so
-        a word meets only a few distinct masks however often a key occurs.
+        a word meets only a few distinct masks however often a key occurs. The second is then folded down to the
+        size that its keys need, which works because all sizes are powers of two.
         """
-        needed = rows.count() // _KEYS_PER_WORD + 1
-        size = min(needed, max_words)
-        # The first filter's size is a multiple of the second's, so that its words fold onto the right ones.
-        masks = rows.groupBy(_word(key, size * -(-needed // size)).alias("word"), _mask(key).alias("mask")).count()
+        size = _size_for(rows.count())
+        masks = rows.groupBy(_word(key, size).alias("word"), _mask(key).alias("mask")).count()
         empty = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(0).cast("bigint").alias("repeated"))
         inserted = F.aggregate(F.collect_list(F.struct("mask", "count")), empty, _insert)
-        return cls._merged(masks.groupBy("word").agg(inserted["repeated"].alias("bits")), size)
+        second = masks.groupBy("word").agg(inserted["repeated"].alias("bits"))
+        second, used = materialize_counting(second.where(F.col("bits") != 0))
+        return cls._folded(second, min(size, _size_for(used), 1 << (max_words.bit_length() - 1)))
 
     @classmethod
-    def _merged(cls, words: DataFrame, size: int) -> "BloomFilter":
-        folded = words.where(F.col("bits") != 0).groupBy(F.pmod("word", F.lit(size)).alias("_word"))
-        return cls(materialize(folded.agg(F.bit_or("bits").alias("_bits"))), size)
+    def _folded(cls, words: DataFrame, size: int) -> "BloomFilter":
+        word = F.col("word") % size
+        placed = words.select(_page(word).alias("_page"), _place(word).alias("place"), "bits")
+        page = F.array(*(F.bit_or(F.when(F.col("place") == place, F.col("bits"))) for place in range(_WORDS_PER_PAGE)))
+        pages = placed.groupBy("_page").agg(page.alias("_words"))
+        return cls(materialize(pages.coalesce(size // _WORDS_PER_FILE + 1)), size)
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is not. Neither is shuffled."""
-        probed = rows.join(F.broadcast(self.words), _word(key, self.size) == F.col("_word"), "left")
-        found = F.coalesce(_holds(F.col("_bits"), _mask(key)), F.lit(False))
-        return probed.where(found).drop("_word", "_bits"), probed.where(~found).drop("_word", "_bits")
+        word = _word(key, self.size)
+        probed = rows.join(F.broadcast(self.pages), _page(word) == F.col("_page"), "left")
+        found = F.coalesce(_holds(F.get("_words", _place(word)), _mask(key)), F.lit(False))
+        return probed.where(found).drop(*self.pages.columns), probed.where(~found).drop(*self.pages.columns)
+
+
+def _size_for(keys: int) -> int:
+    return 1 << (keys // _KEYS_PER_WORD).bit_length()
+
+
+def _page(word: Column) -> Column:
+    return F.floor(word / _WORDS_PER_PAGE)
+
+
+def _place(word: Column) -> Column:
+    return (word % _WORDS_PER_PAGE).cast("int")
 
 
 def _word(key: Column, size: int) -> Column:

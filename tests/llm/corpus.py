@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from rxgap.operators.reshape import small_frame
 
 # Names that the operators use for their own columns, and one that is awkward to refer to.
-CLASHING_NAMES = ["row", "size", "score", "kept", "node", "chunk", "count", "text_hash", "position", "_word", "a.b"]
+CLASHING_NAMES = ["row", "size", "score", "kept", "node", "chunk", "count", "text_hash", "position", "_page", "a.b"]
 
 
 def words(seed: int, count: int) -> list[str]:
