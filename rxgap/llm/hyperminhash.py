@@ -52,8 +52,8 @@ def estimate_jaccard(
 
     The estimate is the share of occupied buckets whose registers agree, less those expected to agree by chance.
     """
-    agreeing = np.count_nonzero((left == right) & (left < _BORROWED), axis=-1)
-    occupied = np.count_nonzero((left & right) < _BORROWED, axis=-1)
+    agreeing = _count_buckets((left == right) & (left < _BORROWED))
+    occupied = _count_buckets((left & right) < _BORROWED)
     return (agreeing - expected_collisions(left_sizes, right_sizes)) / occupied, occupied
 
 
@@ -67,3 +67,7 @@ def expected_collisions(left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.n
     both = left + right
     relative_width = 2.0**-MANTISSA_BITS / (2 * math.log(2))
     return BUCKETS * relative_width * left * right / both**2 * (1 - (1 + both) * np.exp(-both))
+
+
+def _count_buckets(flags: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(np.packbits(flags).view(np.uint64)).reshape(-1, BUCKETS // 64).sum(axis=1)

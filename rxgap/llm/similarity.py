@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from rxgap.llm.arrays import binary_array, bounds_of, byte_lengths, byte_view, run_bounds, slices_by_size
+from rxgap.llm.arrays import binary_array, bounds_of, byte_lengths, byte_view, owners, run_bounds, slices_by_size
 from rxgap.llm.hyperminhash import BUCKETS, estimate_jaccard, sketch
 from rxgap.llm.words import find_words, hash_ngrams, hash_words
 
@@ -18,6 +18,8 @@ ESTIMATE_MARGIN = 5
 
 BLOCK_BYTES = 256 << 10
 
+_PAIRS_AT_ONCE = 1024
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -65,57 +67,73 @@ class Similarity:
             "registers": binary_array(registers.ravel(), BUCKETS * np.arange(len(sets) + 1)),
         }
 
-    def may_link(self, left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+    def may_link(
+        self, left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray
+    ) -> np.ndarray:
         """For pairs of sketches: whether their sizes and their estimate leave a link possible."""
         threshold = self.percent / 100
         estimate, buckets = estimate_jaccard(left, right, left_sizes, right_sizes)
         close = estimate >= threshold - ESTIMATE_MARGIN * np.sqrt(threshold * (1 - threshold) / buckets)
-        return close & (100 * np.minimum(left_sizes, right_sizes) >= self.percent * np.maximum(left_sizes, right_sizes))
+        return close & self._is_enough(np.minimum(left_sizes, right_sizes), left_sizes + right_sizes)
 
     def links(self, left: np.ndarray, right: np.ndarray) -> bool:
         """Whether two full, non-empty shingle sets are linked."""
         merged = np.sort(np.concatenate([left, right]))
-        shared = np.count_nonzero(merged[1:] == merged[:-1])
-        return 100 * shared >= self.percent * (len(merged) - shared)
+        return self._is_enough(np.count_nonzero(merged[1:] == merged[:-1]), len(merged))
 
     def hopeful_members(self, tile: pa.Table) -> pa.Table:
         """The ``bucket`` and ``node`` of a tile's members that may link with a member of another component."""
         hopeful = np.zeros(len(tile), bool)
-        for member, partners in self._candidates(tile, np.asarray(tile["component"])):
-            hopeful[member] = hopeful[partners] = True
+        for pairs in self._candidates(tile, np.asarray(tile["n_shingles"])):
+            hopeful[pairs] = True
         return tile.select(["bucket", "node"]).filter(hopeful)
 
     def joining_links(self, tile: pa.Table) -> pa.Table:
         """Confirmed links of ``source`` and ``target``, only as many as it takes to join a tile's components."""
         sets, components, joined = list(self.shingle_sets(tile["text"])), np.asarray(tile["component"]).copy(), []
-        for member, partners in self._candidates(tile, components):
-            for partner in partners:
-                ours, theirs = components[member], components[partner]
-                if ours != theirs and self.links(sets[member], sets[partner]):
+        for pairs in self._candidates(tile, _shared_across(sets, components)):
+            for left, right in pairs.tolist():
+                ours, theirs = components[left], components[right]
+                if ours != theirs and self.links(sets[left], sets[right]):
                     joined.append((ours, theirs))
                     components[components == theirs] = ours
         sources, targets = np.array(joined, np.int64).reshape(-1, 2).T
         return pa.table({"source": sources, "target": targets})
 
-    def _candidates(self, tile: pa.Table, components: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Members of a tile's lower block, each with its possible partners in the higher one.
+    def _is_enough(self, shared: np.ndarray, total: np.ndarray) -> np.ndarray:
+        return (100 + self.percent) * shared >= self.percent * total
+
+    def _candidates(self, tile: pa.Table, most_shared: np.ndarray) -> Iterator[np.ndarray]:
+        """Some at a time, the pairs of rows from a tile's two blocks that may join two components.
 
-        A pair that shares several bands is left to the first of them.
+        No row has more than its ``most_shared`` shingles in common with another. A pair that shares several bands is
+        left to the first of them.
         """
         bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
-        band, width = bucket % BUCKETS, self.band_width
-        registers, sizes, blocks = sketches(tile["registers"]), np.asarray(tile["n_shingles"]), np.asarray(tile["block"])
-        others = np.flatnonzero(blocks == high)
-        for member in np.flatnonzero(blocks == low):
-            partners = others[(components[others] != components[member]) & ((others > member) | (low != high))]
-            if len(partners):
-                partners = partners[self.may_link(registers[member], registers[partners], sizes[member], sizes[partners])]
-                agree = registers[partners, : band * width] == registers[member, : band * width]
-                partners = partners[~agree.reshape(len(partners), band, width).all(axis=2).any(axis=1)]
-            if len(partners):
-                yield member, partners
+        sizes, blocks, components = (np.asarray(tile[name]) for name in ("n_shingles", "block", "component"))
+        lows, highs = np.ix_(blocks == low, blocks == high)
+        possible = (components[lows] != components[highs]) & ((lows < highs) | (low != high))
+        possible &= self._is_enough(np.minimum(most_shared[lows], most_shared[highs]), sizes[lows] + sizes[highs])
+        all_pairs = np.column_stack([side.ravel()[at] for side, at in zip((lows, highs), np.nonzero(possible))])
+
+        registers, band, width = sketches(tile["registers"]), bucket % BUCKETS, self.band_width
+        for start in range(0, len(all_pairs), _PAIRS_AT_ONCE):
+            pairs = all_pairs[start : start + _PAIRS_AT_ONCE]
+            pairs = pairs[self.may_link(*registers[pairs.T], *sizes[pairs.T])]
+            agree = np.equal(*registers[pairs.T, : band * width]).reshape(len(pairs), band, width)
+            yield pairs[~agree.all(axis=2).any(axis=1)]
 
 
 def sketches(registers: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of stored sketches, as a matrix."""
     return byte_view(registers)[0].view(np.uint16).reshape(-1, BUCKETS)
+
+
+def _shared_across(sets: list[np.ndarray], components: np.ndarray) -> np.ndarray:
+    """For each set, how many of its shingles some set of another component has too."""
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles)
+    holders, runs = owners(bounds_of([len(part) for part in sets]))[order], run_bounds(shingles[order])
+    held_by = components[holders]
+    is_shared = np.minimum.reduceat(held_by, runs[:-1]) < np.maximum.reduceat(held_by, runs[:-1])
+    return np.bincount(holders[np.repeat(is_shared, np.diff(runs))], minlength=len(sets))
