@@ -98,4 +98,4 @@ def spread_records(df: DataFrame, file: str, position: str) -> DataFrame:
 def spread_files(df: DataFrame, key: str) -> DataFrame:
     """Give every core some rows. One stored file may be a single row group, which only one task can read."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if not df.isStreaming and len(df.inputFiles()) >= cores else df.repartition(cores, key)
+    return df if not df.isStreaming and len(df._jdf.inputFiles()) >= cores else df.repartition(cores, key)
