@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxgap.llm.arrays import bounds_of, byte_view, list_array, list_view, ranges, slices_by_size, small_batches
+from rxgap.llm.batches import prefer_small_batches
 from rxgap.llm.documents import doc_id, whole_text
 from rxgap.llm.merge_tree import PairMerger
 
@@ -69,6 +70,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
             decoded = {"decoded": _decode(ids, codec.tokens)} if decode else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids, **decoded})
 
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(encode_texts, "doc_id bigint, token_ids array<int>" + ", decoded binary" * decode)
 
@@ -87,6 +89,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for part in slices_by_size(np.asarray(pc.list_value_length(ids).fill_null(0)), _BLOCK_TOKENS):
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "decoded": _decode(ids[part], tokens)})
 
+    prefer_small_batches(encoded.sparkSession)
     lists = encoded.select(doc_id(), F.col("token_ids").try_cast("array<int>").alias("token_ids"))
     return lists.mapInArrow(decode_ids, "doc_id bigint, decoded binary")
 

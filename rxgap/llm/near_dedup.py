@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rxgap.llm.arrays import small_batches
+from rxgap.llm.batches import prefer_small_batches
 from rxgap.llm.bloom import BloomFilter
 from rxgap.llm.documents import doc_id, text_hash, whole_row, whole_text
 from rxgap.llm.hyperminhash import BUCKET_BITS, BUCKETS
@@ -52,6 +53,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _label_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     rows = materialize(_sketch(docs, similarity))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *_IDENTITY, "n_shingles", "registers")).alias("first")
     nodes = rows.where(F.col("n_shingles") > 0).groupBy("digest").agg(first)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxgap.llm.arrays import byte_lengths, byte_view, owners, run_bounds, scramble, slices_by_size
+from rxgap.llm.batches import prefer_small_batches
 from rxgap.llm.documents import doc_id, whole_text
 from rxgap.llm.words import Words, find_words, hash_ngrams, hash_words
 from rxgap.sources.scratch import materialize, scratch_scope
@@ -107,6 +108,7 @@ def _score(spark: SparkSession, model: QualityModel) -> Column:
         ]
         return pa.array(_sigmoid(np.concatenate([np.empty(0), *margins])))
 
+    prefer_small_batches(spark)
     return quality_score(whole_text())
 
 

@@ -10,6 +10,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from rxgap.llm.batches import prefer_small_batches
 from rxgap.sources.files import Folder
 from rxgap.sources.scratch import materialize
 
@@ -55,6 +56,7 @@ def write_task_files(
                 yield listing.append_column("path", pa.repeat(f"{location}/{name}", len(listing)))
         file_system.move(pending, f"{directory}/{name}")
 
+    prefer_small_batches(rows.sparkSession)
     return materialize(rows.mapInArrow(write_file, f"{listing_schema}, path string"))
 
 

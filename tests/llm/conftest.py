@@ -10,8 +10,13 @@ from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS
 
 
 @pytest.fixture(autouse=True)
-def joins_as_for_large_tables(spark):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "4"}):
+def joins_and_batches_as_for_large_tables(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "100k",
+    }
+    with session_settings(spark, settings):
         yield
 
 
