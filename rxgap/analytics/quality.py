@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxgap.functions.dates import has_date_shape, parse_date
+from rxgap.functions.dates import date_part_of, has_date_shape, parse_date, read_date
 from rxgap.functions.ratios import safe_percent
 from rxgap.functions.text import is_blank, strip_text
 from rxgap.operators.grouping import count_distinct_text, group_by_text
@@ -21,6 +21,9 @@ FAIL = "FAIL"
 REQUIRED_FIELDS = ("package_ndc", "company_name", "status")
 DATE_FIELDS = ("initial_posting_date", "update_date")
 
+# The ways in which raw notices are known to write a date.
+NOTICE_DATE_FORMATS = ("YYYYMMDD", "M/D/YYYY", "YYYY-MM-DD", "M/D/YY")
+
 
 def join_coverage(enriched: DataFrame) -> DataFrame:
     """One row: how many notices found their product, and what percentage that is."""
@@ -47,6 +50,24 @@ def recover_dates(shortages: DataFrame, other_formats: Sequence[str]) -> DataFra
     return refused.withColumn("recovered", parse_date(strip_text("written"), other_formats))
 
 
+def recover_notice_dates(shortage_records: DataFrame, formats: Sequence[str] = NOTICE_DATE_FORMATS) -> DataFrame:
+    """For each raw notice: the days of its posting and update, the format of each, and the days between them.
+
+    White space around a date and a time after it are ignored. A text that fits none of ``formats`` gives a null day
+    and the format ``missing`` or ``unreadable``. An update before the posting gives a negative duration.
+    """
+    fields = dict(zip(("posted", "updated"), DATE_FIELDS))
+    texts = shortage_records.select("record_no", *(date_part_of(field).alias(name) for name, field in fields.items()))
+    return texts.withColumns({name: read_date(name, formats) for name in fields}).select(
+        "record_no",
+        F.col("posted.day").alias("posted_on"),
+        F.col("posted.format").alias("posted_format"),
+        F.col("updated.day").alias("updated_on"),
+        F.col("updated.format").alias("updated_format"),
+        F.datediff("updated.day", "posted.day").alias("duration_days"),
+    )
+
+
 def duplicate_key_count(df: DataFrame, key: str = "shortage_id") -> DataFrame:
     """One row: how many values of ``key`` occur more than once, however often each does."""
     repeated = {f"duplicate_{key}s": F.count_if(F.col("count") > 1)}

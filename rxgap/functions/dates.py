@@ -1,5 +1,6 @@
 """Dates written as text, ages, and calendar days that ignore the session's time zone."""
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -7,11 +8,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rxgap.functions.columns import ColumnOrName, as_column, built_once
+from rxgap.functions.text import strip_text
 
 # The two ways in which notices write a date: YYYYMMDD and M/D/YYYY.
 COMPACT_DATE = r"\A[0-9]{8}\z"
 SLASHED_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
+# What the letters of a date format such as M/D/YY stand for.
+_FORMAT_FIELDS = {
+    "YYYY": "(?<year>(?!0000)[0-9]{4})",
+    "YY": "(?<year>[0-9]{2})",
+    "MM": "(?<month>[0-9]{2})",
+    "M": "(?<month>[0-9]{1,2})",
+    "DD": "(?<day>[0-9]{2})",
+    "D": "(?<day>[0-9]{1,2})",
+}
+_TRAILING_TIME = r" (?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?\z"
+
 SECONDS_PER_DAY = 86_400
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
@@ -38,6 +51,40 @@ def parse_date(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Column:
     return F.coalesce(iso.try_cast("date"), *(F.try_to_date(text, pattern) for pattern in other_formats))
 
 
+def date_part_of(text: ColumnOrName) -> Column:
+    """The text without outer white space, and then without one trailing time of day such as `` 09:30``."""
+    return F.regexp_replace(strip_text(text), _TRAILING_TIME, "")
+
+
+def read_date(text: ColumnOrName, formats: Sequence[str]) -> Column:
+    """The ``day`` that the whole text names in the first of ``formats`` that gives a real one, and that ``format``.
+
+    A format holds one each of ``YYYY`` or ``YY`` (2000 to 2099), ``MM`` or ``M``, and ``DD`` or ``D``, where a single
+    letter takes one or two digits. Without a day, the format is ``missing`` for a null or empty text, and else
+    ``unreadable``.
+    """
+    text = as_column(text)
+
+    def reading(day: Column, name: Column) -> Column:
+        return F.struct(day.alias("day"), name.alias("format"))
+
+    days = {name: _day_in_format(text, name) for name in formats}
+    failure = F.when(text != "", "unreadable").otherwise("missing")
+    readings = (F.when(day.isNotNull(), reading(day, F.lit(name))) for name, day in days.items())
+    return F.coalesce(*readings, reading(F.lit(None).cast("date"), failure))
+
+
+def _day_in_format(text: Column, date_format: str) -> Column:
+    parts = re.split("(Y+|M+|D+)", date_format)
+    fields = parts[1::2]
+    if sorted(field[0] for field in fields) != ["D", "M", "Y"] or set(fields) - set(_FORMAT_FIELDS):
+        raise ValueError(f"the date format {date_format!r} must hold one year, one month and one day")
+    pattern = r"\A" + "".join(_FORMAT_FIELDS.get(part) or re.escape(part) for part in parts) + r"\z"
+    century = "20" if "YY" in parts else ""
+    iso = F.regexp_replace(text, pattern, century + "${year}-${month}-${day}")
+    return F.when(text.rlike(pattern), iso.try_cast("date"))
+
+
 def reporting_day(as_of: date | None) -> Column:
     """The day a report is made for: ``as_of``, or today."""
     return F.current_date() if as_of is None else F.lit(as_of.isoformat()).cast("date")

@@ -78,6 +78,13 @@ def recover_dates(spark: SparkSession, data_dir: str, *, other_formats: Sequence
     return quality.recover_dates(read_table(spark, data_dir, "shortages"), other_formats)
 
 
+def recover_notice_dates(
+    spark: SparkSession, data_dir: str, *, formats: Sequence[str] = quality.NOTICE_DATE_FORMATS
+) -> DataFrame:
+    """Each raw notice's dates and duration, read leniently so that none is lost to how a date is written."""
+    return quality.recover_notice_dates(read_table(spark, data_dir, "shortage_records"), formats)
+
+
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of notices in each status."""
     return quality.status_summary(notices(spark, data_dir))
@@ -94,6 +101,11 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.constraint_violations(read_table(spark, data_dir, "staged_files"))
 
 
+def staged_run_drift(spark: SparkSession, data_dir: str, *, max_lost_percent: float = 10) -> DataFrame:
+    """The codes that each staged run adds and loses against the run before, with an alert where it loses many."""
+    return staging.run_drift(read_table(spark, data_dir, "staged_files"), max_lost_percent)
+
+
 def duplicate_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices that share a package and posting date, told apart into plain repeats and conflicts."""
     return quality.duplicate_notices(read_table(spark, data_dir, "shortages"))

@@ -125,3 +125,23 @@ SELECT field, written, notices,
     coalesce({day("bare")}, CASE WHEN bare SIMILAR TO '\d{{4}}-\d\d-\d\d' THEN TRY_CAST(bare AS DATE) END) AS recovered
 FROM texts WHERE trim(written, ' ') <> '' AND {day("written")} IS NULL
 """
+
+RECOVER_NOTICE_DATES = rf"""WITH texts AS (
+    SELECT record_no, unnest(['posted', 'updated']) AS field, unnest([initial_posting_date, update_date]) AS written
+    FROM shortage_records
+), readings AS (
+    SELECT record_no, field, regexp_replace({strip("written")}, ' ([01]\d|2[0-3])(:[0-5]\d){{1,2}}$', '') AS bare,
+        CASE WHEN bare SIMILAR TO '\d{{4}}-\d\d-\d\d' THEN 'YYYY-MM-DD' WHEN bare LIKE '%/%/__' THEN 'M/D/YY'
+            WHEN bare LIKE '%/%' THEN 'M/D/YYYY' ELSE 'YYYYMMDD' END AS shape,
+        CASE shape WHEN 'YYYY-MM-DD' THEN replace(bare, '-', '')
+            WHEN 'M/D/YY' THEN left(bare, -2) || '20' || right(bare, 2) ELSE bare END AS usual
+    FROM texts
+), days AS (
+    SELECT record_no, field, {day("usual")} AS found,
+        CASE WHEN found NOTNULL THEN shape WHEN bare <> '' THEN 'unreadable' ELSE 'missing' END AS format
+    FROM readings
+)
+SELECT record_no, p.found AS posted_on, p.format AS posted_format, u.found AS updated_on, u.format AS updated_format,
+    CAST(u.found - p.found AS INTEGER) AS duration_days
+FROM days p JOIN days u USING (record_no) WHERE p.field = 'posted' AND u.field = 'updated'
+"""

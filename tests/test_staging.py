@@ -1,6 +1,7 @@
 """Writing, parsing, checking and loading CSV files. The odd file contents are made up for the tests."""
 
 import csv
+from datetime import date
 from itertools import product
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from rxgap.operators.reshape import small_frame
 from rxgap.plans import staging
 from rxgap.plans.run_log import read_run_logs
 from rxgap.queries import loading, monitoring
-from rxgap.schemas import BASE_TABLES, NOTICE, PRODUCTS, STAGED_KINDS
+from rxgap.schemas import BASE_TABLES, NOTICE, PRODUCTS, STAGED_FILES, STAGED_KINDS
 from rxgap.sources.csv_files import parse_csv_files, read_csv, read_written_csv, write_csv
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows
@@ -45,6 +46,28 @@ def test_every_rule_is_counted_for_every_run(spark, data_dir):
     assert_same_rows(monitoring.constraint_violations(spark, data_dir), expected)
 
 
+def test_each_run_is_compared_with_the_one_before(spark, data_dir):
+    expected, runs = [], brute_force.staged_runs(data_dir)
+    for kind in STAGED_KINDS:
+        previous_on, before = None, set()
+        for day, run in runs.items():
+            written = [row["product_ndc" if kind == "ndc_core" else "package_ndc"] for row in run.get(kind, [])]
+            codes = set(written) - {None}
+            change = (len(codes - before), len(before - codes)) if previous_on else (None, None)
+            alert = 10 * len(before - codes) > len(before)
+            expected.append((day, kind, len(written), len(codes), previous_on, *change, alert))
+            previous_on, before = day, codes
+    assert_same_rows(monitoring.staged_run_drift(spark, data_dir), expected)
+
+
+def test_losing_exactly_a_tenth_raises_no_alert_and_a_returning_code_is_added(spark):
+    runs = {1: "0123456789", 2: "1234567899", 3: "023456789"}
+    files = [(str(day), date(2026, 1, day), "ndc_core", "\n".join(["product_ndc", *run])) for day, run in runs.items()]
+    drift = staging.run_drift(small_frame(spark, files, STAGED_FILES), 10).where("kind = 'ndc_core'")
+    figures = drift.orderBy("staged_on").select("row_count", "codes", "added_codes", "lost_codes", "alert")
+    assert rows(figures) == [(10, 10, None, None, False), (10, 9, 0, 1, False), (9, 9, 1, 1, True)]
+
+
 def test_runs_load_wholly_or_not_at_all(spark, data_dir, warehouse):
     expected, refused, sizes, loaded = [], [], [0] * 4, dict.fromkeys(STAGED_KINDS, [])
     for day, run in brute_force.staged_runs(data_dir).items():
