@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rxgap.analytics.dashboard import ALL, Filters
-from rxgap.plans import publish, reports, staging
+from rxgap.plans import publish, reports, sharing, staging
 from rxgap.plans.database import load_database
 from rxgap.plans.monitoring import run_monitoring, standard_checks
 from rxgap.plans.refresh import refresh_from_archives
@@ -68,7 +68,7 @@ def _enrich(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 def _share(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Name the tables and views in Spark's catalog, so that other sessions can query them."""
-    publish.share_objects(warehouse, arguments.database)
+    sharing.share_objects(warehouse, arguments.database)
 
 
 def _analyze(warehouse: Warehouse, arguments: argparse.Namespace) -> None:

@@ -53,6 +53,13 @@ def fold(text: ColumnOrName) -> Column:
     return F.when(F.octet_length(text) == F.length(text), lower).otherwise(unaccented)
 
 
+def fold_sql(text: str) -> str:
+    """``fold`` as Spark SQL, for definitions that a catalog stores as text."""
+    accented, plain = (f"decode(X'{letters.encode().hex()}', 'UTF-8')" for letters in _accent_table())
+    unaccented = rf"regexp_replace(translate(lower({text}), {accented}, {plain}), r'\p{{M}}', '')"
+    return f"if(octet_length({text}) = length({text}), lower({text}), {unaccented})"
+
+
 def decompose_syllables(text: ColumnOrName) -> Column:
     """Each Hangul syllable as its two or three letters. After ``fold``, this completes the canonical decomposition."""
 

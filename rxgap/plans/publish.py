@@ -60,24 +60,6 @@ def register_views(snapshot: Snapshot, names: Iterable[str] | None = None, colla
         rows.createOrReplaceTempView(name)
 
 
-def share_objects(warehouse: Warehouse, database: str) -> None:
-    """Name the nine objects in a database of Spark's catalog, where other sessions can query them.
-
-    The views are stored as tables for this. The names show the present release until they are shared again.
-    """
-    with warehouse.release() as release:
-        stored = {name: f"{name}_rows" if name in VIEWS else name for name in OBJECTS}
-        release.replace_all({stored[name]: open_object(release, name) for name in VIEWS})
-        for name in TABLES:
-            if len(release.tables[name].folders) != 1:
-                release.compact(name)
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name, table in stored.items():
-        (folder,), columns = release.tables[table].folders, release.tables[table].schema.names
-        rows = f"SELECT {', '.join(map(_quoted, columns))} FROM parquet.{_quoted(folder)}"
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {rows}")
-
-
 def run_query(
     snapshot: Snapshot, sql: str, parameters: Mapping[str, object] | None = None, collation: str | None = None
 ) -> DataFrame:
@@ -115,7 +97,3 @@ def copy_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
     """Publish copies of base tables under their declared schemas."""
     with warehouse.release() as release:
         release.replace_all(tables, BASE_TABLES)
-
-
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
