@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxgap.operators.joins import lookup
 from rxgap.operators.profile import content_profile
 from rxgap.operators.reshape import lists_as_text, small_frame, stack
-from rxgap.plans import ingest, publish, staging
+from rxgap.plans import ingest, publish, sharing, staged_database, staging
 from rxgap.plans.database import load_database
 from rxgap.plans.refresh import refresh, refresh_from_archives
 from rxgap.queries.common import enriched_warehouse, output_warehouse, raw_records
@@ -157,6 +157,40 @@ def load_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(contacts, packages, "package_ndc").select(*names).toDF(*names)
 
 
+def load_existing_database(
+    spark: SparkSession, data_dir: str, *, database: Database | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Load the staged runs into a database's own tables, and list the notices that it holds in the end.
+
+    Without a ``database``, an embedded one is set up first. Refused runs and set-aside rows go to the warehouse.
+    """
+    if database is None:
+        with embedded_database(spark) as embedded:
+            staged_database.declare_tables(spark, embedded)
+            return load_existing_database(spark, data_dir, database=embedded, output_dir=output_dir)
+    staged_files = read_table(spark, data_dir, "staged_files")
+    staged_database.load_staged_runs(output_warehouse(spark, output_dir), staged_files, database)
+    return staged_database.loaded_notices(spark, database)
+
+
+def publish_shared_views(
+    spark: SparkSession, data_dir: str, *, namespace: str = "rxgap", output_dir: str | None = None
+) -> DataFrame:
+    """Share the enriched table and its views before and after a refresh, and give what a new session finds by name."""
+    warehouse = enriched_warehouse(spark, data_dir, output_dir)
+
+    def share(phase: str) -> list[tuple]:
+        sharing.share_objects(warehouse, namespace)
+        return [(phase, *row) for row in sharing.view_totals(spark.newSession(), namespace).collect()]
+
+    seen = share("loaded")
+    cleanings = {"shortages": normalize_shortages, "packages": explode_packaging, "products": normalize_products}
+    publish.copy_tables(warehouse, {name: clean(spark, data_dir) for name, clean in cleanings.items()})
+    publish.publish_enriched(warehouse)
+    seen += share("refreshed")
+    return small_frame(spark, seen, "phase string, view_name string, row_count bigint, total bigint")
+
+
 class DrillStop(Exception):
     """The planned interruption of a recovery drill."""
 

@@ -1,5 +1,6 @@
 """The results of the cleaning and enrichment queries, in DuckDB's SQL."""
 
+from rxgap.queries import analyses_sql
 from rxgap.queries.common_sql import WITH_CLEAN_EXPORT, WITH_NOTICES, code
 from rxgap.schemas import BASE_TABLES, STAGED_KINDS, TEXT
 
@@ -67,3 +68,25 @@ LOAD_DECLARED_TABLES = """
 SELECT contact_id, contact_info, package_ndc, product_ndc
 FROM contacts JOIN shortages USING (shortage_id) LEFT JOIN packages USING (package_ndc)
 """
+
+_VIEW_TOTALS = "UNION ALL".join(
+    f"""
+    SELECT '{view}' AS view_name, count(*) AS row_count, CAST(coalesce({total}, 0) AS BIGINT) AS total FROM ({rows})
+    """
+    for view, total, rows in [
+        ("current_package_shortages", "count(product_ndc)", analyses_sql.CURRENT_PACKAGE_SHORTAGES),
+        ("multi_package_shortages", "sum(affected_packages)", analyses_sql.MULTI_PACKAGE_SHORTAGES),
+        ("manufacturer_risk_analysis", "sum(affected_packages)", analyses_sql.MANUFACTURER_RISK_ANALYSIS),
+        ("current_manufacturer_risk", "sum(current_affected_packages)", analyses_sql.CURRENT_MANUFACTURER_RISK),
+    ]
+)
+
+PUBLISH_SHARED_VIEWS = f"""
+SELECT 'loaded' AS phase, * FROM ({_VIEW_TOTALS})
+UNION ALL
+SELECT 'refreshed', * FROM (
+    {WITH_CLEAN_EXPORT},
+    products AS (FROM new_products), packages AS (FROM new_packages), shortages AS (FROM new_shortages)
+    SELECT * FROM ({_VIEW_TOTALS})
+)
+"""
