@@ -17,6 +17,7 @@ from rxgap.llm.arrays import bounds_of, byte_view, list_array, list_view, ranges
 from rxgap.llm.batches import prefer_small_batches
 from rxgap.llm.documents import doc_id, whole_text
 from rxgap.llm.merge_tree import PairMerger
+from rxgap.llm.pieces import split_texts
 
 # The split pattern that belongs to the 50k byte-level vocabularies, and the default one's file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -98,10 +99,10 @@ class _Encoder:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self.tokens = _token_table(ranks)
         self._merger = PairMerger(ranks)
-        self._split = regex.compile(pattern).findall
+        self._pattern = pattern
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        by_text = [pa.array(self._split(text.as_py()), pa.string()) for text in texts]
+        by_text = split_texts(texts, self._pattern)
         pieces = pa.concat_arrays(by_text).cast(pa.binary()).dictionary_encode()
         ids, starts, counts = self._encode_distinct(pieces.dictionary)
         which = np.asarray(pieces.indices)

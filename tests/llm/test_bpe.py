@@ -1,5 +1,6 @@
 import hashlib
 import random
+import sys
 from itertools import pairwise
 
 import pyarrow as pa
@@ -61,6 +62,18 @@ def test_unusual_characters_are_split_as_tiktoken_splits_them(spark, vocabulary,
     assert_same_rows(decode_documents(encoded, vocabulary), list(enumerate(map(str.encode, texts))))
 
 
+@pytest.mark.parametrize("lead", "a1")
+def test_every_character_is_a_letter_or_a_number_just_if_it_is_one_to_tiktoken(spark, lead):
+    # A made-up vocabulary, in which the lead merges with whatever shares its piece.
+    probe = Vocabulary(SINGLE_BYTES | {lead.encode() + token: 256 + rank for token, rank in SINGLE_BYTES.items()})
+    encoding = tiktoken.Encoding("probe", pat_str=probe.pattern, mergeable_ranks=probe.ranks, special_tokens={})
+    pairs = [lead + chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
+    texts = ["".join(pairs[start : start + 10_000]) for start in range(0, len(pairs), 10_000)]
+    encoded = encode_documents(documents(spark, list(enumerate(texts))), probe).toArrow().to_pylist()
+    assert len(encoded) == len(texts)
+    assert all(row["token_ids"] == encoding.encode_ordinary(texts[row["doc_id"]]) for row in encoded)
+
+
 def test_a_piece_that_is_a_token_is_taken_whole_and_nothing_is_shuffled(spark):
     docs = small_frame(spark, [(1, "baab"), (2, "baabb")], "doc_id bigint, text string")
     encoded = encode_documents(docs, Vocabulary(SMALL_RANKS))
