@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from rxgap.schemas import PRODUCT_DATASET, PRODUCT_RECORD, SHORTAGE_DATASET, SHORTAGE_RECORD
 from rxgap.sources.json_records import Results, check_document, converter, read_results
+from rxgap.sources.locations import resolve
 
 ENTRY_SCHEMA = pa.schema(
     {
@@ -102,7 +103,7 @@ def document_entries(batches: Iterable[pa.RecordBatch], dataset: str) -> Iterato
 
     def entries() -> Iterator[dict]:
         for file in (file for batch in batches for file in batch.to_pylist()):
-            file_system, path = _resolve(file["path"])
+            file_system, path = resolve(file["path"])
             document = _checked(file["path"], file["length"], partial(file_system.open_input_stream, path))
             yield from _entries({"file_name": path.rpartition("/")[2], "dataset": dataset}, document)
 
@@ -111,7 +112,7 @@ def document_entries(batches: Iterable[pa.RecordBatch], dataset: str) -> Iterato
 
 def extract_documents(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: write each readable document under ``folder``, and report on every archive."""
-    file_system, root = _resolve(folder)
+    file_system, root = resolve(folder)
 
     def reports() -> Iterator[dict]:
         for source, content in _archives(batches):
@@ -153,10 +154,6 @@ def _entries(source: dict, document: Document) -> Iterator[dict]:
         yield {**source, "position": position, **({column: fit(record)} if column else {})}
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", location), safe="/:@"))
-
-
 def _write_file(file_system: fs.FileSystem, folder: str, name: str, document: Document) -> None:
     """Write under a hidden name first, so that a task that dies or runs twice leaves no partial document."""
     pending = f"{folder}/.{uuid.uuid4().hex}"
