@@ -3,15 +3,14 @@
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from rxgap.llm.batches import prefer_small_batches
 from rxgap.sources.files import Folder
+from rxgap.sources.locations import resolve
 from rxgap.sources.scratch import materialize
 
 Serializer = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[bytes, pa.RecordBatch]]]
@@ -25,7 +24,7 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def open_file(location: str) -> pa.NativeFile:
     """A file that can be read from any position, as it is stored."""
-    file_system, path = _resolve(location)
+    file_system, path = resolve(location)
     return file_system.open_input_file(path)
 
 
@@ -34,9 +33,12 @@ def write_task_files(
 ) -> DataFrame:
     """Write a file into ``folder`` for each partition that has rows, and return the listing of what they hold.
 
-    ``serialize`` turns batches into bytes and the rows of the listing, to which ``path`` is added. A file is hidden
-    until it is complete and is named after its partition, so a task that runs again leaves no second copy.
-    A folder that holds such files already is refused.
+    ``serialize`` turns batches into bytes and the rows of the listing, to which ``path`` is added. A folder that
+    holds such files already is refused.
+
+    Each attempt of a task writes a hidden draft of its own. Only when the whole listing is stored do the drafts that
+    it names get their final names. So a file and its listing always come from the same attempt, even if a lost or
+    speculative one runs on, and a job that fails while writing shows nothing and can simply be run again.
     """
     target = Folder(rows.sparkSession, folder)
     if target.find(f"part-*{suffix}"):
@@ -44,21 +46,32 @@ def write_task_files(
     target.make_folder("")
     location = target.location
 
-    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = serialize(batches)
         if (first := next(parts, None)) is None:
             return
-        file_system, directory = _resolve(location)
-        name, pending = f"part-{TaskContext.get().partitionId():06d}{suffix}", f"{directory}/_{uuid.uuid4().hex}"
-        with file_system.open_output_stream(pending, compression=None) as stream:
-            for content, listing in chain([first], parts):
+        path = f"{location}/part-{TaskContext.get().partitionId():06d}{suffix}"
+        draft = f"{location}/_{uuid.uuid4().hex}"
+        file_system, draft_path = resolve(draft)
+        with file_system.open_output_stream(draft_path, compression=None) as stream:
+            for content, entries in chain([first], parts):
                 stream.write(content)
-                yield listing.append_column("path", pa.repeat(f"{location}/{name}", len(listing)))
-        file_system.move(pending, f"{directory}/{name}")
+                located = entries.append_column("path", pa.repeat(path, len(entries)))
+                yield located.append_column("draft", pa.repeat(draft, len(entries)))
 
     prefer_small_batches(rows.sparkSession)
-    return materialize(rows.mapInArrow(write_file, f"{listing_schema}, path string"))
+    listing = materialize(rows.mapInArrow(write_draft, f"{listing_schema}, path string, draft string"))
+    files = listing.select("path", "draft").distinct()
+    spread = files.repartition(rows.sparkSession.sparkContext.defaultParallelism, "path")
+    spread.mapInArrow(_publish, files.schema).write.format("noop").mode("append").save()
+    return listing.drop("draft")
 
 
-def _resolve(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(location, safe=":/@"))
+def _publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rename each ``draft`` to its ``path``, unless an earlier attempt has done so."""
+    for batch in batches:
+        for file in batch.to_pylist():
+            (file_system, draft), (_, path) = resolve(file["draft"]), resolve(file["path"])
+            if not file_system.get_file_info(path).is_file:
+                file_system.move(draft, path)
+        yield batch
