@@ -8,9 +8,12 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 _CHUNK_BYTES = 32 << 10
+_INFLATED_BYTES = 256 << 10
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
+_RECORD_START = b"WARC/"
+_NEXT_RECORD = _BLANK_LINE + _RECORD_START
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -29,30 +32,72 @@ def pack_record(headers: Mapping[str, str], block: bytes, level: int) -> bytes:
 def read_records(file: BinaryIO) -> Iterator[dict]:
     """The fields of each record of an archive, in order, holding one record in memory at a time.
 
-    A member that cannot be inflated is reported by ``offset`` and ``problem``, and reading goes on at the next.
+    ``offset`` is where the record's member starts; records that were compressed together share it. A member that
+    cannot be inflated is reported by ``offset`` and ``problem``, and reading goes on at the next.
     """
     offset, pending, in_damage = 0, b"", False
     while pending := pending or file.read(_CHUNK_BYTES):
+        member = _Member(file, pending)
         try:
-            content, pending = _inflate_member(file, pending)
+            for content in _frame_records(member):
+                yield {"offset": offset, **_parse_record(content)}
+                in_damage = False
         except (zlib.error, EOFError) as error:
             if not in_damage:
                 yield {"offset": offset, "problem": "cut member" if isinstance(error, EOFError) else "damaged member"}
             offset, pending, in_damage = _seek_member(file, offset + 1), b"", True
         else:
-            yield {"offset": offset, **_parse_record(content)}
-            offset, in_damage = file.tell() - len(pending), False
+            pending = member.read_ahead
+            offset = file.tell() - len(pending)
 
 
-def _inflate_member(file: BinaryIO, start: bytes) -> tuple[bytes, bytes]:
-    """The content of the member that begins with ``start``, and the bytes that were read beyond its end."""
-    inflater = zlib.decompressobj(_GZIP_WINDOW)
-    parts = [inflater.decompress(start)]
-    while not inflater.eof:
-        if not (chunk := file.read(_CHUNK_BYTES)):
-            raise EOFError
-        parts.append(inflater.decompress(chunk))
-    return b"".join(parts), inflater.unused_data
+class _Member:
+    """The gzip member that begins with the bytes ``start`` and goes on in ``file``."""
+
+    def __init__(self, file: BinaryIO, start: bytes):
+        self._file, self._packed, self._inflater = file, start, zlib.decompressobj(_GZIP_WINDOW)
+
+    @property
+    def read_ahead(self) -> bytes:
+        """The bytes that were read from the file beyond the member's end."""
+        return self._inflater.unused_data
+
+    def inflate(self) -> bytes:
+        """Some more of the content, and never much however well it was compressed; nothing at its end."""
+        content = b""
+        while not content and not self._inflater.eof:
+            if not (packed := self._packed or self._file.read(_CHUNK_BYTES)):
+                raise EOFError
+            content = self._inflater.decompress(packed, _INFLATED_BYTES)
+            self._packed = self._inflater.unconsumed_tail
+        return content
+
+
+def _frame_records(member: _Member) -> Iterator[bytes]:
+    """A member's content, cut where its content lengths say. The last record waits for the member's checksum.
+
+    If no record starts at such a cut, the length was wrong, and the rest is checked without being kept.
+    """
+    held, end = bytearray(), None
+    while content := member.inflate():
+        held += content
+        while (end := end or _block_end(held)) and len(held) >= end + len(_NEXT_RECORD):
+            if not held.startswith(_NEXT_RECORD, end):
+                while member.inflate():
+                    pass
+                break
+            yield bytes(held[: end + len(_BLANK_LINE)])
+            del held[: end + len(_BLANK_LINE)]
+            end = None
+    yield bytes(held)
+
+
+def _block_end(content: bytearray) -> int | None:
+    """Where the block of the first record ends; unknown while its head may still be incomplete."""
+    head_end = content.find(_BLANK_LINE)
+    if head_end < 0:
+        return None if _RECORD_START.startswith(content[: len(_RECORD_START)]) else len(content)
+    return head_end + len(_BLANK_LINE) + (_content_length(_parse_fields(content[:head_end])) or 0)
 
 
 def _seek_member(file: BinaryIO, offset: int) -> int:
@@ -69,7 +114,7 @@ def _seek_member(file: BinaryIO, offset: int) -> int:
 
 def _parse_record(content: bytes) -> dict:
     head, _, rest = content.partition(_BLANK_LINE)
-    if not head.startswith(b"WARC/"):
+    if not head.startswith(_RECORD_START):
         return {"problem": "not a WARC record"}
     headers = _parse_fields(head)
     record = {"record_type": headers.get("warc-type"), "url": headers.get("warc-target-uri"), "headers": headers}
