@@ -14,6 +14,7 @@ The texts are shuffled once, and that shuffle is read in steps 1, 2 and 4. A tas
 and the longest document.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -27,12 +28,15 @@ from rxgap.llm.arrays import binary_array, bounds_of, byte_view, list_array, own
 from rxgap.llm.bwt import find_repeats
 from rxgap.llm.documents import doc_id, whole_text
 
-CHUNK_BYTES = 4 << 20
+# A task needs up to twenty times its chunk in memory.
+MIN_CHUNK_BYTES = 4 << 20
+MAX_CHUNK_BYTES = 32 << 20
 MAX_RUNS_PER_ROUTE = 1024
 
 # Up to this size, a suffix array is sorted within the processor's cache. A larger route is indexed alone.
 _INDEX_BYTES = 1 << 16
 _CHUNKS_PER_BUCKET = 4
+_TEXT_BYTES_PER_COUNT_ROW = 256
 
 _COUNTS = "bucket bigint, chunk bigint, fingerprints binary, zones binary, tallies binary"
 _ROUTES = "chunk bigint, keys binary, routes binary"
@@ -51,7 +55,9 @@ class _Chunk(NamedTuple):
     bounds: np.ndarray
 
 
-def remove_repeated_passages(docs: DataFrame, min_length: int = 50) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_length: int = 50, max_chunk_bytes: int = MAX_CHUNK_BYTES
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans of ``start`` and ``end``, and ``kept``.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``min_length`` bytes that also starts in a
@@ -59,13 +65,15 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 50) -> DataFrame
     bytes, and is binary because a cut may fall within a character.
 
     A null text is empty. A null id counts as the largest, and rows that share an id take nothing from each other.
-    Other columns are dropped, and no rows give no rows.
+    Other columns are dropped, and no rows give no rows. ``max_chunk_bytes`` trades a task's memory against the size
+    of a shuffle, and never changes the result.
     """
-    if min_length < 1:
-        raise ValueError("min_length must be positive")
+    if min_length < 1 or max_chunk_bytes < 1:
+        raise ValueError("min_length and max_chunk_bytes must be positive")
     texts = docs.select(doc_id(), whole_text().cast("binary").alias("text"))
     total = texts.agg(F.sum(F.length("text") + min_length)).first()[0] or 0
-    chunks = max(total // CHUNK_BYTES + 1, 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    size = min(chunk_bytes(total), max_chunk_bytes)
+    chunks = max(total // size + 1, 2 * docs.sparkSession.sparkContext.defaultParallelism)
     router = Router(min_length, min_length * 3 // 5 or 1, chunks // _CHUNKS_PER_BUCKET + 1, MAX_RUNS_PER_ROUTE)
 
     def by_chunk() -> GroupedData:
@@ -99,6 +107,15 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 50) -> DataFrame
     return by_chunk().cogroup(spans.groupBy("chunk")).applyInArrow(_cut_out, _RESULT)
 
 
+def chunk_bytes(corpus_bytes: int) -> int:
+    """The chunk size that suits a corpus.
+
+    Every chunk sends a row of counts to every bucket, so those rows grow with the square of the number of chunks.
+    Chunks that grow with the root of the corpus keep the rows in proportion to the text, and each of them well filled.
+    """
+    return max(MIN_CHUNK_BYTES, math.isqrt(corpus_bytes * _TEXT_BYTES_PER_COUNT_ROW // _CHUNKS_PER_BUCKET))
+
+
 def _load_chunk(rows: pa.Table) -> _Chunk:
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return _Chunk(rows["chunk"][0].as_py(), rows["doc_id"], *byte_view(rows["text"]))

@@ -67,3 +67,17 @@ def test_split_routes_lose_no_repeat(spark, monkeypatch, length):
 def test_the_texts_are_shuffled_once(spark, tiny_dir):
     plan = final_plan(queries.repeated_passages(spark, tiny_dir))
     assert plan.count("ReusedExchange") == 2
+
+
+def test_the_chunk_size_never_changes_the_result(spark):
+    texts = [(at, f"{prose(at % 50, 12)} {prose(at, 8)} {prose(at % 7, 15)}") for at in range(150)]
+    found = remove_repeated_passages(documents(spark, texts), max_chunk_bytes=500)
+    assert sorted((row.doc_id, bytes(row.kept)) for row in found.collect()) == [
+        (doc_id, kept) for doc_id, _, _, kept in without_repeats(texts)
+    ]
+
+
+def test_pairs_of_chunks_grow_no_faster_than_the_corpus():
+    pairs_per_byte = [(size / substring_dedup.chunk_bytes(size)) ** 2 / size for size in (10**12, 10**13, 10**14)]
+    assert pairs_per_byte == pytest.approx([1 / 64] * 3, rel=1e-3)
+    assert substring_dedup.chunk_bytes(0) == substring_dedup.chunk_bytes(10**11) == substring_dedup.MIN_CHUNK_BYTES
