@@ -20,9 +20,14 @@ from rxgap.llm.arrays import bounds_of, list_array, list_view, owners, ranges, r
 from rxgap.llm.proximity_graph import GraphSettings, ProximityGraph
 from rxgap.sources.scratch import materialize
 
-SHARD_VECTORS = 10_000
+# A shard holds at most about so many vectors, and so many numbers in all of them.
+SHARD_VECTORS = 50_000
+SHARD_NUMBERS = 1 << 23
 BLOCK_QUERIES = 20_000
 
+_SMALL_SHARD_VECTORS = 10_000
+_SMALL_SHARDS = 32
+
 # Proposes nodes for some queries at a time: given a shard, its points and all queries, it yields their rows in order.
 _Proposer = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[np.ndarray]]
 
@@ -52,13 +57,24 @@ def build_index(
             }
         )
 
-    shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(vectors.count() // shard_vectors + 1))
+    count, numbers = vectors.agg(F.count("*"), F.sum(F.array_size("embedding"))).first()
+    shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shard_count(count, numbers or 0, shard_vectors)))
     schema = """dimensions int, shard bigint, node int, is_entry boolean, edges array<int>, vec_ids array<bigint>,
         embedding array<double>"""
     shards = _usable(vectors).withColumn("shard", shard).groupBy("dimensions", "shard")
     return materialize(shards.applyInArrow(build_shard, schema))
 
 
+def shard_count(vectors: int, numbers: int, shard_vectors: int = SHARD_VECTORS) -> int:
+    """Into how many shards to deal ``vectors`` that hold so many ``numbers`` in all.
+
+    Every query visits every shard, and a visit costs little more in a large shard than in a small one. So once there
+    are enough small shards to build side by side, they grow instead of multiplying, as far as a task's memory allows.
+    """
+    small_shards = min(vectors // _SMALL_SHARD_VECTORS + 1, _SMALL_SHARDS)
+    return max(small_shards, vectors // shard_vectors + 1, numbers // SHARD_NUMBERS + 1)
+
+
 def search_index(index: DataFrame, queries: DataFrame, k: int = 10, beam_width: int = 128) -> DataFrame:
     """The ``k`` nearest found for each row of ``queries``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 

@@ -61,3 +61,9 @@ def test_strict_pruning_keeps_one_edge_to_each_side_and_relaxing_it_keeps_more()
     assert (relaxed.edges < 200).sum(axis=1).mean() > 4
     for graph in (strict, relaxed):
         assert sorted(graph.search(line[:1], 200)[0][0]) == list(range(200))
+
+
+def test_shards_grow_before_they_multiply_and_long_vectors_get_smaller_ones():
+    counts = [neighbours.shard_count(count, 64 * count) for count in (0, 25_000, 400_000, 1_500_000, 10**8)]
+    assert counts == [1, 3, 32, 32, 2001]
+    assert 10**6 * 4096 / neighbours.shard_count(10**6, 10**6 * 4096) <= neighbours.SHARD_NUMBERS
