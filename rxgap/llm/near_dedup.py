@@ -6,6 +6,8 @@
    This takes one comparison per member, and connects nearly all that can be connected.
 4. Where a bucket's members still lie in different components, those are compared in *tiles* of bounded size, again
    by estimate and then in full. A tile returns only the links that join components, never all pairs.
+   Near copies share most of their buckets, so all buckets of one pivot are tiled together, as one *circle*. A sketch
+   or a text then moves once for the circle, and not once for each band.
 
 No bucket is capped, so the components are those of all confirmed pairs that share a band.
 """
@@ -27,7 +29,7 @@ from rxgap.operators.graph import connected_components
 from rxgap.operators.joins import lookup, salted_lookup
 from rxgap.sources.scratch import materialize, materialize_counting
 
-# A tile is two blocks of a bucket. A block holds about so many sketches, or so many bytes of text.
+# A tile is two blocks of a circle. A block holds about so many sketches, or so many bytes of text.
 BLOCK_SKETCHES = 1_000
 BLOCK_TEXT_BYTES = 4 << 20
 
@@ -151,15 +153,16 @@ def _remaining_links(
     )
     members = salted_lookup(members.where(~is_pivot), buckets.where("open"), "bucket", "inner", row_id="node")
     stray = (F.col("component") != F.col("main")).alias("stray")
-    members, count = materialize_counting(members.select("bucket", "node", "component", stray))
+    bands = F.collect_list(F.pmod("bucket", F.lit(BUCKETS)).cast("smallint")).alias("bands")
+    members, count = materialize_counting(members.groupBy("pivot", "node", "component", stray).agg(bands))
     if not count:
         return None
 
-    members = _thin_crowded_buckets(members, candidates, similarity)
+    members = _thin_crowded_circles(members, candidates, similarity)
     tiles = _tiles(members, F.lit(1 / BLOCK_SKETCHES), candidates.drop("text"))
-    hopeful = tiles.applyInArrow(lambda tile: similarity.hopeful_members(tile), "bucket bigint, node bigint")
+    hopeful = tiles.applyInArrow(lambda tile: similarity.hopeful_members(tile), "pivot bigint, node bigint")
     sizes = candidates.select("node", (F.octet_length("text") + F.length("registers")).alias("bytes"))
-    members, count = materialize_counting(members.join(hopeful, ["bucket", "node"], "left_semi").join(sizes, "node"))
+    members, count = materialize_counting(members.join(hopeful, ["pivot", "node"], "left_semi").join(sizes, "node"))
     if not count:
         return None
 
@@ -169,14 +172,14 @@ def _remaining_links(
     return links if count else None
 
 
-def _thin_crowded_buckets(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """From buckets with more than a block of strays, remove the members that provably have no link left to find.
+def _thin_crowded_circles(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """From circles with more than a block of strays, remove the members that provably have no link left to find.
 
-    Such a bucket is typically many unrelated texts around one common passage. To link with another component, a
+    Such a circle is typically many unrelated texts around one common passage. To link with another component, a
     text must share the threshold's part of its shingles with other components, and one count shows if it does.
     """
-    strays = members.where("stray").groupBy("bucket").count()
-    crowded, count = materialize_counting(strays.where(F.col("count") > BLOCK_SKETCHES).select("bucket"))
+    strays = members.where("stray").groupBy("pivot").count()
+    crowded, count = materialize_counting(strays.where(F.col("count") > BLOCK_SKETCHES).select("pivot"))
     if not count:
         return members
 
@@ -186,33 +189,33 @@ def _thin_crowded_buckets(members: DataFrame, candidates: DataFrame, similarity:
             rows = batch.drop_columns("text").take(np.repeat(np.arange(len(sets)), [len(part) for part in sets]))
             yield rows.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
-    in_crowds = salted_lookup(members, crowded, "bucket", "left_semi", row_id="node")
+    in_crowds = salted_lookup(members, crowded, "pivot", "left_semi", row_id="node")
     texts = in_crowds.select("node", "component").distinct().join(candidates.select("node", "text"), "node")
     shingles = materialize(texts.mapInArrow(list_shingles, "node bigint, component bigint, shingle bigint"))
     spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
     marked = salted_lookup(shingles.drop("component"), spread.where("shared"), "shingle", row_id="node")
     enough = 100 * F.count("shared") >= similarity.percent * F.count("*")
     viable = marked.groupBy("node").agg(enough.alias("viable")).where("viable")
-    elsewhere = salted_lookup(members, crowded, "bucket", "left_anti", row_id="node")
+    elsewhere = salted_lookup(members, crowded, "pivot", "left_anti", row_id="node")
     return materialize(elsewhere.unionByName(in_crowds.join(viable, "node", "left_semi")))
 
 
 def _tiles(members: DataFrame, share_of_block: Column, details: DataFrame) -> GroupedData:
-    """The members with their ``details``, grouped so that each stray meets every other member of its bucket once.
+    """The members with their ``details``, grouped so that each stray meets every other member of its circle once.
 
-    Strays, which are outside the pivot's component, fill a bucket's first blocks and the others the rest. No tile
+    Strays, which are outside the pivot's component, fill a circle's first blocks and the others the rest. No tile
     pairs two blocks of the others, so a large family with few strays costs only in proportion to its size.
     """
     stray, stray_blocks, main_blocks = F.col("stray"), F.col("stray_blocks"), F.col("main_blocks")
-    counts = members.groupBy("bucket").agg(
+    counts = members.groupBy("pivot").agg(
         F.ceil(F.sum(F.when(stray, share_of_block).otherwise(0))).alias("stray_blocks"),
         F.ceil(F.sum(F.when(stray, 0).otherwise(share_of_block))).alias("main_blocks"),
     )
     lot = F.xxhash64("node")
     block = F.when(stray, F.pmod(lot, stray_blocks)).otherwise(stray_blocks + F.pmod(lot, main_blocks))
     blocks_to_meet = F.sequence(F.lit(0), stray_blocks + F.when(stray, main_blocks).otherwise(0) - 1)
-    placed = salted_lookup(members, counts, "bucket", row_id="node").join(details, "node").withColumn("block", block)
+    placed = salted_lookup(members, counts, "pivot", row_id="node").join(details, "node").withColumn("block", block)
     paired = placed.withColumn("other", F.explode(blocks_to_meet))
     ordered = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    tile = ["bucket", "low", "high"]
-    return ordered.select(*tile, "block", "component", *details.columns).groupBy(*tile)
+    tile = ["pivot", "low", "high"]
+    return ordered.select(*tile, "block", "component", "bands", *details.columns).groupBy(*tile)

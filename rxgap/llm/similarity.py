@@ -82,11 +82,11 @@ class Similarity:
         return self._is_enough(np.count_nonzero(merged[1:] == merged[:-1]), len(merged))
 
     def hopeful_members(self, tile: pa.Table) -> pa.Table:
-        """The ``bucket`` and ``node`` of a tile's members that may link with a member of another component."""
+        """The ``pivot`` and ``node`` of a tile's members that may link with a member of another component."""
         hopeful = np.zeros(len(tile), bool)
         for pairs in self._candidates(tile, np.asarray(tile["n_shingles"])):
             hopeful[pairs] = True
-        return tile.select(["bucket", "node"]).filter(hopeful)
+        return tile.select(["pivot", "node"]).filter(hopeful)
 
     def joining_links(self, tile: pa.Table) -> pa.Table:
         """Confirmed links of ``source`` and ``target``, only as many as it takes to join a tile's components."""
@@ -106,22 +106,26 @@ class Similarity:
     def _candidates(self, tile: pa.Table, most_shared: np.ndarray) -> Iterator[np.ndarray]:
         """Some at a time, the pairs of rows from a tile's two blocks that may join two components.
 
-        No row has more than its ``most_shared`` shingles in common with another. A pair that shares several bands is
-        left to the first of them.
+        No row has more than its ``most_shared`` shingles in common with another. A row's ``bands`` are those in which
+        it has the tile's pivot. A pair that shares several bands is left to the pivot of the first of them.
         """
-        bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
+        low, high = (tile[name][0].as_py() for name in ("low", "high"))
+        width = self.band_width
+        n_bands = BUCKETS // width
+        in_band = _band_flags(tile["bands"], n_bands)
         sizes, blocks, components = (np.asarray(tile[name]) for name in ("n_shingles", "block", "component"))
         lows, highs = np.ix_(blocks == low, blocks == high)
         possible = (components[lows] != components[highs]) & ((lows < highs) | (low != high))
+        possible &= in_band[lows.ravel()].astype(np.float32) @ in_band[highs.ravel()].astype(np.float32).T > 0
         possible &= self._is_enough(np.minimum(most_shared[lows], most_shared[highs]), sizes[lows] + sizes[highs])
         all_pairs = np.column_stack([side.ravel()[at] for side, at in zip((lows, highs), np.nonzero(possible))])
 
-        registers, band, width = sketches(tile["registers"]), bucket % BUCKETS, self.band_width
+        registers = sketches(tile["registers"])
         for start in range(0, len(all_pairs), _PAIRS_AT_ONCE):
             pairs = all_pairs[start : start + _PAIRS_AT_ONCE]
-            pairs = pairs[self.may_link(*registers[pairs.T], *sizes[pairs.T])]
-            agree = np.equal(*registers[pairs.T, : band * width]).reshape(len(pairs), band, width)
-            yield pairs[~agree.all(axis=2).any(axis=1)]
+            agree = np.equal(*registers[pairs.T, : n_bands * width]).reshape(len(pairs), n_bands, width)
+            pairs = pairs[in_band[pairs[:, 0], agree.all(axis=2).argmax(axis=1)]]
+            yield pairs[self.may_link(*registers[pairs.T], *sizes[pairs.T])]
 
 
 def sketches(registers: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -129,6 +133,14 @@ def sketches(registers: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return byte_view(registers)[0].view(np.uint16).reshape(-1, BUCKETS)
 
 
+def _band_flags(bands: pa.ChunkedArray, n_bands: int) -> np.ndarray:
+    """A column of lists of bands, as a matrix that says for each row and band whether it is listed."""
+    lists = bands.combine_chunks()
+    flags = np.zeros((len(lists), n_bands), bool)
+    flags[np.asarray(lists.value_parent_indices()), np.asarray(lists.flatten())] = True
+    return flags
+
+
 def _shared_across(sets: list[np.ndarray], components: np.ndarray) -> np.ndarray:
     """For each set, how many of its shingles some set of another component has too."""
     shingles = np.concatenate(sets)

@@ -44,6 +44,22 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     assert_same_rows(find_near_duplicates(documents(spark, texts)), expected)
 
 
+def test_a_family_is_not_tiled_again_for_each_band_that_it_shares(spark, monkeypatch):
+    tiles, tiled = near_dedup._tiles, []
+
+    def counted_tiles(members, *arguments):
+        tiled.append(members.count())
+        return tiles(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_tiles", counted_tiles)
+    # Made-up close copies of a text, and two that are edited just too much to link with them.
+    original = words(0, 300)
+    family = [edited(original, 1, seed) for seed in range(1, 150)]
+    texts = list(enumerate([" ".join(original), *family, edited(original, 12, 200), edited(original, 12, 201)]))
+    assert_same_rows(find_near_duplicates(documents(spark, texts)), brute_force.near_duplicates(texts))
+    assert len(tiled) == 2 and max(tiled) < 2 * len(texts)
+
+
 def test_the_threshold_is_exact_and_links_chain(spark):
     # 60 of 80 shingles is three quarters, as is 45 of 60; 33 of 45 is less.
     openings = [(3, prose(0, 84)), (4, prose(0, 64)), (2, prose(0, 49)), (1, prose(0, 37))]
