@@ -4,8 +4,10 @@ Everything is written and checked out of sight and then published at once, so re
 load until the new one is complete. The first failed step ends the run and raises.
 """
 
+import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from rxgap.plans.ingest import UNREADABLE_ARCHIVES, land_entries, require_both_d
 from rxgap.plans.publish import ENRICHED, TABLES, CountMismatch, register_views, verify_row_counts, write_enriched
 from rxgap.plans.run_log import RunLog
 from rxgap.schemas import BASE_TABLES
+from rxgap.session import run_concurrently
 from rxgap.sources import archives
 from rxgap.sources.scratch import scratch_scope
 from rxgap.sources.unzip import UnreadableArchive
@@ -24,6 +27,9 @@ from rxgap.transforms import normalize
 
 StepListener = Callable[[str], None]
 
+# These are hashed as they are. Others are written as JSON first, since a hash passes over the nulls within them.
+_PLAIN_TYPES = ("string", "binary", "boolean", "int", "bigint")
+
 
 def refresh_from_archives(
     warehouse: Warehouse,
@@ -76,7 +82,8 @@ def _run(
     warehouse: Warehouse, run_id: str | None, inputs: Sequence[DataFrame], after_step: StepListener | None
 ) -> Iterator[tuple[Release, RunLog]]:
     log = RunLog(warehouse, "refresh", after_step)
-    attempt = run_id and "-".join([run_id, *map(_fingerprint, inputs)])
+    scans = dict(enumerate(partial(_fingerprint, rows) for rows in inputs))
+    attempt = run_id and "-".join([run_id, *run_concurrently(warehouse.spark, scans).values()])
     with log.step("refresh"), scratch_scope(warehouse.spark), warehouse.release(attempt) as release:
         try:
             yield release, log
@@ -88,7 +95,11 @@ def _run(
 
 def _fingerprint(rows: DataFrame) -> str:
     """A sum of row hashes, which changes with any value but not with the order of the rows."""
-    total = rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()[0]
+    layout = F.lit(zlib.crc32(rows.schema.simpleString().encode()))
+    rows = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+    plain = [name for name, kind in rows.dtypes if kind in _PLAIN_TYPES]
+    row_hash = F.xxhash64(*plain, *map(F.isnull, plain), F.to_json(F.struct(layout, *rows.drop(*plain).columns)))
+    total = rows.agg(F.sum(row_hash.cast("decimal(38,0)"))).first()[0]
     return f"{int(total or 0) % 2**64:016x}"
 
 

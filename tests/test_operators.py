@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -17,7 +18,7 @@ from rxgap.operators.reshape import small_frame
 from rxgap.operators.slices import with_slice
 from rxgap.session import session_settings
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows, final_plan, rows
 
 
 @pytest.fixture
@@ -54,6 +55,20 @@ def test_numbering_attaches_a_hot_key_in_every_slice(skewed):
     assert_same_rows(number_and_join(skewed, ["key", "id"], "id", table, table), expected)
 
 
+def test_numbering_and_joining_sorts_each_side_once_by_its_key_and_holds_no_window(spark, skewed):
+    table = small_frame(spark, [("hot", 1)], "key string, label int")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(number_and_join(skewed, ["key", "id"], "number", table, table))
+    assert re.findall(r"\bSort \[(\w+)#", plan) == ["key", "key"]
+    assert "Window" not in plan
+
+
+def test_later_filters_sorts_and_aggregates_change_no_number(skewed):
+    numbered = number_rows(skewed.repartition("at"), ["id"], "number").select("id", "number")
+    assert rows(numbered.where("id % 97 = 0").orderBy("id")) == [(id, id + 1) for id in range(0, 6000, 97)]
+    assert rows(numbered.coalesce(1).agg(F.max(F.abs(F.col("number") - F.col("id") - 1)))) == [(0,)]
+
+
 def test_numbering_few_rows_still_spreads_a_large_table(spark):
     few, table = spark.range(3).withColumn("key", F.lit(5000).cast("bigint")), spark.range(8000).toDF("key")
     joined = number_and_join(few, ["key", "id"], "number", table.withColumn("found", F.lit(True)), table)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rxgap.analytics.constraints import KeyViolation, base_table_violations
 from rxgap.analytics.views import VIEWS
+from rxgap.operators.reshape import small_frame
 from rxgap.plans import publish
-from rxgap.plans.refresh import refresh, refresh_from_archives
+from rxgap.plans.refresh import _fingerprint, refresh, refresh_from_archives
 from rxgap.plans.run_log import read_run_logs
 from rxgap.queries import analyses_sql, loading, monitoring_sql
 from rxgap.queries.common import raw_records
@@ -66,6 +67,15 @@ def test_a_restart_on_changed_input_builds_the_catalog_again(spark, tiny_dir, wa
     assert rows(warehouse.read("products").select("brand_name").distinct()) == [("Renamed",)]
 
 
+def test_inputs_that_differ_only_in_where_a_value_stands_are_told_apart(spark):
+    texts = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None)]
+    lists = [[], [None], ["a", None], [None, "a"]]
+    records = [(*pair, None) for pair in texts] + [(None, None, items) for items in lists]
+    inputs = [small_frame(spark, [record], "brand string, name string, route array<string>") for record in records]
+    inputs.append(inputs[0].toDF("name", "brand", "route"))
+    assert len(set(map(_fingerprint, inputs))) == len(inputs)
+
+
 def test_a_strict_refresh_refuses_an_incomplete_export(spark, awkward_dir, warehouse):
     with pytest.raises(UnreadableArchive, match=r"\.json\.zip: "):
         refresh_from_archives(warehouse, read_table(spark, awkward_dir, "export_files"), strict=True)
